@@ -1,7 +1,7 @@
 """The JSON change envelope, read with Spark's own parser.
 
-Images are read into a struct of just the wanted fields. That is twice as fast as reading a map,
-matches names case-sensitively and lets the last of a repeated name count.
+An image is read either into a struct of a few wanted fields or, when most of its fields are needed,
+into a map. Either way names are case-sensitive and the last of a repeated name counts.
 """
 
 from __future__ import annotations
@@ -10,12 +10,27 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from ordermill.functions.columns import bind, constant
+
+# The envelope's names for the row after and before the change, and for the change's headers.
 AFTER = "data"
 BEFORE = "beforeData"
+CHANGE_HEADERS = ("operation", "changeSequence", "timestamp", "streamPosition", "transactionId")
+
+# Ways to read an image: with all the fields that it has, or only to see whether it is there.
+ALL_FIELDS = MapType(StringType(), StringType())
+NO_FIELDS = StructType()
 
-_CHANGE_HEADERS = ("operation", "changeSequence", "timestamp", "streamPosition", "transactionId")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_framed_envelope"
 
@@ -25,35 +40,55 @@ def text_struct(fields: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in dict.fromkeys(fields)])
 
 
-def envelope_schema(image: DataType) -> StructType:
-    """The envelope with its image read as ``image``. Of the before-image, only presence is read."""
-    message = (
-        StructType()
-        .add(AFTER, image)
-        .add(BEFORE, text_struct([_END_MARK]))
-        .add("headers", text_struct(_CHANGE_HEADERS))
-    )
+def envelope_schema(after: DataType, before: DataType = NO_FIELDS) -> StructType:
+    """The envelope with its two images read as the given types."""
+    message = StructType().add(AFTER, after).add(BEFORE, before).add("headers", text_struct(CHANGE_HEADERS))
     return text_struct(["magic", "type"]).add("message", message)
 
 
-def parse_framed(text: Column, image: DataType) -> Column:
-    """Parse the text as the first element of an array that ends in a mark.
+def parse_envelope(text: Column, after: DataType, before: DataType = NO_FIELDS) -> Column:
+    """The envelope as a struct; null unless the text is exactly one JSON object.
 
-    ``from_json`` stops after one value and ignores what follows. Inside the frame, trailing text
-    or a second object displaces the mark, so one pass both parses and checks the whole text.
+    ``from_json`` stops after one value and ignores what follows. So the text is read as the first
+    element of an array that ends in a mark, which trailing text or a second object would displace.
     """
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-    element = envelope_schema(image).add(_END_MARK, BooleanType())
-    return F.from_json(framed, ArrayType(element), _STRICT_JSON)
+    element = envelope_schema(after, before).add(_END_MARK, BooleanType())
+    return bind(
+        F.from_json(framed, ArrayType(element), _STRICT_JSON),
+        lambda parts: F.when((F.size(parts) == 2) & F.get(parts, 1)[_END_MARK], F.get(parts, 0)),
+    )
+
 
+def field_value(image: Column, name: str) -> Column:
+    """One field of an image that was read as a map."""
+    return _last_value(image, F.reverse(F.map_keys(image)), name)
 
-def unframe(parsed: Column) -> Column:
-    """The envelope out of ``parse_framed``; null unless the text was exactly one JSON object."""
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+
+def field_values(image: Column, names: Sequence[str]) -> Column:
+    """The values of ``names``, in their order, of an image that was read as a map.
+
+    The source normally writes its fields in the configured order, at most with some added or left
+    out at the end. Such values are taken as they lie; only other layouts are searched name by name.
+    """
+    wanted, count = constant(list(names), "array<string>"), len(names)
+    held, values = F.map_keys(image), F.map_values(image)
+    searched = bind(
+        F.reverse(held), lambda backwards: F.transform(wanted, lambda name: _last_value(image, backwards, name))
+    )
+    if len(set(names)) < count:
+        return F.when(image.isNotNull(), searched)
+    starts_alike = F.slice(held, 1, count) == F.slice(wanted, 1, F.size(held))
+    repeats_later = F.arrays_overlap(F.slice(held, count + 1, F.size(held)), wanted)
+    left_out = F.array_repeat(F.lit(None).cast("string"), count - F.size(held))
+    return (
+        F.when(image.isNull() | (held == wanted), values)
+        .when(starts_alike & ~repeats_later, F.concat(F.slice(values, 1, count), left_out))
+        .otherwise(searched)
+    )
 
 
-def parse_images(text: Column, fields: Iterable[str], sides: Sequence[str] = (AFTER,)) -> Column:
-    """A struct with the given ``sides`` of an envelope that is known to be well-formed."""
-    image = text_struct(fields)
-    message = StructType([StructField(side, image) for side in sides])
-    return F.from_json(text, StructType().add("message", message), _STRICT_JSON)["message"]
+def _last_value(image: Column, names_backwards: Column, name: Column | str) -> Column:
+    from_end = F.array_position(names_backwards, name).cast("int")
+    # An absent name has position 0, which points just past the last value.
+    return F.get(F.map_values(image), F.size(names_backwards) - from_end)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType
@@ -68,6 +65,11 @@ def real_date(day: Column) -> Column:
     return F.when(~day.isin([F.lit(text).cast("date") for text in PLACEHOLDER_DATES]), day)
 
 
+def as_typed(text: Column, kind: DataType) -> Column:
+    """The value of a typed column. Blanks are tested for, since a failing cast is slow."""
+    return F.when(is_filled(text), text.try_cast(kind))
+
+
 def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
@@ -75,20 +77,3 @@ def or_zero(number: Column | str) -> Column:
 def quantity_sum(quantity: Column | str) -> Column:
     """The sum of quantities, 0 if there are none."""
     return or_zero(F.sum(quantity)).cast("decimal(23,3)")
-
-
-def constant(value: object, kind: DataType | str) -> Column:
-    """A nested constant, sent to the JVM as one string instead of element by element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def text_array(columns: Iterable[str]) -> Column:
-    """Columns of any type as one array of text, in which equal values are equal text."""
-    quoted = (column.replace("`", "``") for column in columns)
-    return F.expr(f"array({', '.join(f'string(`{name}`)' for name in quoted)})")
-
-
-def differing_names(names: Column, old: Column, new: Column, nulls_differ: bool = True) -> Column:
-    """The ``names`` at whose positions two arrays differ. Two nulls never do."""
-    differs = F.zip_with(old, new, lambda a, b: ~a.eqNullSafe(b) if nulls_differ else a != b)
-    return F.array_compact(F.zip_with(differs, names, lambda differ, name: F.when(differ, name)))

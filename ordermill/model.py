@@ -17,6 +17,9 @@ MESSAGE_ID = ("partition_id", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_ID)
 SEQUENCE_ORDER = ("change_sequence", *ARRIVAL_ORDER)
 
+# The columns that say which change a mirror row came from. They are null for rows given up front.
+PROVENANCE = (*SEQUENCE_ORDER, "commit_time", "operation")
+
 # What identifies a source row across all five tables.
 ROW_ID = ("src_table", "row_key")
 
@@ -28,6 +31,9 @@ MISSING_KEY = "missing_key"
 BAD_VALUE = "bad_value"
 STORED = "stored"
 
+# The operations that a change can report.
+INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+
 # Codes of the source system: order types that are stock transfers, history events, the history
 # category of deliveries, the language key for English and the dates that stand for "no date".
 TRANSFER_TYPES = ("UB", "STO")
@@ -38,7 +44,9 @@ PLACEHOLDER_DATES = ("0101-01-01", "9999-12-31")
 
 REFRESH_SECONDS = 15
 
+# The message fields that hold the source table, the order number and the time of replication.
 TABLE_FIELD = "Table"
+ORDER_FIELD = "EBELN"
 REPLICATION_TIME_FIELD = "ATT_Rep_Time"
 _IRREGULAR_FIELDS = {"src_table": TABLE_FIELD, "att_rep_time": REPLICATION_TIME_FIELD}
 
@@ -73,15 +81,20 @@ class SourceTable:
 
     @cached_property
     def fields(self) -> dict[str, str]:
-        """Message field by mirror column. Of two spellings of one column, the first counts."""
+        """Message field by mirror column, in configured order.
+
+        Checked fields are there whether configured or not. Of two other spellings of one column,
+        the first counts.
+        """
+        unlisted = (field for field in self.checked_fields if field not in self.configured)
         fields: dict[str, str] = {}
-        for field in (*self.checked_fields, *self.configured):
+        for field in (*unlisted, *self.configured):
             fields.setdefault(column_of(field), field)
-        return fields
+        return fields | {column_of(field): field for field in self.checked_fields}
 
     def carrying(self, fields: Iterable[str]) -> SourceTable:
-        """This table with further message fields."""
-        return replace(self, configured=(*self.configured, *fields))
+        """This table with further message fields, each once."""
+        return replace(self, configured=tuple(dict.fromkeys((*self.configured, *fields))))
 
     def with_columns(self, *columns: str) -> SourceTable:
         """This table with the fields that feed further mirror columns."""

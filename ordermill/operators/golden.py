@@ -57,6 +57,7 @@ COPIED_NAMES = tuple(name for name, _, _ in COPIED_COLUMNS)
 GOLDEN_KEY = ("po_doc", "po_doc_item_num", "delv_doc", "po_line_sched_line_item")
 UNIT_PRICE = "net_price_unit_amt"
 LINE_AMOUNT = "sto_line_sched_line_net_price_amt"
+GOLDEN_COLUMNS = (*COPIED_NAMES, UNIT_PRICE, LINE_AMOUNT)
 
 
 def copied_from(source: str) -> dict[str, str]:
@@ -181,3 +182,12 @@ def refresh_verdicts(golden: DataFrame) -> DataFrame:
         F.when(failed, 0).otherwise(F.col("rows")).alias("rows_written"),
         "first_bad_item",
     )
+
+
+def failed_orders(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("result") == "failed")
+
+
+def without_orders(golden: DataFrame, orders: DataFrame) -> DataFrame:
+    """The golden rows of all but the ``orders`` in column ``po_doc``."""
+    return spread_join(golden, orders.select("po_doc"), ["po_doc"], "left_anti", by=GOLDEN_KEY)

@@ -1,78 +1,123 @@
-"""Whole row images: every configured field of a message, or every name that it holds."""
+"""Whole row images: every configured field of a message, or every name that it holds.
+
+Values travel as one array per image. That gives five tables of up to 310 fields one narrow schema,
+so one plan and one pass over the JSON serve them all.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType
 
-from ordermill.functions.envelope import AFTER, parse_framed, parse_images, text_struct, unframe
-from ordermill.functions.values import constant
-from ordermill.model import ARRIVAL_ORDER, TABLE_FIELD
-from ordermill.operators.messages import by_table_name, evaluate_once
+from ordermill.functions.columns import bind, choose, constant, quoted, unpack
+from ordermill.functions.envelope import (
+    AFTER,
+    ALL_FIELDS,
+    BEFORE,
+    NO_FIELDS,
+    field_value,
+    field_values,
+    parse_envelope,
+)
+from ordermill.functions.values import as_typed
+from ordermill.model import ARRIVAL_ORDER, PROVENANCE, TABLE_FIELD, SourceTable
+from ordermill.operators.messages import candidates_for, is_dead_letter, is_stored, message_columns, per_table
 
-FieldLists = Mapping[str, Sequence[str]]
+VALUES = "field_values"
+BEFORE_VALUES = "before_values"
 
 
-def with_field_values(
-    messages: DataFrame,
-    fields: FieldLists,
-    sides: Sequence[str] = (AFTER,),
-    types: Mapping[str, Mapping[str, DataType]] | None = None,
+def parse_whole_messages(
+    feed: DataFrame, tables: Sequence[SourceTable], fields: Iterable[str] = (), with_before: bool = False
 ) -> DataFrame:
-    """Add, for each of ``sides``, the array of the values that ``fields`` lists for the row's table.
+    """Like ``parse_messages``, and adds ``VALUES``: the configured fields of each row's table.
 
-    Arrays give five tables of up to 310 fields one narrow schema, so one plan serves them all.
-    Fields that have ``types`` come in canonical notation, so that equal values are equal text.
+    ``with_before`` adds ``BEFORE_VALUES`` likewise. Absent fields are null, and fields that aren't
+    configured are left out. ``image`` holds only the checked fields and any further ``fields``.
     """
-    images, arrays = {}, {}
-    for table, names in fields.items():
-        slots = {name: f"f{slot}" for slot, name in enumerate(dict.fromkeys([TABLE_FIELD, *names]))}
-        # Field names are arbitrary text, so they are swapped for positions before SQL sees them.
-        positional = StructType([StructField(side, text_struct(slots.values())) for side in sides])
-        parsed = parse_images(F.col("msg_value"), slots, sides).cast(positional)
-        column = f"images_{len(images)}"
-        images[column] = F.when(F.col("src_table") == table, parsed)
-        kinds = (types or {}).get(table, {})
-        arrays[table] = _as_arrays(column, [(slots[name], kinds.get(name)) for name in names], sides)
-    flattened = evaluate_once(messages.withColumns(images), "arrays", by_table_name(arrays))
-    return flattened.select(*messages.columns, "arrays.*")
-
-
-def _as_arrays(
-    column: str, slots: Sequence[tuple[str, DataType | None]], sides: Sequence[str]
-) -> Column:
-    def array(side: str) -> str:
-        values = (
-            f"string(try_cast(i.{side}.{slot} AS {kind.simpleString()}))"
-            if kind
-            else f"i.{side}.{slot}"
-            for slot, kind in slots
-        )
-        return f"'{side}', CAST(array({', '.join(values)}) AS array<string>)"
+    return feed.select("*", _reader(tuple(tables), tuple(fields), with_before))
+
+
+def parse_whole_changes(feed: DataFrame, tables: Sequence[SourceTable], with_before: bool = False) -> DataFrame:
+    """The rows of the feed that can be stored in one of ``tables``, with all configured fields."""
+    return parse_whole_messages(candidates_for(feed, tables), tables, (), with_before).where(is_stored())
+
 
-    # The lambda binds the parsed struct once for its hundreds of uses and needs no generated code.
-    return F.expr(f"transform(array({column}), i -> named_struct({', '.join(map(array, sides))}))[0]")
+def storable_part(messages: DataFrame) -> DataFrame:
+    """Whole messages, cut down to what mirrors and dead letters need. Only the latter keep their text."""
+    text = F.when(is_dead_letter(), F.col("msg_value")).alias("msg_value")
+    return messages.select(*PROVENANCE, "src_table", "outcome", "image", VALUES, text)
 
 
-def field_names(fields: FieldLists) -> Column:
-    """The names that go with the arrays of ``with_field_values``."""
-    lists = constant({table: list(names) for table, names in fields.items()}, "map<string,array<string>>")
-    return lists[F.col("src_table")]
+def field_names(tables: Sequence[SourceTable]) -> Column:
+    """The names that go with a row's ``VALUES``."""
+    return per_table(tables, lambda table: constant(table.configured, "array<string>"))
+
+
+def flatten(
+    messages: DataFrame, table: SourceTable, convert: Callable[[Column, DataType], Column] = as_typed
+) -> DataFrame:
+    """The whole messages of one table as full-width mirror rows, typed by ``convert``."""
+    listed = {name: f"get(held, {slot})" for slot, name in enumerate(table.configured)}
+    cells = ", ".join(
+        f"{listed.get(name) or 'image.' + quoted(name)} AS {quoted(column)}"
+        for column, name in table.fields.items()
+    )
+    # As plain columns, these would be generated into one method that is too long for the JIT.
+    row = F.expr(f"transform(array({VALUES}), held -> struct({cells}))[0]")
+    rows = messages.where(F.col("src_table") == table.name).select(unpack(row), *PROVENANCE)
+    return rows.withColumns({column: convert(F.col(column), kind) for column, kind in table.typed})
 
 
 def image_layouts(feed: DataFrame) -> DataFrame:
     """For each feed row whose image names a table: ``src_table`` and its ``names`` as written."""
-    any_fields = MapType(StringType(), StringType())
-    parsed = evaluate_once(feed, "parsed", parse_framed(F.col("msg_value"), any_fields))
-    image = unframe(F.col("parsed"))["message"][AFTER]
-    # Counted from the end, because the last of a repeated name counts.
-    from_end = F.array_position(F.reverse(F.map_keys(image)), TABLE_FIELD).cast("int")
-    table = F.get(F.map_values(image), F.size(image) - from_end)
-    return (
-        evaluate_once(parsed, "src_table", table)
-        .where(F.col("src_table").isNotNull())
-        .select(*ARRIVAL_ORDER, "src_table", F.map_keys(image).alias("names"))
-    )
+
+    def layout(image: Column) -> Column:
+        return F.struct(field_value(image, TABLE_FIELD).alias("src_table"), F.map_keys(image).alias("names"))
+
+    image = parse_envelope(F.col("msg_value"), ALL_FIELDS)["message"][AFTER]
+    return feed.select(*ARRIVAL_ORDER, unpack(bind(image, layout))).where(F.col("src_table").isNotNull())
+
+
+@lru_cache(maxsize=32)
+def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...], with_before: bool) -> Column:
+    """Cached, since a stream would otherwise build these hundreds of expressions every batch."""
+
+    def configured_values(image: Column, name: Column) -> Column:
+        return choose(name, {table.name: field_values(image, table.configured) for table in tables})
+
+    def describe(envelope: Column, name: Column, values: Column) -> Column:
+        arrays = [values.alias(VALUES)]
+        if with_before:
+            arrays.append(configured_values(envelope["message"][BEFORE], name).alias(BEFORE_VALUES))
+        image = _checked_image(envelope["message"][AFTER], name, values, tables, fields)
+        return bind(image, lambda checked: F.struct(*message_columns(envelope, checked, tables), *arrays))
+
+    def read(envelope: Column) -> Column:
+        after = envelope["message"][AFTER]
+        return bind(
+            field_value(after, TABLE_FIELD),
+            lambda name: bind(configured_values(after, name), lambda values: describe(envelope, name, values)),
+        )
+
+    before = ALL_FIELDS if with_before else NO_FIELDS
+    return unpack(bind(parse_envelope(F.col("msg_value"), ALL_FIELDS, before), read))
+
+
+def _checked_image(
+    image: Column, name: Column, values: Column, tables: Sequence[SourceTable], fields: Sequence[str]
+) -> Column:
+    """A struct of the checked fields and ``fields``, read off ``values`` where they are configured."""
+    sources: dict[str, dict[str, Column]] = {}
+    for table in tables:
+        for field in (*table.checked_fields, *fields):
+            listed = field in table.configured
+            value = F.get(values, table.configured.index(field)) if listed else field_value(image, field)
+            sources.setdefault(field, {})[table.name] = value
+    sources.pop(TABLE_FIELD, None)
+    picked = (choose(name, by_table).alias(field) for field, by_table in sources.items())
+    return F.struct(name.alias(TABLE_FIELD), *picked)

@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache, reduce
-from operator import or_
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import model
-from ordermill.functions.envelope import AFTER, BEFORE, parse_framed, text_struct, unframe
+from ordermill.functions.columns import any_of, bind, choose, unpack
+from ordermill.functions.envelope import AFTER, BEFORE, parse_envelope, text_struct
 from ordermill.functions.values import as_commit_time, as_sequence, is_filled, is_invalid
-from ordermill.model import MESSAGE_ID, TABLE_FIELD, TABLES, SourceTable, field_of
+from ordermill.model import ORDER_FIELD, TABLE_FIELD, TABLES, SourceTable, field_of
 
-
-def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
-    """Add a costly column behind a one-row generator.
-
-    Filters are pushed through a plain projection by copying its expressions, which would parse the
-    JSON again for every field that a filter mentions. They cannot pass a generator.
-    """
-    return rows.select("*", F.explode_outer(F.array(expression)).alias(name))
+# How JSON can hide a plain letter or digit from a search of the raw text.
+_ASCII_ESCAPE = r"\u00"
 
 
 def parse_messages(
@@ -29,45 +23,65 @@ def parse_messages(
 ) -> DataFrame:
     """Classify every row of a batch or stream that has a ``msg_value``; no row is dropped.
 
-    Adds ``outcome``, ``src_table``, ``ebeln``, ``row_key``, the envelope's headers, and ``image``:
-    a struct with the fields of ``tables`` and any further ``fields``.
+    Adds the ``message_columns``. Their ``image`` is a struct with the fields of ``tables`` and any
+    further ``fields``, which suits a few dozen; ``images.parse_whole_messages`` reads them all.
     """
-    wanted = [TABLE_FIELD, *(name for table in tables for name in table.fields.values()), *fields]
-    parsed = evaluate_once(feed, "parsed", parse_framed(F.col("msg_value"), text_struct(wanted)))
-    return (
-        parsed.withColumn("envelope", unframe(F.col("parsed")))
-        .withColumns(_envelope_columns())
-        .withColumns(_verdict_columns(tuple(tables)))
-        .drop("parsed", "envelope")
-    )
+    return feed.select("*", _reader(tuple(tables), tuple(fields)))
 
 
 def parse_changes(feed: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """The rows of the feed that can be stored in one of ``tables``. Rows read twice stay twice."""
-    if len(tables) < len(TABLES):
-        feed = feed.where(may_name(table.name for table in tables))
-    return parse_messages(feed, tables).where(is_stored())
+    return parse_messages(candidates_for(feed, tables), tables).where(is_stored())
 
 
-def may_name(table_names: Iterable[str]) -> Column:
-    """A cheap test on the raw text that spares parsing most messages of other tables.
+def candidates_for(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """The feed without most messages of other tables, which then need not be parsed."""
+    return feed.where(may_hold(table.name for table in tables)) if len(tables) < len(TABLES) else feed
 
-    It never rejects a match: a name is either spelt out or written with a Unicode escape.
-    """
-    text = F.col("msg_value")
-    return any_of(text.contains(needle) for needle in (*table_names, r"\u00"))
+
+def may_hold(words: Iterable[str]) -> Column:
+    """A cheap test on the raw text that is true for every message with one of ``words`` as a value."""
+    return any_of(F.col("msg_value").contains(needle) for needle in (*words, _ASCII_ESCAPE))
 
 
-def unique_messages(rows: DataFrame) -> DataFrame:
-    """One row per message. Copies are merged within each task before the shuffle."""
-    return rows.dropDuplicates(list(MESSAGE_ID))
+def may_name_unknown_table() -> Column:
+    """A cheap test on the raw text that is true for every message of a table other than the five."""
+    known = "|".join(model.TABLE_NAMES)
+    return F.col("msg_value").rlike(rf'"{TABLE_FIELD}"(?!\s*:\s*"({known})")') | may_hold([])
 
 
-def attach_text(rows: DataFrame, feed: DataFrame) -> DataFrame:
-    """Fetch ``msg_value`` for rows that name a message, so that earlier steps can run narrow."""
-    texts = unique_messages(feed.select(*MESSAGE_ID, "msg_value"))
-    # Compressed envelopes look small enough to broadcast long after they have stopped being so.
-    return rows.join(texts.hint("merge"), list(MESSAGE_ID))
+def message_columns(envelope: Column, image: Column, tables: Sequence[SourceTable]) -> list[Column]:
+    """What the jobs know about a message: its table, row, outcome and typed headers.
+
+    ``envelope`` is null for malformed text. ``image`` is a struct with at least the checked fields.
+    """
+    name, headers = image[TABLE_FIELD], envelope["message"]["headers"]
+
+    def verdict(table: SourceTable) -> Column:
+        lacks_key = any_of(~is_filled(image[field_of(column)]) for column in table.key)
+        has_bad_value = any_of(is_invalid(image[field_of(column)], kind) for column, kind in table.typed)
+        return F.when(lacks_key, model.MISSING_KEY).when(has_bad_value, model.BAD_VALUE).otherwise(model.STORED)
+
+    verdicts = {table.name: verdict(table) for table in tables}
+    keys = {table.name: row_key(image[field_of(column)] for column in table.key) for table in tables}
+    columns = {
+        "outcome": F.when(envelope.isNull(), model.MALFORMED_JSON)
+        .when(name.isNull(), model.NO_TABLE)
+        .otherwise(choose(name, verdicts).otherwise(model.UNKNOWN_TABLE)),
+        "src_table": name,
+        "row_key": choose(name, keys),
+        "ebeln": image[ORDER_FIELD],
+        "image": image,
+        "magic": envelope["magic"],
+        "msg_type": envelope["type"],
+        "operation": headers["operation"],
+        "change_sequence": as_sequence(headers["changeSequence"]),
+        "commit_time": as_commit_time(headers["timestamp"]),
+        "stream_position": headers["streamPosition"],
+        "transaction_id": F.when(is_filled(headers["transactionId"]), headers["transactionId"]),
+        "has_before": envelope["message"][BEFORE].isNotNull(),
+    }
+    return [value.alias(column) for column, value in columns.items()]
 
 
 def is_stored() -> Column:
@@ -84,7 +98,11 @@ def is_dead_letter() -> Column:
 
 
 def is_delete() -> Column:
-    return F.col("operation").eqNullSafe("DELETE")
+    return F.col("operation").eqNullSafe(model.DELETE)
+
+
+def is_update_with_before() -> Column:
+    return F.col("operation").eqNullSafe(model.UPDATE) & F.col("has_before")
 
 
 def image_value(column: str) -> Column:
@@ -96,57 +114,17 @@ def row_key(values: Iterable[Column | str]) -> Column:
     return F.concat_ws("|", *values)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
 def per_table(tables: Iterable[SourceTable], value: Callable[[SourceTable], Column]) -> Column:
     """``value`` of the table that each row's ``src_table`` names; null for any other."""
-    return by_table_name({table.name: value(table) for table in tables})
-
-
-def by_table_name(values: dict[str, Column]) -> Column:
-    choice = F.when(F.lit(False), None)
-    for name, value in values.items():
-        choice = choice.when(F.col("src_table") == name, value)
-    return choice
-
-
-@lru_cache(maxsize=1)
-def _envelope_columns() -> dict[str, Column]:
-    message = F.col("envelope.message")
-    headers = message["headers"]
-    return {
-        "magic": F.col("envelope.magic"),
-        "msg_type": F.col("envelope.type"),
-        "image": message[AFTER],
-        "src_table": message[AFTER][TABLE_FIELD],
-        "ebeln": message[AFTER]["EBELN"],
-        "operation": headers["operation"],
-        "change_sequence": as_sequence(headers["changeSequence"]),
-        "commit_time": as_commit_time(headers["timestamp"]),
-        "stream_position": headers["streamPosition"],
-        "transaction_id": F.when(is_filled(headers["transactionId"]), headers["transactionId"]),
-        "has_before": message[BEFORE].isNotNull(),
-    }
+    return choose(F.col("src_table"), {table.name: value(table) for table in tables})
 
 
 @lru_cache(maxsize=32)
-def _verdict_columns(tables: tuple[SourceTable, ...]) -> dict[str, Column]:
+def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...]) -> Column:
     """Cached, since a stream would otherwise build these hundreds of expressions every batch."""
+    wanted = [TABLE_FIELD, *(name for table in tables for name in table.fields.values()), *fields]
 
-    def verdict(table: SourceTable) -> Column:
-        lacks_key = any_of(~is_filled(image_value(column)) for column in table.key)
-        has_bad_value = any_of(is_invalid(image_value(name), kind) for name, kind in table.typed)
-        return (
-            F.when(lacks_key, model.MISSING_KEY)
-            .when(has_bad_value, model.BAD_VALUE)
-            .otherwise(model.STORED)
-        )
-
-    return {
-        "outcome": F.when(F.col("envelope").isNull(), model.MALFORMED_JSON)
-        .when(F.col("src_table").isNull(), model.NO_TABLE)
-        .otherwise(F.coalesce(per_table(tables, verdict), F.lit(model.UNKNOWN_TABLE))),
-        "row_key": per_table(tables, lambda table: row_key(map(image_value, table.key))),
-    }
+    def describe(envelope: Column) -> Column:
+        return bind(envelope["message"][AFTER], lambda image: F.struct(message_columns(envelope, image, tables)))
+
+    return unpack(bind(parse_envelope(F.col("msg_value"), text_struct(wanted)), describe))

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from ordermill.functions.envelope import AFTER, parse_images
-from ordermill.model import ARRIVAL_ORDER, SEQUENCE_ORDER, SourceTable
+from ordermill.functions.columns import quoted
+from ordermill.functions.values import as_typed
+from ordermill.model import ARRIVAL_ORDER, PROVENANCE, SourceTable
 from ordermill.operators.messages import is_delete, row_key
 from ordermill.operators.skew import last_per_key
 
-# The columns that say which change a mirror row came from. They are null for rows given up front.
-PROVENANCE = (*SEQUENCE_ORDER, "commit_time", "operation")
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; columns that a frame lacks are null."""
@@ -25,30 +22,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def typed_rows(changes: DataFrame, table: SourceTable) -> DataFrame:
     """The changes of one table as mirror rows, taken from the ``image`` parsed along with them."""
-    values = (F.col("image")[field].alias(column) for column, field in table.fields.items())
-    rows = changes.where(F.col("src_table") == table.name).select(*values, *PROVENANCE)
-    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in table.typed})
-
-
-def flatten(
-    messages: DataFrame,
-    table: SourceTable,
-    rewrite: Callable[[Column, DataType], Column] = lambda text, kind: text,
-) -> DataFrame:
-    """The messages of one table as full-width mirror rows, parsed with that table's own schema.
-
-    For wide rows, this second pass is cheaper than parsing every message against the fields of all
-    five tables. ``rewrite`` is applied to the text of typed columns before they are converted.
-    """
-    image = parse_images(F.col("msg_value"), table.fields.values())[AFTER]
-    rows = (
-        messages.where(F.col("src_table") == table.name)
-        .select(F.inline_outer(F.array(image)), *PROVENANCE)
-        .toDF(*table.fields, *PROVENANCE)
-    )
-    return rows.withColumns(
-        {name: rewrite(F.col(name), kind).try_cast(kind) for name, kind in table.typed}
-    )
+    values = (f"image.{quoted(field)} AS {quoted(column)}" for column, field in table.fields.items())
+    rows = changes.where(F.col("src_table") == table.name).selectExpr(*values, *PROVENANCE)
+    return rows.withColumns({column: as_typed(F.col(column), kind) for column, kind in table.typed})
 
 
 def apply_changes(

@@ -2,7 +2,7 @@
 
 A window sorts all rows of a key in one task. ``scan_in_order`` cuts the sorted rows into slices of
 about equal size instead, runs the window within each slice, and completes it with what the key's
-other slices carry over. Only keys that a cut runs through need a carry.
+other slices carry over. Only keys that are longer than a slice are cut.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ordermill.functions.values import or_zero
-from ordermill.operators.skew import is_small
+from ordermill.storage import is_small, stage
 
 SLICE_ROWS = 50_000
 MAX_SLICES = 4_096
@@ -76,16 +76,17 @@ def scan_in_order(
 ) -> DataFrame:
     """Add ``measures`` to the rows of each key, taken in ascending ``order`` with nulls first.
 
-    Keys must not be null, and ``order`` should tell a key's rows apart. Large inputs are read
-    several times, so they should be written tables or cheap projections of them.
+    Keys must not be null, and ``order`` should tell a key's rows apart. ``rows`` is computed once.
     """
-    total = 0 if is_small(rows) else rows.count()
-    slices = min(math.ceil(total / SLICE_ROWS), MAX_SLICES)
-    if slices <= 1:
+    cuts = None
+    if not is_small(rows):
+        rows = stage(rows)
+        cuts = _place_cuts(rows, _point(keys, order))
+    if cuts is None:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.over(m.value, whole) for name, m in measures.items()})
 
-    sliced = _with_slice(rows, keys, order, slices * SAMPLES_PER_SLICE / total)
+    sliced = _with_slice(rows, _point(keys, order), cuts)
     across = Window.partitionBy(*keys).orderBy("slice")
     # At most two rows per cut, whatever the size of the input.
     carries = (
@@ -115,29 +116,43 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_rate: float
-) -> DataFrame:
-    """Add each row's ``slice``, and whether a cut next to that slice runs through its key."""
-    point = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
-    # The sample only places the cuts, and its size is fixed by MAX_SLICES. The cuts become a
-    # literal, so that every pass and every task that is run again agrees on them.
-    sample = rows.select(point.alias("point")).sample(min(sample_rate, 1.0), seed=0)
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """A row's place among all rows."""
+    return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
+
+
+def _place_cuts(rows: DataFrame, point: Column) -> Column | None:
+    """The sorted points at which long keys are cut; None if no key is long.
+
+    A sample places them, whose size is fixed by ``MAX_SLICES``. They become a constant, so that
+    every pass and every task that is run again agrees on them.
+    """
+    total = rows.count()
+    slices = min(math.ceil(total / SLICE_ROWS), MAX_SLICES)
+    if slices <= 1:
+        return None
+    sample = rows.select(point.alias("point")).sample(min(slices * SAMPLES_PER_SLICE / total, 1.0), seed=0)
     spaced = F.filter(
         F.sort_array(F.collect_list("point")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0
     )
-    count, text = sample.agg(F.size(spaced), F.to_json(spaced, _EXACT_TIMES)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
-
-    strides = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(cuts, passed + stride - 1) <= point, passed + stride
-        ).otherwise(passed),
-    )
+
+    def in_long_key(cut: Column, index: Column) -> Column:
+        return cut["key"].isin([F.get("spaced", index + side)["key"] for side in (-1, 1)])
+
+    needed = F.filter("spaced", in_long_key)
+    (text,) = sample.agg(spaced.alias("spaced")).select(F.to_json(needed, _EXACT_TIMES)).first()
+    kind = ArrayType(sample.schema["point"].dataType)
+    return None if text == "[]" else F.from_json(F.lit(text), kind, _EXACT_TIMES)
+
+
+def _with_slice(rows: DataFrame, point: Column, cuts: Column) -> DataFrame:
+    """Add each row's ``slice`` by binary search, and whether a cut next to it runs through its key."""
+    strides = F.lit([1 << bit for bit in range(MAX_SLICES.bit_length(), -1, -1)])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+
     below, above = (F.get(cuts, F.col("slice") + side)["key"] for side in (-1, 0))
-    return rows.withColumn("slice", cuts_passed).withColumn(
+    return rows.withColumn("slice", F.aggregate(strides, F.lit(0), advance)).withColumn(
         "key_is_cut", below.eqNullSafe(point["key"]) | above.eqNullSafe(point["key"])
     )

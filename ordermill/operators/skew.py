@@ -7,8 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import is_among
+from ordermill.storage import broadcast_limit, is_small
+
 # A hot key is split into lanes of about this many rows.
 LANE_ROWS = 50_000
+# Hot keys are found by counting one row in 2**SIZING_BITS. All rows take part in the join.
+SIZING_BITS = 8
 # At most this many keys are split. Any other has under 1/10,000 of the rows and is joined whole.
 MAX_HOT_KEYS = 10_000
 # Up to this many values are filtered on as literals, which Parquet uses to skip row groups.
@@ -17,18 +22,6 @@ MAX_LITERALS = 1_000
 Restriction = Callable[..., DataFrame]
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` is computed from fits the session's broadcast threshold.
-
-    The optimizer's own estimate shrinks with every pruned column, which makes a few columns of a
-    wide table look far smaller than they are. Inputs of unknown size count as large. Runs no job.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return sum(map(int, sizes)) <= threshold
-
-
 def spread_join(
     many: DataFrame,
     few: DataFrame,
@@ -40,8 +33,8 @@ def spread_join(
 ) -> DataFrame:
     """Join a side with hot keys to a side with few rows per key: inner, left, semi or anti.
 
-    A small ``few`` is broadcast. Otherwise the keys of ``many`` are counted, the rows of each hot
-    key are dealt into lanes by a hash of the columns ``by``, and its partners are copied to every
+    A small ``few`` is broadcast. Otherwise a short job looks for hot keys in ``many``. Their rows
+    are dealt into lanes by a hash of the columns ``by``, and their partners are copied to every
     lane. Lanes are deterministic, so a task that is run again sends every row where it went before.
 
     Where ``many`` is costly to compute twice, ``sized_by`` gives a cheaper frame with the same hot
@@ -50,55 +43,67 @@ def spread_join(
     keys = list(keys)
     if is_small(few):
         return many.join(F.broadcast(few), keys, how)
-    if not by:
+    hot_keys = _hot_keys(many if sized_by is None else sized_by, keys, by)
+    if hot_keys is None:
         return many.join(few, keys, how)
-    hot_keys = F.broadcast(
-        (many if sized_by is None else sized_by)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
-        .where(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
     lanes = F.coalesce("lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        return side.join(hot_keys, keys, "left").withColumn("lane", lane).drop("lanes")
+        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("lane", lane).drop("lanes")
 
     dealt = with_lane(many, F.pmod(F.xxhash64(*by), lanes))
     copied = with_lane(few, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [*keys, "lane"], how).drop("lane")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame | None:
+    """The keys that need more than one lane, with their number of ``lanes``; None if none does."""
+    if not by or is_small(rows):
+        return None
+    # Unlike ``sample``, a filter on key columns is pushed below the joins and windows in ``rows``.
+    counted = rows.where(F.xxhash64(*keys, *by).bitwiseAND((1 << SIZING_BITS) - 1) == 0)
+    found = (
+        counted.groupBy(*keys)
+        .agg(F.ceil(F.count("*") * (1 << SIZING_BITS) / LANE_ROWS).alias("lanes"))
+        .where(F.col("lanes") > 1)
+        .orderBy(F.desc("lanes"))
+        .limit(MAX_HOT_KEYS)
+    )
+    table = found.toArrow()
+    return rows.sparkSession.createDataFrame(table, found.schema) if table.num_rows else None
+
+
 def restriction_to(values: DataFrame) -> Restriction:
-    """A function that keeps the rows whose ``column`` is among the one-column ``values``.
+    """A function that keeps the rows whose ``column`` is among the one-column, distinct ``values``.
 
-    The column has the same name unless one is given. A few values become a filter that reaches
-    the scan; more than that, a semi-join.
+    The column has the same name unless one is given. The values are measured first. A few become a
+    filter that reaches the scan. For more, their range does, followed by a semi-join.
     """
-    (name,) = values.columns
-    distinct = values.dropna().distinct()
-    first = distinct.limit(MAX_LITERALS + 1).toArrow()[name].to_pylist()
-    literals = [F.lit(value) for value in first] if len(first) <= MAX_LITERALS else None
+    ((name, kind),) = values.dtypes
+    measures = (F.count(name), F.sum(F.octet_length(F.col(name).cast("string"))), F.min(name), F.max(name))
+    count, size, lowest, highest = (column[0].as_py() for column in values.agg(*measures).toArrow().columns)
+    listed = kind == "string" and count <= MAX_LITERALS
+    literals = [value for (value,) in values.dropna().collect()] if listed else None
 
     def restrict(rows: DataFrame, column: str = name) -> DataFrame:
-        if literals is not None:
-            return rows.where(F.col(column).isin(literals))
-        return spread_join(rows, distinct.toDF(column), [column], "left_semi", by=rows.columns)
+        if listed:
+            return rows.where(is_among(column, literals))
+        in_range, wanted = rows.where(F.col(column).between(lowest, highest)), values.toDF(column)
+        if (size or 0) <= broadcast_limit(rows.sparkSession):
+            return in_range.join(F.broadcast(wanted), column, "left_semi")
+        return spread_join(in_range, wanted, [column], "left_semi", by=rows.columns)
 
     return restrict
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key.
 
     Spark turns this filter into a group limit on both sides of the shuffle, so each task sends at
     most one row per key, however hot. Unlike ``min_by`` on a struct, it leaves columns prunable.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") == 1).drop("position")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank_in_key", rank).where("rank_in_key = 1").drop("rank_in_key")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

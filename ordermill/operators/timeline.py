@@ -177,9 +177,10 @@ def first_appearance(given: Frames, changes: DataFrame) -> DataFrame:
     )
     # A delivery takes effect once its item is ready, and never if it isn't.
     counted = spread_join(states.where(of(HEADERS, HISTORY)), ready, ITEMS.key, "left", by=["row_key", "at"])
-    steps = scan_in_order(
-        stage(counted.where(of(HEADERS) | F.col("ready_at").isNotNull())), ROW_ID, ["at"], before=previous("counts")
-    ).withColumn("step", F.col("counts") - or_zero("before.counts"))
+    counted = counted.where(of(HEADERS) | F.col("ready_at").isNotNull())
+    steps = scan_in_order(counted, ROW_ID, ["at"], before=previous("counts")).withColumn(
+        "step", F.col("counts") - or_zero("before.counts")
+    )
     steps = steps.where(F.col("step") != 0).select(
         "ebeln",
         F.greatest("at", "ready_at").alias("at"),
@@ -190,7 +191,7 @@ def first_appearance(given: Frames, changes: DataFrame) -> DataFrame:
         "ebeln", "at", "src_table", F.lit(1).alias("changes")
     )
     counters = ("headers", "deliveries", "changes")
-    moments = stage(
+    moments = (
         union_all([steps, arrivals])
         .groupBy("ebeln", "at")
         .agg(F.max("src_table").alias("src_table"), *(or_zero(F.sum(c)).alias(c) for c in counters))

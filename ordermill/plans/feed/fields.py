@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.envelope import AFTER, BEFORE
 from ordermill.functions.values import is_date, is_filled, or_zero
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID
-from ordermill.operators.images import FieldLists, field_names, image_layouts, with_field_values
-from ordermill.operators.messages import is_routed, parse_changes, parse_messages, unique_messages
-from ordermill.sources.layouts import business_fields, configured_fields, read_field_config
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, REPLICATION_TIME_FIELD, ROW_ID, UPDATE, SourceTable
+from ordermill.operators.images import (
+    BEFORE_VALUES,
+    VALUES,
+    field_names,
+    image_layouts,
+    parse_whole_changes,
+    parse_whole_messages,
+)
+from ordermill.operators.messages import is_routed, is_update_with_before, may_hold
+from ordermill.operators.repeats import without_rereads
+from ordermill.operators.sketches import estimate_distinct
+from ordermill.sources.layouts import configured_tables, read_field_config
 from ordermill.sources.tables import FIELD_CONFIG, read_feed, table_path
 from ordermill.storage import output_folder, stage
 
-# 2**14 buckets give a standard error of 0.8 percent in at most 16 KB per field.
-SKETCH_BITS = 14
-
 
 def discover_fields_by_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive each table's field list from its messages, whether or not the job knows the table.
@@ -24,14 +31,11 @@ def discover_fields_by_table(spark: SparkSession, data_dir: str, out_dir: str |
     A field's position is that in the first message to hold it. The lists are also written to
     ``field_lists``, one line ``TABLE=FIELD,FIELD,...`` per table.
     """
-    fields = stage(
-        _field_usage(read_feed(spark, data_dir)).select("src_table", "field_name", "field_pos", "messages")
-    )
+    fields = stage(_field_usage(read_feed(spark, data_dir)).drop("first_seen"))
     in_order = F.sort_array(F.collect_list(F.struct("field_pos", "field_name")))["field_name"]
-    lines = fields.groupBy("src_table").agg(F.array_join(in_order, ",").alias("names"))
-    lines.select(F.concat_ws("=", "src_table", "names")).write.text(
-        f"{output_folder(spark, out_dir, 'feed')}/field_lists"
-    )
+    lists = fields.groupBy("src_table").agg(F.array_join(in_order, ",").alias("names"))
+    lines = lists.select(F.concat_ws("=", "src_table", "names"))
+    lines.write.text(f"{output_folder(spark, out_dir, 'feed')}/field_lists")
     return fields
 
 
@@ -66,8 +70,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each configured field's values by kind, to choose column types and lengths."""
-    fields = _once_each(configured_fields(spark, data_dir))
-    feed = unique_messages(read_feed(spark, data_dir).select(*MESSAGE_ID, "msg_value"))
+    tables = configured_tables(spark, data_dir)
+    messages = parse_whole_messages(without_rereads(read_feed(spark, data_dir)), tables).where(is_routed())
     value = F.col("value")
     tests = {
         "null": value.isNull(),
@@ -77,87 +81,79 @@ def field_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "digits": value.rlike(r"\A-?[0-9]+\z"),
         "other": F.lit(True),
     }
+    counts = {f"{kind}_count": or_zero(F.sum(F.when(F.col("kind") == kind, F.col("count")))) for kind in tests}
     # Most fields repeat a few values, so values are counted first and each is classified once.
     return (
-        _values(parse_messages(feed).where(is_routed()), fields)
+        _values(messages)
         .groupBy("src_table", "slot", "value")
         .count()
         .withColumn("kind", F.coalesce(*(F.when(test, kind) for kind, test in tests.items())))
         .groupBy("src_table", "slot")
-        .agg(
-            *(or_zero(F.sum(F.when(F.col("kind") == kind, F.col("count")))).alias(f"{kind}_count") for kind in tests),
-            F.max(F.length(value)).alias("max_length"),
-        )
-        .select("src_table", _name_of_slot(fields), *(f"{kind}_count" for kind in tests), "max_length")
+        .agg(*(count.alias(name) for name, count in counts.items()), F.max(F.length(value)).alias("max_length"))
+        .select("src_table", _name_of_slot(tables), *counts, "max_length")
     )
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each configured field's distinct values, to spot unused columns and candidate keys.
 
-    Nulls and blanks don't count. ``is_constant`` is exact.
+    Nulls and blanks don't count. ``is_constant`` is decided apart from the estimate, without its error.
     """
-    fields = _once_each(configured_fields(spark, data_dir))
-    value = F.when(is_filled(F.col("value")), F.col("value"))
-    return (
-        _values(parse_changes(read_feed(spark, data_dir)), fields)
-        .groupBy("src_table", "slot")
-        .agg(
-            F.approx_count_distinct(value, 0.01).alias("approx_distinct"),
-            F.min(F.when(value.isNotNull(), F.xxhash64(value))).eqNullSafe(F.max(F.when(value.isNotNull(), F.xxhash64(value)))).alias("is_constant"),
-        )
-        .select("src_table", _name_of_slot(fields), "approx_distinct", "is_constant")
+    tables, value = configured_tables(spark, data_dir), F.col("value")
+    values = _values(parse_whole_changes(read_feed(spark, data_dir), tables))
+    return estimate_distinct(values, ["src_table", "slot"], F.when(is_filled(value), value)).select(
+        "src_table", _name_of_slot(tables), "approx_distinct", "is_constant"
     )
 
 
 def before_after_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A field-level audit trail: the text of each field that an update changed, before and after."""
-    fields = business_fields(spark, data_dir)
-    updates = (
-        parse_changes(read_feed(spark, data_dir))
-        .where((F.col("operation") == "UPDATE") & F.col("has_before"))
-        .select(*MESSAGE_ID, *ROW_ID, "msg_value")
-    )
+    tables = configured_tables(spark, data_dir)
     return (
-        with_field_values(updates, fields, [BEFORE, AFTER])
-        .select(*MESSAGE_ID, *ROW_ID, AFTER, F.posexplode(BEFORE).alias("slot", "old_value"))
-        .withColumn("new_value", F.get(AFTER, "slot"))
+        parse_whole_changes(read_feed(spark, data_dir).where(may_hold([UPDATE])), tables, with_before=True)
+        .where(is_update_with_before())
+        .select(*MESSAGE_ID, *ROW_ID, VALUES, F.posexplode(BEFORE_VALUES).alias("slot", "old_value"))
+        .withColumn("new_value", F.get(VALUES, "slot"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select(*MESSAGE_ID, _name_of_slot(fields), *ROW_ID, "old_value", "new_value")
+        .select(*MESSAGE_ID, _name_of_slot(tables), *ROW_ID, "old_value", "new_value")
+        .where(F.col("field_name") != REPLICATION_TIME_FIELD)
         .distinct()
     )
 
 
 def _field_usage(feed: DataFrame) -> DataFrame:
-    """Per table and field name: ``messages`` that hold it, ``first_seen`` and its position there.
+    """Per table and field name: its position in the first message, the ``messages``, ``first_seen``.
 
     Messages share a handful of layouts, so they are counted by layout and only those are exploded.
     """
-    layouts = (
-        image_layouts(unique_messages(feed.select(*ARRIVAL_ORDER, "msg_value")))
-        .groupBy("src_table", "names")
-        .agg(F.count("*").alias("messages"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-    )
     return (
-        layouts.select("*", F.posexplode(F.array_distinct("names")).alias("slot", "field_name"))
+        image_layouts(without_rereads(feed))
+        .groupBy("src_table", "names", "partition_id")
+        .agg(F.count("*").alias("messages"), *_first_arrival())
+        .select("*", F.posexplode(F.array_distinct("names")).alias("slot", "field_name"))
         .groupBy("src_table", "field_name")
         .agg(
-            (F.min_by("slot", "first") + 1).alias("field_pos"),
+            (F.min_by("slot", F.struct(*ARRIVAL_ORDER)) + 1).alias("field_pos"),
             F.sum("messages").alias("messages"),
-            F.min("first.arrived_at").alias("first_seen"),
+            F.min("arrived_at").alias("first_seen"),
         )
     )
 
 
-def _values(messages: DataFrame, fields: FieldLists) -> DataFrame:
-    """One row per message and field. The field is named by its ``slot`` until it is aggregated."""
-    rows = with_field_values(messages.select("src_table", "msg_value"), fields)
-    return rows.select("src_table", F.posexplode(AFTER).alias("slot", "value"))
+def _first_arrival() -> list[Column]:
+    """Aggregates: time and offset of a partition's first message.
+
+    The two are compared as one number. Comparing a struct would make Spark sort the wide rows.
+    """
+    time, offset = F.unix_micros("arrived_at").cast("decimal(18,0)"), F.col("msg_offset")
+    position = time * F.lit(str(1 << 64)).cast("decimal(20,0)") + offset
+    return [F.min("arrived_at").alias("arrived_at"), F.min_by(offset, position).alias("msg_offset")]
 
 
-def _name_of_slot(fields: FieldLists) -> Column:
-    return F.get(field_names(fields), "slot").alias("field_name")
+def _values(messages: DataFrame) -> DataFrame:
+    """One row per message and field. The field is named by its ``slot`` until it is aggregated."""
+    return messages.select("src_table", F.posexplode(VALUES).alias("slot", "value"))
 
 
-def _once_each(fields: FieldLists) -> FieldLists:
-    return {table: list(dict.fromkeys(names)) for table, names in fields.items()}
+def _name_of_slot(tables: Sequence[SourceTable]) -> Column:
+    return F.get(field_names(tables), "slot").alias("field_name")

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.envelope import AFTER, BEFORE
+from ordermill.functions.columns import differing_names
 from ordermill.functions.times import instant
-from ordermill.functions.values import differing_names, or_zero
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SEQUENCE_ORDER
-from ordermill.operators.images import field_names, with_field_values
-from ordermill.operators.messages import attach_text, evaluate_once, parse_changes
+from ordermill.functions.values import or_zero
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, REPLICATION_TIME_FIELD, ROW_ID, SEQUENCE_ORDER, SourceTable
+from ordermill.operators.images import BEFORE_VALUES, VALUES, field_names, parse_whole_changes
+from ordermill.operators.messages import is_update_with_before, parse_changes, per_table
 from ordermill.operators.offsets import committed_offsets
-from ordermill.operators.ordered import following, max_before, previous, scan_in_order
+from ordermill.operators.ordered import max_before, previous, scan_in_order
+from ordermill.operators.repeats import sift, unique_messages
 from ordermill.operators.skew import first_per_key, spread_join
 from ordermill.operators.tallies import message_count, tally
-from ordermill.sources.layouts import business_fields
+from ordermill.sources.layouts import configured_tables
 from ordermill.sources.tables import OFFSET_COMMITS, read_feed, read_offset_commits, table_path
 from ordermill.storage import stage
 
@@ -41,53 +43,70 @@ def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that don't start from the row that the previous change left: a change went missing.
 
-    Neighbours are found on keys alone. Only then are the images fetched, and only those needed.
+    Images are compared by their digests first. Only pairs that differ are fetched again and compared
+    field by field, leaving out the time of replication and what is null on either side.
     """
-    feed, fields = read_feed(spark, data_dir), business_fields(spark, data_dir)
-    sequence = F.col("change_sequence")
-    is_checked = (F.col("operation").eqNullSafe("UPDATE") & F.col("has_before")).alias("is_checked")
-    changes = parse_changes(feed).where(sequence.isNotNull()).select(*ROW_ID, *SEQUENCE_ORDER, is_checked)
-    chain = scan_in_order(
-        stage(first_per_key(changes, _VERSION, ARRIVAL_ORDER)),
-        ROW_ID,
-        ["change_sequence"],
-        successor=following("change_sequence", "is_checked"),
-    )
-    needed = attach_text(chain.where(F.col("is_checked") | F.col("successor.is_checked")), feed)
-    # A checked change brings its before-image; its predecessor sends its image along to meet it.
-    sides = F.array(
-        F.when(
-            F.col("is_checked"),
-            F.struct(sequence, F.lit(None).cast("string").alias("previous_sequence"), F.col(BEFORE).alias("row")),
-        ),
-        F.when(
-            F.col("successor.is_checked"),
-            F.struct("successor.change_sequence", sequence.alias("previous_sequence"), F.col(AFTER).alias("row")),
-        ),
-    )
-    from_predecessor = F.col("previous_sequence").isNotNull()
-    pairs = (
-        with_field_values(needed, fields, [BEFORE, AFTER])
-        .select(*ROW_ID, F.inline(sides))
-        .where(sequence.isNotNull())
-        .groupBy(*_VERSION)
+    feed, tables = read_feed(spark, data_dir), configured_tables(spark, data_dir)
+    pairs = stage(_unequal_neighbours(feed, tables))
+    wanted = pairs.select(*_VERSION, "previous_sequence", F.inline("messages"))
+    fetched, _ = sift(feed, wanted.select(*MESSAGE_ID))
+    images = parse_whole_changes(unique_messages(fetched), tables, with_before=True)
+
+    is_update = F.col("is_update")
+    differing = differing_names(field_names(tables), F.col("left"), F.col("started_from"), nulls_differ=False)
+    # Compressed envelopes look small enough to broadcast long after they have stopped being so.
+    return (
+        wanted.join(images.select(*MESSAGE_ID, VALUES, BEFORE_VALUES).hint("merge"), list(MESSAGE_ID))
+        .groupBy(*_VERSION, "previous_sequence")
         .agg(
-            F.max("previous_sequence").alias("previous_sequence"),
-            F.any_value(F.when(from_predecessor, F.col("row")), True).alias("left_behind"),
-            F.any_value(F.when(~from_predecessor, F.col("row")), True).alias("started_from"),
+            F.any_value(F.when(~is_update, F.col(VALUES)), True).alias("left"),
+            F.any_value(F.when(is_update, F.col(BEFORE_VALUES)), True).alias("started_from"),
+        )
+        .withColumn("differing_fields", F.sort_array(F.array_remove(differing, REPLICATION_TIME_FIELD)))
+        .where(F.size("differing_fields") > 0)
+        .drop("left", "started_from")
+    )
+
+
+def _unequal_neighbours(feed: DataFrame, tables: Sequence[SourceTable]) -> DataFrame:
+    """The updates whose before-image isn't their predecessor's image, with the ids of both ``messages``."""
+
+    def digest(values: str) -> Column:
+        def comparable(table: SourceTable) -> Column:
+            names = (*table.configured, REPLICATION_TIME_FIELD)
+            stamp = names.index(REPLICATION_TIME_FIELD)
+            return F.concat(F.slice(values, 1, stamp), F.slice(values, stamp + 2, len(names)))
+
+        return F.unhex(F.md5(F.to_json(per_table(tables, comparable))))
+
+    changes = (
+        parse_whole_changes(feed, tables, with_before=True)
+        .where(F.col("change_sequence").isNotNull())
+        .select(
+            *ROW_ID,
+            *SEQUENCE_ORDER,
+            digest(VALUES).alias("leaves"),
+            F.when(is_update_with_before(), digest(BEFORE_VALUES)).alias("starts_from"),
         )
     )
-    differing = differing_names(field_names(fields), F.col("left_behind"), F.col("started_from"), nulls_differ=False)
+    firsts = first_per_key(changes, _VERSION, ARRIVAL_ORDER)
+    before = previous("change_sequence", "leaves", *MESSAGE_ID)
+    update = F.struct(*MESSAGE_ID, F.lit(True).alias("is_update"))
+    predecessor = F.struct("before.partition_id", "before.msg_offset", F.lit(False).alias("is_update"))
     return (
-        evaluate_once(pairs.where(F.col("left_behind") != F.col("started_from")), "differing_fields", differing)
-        .where(F.size("differing_fields") > 0)
-        .select(*_VERSION, "previous_sequence", "differing_fields")
+        scan_in_order(firsts, ROW_ID, ["change_sequence"], before=before)
+        .where(F.col("starts_from") != F.col("before.leaves"))
+        .select(
+            *_VERSION,
+            F.col("before.change_sequence").alias("previous_sequence"),
+            F.array(update, predecessor).alias("messages"),
+        )
     )
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that are missing between the messages of each partition."""
-    offsets = stage(read_feed(spark, data_dir).select(*ARRIVAL_ORDER).distinct())
+    offsets = read_feed(spark, data_dir).select(*ARRIVAL_ORDER).distinct()
     first, end = F.col("before.msg_offset") + 1, F.col("msg_offset")
     return (
         scan_in_order(offsets, ["partition_id"], ["msg_offset"], before=previous("msg_offset"))

@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import model
-from ordermill.functions.envelope import AFTER
 from ordermill.functions.values import is_filled, is_invalid
 from ordermill.model import MESSAGE_ID, SCHEDULE, TABLE_NAMES, TABLES, SourceTable, field_of
-from ordermill.operators.images import with_field_values
+from ordermill.operators.images import VALUES, flatten, parse_whole_changes, parse_whole_messages
 from ordermill.operators.messages import (
     image_value,
     is_routed,
     is_stored,
-    parse_changes,
+    may_name_unknown_table,
     parse_messages,
     per_table,
-    unique_messages,
 )
-from ordermill.operators.mirrors import flatten
-from ordermill.sources.layouts import configured_fields
-from ordermill.sources.tables import read_feed
+from ordermill.operators.repeats import unique_messages, without_rereads
+from ordermill.sources.layouts import configured_tables, read_field_lists
+from ordermill.sources.tables import FIELD_CONFIG, read_feed, table_path
 from ordermill.storage import output_folder, write_table
 
 
@@ -36,7 +35,7 @@ def route_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def unroutable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of tables that the job doesn't know, and the table that was meant if it is misspelt."""
-    unknown = parse_messages(read_feed(spark, data_dir)).where(~is_routed())
+    unknown = parse_messages(read_feed(spark, data_dir).where(may_name_unknown_table())).where(~is_routed())
     tidied = F.translate(F.trim("src_table"), ascii_lowercase, ascii_uppercase)
     likely = F.when(tidied.isin(*TABLE_NAMES), tidied).alias("likely_table")
     return unique_messages(unknown.select(*MESSAGE_ID, "src_table", likely, "msg_value"))
@@ -67,20 +66,20 @@ def parse_envelope_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_configured_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each routed message to the values of its table's configured fields, in their order.
 
-    Absent fields are null, and fields that aren't configured are left out.
+    Absent fields are null, and fields that aren't configured are left out. A name that is listed
+    twice appears twice.
     """
-    feed = unique_messages(read_feed(spark, data_dir).select(*MESSAGE_ID, "msg_value"))
-    routed = parse_messages(feed).where(is_routed()).select(*MESSAGE_ID, "src_table", "msg_value")
-    return with_field_values(routed, configured_fields(spark, data_dir)).select(
-        *MESSAGE_ID, "src_table", F.col(AFTER).alias("field_values")
-    )
+    lists = read_field_lists(spark, table_path(data_dir, FIELD_CONFIG))
+    tables = [replace(table, configured=tuple(lists[table.name])) for table in TABLES]
+    messages = parse_whole_messages(without_rereads(read_feed(spark, data_dir)), tables)
+    return messages.where(is_routed()).select(*MESSAGE_ID, "src_table", VALUES)
 
 
 def parse_schedule_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every version of every schedule line as a flat, typed log with all configured fields."""
     shown = SCHEDULE.with_columns("uzeit", "anzsn")
-    table = shown.carrying(configured_fields(spark, data_dir)[SCHEDULE.name])
-    changes = unique_messages(parse_changes(read_feed(spark, data_dir), [SCHEDULE]))
+    (table,) = (table.carrying(shown.configured) for table in configured_tables(spark, data_dir, [SCHEDULE]))
+    changes = parse_whole_changes(without_rereads(read_feed(spark, data_dir)), [table])
     log = write_table(flatten(changes, table), f"{output_folder(spark, out_dir, 'feed')}/schedule_changes")
     return log.select(*MESSAGE_ID, "operation", "change_sequence", *shown.fields)
 

@@ -8,26 +8,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import constant, differing_names, text_array
 from ordermill.functions.times import instant
-from ordermill.functions.values import differing_names, text_array
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, REFRESH_SECONDS, ROW_ID, SEQUENCE_ORDER
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, REFRESH_SECONDS, ROW_ID, SEQUENCE_ORDER
 from ordermill.operators import timeline
 from ordermill.operators.golden import COPIED_NAMES, GOLDEN_KEY, GOLDEN_SOURCES, golden_rows
 from ordermill.operators.messages import parse_changes
-from ordermill.operators.mirrors import PROVENANCE, apply_changes, row_id, typed_rows, union_all
+from ordermill.operators.mirrors import apply_changes, row_id, typed_rows, union_all
 from ordermill.operators.ordered import previous, scan_in_order
-from ordermill.operators.skew import Restriction, restriction_to, spread_join
+from ordermill.operators.skew import Restriction, restriction_to
 from ordermill.plans.golden.build import given_golden_rows
 from ordermill.session import run_together
-from ordermill.sinks.commit_log import COMMIT
-from ordermill.sinks.stores import GoldenTable
+from ordermill.sinks.golden_table import GoldenTable
 from ordermill.sources.tables import read_feed, read_lookups, read_mirrors
 from ordermill.storage import output_folder, stage, write_table
 
 
-def golden_upsert_keep_stale(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def golden_upsert_keep_stale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the golden table, upsert the orders that the feed changes, and mark what went stale.
 
     Upserts never remove. A row of a changed order that the refresh didn't rewrite no longer
@@ -36,13 +33,11 @@ def golden_upsert_keep_stale(
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
     changes, _ = run_together(
         spark,
-        [lambda: _staged_changes(spark, data_dir), lambda: golden.replace_all(given_golden_rows(spark, data_dir))],
+        [lambda: _staged_changes(spark, data_dir), lambda: golden.rebuild(given_golden_rows(spark, data_dir))],
     )
-    golden.upsert(_golden_after(spark, data_dir, changes, restriction_to(changes.select("ebeln"))))
-    changed = changes.select(F.col("ebeln").alias("po_doc"), F.lit(True).alias("changed")).distinct()
-    rows = spread_join(golden.read([*golden.schema.names, COMMIT]), changed, ["po_doc"], "left", by=GOLDEN_KEY)
-    is_stale = F.col("changed").isNotNull() & F.col(COMMIT).isNull()
-    return rows.select(*golden.schema.names, is_stale.alias("is_stale"))
+    refresh = golden.begin_refresh(changes)
+    golden.end_refresh(refresh, _golden_after(spark, data_dir, changes, refresh.only))
+    return golden.rows_with_staleness()
 
 
 def golden_change_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,13 +46,13 @@ def golden_change_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     The written ``change_set`` also holds each row's new values. Only changed orders are compared.
     """
     changes = _staged_changes(spark, data_dir)
-    changed = restriction_to(changes.select("ebeln"))
+    changed = _changed_orders(changes)
     compared = sorted(COPIED_NAMES)
     old = given_golden_rows(spark, data_dir, changed).select(*GOLDEN_KEY, text_array(compared).alias("old"))
     new = _golden_after(spark, data_dir, changes, changed).withColumn("is_new", F.lit(True))
     change_type = F.when(F.col("old").isNull(), "insert").when(F.col("is_new"), "update").otherwise("delete")
     is_update = F.col("change_type") == "update"
-    differing = differing_names(F.lit(compared), F.col("old"), text_array(compared))
+    differing = differing_names(constant(compared, "array<string>"), F.col("old"), text_array(compared))
     change_set = (
         old.join(new, list(GOLDEN_KEY), "full")
         .withColumn("change_type", change_type)
@@ -109,7 +104,7 @@ def golden_relevant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table in GOLDEN_SOURCES
     )
-    compared = scan_in_order(stage(states.distinct()), ROW_ID, ARRIVAL_ORDER, replaced=previous("watched"))
+    compared = scan_in_order(states.distinct(), ROW_ID, ARRIVAL_ORDER, replaced=previous("watched"))
     needs_refresh = ~F.col("watched").eqNullSafe(F.col("replaced.watched"))
     return compared.where(F.col("arrived_at").isNotNull()).select(
         *MESSAGE_ID, "src_table", "ebeln", needs_refresh.alias("needs_refresh")
@@ -122,6 +117,10 @@ def _staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(changes.select("src_table", "ebeln", "image", *PROVENANCE))
 
 
+def _changed_orders(changes: DataFrame) -> Restriction:
+    return restriction_to(stage(changes.select("ebeln").distinct()))
+
+
 def _golden_after(
     spark: SparkSession,
     data_dir: str,

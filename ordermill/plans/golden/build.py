@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import choose
 from ordermill.functions.values import is_filled
-from ordermill.model import ARRIVAL_ORDER, ENGLISH, HEADERS, HISTORY, LOOKUPS, field_of
+from ordermill.model import ARRIVAL_ORDER, ENGLISH, HEADERS, HISTORY, ITEMS, LOOKUPS, Lookup, field_of
 from ordermill.operators.golden import (
     GOLDEN_KEY,
     GOLDEN_SOURCES,
     copied_from,
+    failed_orders,
     golden_rows,
     is_transfer,
     refresh_verdicts,
     with_texts,
+    without_orders,
 )
-from ordermill.operators.messages import by_table_name, image_value, may_name, parse_messages
+from ordermill.operators.messages import image_value, may_hold, parse_messages
 from ordermill.operators.mirrors import union_all
-from ordermill.operators.skew import Restriction, last_per_key, restriction_to, spread_join
+from ordermill.operators.skew import Restriction, last_per_key
 from ordermill.session import run_together
-from ordermill.sinks.stores import GoldenTable
+from ordermill.sinks.golden_table import GoldenTable
 from ordermill.sources.tables import (
     read_feed,
     read_lookups,
@@ -31,6 +37,8 @@ from ordermill.sources.tables import (
 )
 from ordermill.storage import output_folder, stage, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def given_golden_rows(spark: SparkSession, data_dir: str, only: Restriction | None = None) -> DataFrame:
     """The golden rows of the mirrors in a data folder, for all orders or ``only`` some."""
@@ -40,8 +48,8 @@ def given_golden_rows(spark: SparkSession, data_dir: str, only: Restriction | No
 def golden_full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the golden table for all orders. It replaces an earlier build in one step."""
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
-    golden.replace_all(given_golden_rows(spark, data_dir))
-    return golden.read()
+    golden.rebuild(given_golden_rows(spark, data_dir))
+    return golden.rows()
 
 
 def golden_refresh_requested_orders(
@@ -49,9 +57,9 @@ def golden_refresh_requested_orders(
 ) -> DataFrame:
     """Upsert the golden rows of the orders in ``refresh_requests``, leaving all others as they are."""
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
-    requested = restriction_to(read_refresh_requests(spark, data_dir).select("ebeln"))
-    golden.upsert(given_golden_rows(spark, data_dir, requested))
-    return golden.read()
+    refresh = golden.begin_refresh(read_refresh_requests(spark, data_dir))
+    golden.end_refresh(refresh, given_golden_rows(spark, data_dir, refresh.only))
+    return golden.rows()
 
 
 def golden_single_order(spark: SparkSession, data_dir: str, order: str | None = None) -> DataFrame:
@@ -75,8 +83,9 @@ def golden_refresh_failed_orders(
     out_dir = output_folder(spark, out_dir, "golden")
     rows = given_golden_rows(spark, data_dir)
     verdicts = write_table(refresh_verdicts(rows), f"{out_dir}/refresh_log")
-    failed = verdicts.where(F.col("result") == "failed")
-    GoldenTable(spark, out_dir).upsert(spread_join(rows, failed, ["po_doc"], "left_anti", by=GOLDEN_KEY))
+    if skipped := failed_orders(verdicts).count():
+        logger.error("Skipped %d orders that divide by zero; %s/refresh_log names each", skipped, out_dir)
+    GoldenTable(spark, out_dir).rebuild(without_orders(rows, failed_orders(verdicts)))
     return verdicts
 
 
@@ -91,41 +100,45 @@ def golden_lookup_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     golden = GoldenTable(spark, out_dir)
 
     def build_if_missing() -> None:
-        if not golden.log.live():
-            golden.replace_all(given_golden_rows(spark, data_dir))
+        if golden.is_new():
+            golden.rebuild(given_golden_rows(spark, data_dir))
 
     _, lookups = run_together(
         spark, [build_if_missing, lambda: _write_updated_lookups(spark, data_dir, f"{out_dir}/lookups")]
     )
-    codes = {lookup.code: F.col(copied_from("EKPO")[lookup.code]) for lookup in LOOKUPS}
+    codes = {lookup.code: F.col(copied_from(ITEMS.name)[lookup.code]) for lookup in LOOKUPS}
     texts = {copied_from(lookup.name)[lookup.text]: F.col(lookup.text) for lookup in LOOKUPS}
     affected = (
         with_texts(golden.read().withColumns(codes), lookups, by=GOLDEN_KEY)
         .where(F.array(*texts) != F.array(*texts.values()))
         .withColumns(texts)
     )
-    return golden.upsert(affected.select(*golden.schema.names)).select(*GOLDEN_KEY, *texts)
+    commit = golden.upsert(affected.select(*golden.schema.names))
+    return golden.written_by(commit).select(*GOLDEN_KEY, *texts)
 
 
 def _write_updated_lookups(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
     """Write the lookups with the last English text that the feed sent for each code."""
     columns = ["spras", "mandt", *(name for lookup in LOOKUPS for name in (lookup.code, lookup.text))]
-    feed = read_feed(spark, data_dir).where(may_name(lookup.name for lookup in LOOKUPS))
+    feed = read_feed(spark, data_dir).where(may_hold(lookup.name for lookup in LOOKUPS))
+    table = F.col("src_table")
     updates = stage(
         parse_messages(feed, fields=map(field_of, columns))
         .select(
-            "src_table",
-            by_table_name({lookup.name: image_value(lookup.code) for lookup in LOOKUPS}).alias("code"),
-            by_table_name({lookup.name: image_value(lookup.text) for lookup in LOOKUPS}).alias("text"),
+            table,
+            choose(table, {lookup.name: image_value(lookup.code) for lookup in LOOKUPS}).alias("code"),
+            choose(table, {lookup.name: image_value(lookup.text) for lookup in LOOKUPS}).alias("text"),
             *(image_value(column).alias(column) for column in ("spras", "mandt")),
             *ARRIVAL_ORDER,
         )
         .where(is_filled(F.col("code")) & (F.col("spras") == ENGLISH))
     )
-    given, written = read_lookups(spark, data_dir), {}
-    for lookup in LOOKUPS:
-        sent = updates.where(F.col("src_table") == lookup.name)
-        rows = union_all([given[lookup.name], sent.withColumnsRenamed({"code": lookup.code, "text": lookup.text})])
-        current = last_per_key(rows, [lookup.code, "spras"], ARRIVAL_ORDER).select(given[lookup.name].columns)
-        written[lookup.name] = write_table(current, table_path(folder, lookup.name))
-    return written
+    given = read_lookups(spark, data_dir)
+
+    def write(lookup: Lookup) -> tuple[str, DataFrame]:
+        sent = updates.where(table == lookup.name).withColumnsRenamed({"code": lookup.code, "text": lookup.text})
+        current = last_per_key(union_all([given[lookup.name], sent]), [lookup.code, "spras"], ARRIVAL_ORDER)
+        texts = current.select(given[lookup.name].columns)
+        return lookup.name, write_table(texts, table_path(folder, lookup.name))
+
+    return dict(run_together(spark, (partial(write, lookup) for lookup in LOOKUPS)))

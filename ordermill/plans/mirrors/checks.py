@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.envelope import AFTER
-from ordermill.functions.values import differing_names, text_array
+from ordermill.functions.columns import constant, differing_names, text_array
+from ordermill.functions.values import as_typed
 from ordermill.model import (
     ARRIVAL_ORDER,
     HEADERS,
@@ -17,15 +17,20 @@ from ordermill.model import (
     ROW_ID,
     SCHEDULE,
     SHIPPING,
+    SourceTable,
 )
-from ordermill.operators.images import field_names, with_field_values
-from ordermill.operators.messages import parse_changes, unique_messages
+from ordermill.operators.images import VALUES, parse_whole_changes
+from ordermill.operators.messages import parse_changes, per_table
 from ordermill.operators.mirrors import row_id, union_all
+from ordermill.operators.repeats import without_rereads
 from ordermill.operators.skew import last_per_key, spread_join
 from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import read_feed, read_mirror
 from ordermill.storage import stage
 
+# The mirror columns that replication itself fills.
+_REPLICATION_COLUMNS = ("att_rep_time", "src_table")
+
 
 def mirror_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what the feed would do to the mirrors: which rows it adds, alters or merely rewrites.
@@ -33,35 +38,37 @@ def mirror_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row's last change is compared with the mirror on all but the replication's own columns.
     """
     tables = full_width_tables(spark, seed_dir=data_dir)
-    columns = {t.name: sorted(set(t.fields) - {"att_rep_time", "src_table"}) for t in tables}
     given = union_all(
-        read_mirror(spark, data_dir, t).select(*row_id(t), text_array(columns[t.name]).alias("given"))
-        for t in tables
-    )
-    changes = parse_changes(read_feed(spark, data_dir)).select(*ROW_ID, *ARRIVAL_ORDER, "msg_value")
-    last = unique_messages(changes).groupBy(*ROW_ID).agg(
-        F.max_by("msg_value", F.struct(*ARRIVAL_ORDER)).alias("msg_value"), F.count("*").alias("changes")
-    )
-    exists = F.col("given").isNotNull()
-    # Both sides are far larger than their files, and new rows need not be parsed in full.
-    matched = last.join(given.hint("merge"), list(ROW_ID), "left").withColumn(
-        "msg_value", F.when(exists, F.col("msg_value"))
+        read_mirror(spark, data_dir, table).select(*row_id(table), text_array(table.fields).alias("given"))
+        for table in tables
     )
-    compared = with_field_values(
-        matched,
-        {t.name: [t.fields[column] for column in columns[t.name]] for t in tables},
-        types={t.name: {t.fields[column]: kind for column, kind in t.typed} for t in tables},
+    last = (
+        parse_whole_changes(without_rereads(read_feed(spark, data_dir)), tables)
+        .groupBy(*ROW_ID)
+        .agg(F.max_by(VALUES, F.struct(*ARRIVAL_ORDER)).alias("sent"), F.count("*").alias("changes"))
     )
-    differs = exists & (F.col("given") != F.col(AFTER))
-    differing = differing_names(field_names(columns), F.col("given"), F.col(AFTER))
-    return compared.select(
-        *ROW_ID,
-        F.when(differs, "update").when(exists, "unchanged").otherwise("insert").alias("net_effect"),
-        F.when(differs, differing).otherwise(F.array()).alias("changed_columns"),
-        "changes",
+    is_new = F.col("given").isNull()
+    changed = F.when(is_new, F.array()).otherwise(F.sort_array(per_table(tables, _changed_columns)))
+    effect = F.when(is_new, "insert").when(F.size("changed_columns") > 0, "update").otherwise("unchanged")
+    # Both sides are far larger than their files, so neither may be broadcast.
+    return (
+        last.join(given.hint("merge"), list(ROW_ID), "left")
+        .withColumn("changed_columns", changed)
+        .select(*ROW_ID, effect.alias("net_effect"), "changed_columns", "changes")
     )
 
 
+def _changed_columns(table: SourceTable) -> Column:
+    """The columns in which the arrays ``given`` and ``sent`` differ: as text, or by value if typed."""
+    columns = list(table.fields)
+    excused = [F.lit(column) for column in _REPLICATION_COLUMNS]
+    for column, kind in table.typed:
+        given, sent = (as_typed(F.get(side, columns.index(column)), kind) for side in ("given", "sent"))
+        excused.append(F.when(given.eqNullSafe(sent), column))
+    differing = differing_names(constant(columns, "array<string>"), F.col("given"), F.col("sent"))
+    return F.array_except(differing, F.array(*excused))
+
+
 def mirror_order_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror rows that hold an outdated version, because an older change was the last to arrive."""
     sequence = F.col("change_sequence")

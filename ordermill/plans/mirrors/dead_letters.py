@@ -6,20 +6,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ordermill.functions.values import in_standard_notation, is_invalid
-from ordermill.model import (
-    ARRIVAL_ORDER,
-    BAD_VALUE,
-    MESSAGE_ID,
-    QUANTITY,
-    ROW_ID,
-    STORED,
-    TABLES,
-    SourceTable,
-)
-from ordermill.operators.messages import any_of, image_value, is_stored, parse_messages, per_table, unique_messages
-from ordermill.operators.mirrors import PROVENANCE, flatten
+from pyspark.sql.types import DataType
+
+from ordermill.functions.columns import any_of
+from ordermill.functions.values import as_typed, in_standard_notation, is_invalid
+from ordermill.model import ARRIVAL_ORDER, BAD_VALUE, MESSAGE_ID, QUANTITY, ROW_ID, STORED, TABLES, SourceTable
+from ordermill.operators.images import flatten, parse_whole_messages
+from ordermill.operators.messages import image_value, is_stored, parse_messages, per_table
+from ordermill.operators.repeats import sift, unique_messages
 from ordermill.operators.skew import spread_join
 from ordermill.session import run_together
 from ordermill.sinks.stores import DeadLetters, Mirror
@@ -28,57 +22,41 @@ from ordermill.sources.tables import FIELD_CONFIG, read_feed, table_path
 from ordermill.storage import output_folder, stage
 
 
-def dead_letter_repair_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def dead_letter_repair_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair dead letters whose numbers or dates came in another notation, and replay them.
 
     Each is ``applied`` to the mirrors in ``out_dir``, ``superseded`` by a later message for its row,
     or ``unrepairable`` and kept as a dead letter. Applied rows keep their place in arrival order,
     so they cannot overwrite data that has come since.
     """
-
-    def still_bad(table: SourceTable) -> Column:
-        return any_of(is_invalid(in_standard_notation(image_value(c), kind), kind) for c, kind in table.typed)
-
-    quantity = in_standard_notation(image_value("menge"), QUANTITY).try_cast(QUANTITY)
-    messages = stage(
-        _keyed_messages(spark, data_dir).select(
-            *ROW_ID,
-            *PROVENANCE,
-            "outcome",
-            (is_stored() | ~per_table(TABLES, still_bad)).alias("usable"),
-            per_table([t for t in TABLES if "menge" in t.fields], lambda _: quantity).alias("menge"),
-            F.when(~is_stored(), F.col("msg_value")).alias("msg_value"),
-        )
-    )
-    arrival = F.struct(*ARRIVAL_ORDER)
-    latest = messages.where("usable").groupBy(*ROW_ID).agg(F.max(arrival).alias("latest"))
-    result = (
-        F.when(~F.col("usable"), "unrepairable").when(arrival < F.col("latest"), "superseded").otherwise("applied")
-    )
-    letters = unique_messages(messages.where(~is_stored()))
-    judged = stage(spread_join(letters, latest, ROW_ID, "left", by=MESSAGE_ID).withColumn("result", result))
-
     root = output_folder(spark, out_dir, "repaired")
+    tables = full_width_tables(spark, [t for t in TABLES if t.typed], table_path(data_dir, FIELD_CONFIG))
+    stored, failed = _stored_and_failed(spark, data_dir)
+    letters = parse_whole_messages(failed.drop(*ROW_ID), tables)
+    letters = stage(letters.withColumn("repaired", ~per_table(tables, _stays_invalid)))
+
+    arrival, repaired = F.struct(*ARRIVAL_ORDER), F.col("repaired")
+    usable = stored.unionByName(letters.where(repaired).select(stored.columns))
+    latest = usable.groupBy(*ROW_ID).agg(F.max(arrival).alias("latest"))
+    result = F.when(~repaired, "unrepairable").when(arrival < F.col("latest"), "superseded").otherwise("applied")
+    judged = stage(spread_join(letters, latest, ROW_ID, "left", by=MESSAGE_ID).withColumn("result", result))
 
     def replay(table: SourceTable) -> None:
-        applied = judged.where(F.col("result") == "applied")
-        Mirror(spark, root, table).upsert(flatten(applied, table, rewrite=in_standard_notation))
+        Mirror(spark, root, table).upsert(flatten(judged.where("result = 'applied'"), table, _repaired_value))
 
-    tables = full_width_tables(spark, [t for t in TABLES if t.typed], table_path(data_dir, FIELD_CONFIG))
-    keep = partial(DeadLetters(spark, root).add, judged.where(~F.col("usable")))
+    keep = partial(DeadLetters(spark, root).add, judged.where(~repaired))
     run_together(spark, [keep, *(partial(replay, table) for table in tables)])
-    return judged.select(*MESSAGE_ID, *ROW_ID, "result", F.when(F.col("usable"), F.col("menge")).alias("menge"))
+    quantity = F.when(repaired, _repaired_value(image_value("menge"), QUANTITY))
+    return judged.select(*MESSAGE_ID, *ROW_ID, "result", quantity.alias("menge"))
 
 
 def dead_letter_open_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source rows whose mirror copy is out of date, because their latest messages all failed."""
+    stored, failed = _stored_and_failed(spark, data_dir)
     arrival = F.struct(*ARRIVAL_ORDER)
-    messages = stage(_keyed_messages(spark, data_dir).select(*ROW_ID, *ARRIVAL_ORDER, "outcome"))
-    stored = messages.where(is_stored()).groupBy(*ROW_ID).agg(F.max(arrival).alias("last_stored"))
+    healed = stored.groupBy(*ROW_ID).agg(F.max(arrival).alias("last_stored"))
     return (
-        spread_join(messages.where(~is_stored()).distinct(), stored, ROW_ID, "left", by=MESSAGE_ID)
+        spread_join(failed.drop("msg_value"), healed, ROW_ID, "left", by=MESSAGE_ID)
         .where(F.col("last_stored").isNull() | (arrival > F.col("last_stored")))
         .groupBy(*ROW_ID)
         .agg(
@@ -89,6 +67,23 @@ def dead_letter_open_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that say which row they are about."""
-    return parse_messages(read_feed(spark, data_dir)).where(F.col("outcome").isin(STORED, BAD_VALUE))
+def _stored_and_failed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored messages and those with a bad value, by row and arrival, from one pass over the feed.
+
+    The failed ones come once each and with their text. Stored messages of rows that never failed are
+    left out as far as that takes no shuffle.
+    """
+    keyed = parse_messages(read_feed(spark, data_dir)).where(F.col("outcome").isin(STORED, BAD_VALUE))
+    text = F.col("msg_value")
+    messages = stage(keyed.select(*ROW_ID, *ARRIVAL_ORDER, F.when(~is_stored(), text).alias("msg_value")))
+    failed = messages.where(text.isNotNull())
+    stored, _ = sift(messages.where(text.isNull()).drop(text), failed.select(*ROW_ID))
+    return stored, unique_messages(failed)
+
+
+def _repaired_value(text: Column, kind: DataType) -> Column:
+    return as_typed(in_standard_notation(text, kind), kind)
+
+
+def _stays_invalid(table: SourceTable) -> Column:
+    return any_of(is_invalid(in_standard_notation(image_value(name), kind), kind) for name, kind in table.typed)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import instant
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SEQUENCE_ORDER, SourceTable
-from ordermill.operators.messages import attach_text, is_dead_letter, is_stored, parse_changes, parse_messages
-from ordermill.operators.mirrors import PROVENANCE
+from ordermill.operators.images import parse_whole_messages, storable_part
+from ordermill.operators.messages import is_dead_letter, is_stored, parse_changes, parse_messages
+from ordermill.operators.repeats import without_rereads
 from ordermill.operators.skew import last_per_key
 from ordermill.session import cached, run_together
 from ordermill.sinks.stores import DeadLetters, Mirror, mirror_overview
@@ -28,46 +29,40 @@ def load_archive(
 
     Lines have no arrival order, so the greatest sequence wins and then the text that sorts last.
     The result depends neither on how lines are split into files nor on how often they are loaded.
-    Lines that cannot be stored become dead letters.
+    Lines that cannot be stored become dead letters. Only the winners are parsed in full.
     """
     root = output_folder(spark, out_dir, "mirrors")
     mirrors = [Mirror(spark, root, table, order=SEQUENCE_ORDER) for table in tables]
-    parsed = parse_messages(read_archive(spark, archive_dir)).where(is_stored() | is_dead_letter())
+    lines = read_archive(spark, archive_dir)
     # Dead letters are keyed by their text, so that one shuffle serves both kinds of line.
-    keyed = parsed.select(
-        "src_table",
-        F.when(is_stored(), F.col("row_key")).otherwise(F.sha2("msg_value", 256)).alias("row_key"),
-        "outcome",
-        "msg_value",
-        *PROVENANCE,
-    )
-    with cached(last_per_key(keyed, [*ROW_ID, "outcome"], ["change_sequence", "msg_value"])) as lines:
-        lines.count()
-        writes = [partial(mirror.apply, lines.where(is_stored())) for mirror in mirrors]
-        run_together(spark, [*writes, partial(DeadLetters(spark, root).add, lines.where(is_dead_letter()))])
+    line_key = F.when(is_stored(), F.concat_ws("|", *ROW_ID)).otherwise(F.sha2("msg_value", 256))
+    keyed = parse_messages(lines).where(is_stored() | is_dead_letter()).withColumn("line_key", line_key)
+    winners = last_per_key(keyed, ["line_key"], ["change_sequence", "msg_value"]).select(lines.columns)
+    with cached(storable_part(parse_whole_messages(winners, tables))) as messages:
+        # Filled first, since the writes would otherwise wait for each other in their task slots.
+        messages.count()
+        writes = [partial(mirror.apply, messages.where(is_stored())) for mirror in mirrors]
+        run_together(spark, [*writes, partial(DeadLetters(spark, root).add, messages.where(is_dead_letter()))])
     return mirror_overview(mirrors, ["change_sequence", "att_rep_time", "menge"])
 
 
 def mirror_log_compaction(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    retain_from: datetime | str = "2024-03-14",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retain_from: datetime | str = "2024-03-14"
 ) -> DataFrame:
     """Write the change log without the versions that were superseded before ``retain_from``.
 
-    The compacted log keeps whole envelopes and yields the same mirrors as the full one.
+    The compacted log has the feed's own columns, so every job can read it in the feed's place.
+    It yields the same mirrors as the full one.
     """
     feed = read_feed(spark, data_dir)
-    # A retained change forms a group of its own, so it is kept and drops nothing.
-    retained = F.when(F.col("arrived_at") >= instant(retain_from), F.struct(*MESSAGE_ID))
-    kept = (
-        parse_changes(feed)
-        .select(*ROW_ID, *ARRIVAL_ORDER)
-        .distinct()
-        .groupBy(*ROW_ID, retained)
-        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), (F.count("*") - 1).alias("versions_dropped"))
-        .select("last.*", *ROW_ID, "versions_dropped")
+    is_old = F.col("arrived_at") < instant(retain_from)
+    old, retained = (parse_changes(without_rereads(feed.where(part))) for part in (is_old, ~is_old))
+    compacted = old.groupBy(*ROW_ID).agg(
+        F.max_by(F.struct(*feed.columns), F.struct(*ARRIVAL_ORDER)).alias("last"),
+        (F.count("*") - 1).alias("versions_dropped"),
+    )
+    kept = compacted.select("last.*", *ROW_ID, "versions_dropped").unionByName(
+        retained.select(*feed.columns, *ROW_ID, F.lit(0).alias("versions_dropped"))
     )
-    log = write_table(attach_text(kept, feed), f"{output_folder(spark, out_dir, 'feed')}/compacted_log")
+    log = write_table(kept, f"{output_folder(spark, out_dir, 'feed')}/compacted_log")
     return log.select(*MESSAGE_ID, *ROW_ID, "versions_dropped")

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import instant
 from ordermill.model import HEADERS, HISTORY, ITEMS, SEQUENCE_ORDER, SHIPPING, column_of
+from ordermill.operators.images import parse_whole_changes
 from ordermill.operators.messages import is_delete, parse_changes
 from ordermill.operators.mirrors import apply_changes, typed_rows, union_all
 from ordermill.operators.ordered import following, previous, scan_in_order, sum_before
 from ordermill.sinks.stores import Mirror
 from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import FIELD_CONFIG, read_feed, read_mirror, table_path
-from ordermill.storage import output_folder, stage, write_table
+from ordermill.storage import output_folder, write_table
 
 
 def history_mirror_with_deletes(
@@ -28,7 +29,7 @@ def history_mirror_with_deletes(
     (table,) = full_width_tables(spark, [HISTORY], table_path(data_dir, FIELD_CONFIG), data_dir)
     root = output_folder(spark, out_dir, "mirrors")
     mirror = Mirror(spark, root, table, data_dir, SEQUENCE_ORDER, apply_deletes=True)
-    mirror.apply(parse_changes(read_feed(spark, data_dir), [HISTORY]))
+    mirror.apply(parse_whole_changes(read_feed(spark, data_dir), [table]))
     return mirror.read([*HISTORY.key, "bewtp", "bwart", "menge", "budat", "att_rep_time"])
 
 
@@ -44,7 +45,7 @@ def mirror_add_column_backfill(
         spark, [ITEMS], table_path(data_dir, FIELD_CONFIG), data_dir, {ITEMS.name: [new_field]}
     )
     mirror = Mirror(spark, output_folder(spark, out_dir, "mirrors"), table, data_dir)
-    mirror.apply(parse_changes(read_feed(spark, data_dir), [ITEMS]))
+    mirror.apply(parse_whole_changes(read_feed(spark, data_dir), [table]))
     return mirror.read([*ITEMS.key, "matnr", "menge", column_of(new_field)])
 
 
@@ -66,19 +67,18 @@ def header_version_history(spark: SparkSession, data_dir: str, out_dir: str | No
     tracked = ["bsart", "loekz", "lifnr", "waers", "reswk", "frgke"]
     table, state = HEADERS.with_columns(*tracked), [*tracked, "is_deleted"]
     changes = parse_changes(read_feed(spark, data_dir), [table]).where(F.col("change_sequence").isNotNull())
-    states = stage(
-        union_all([typed_rows(changes, table).distinct(), read_mirror(spark, data_dir, table)]).select(
-            "ebeln", *tracked, is_delete().alias("is_deleted"), "commit_time", *SEQUENCE_ORDER
-        )
+    states = union_all([typed_rows(changes, table).distinct(), read_mirror(spark, data_dir, table)]).select(
+        "ebeln", *tracked, is_delete().alias("is_deleted"), "commit_time", *SEQUENCE_ORDER
     )
     starts = (
         scan_in_order(states, HEADERS.key, SEQUENCE_ORDER, before=previous(*state))
         .where(~F.struct(*state).eqNullSafe(F.col("before")))
         .drop("before")
     )
-    history = scan_in_order(
-        stage(starts), HEADERS.key, SEQUENCE_ORDER, earlier=sum_before(F.lit(1)), successor=following("commit_time")
-    ).select(
+    versions = scan_in_order(
+        starts, HEADERS.key, SEQUENCE_ORDER, earlier=sum_before(F.lit(1)), successor=following("commit_time")
+    )
+    history = versions.select(
         "ebeln",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
         *state,

@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ordermill.storage import exists, list_names
+from ordermill.storage import exists, list_names, parquet_writer
 
-# A delta adds rows. A merge stands for the deltas and merges before it. A base starts afresh.
+# A delta adds rows. A merge stands for the commits from the number in its token up to its own.
+# A base stands for everything before it.
 DELTA, MERGE, BASE = "delta", "merge", "base"
 # The column that names a row's commit. It sorts in the order of writing.
 COMMIT = "commit"
@@ -35,54 +36,85 @@ class Commit:
     token: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest commit that this one stands for."""
+        if self.kind == MERGE:
+            return int(self.token)
+        return 0 if self.kind == BASE else self.number
+
 
 class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._complete: set[Commit] = set()
 
     def write(self, rows: DataFrame, token: str | None = None, kind: str = DELTA) -> Commit:
         """Commit ``rows``, unless ``token`` has committed before. Returns the commit either way."""
-        token = token or uuid.uuid4().hex
+        return self.find(token) or self._append(rows, kind, token or uuid.uuid4().hex)
+
+    def find(self, token: str | None) -> Commit | None:
+        """The commit that ``token`` has made, if any."""
+        made = (commit for commit in self._attempts() if commit.token == token and commit.kind != MERGE)
+        return next(filter(self._is_complete, made), None)
+
+    def next_number(self) -> int:
         attempts = self._attempts()
-        for attempt in attempts:
-            if attempt.token == token and self._is_complete(attempt):
-                return attempt
-        number = attempts[-1].number + 1 if attempts else 0
-        commit = Commit(number, kind, token, f"{self.path}/{COMMIT}={number:010}-{kind}-{token}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(commit.path)
-        return commit
+        return attempts[-1].number + 1 if attempts else 0
 
     def live(self) -> list[Commit]:
         """The commits that make up the current content, oldest first."""
         live: list[Commit] = []
         for commit in reversed(self._attempts()):
-            merged_away = live and live[-1].kind == MERGE and commit.kind != BASE
-            if merged_away or not self._is_complete(commit):
-                continue
-            live.append(commit)
-            if commit.kind == BASE:
-                break
+            if (not live or commit.number < live[-1].first) and self._is_complete(commit):
+                live.append(commit)
         return live[::-1]
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, for a retention policy to remove."""
         live = self.live()
         newest = live[-1].number if live else -1
-        return [c.path for c in self._attempts() if c.number < newest and c not in live]
+        return [commit.path for commit in self._attempts() if commit.number < newest and commit not in live]
 
     def read(self, schema: StructType, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of ``commits``, by default the live ones. Columns added since then are null."""
         commits = self.live() if commits is None else commits
         schema = StructType([*schema.toNullable(), StructField(COMMIT, StringType())])
-        reader = self.spark.read.schema(schema)
-        if commits:
-            return reader.option("basePath", self.path).parquet(*(commit.path for commit in commits))
-        return self.spark.range(0).select().to(schema)
+        if not commits:
+            return self.spark.range(0).select().to(schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(commit.path for commit in commits))
+
+    def merge(self, schema: StructType, fold: Callable[[DataFrame], DataFrame], after: int) -> None:
+        """Once there are ``after`` deltas, put ``fold`` of their rows in their place.
+
+        Earlier merges join in only while they are no larger than what is merged already. So a row
+        is rewritten a logarithmic number of times, and as few merges are left to read.
+        """
+        live = self.live()
+        due = [commit for commit in live if commit.kind == DELTA]
+        if len(due) < after:
+            return
+        end = due[-1].number + 1
+        for merge in reversed([commit for commit in live if commit.kind == MERGE]):
+            if merge.number - merge.first > end - due[0].first:
+                break
+            due.insert(0, merge)
+        self._append(fold(self.read(schema, due)).drop(COMMIT), MERGE, str(due[0].first))
+
+    def _append(self, rows: DataFrame, kind: str, token: str) -> Commit:
+        number = self.next_number()
+        commit = Commit(number, kind, token, f"{self.path}/{COMMIT}={number:010}-{kind}-{token}")
+        parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(commit.path)
+        self._complete.add(commit)
+        return commit
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        return [Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches]
+        return [Commit(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
 
     def _is_complete(self, commit: Commit) -> bool:
-        return exists(self.spark, f"{commit.path}/_SUCCESS")
+        if commit not in self._complete and exists(self.spark, f"{commit.path}/_SUCCESS"):
+            self._complete.add(commit)
+        return commit in self._complete

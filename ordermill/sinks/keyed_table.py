@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from ordermill.functions.columns import quoted
 from ordermill.operators.skew import Restriction, first_per_key
-from ordermill.sinks.commit_log import BASE, COMMIT, DELTA, MERGE, Commit, CommitLog
+from ordermill.sinks.commit_log import BASE, COMMIT, DELTA, Commit, CommitLog
 
 # An upserted row with this column true removes its key.
 TOMBSTONE = "tombstone"
-COMPACT_AFTER = 32
+COMPACT_AFTER = 16
 
 
 class KeyedTable:
@@ -26,6 +27,8 @@ class KeyedTable:
     Of a key's upserted rows, the greatest by ``version`` wins (the least with ``keep_first``), then
     the one written last. Any of them beats the base: the last ``replace_all``, or else the Parquet
     table at ``seed``, which is read in place and never modified.
+
+    Every write takes a ``token``. A write with a token that has written before does nothing.
     """
 
     def __init__(
@@ -45,52 +48,58 @@ class KeyedTable:
         self.keep_first = keep_first
         self.seed = seed
 
-    def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Add or replace whole rows, and return them as written. A repeated ``token`` adds nothing."""
-        return self.log.read(self.schema, [self.log.write(rows, token)]).drop(COMMIT)
+    def is_new(self) -> bool:
+        """Whether the table has neither a seed nor a commit."""
+        return self.seed is None and not self.log.live()
+
+    def upsert(self, rows: DataFrame, token: str | None = None) -> Commit:
+        """Add or replace whole rows. Without a ``version`` to decide, they must be unique by key."""
+        return self.log.write(rows, token, BASE if not self.version and self.is_new() else DELTA)
 
-    def replace_all(self, rows: DataFrame, token: str | None = None) -> None:
+    def replace_all(self, rows: DataFrame, token: str | None = None) -> Commit:
         """Make ``rows``, which must be unique by key, the whole table in one step."""
-        self.log.write(rows, token, BASE)
+        return self.log.write(rows, token, BASE)
 
-    def replace(self, only: Restriction, rows: DataFrame, token: str | None = None) -> None:
+    def replace(self, only: Restriction, rows: DataFrame, token: str | None = None) -> Commit:
         """Put ``rows`` in place of the part of the table that ``only`` selects, in one step."""
         removals = self.read(self.key, only).withColumn(TOMBSTONE, F.lit(True))
-        self.log.write(rows.unionByName(removals, allowMissingColumns=True), token)
+        return self.upsert(rows.unionByName(removals, allowMissingColumns=True), token)
 
     def read(self, columns: Iterable[str] | None = None, only: Restriction | None = None) -> DataFrame:
-        """The current rows. ``columns`` may include ``COMMIT``, which is null for base rows.
+        """The current rows.
 
         ``only`` must select by key columns. It is applied to the scans, before winners are picked.
         """
         columns = list(self.schema.names if columns is None else columns)
-        schema = self._stored_schema(columns)
-        live = self.log.live()
+        schema, live = self._stored_schema(columns), self.log.live()
+        restrict = only or (lambda rows: rows)
+        base = self._base(schema, live)
         upserts = [commit for commit in live if commit.kind != BASE]
-        base, changed = self._base(schema, live), self.log.read(schema, upserts)
-        if not upserts:
-            rows = changed if base is None else base
-            return (only(rows) if only else rows).select(*columns)
         if base is None:
-            rows = self._winners(only(changed) if only else changed)
+            rows = self._winners(restrict(self.log.read(schema, upserts)))
+        elif not upserts:
+            rows = restrict(base)
         elif only:
-            rows = self._winners(only(changed.unionByName(base)))
+            rows = self._winners(only(self.log.read(schema, upserts).unionByName(base)))
         else:
             # The base is far larger than what changed, so it stays out of the sort.
+            changed = self.log.read(schema, upserts)
             untouched = base.join(changed.select(*self.key).distinct(), self.key, "left_anti")
             rows = untouched.unionByName(self._winners(changed))
-        return rows.where(~F.col(TOMBSTONE).eqNullSafe(True)).select(*columns)
+        return rows.where(f"{TOMBSTONE} IS NOT TRUE").selectExpr(*map(quoted, columns))
+
+    def written_by(self, commit: Commit) -> DataFrame:
+        """The rows that one upsert brought."""
+        return self.log.read(self.schema, [commit]).drop(COMMIT)
 
     def compact(self, after: int = 1) -> None:
-        """Fold the upserts into their winners, once there are at least ``after`` deltas.
+        """Fold the latest upserts into their winners, once there are at least ``after`` of them.
 
         The base is not rewritten. Tombstones stay, to hold against older changes that come later.
         Files are sorted by key, so that a lookup skips most row groups.
         """
-        upserts = [commit for commit in self.log.live() if commit.kind != BASE]
-        if sum(commit.kind == DELTA for commit in upserts) >= after:
-            winners = self._winners(self.log.read(self._stored_schema(self.schema.names), upserts))
-            self.log.write(winners.drop(COMMIT).sortWithinPartitions(*self.key), kind=MERGE)
+        schema = self._stored_schema(self.schema.names)
+        self.log.merge(schema, lambda rows: self._winners(rows).sortWithinPartitions(*self.key), after)
 
     def _stored_schema(self, columns: Iterable[str]) -> StructType:
         needed = {*columns, *self.key, *self.version}
@@ -98,11 +107,11 @@ class KeyedTable:
         return StructType([*fields, StructField(TOMBSTONE, BooleanType())])
 
     def _base(self, schema: StructType, live: Sequence[Commit]) -> DataFrame | None:
-        path = live[0].path if live and live[0].kind == BASE else self.seed
-        if path is None:
+        if live and live[0].kind == BASE:
+            return self.log.read(schema, live[:1])
+        if self.seed is None:
             return None
-        rows = self.log.spark.read.schema(schema).parquet(path).select(*schema.names)
-        return rows.withColumn(COMMIT, F.lit(None).cast("string"))
+        return self.log.spark.read.schema(schema).parquet(self.seed).withColumn(COMMIT, F.lit(""))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         by_version = map(F.asc if self.keep_first else F.desc, self.version)

@@ -1,4 +1,4 @@
-"""The tables that the jobs keep: mirrors, golden rows, dead letters and consumed offsets."""
+"""The tables that the jobs keep: mirrors, dead letters and consumed offsets."""
 
 from __future__ import annotations
 
@@ -6,19 +6,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
-
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, TABLES, SourceTable
-from ordermill.operators.golden import COPIED_COLUMNS, GOLDEN_KEY, LINE_AMOUNT, UNIT_PRICE
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SourceTable
+from ordermill.operators.images import flatten
 from ordermill.operators.messages import is_delete
-from ordermill.operators.mirrors import flatten, row_id, union_all
+from ordermill.operators.mirrors import row_id, union_all
 from ordermill.sinks.keyed_table import TOMBSTONE, KeyedTable
 from ordermill.sources.tables import table_path
 
@@ -62,9 +55,9 @@ class Mirror(KeyedTable):
         self.apply_deletes = apply_deletes
 
     def apply(self, changes: DataFrame, token: str | None = None) -> None:
-        """Upsert those of the parsed ``changes`` that belong to this table. Needs no shuffle."""
+        """Upsert those of the whole ``changes`` that belong to this table. Needs no shuffle."""
         rows = flatten(changes, self.table)
-        self.log.write(rows.withColumn(TOMBSTONE, is_delete()) if self.apply_deletes else rows, token)
+        self.upsert(rows.withColumn(TOMBSTONE, is_delete()) if self.apply_deletes else rows, token)
 
 
 def mirror_overview(mirrors: Iterable[Mirror], columns: Sequence[str]) -> DataFrame:
@@ -77,19 +70,6 @@ def mirror_overview(mirrors: Iterable[Mirror], columns: Sequence[str]) -> DataFr
     return union_all(map(overview, mirrors)).select(*ROW_ID, *columns)
 
 
-class GoldenTable(KeyedTable):
-    """The golden rows, at ``<root>/golden``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        types = {(table.name, column): kind for table in TABLES for column, kind in table.typed}
-        copied = [
-            StructField(name, types.get((source, column), StringType()))
-            for name, source, column in COPIED_COLUMNS
-        ]
-        schema = StructType(copied).add(UNIT_PRICE, DoubleType()).add(LINE_AMOUNT, LongType())
-        super().__init__(spark, f"{root}/golden", schema, GOLDEN_KEY)
-
-
 class DeadLetters(KeyedTable):
     """Messages that cannot be stored, with the reason and raw text, at ``<root>/dead_letters``."""
 
@@ -107,7 +87,7 @@ class DeadLetters(KeyedTable):
         letters = failed.withColumnRenamed("outcome", "reason").select(
             *self.COLUMNS, letter_id.alias("letter_id")
         )
-        self.log.write(letters.dropDuplicates(self.key), token)
+        self.upsert(letters.dropDuplicates(self.key), token)
 
 
 class ConsumedOffsets(KeyedTable):
@@ -131,4 +111,4 @@ class ConsumedOffsets(KeyedTable):
     def record(self, messages: DataFrame, consumer_group: str, token: str | None = None) -> None:
         reached = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
         stamps = {"consumer_group": F.lit(consumer_group), "committed_at": F.current_timestamp()}
-        self.log.write(reached.withColumns(stamps), token)
+        self.upsert(reached.withColumns(stamps), token)

@@ -32,17 +32,12 @@ def read_field_lists(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return fields
 
 
-def configured_fields(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """The field lists of a data folder."""
-    return read_field_lists(spark, table_path(data_dir, FIELD_CONFIG))
-
-
-def business_fields(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """The configured names, sorted and once each, without the time stamp that every change alters."""
-    return {
-        table: sorted(set(names) - {REPLICATION_TIME_FIELD})
-        for table, names in configured_fields(spark, data_dir).items()
-    }
+def configured_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[SourceTable] = TABLES
+) -> list[SourceTable]:
+    """``tables`` with the distinct fields that a data folder's configuration lists for them."""
+    lists = read_field_lists(spark, table_path(data_dir, FIELD_CONFIG))
+    return [table.carrying(lists[table.name]) for table in tables]
 
 
 def full_width_tables(
@@ -52,7 +47,7 @@ def full_width_tables(
     seed_dir: str | None = None,
     extra_fields: Mapping[str, Sequence[str]] | None = None,
 ) -> list[SourceTable]:
-    """``tables`` with every field that is configured for them.
+    """``tables`` with every field that their mirrors store.
 
     The columns of the mirrors in ``seed_dir`` count as configured, so that an incomplete list
     cannot blank a column that a mirror already has.
@@ -67,8 +62,9 @@ def full_width_tables(
 
     configured, *existing = run_together(spark, [listed, *(partial(seeded, t) for t in tables)])
     return [
-        table.carrying([*fields, REPLICATION_TIME_FIELD])
-        .carrying((extra_fields or {}).get(table.name, ()))
+        table.carrying(fields)
         .carrying(configured.get(table.name, ()))
+        .carrying((extra_fields or {}).get(table.name, ()))
+        .carrying([REPLICATION_TIME_FIELD])
         for table, fields in zip(tables, existing)
     ]

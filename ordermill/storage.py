@@ -1,4 +1,7 @@
-"""Folders on the cluster's shared file system, and tables written there to cut lineage."""
+"""Folders on the cluster's shared file system, tables written there, and the size of tables.
+
+PySpark has no API for listing a folder or sizing a table, so this module asks the JVM. No other does.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
     return context.getCheckpointDir()
@@ -25,12 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose, or else a fresh one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/ordermill/{label}-{uuid.uuid4().hex}"
+    return str(chosen) if chosen else f"{shared_folder(spark)}/ordermill/{label}-{uuid.uuid4().hex}"
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that refuses existing folders. Envelopes take a quarter of the space with zstd."""
+    writer = rows.write.format("parquet")
+    return writer.option("compression", "zstd") if "msg_value" in rows.columns else writer
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return the written table."""
-    rows.write.partitionBy(list(partition_by)).parquet(path)
+    parquet_writer(rows).partitionBy(list(partition_by)).save(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(rows.columns) if partition_by else written
 
@@ -48,6 +57,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files that ``rows`` is computed from fit the session's broadcast limit.
+
+    The optimizer's own estimate shrinks with every pruned column, which makes a few columns of a
+    wide table look far smaller than they are. Inputs of unknown size count as large. Runs no job.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return sum(map(int, sizes)) <= broadcast_limit(rows.sparkSession)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
@@ -63,9 +88,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, resolved = _resolve(spark, folder)
     if not file_system.exists(resolved):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(resolved))
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(resolved))
+    if not len(paths):
+        return []
+    # Fetching thousands of paths one by one takes seconds, so they come as one text: {path,path}.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    resolved = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

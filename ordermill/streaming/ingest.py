@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SCHEDULE, SEQUENCE_ORDER
+from ordermill.operators.images import parse_whole_changes
 from ordermill.operators.messages import is_dead_letter, parse_changes, parse_messages
 from ordermill.operators.offsets import committed_offsets, from_start_position
+from ordermill.operators.repeats import repeated_keys, sift
 from ordermill.operators.skew import first_per_key
+from ordermill.session import cached
 from ordermill.settings import REPLACE
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sinks.stores import ConsumedOffsets, DeadLetters, Mirror, mirror_overview
@@ -31,12 +35,10 @@ def cdc_to_golden_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     job = GoldenJob(spark, settings_for(spark, data_dir, out_dir, "golden-job"))
     job.catch_up()
-    return job.current_golden_rows()
+    return job.golden.current_rows()
 
 
-def golden_replace_orders_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def golden_replace_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the golden table equal to a full rebuild, under late changes and deletes.
 
     The source's sequence decides between changes, deletes remove mirror rows, and each changed
@@ -44,14 +46,13 @@ def golden_replace_orders_stream(
     """
     settings = settings_for(spark, data_dir, out_dir, "golden-replace")
     job = GoldenJob(spark, replace(settings, order=SEQUENCE_ORDER, apply_deletes=True, golden_mode=REPLACE))
-    job.rebuild(token="first-build")
+    if job.golden.is_new():
+        job.rebuild()
     job.catch_up()
-    return job.golden.read()
+    return job.golden.rows()
 
 
-def cdc_mirror_ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def cdc_mirror_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the five mirrors in step with the feed; return each row with the message it came from."""
     job = MirrorJob(spark, settings_for(spark, data_dir, out_dir, "mirror-job"))
     job.catch_up()
@@ -67,21 +68,17 @@ def cdc_dead_letter_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return letters.read(DeadLetters.COLUMNS)
 
 
-def schedule_mirror_by_sequence(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def schedule_mirror_by_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the schedule-line mirror right under late and repeated changes: the sequence decides."""
     settings = settings_for(spark, data_dir, out_dir, "schedule-mirror")
     (table,) = full_width_tables(spark, [SCHEDULE], settings.field_config, settings.seed_dir)
     mirror = Mirror(spark, settings.output_dir, table, settings.seed_dir, SEQUENCE_ORDER)
-    changes = parse_changes(settings.feed.read(spark), [SCHEDULE])
+    changes = parse_whole_changes(settings.feed.read(spark), [table]).drop("msg_value")
     catch_up(changes, mirror.apply, settings, compacting=[mirror])
     return mirror.read([*SCHEDULE.fields, "uzeit", "att_rep_time", "change_sequence"])
 
 
-def feed_deduplicate_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def feed_deduplicate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass each source change on once, however often and however much later it is sent again.
 
     Copies share table, row key and sequence; the first to arrive is kept, with its raw text. The
@@ -91,30 +88,28 @@ def feed_deduplicate_stream(
     columns = [*MESSAGE_ID, "arrived_at", *ROW_ID, "change_sequence"]
     # A change without a sequence is a copy of nothing but its own message.
     change_id = F.coalesce("change_sequence", F.concat_ws(":", *MESSAGE_ID)).alias("change_id")
-    changes = parse_changes(settings.feed.read(spark)).select(
-        *columns, change_id, "msg_key", "msg_value", "topic"
-    )
-    key = [*ROW_ID, "change_id"]
-    kept = KeyedTable(
-        spark, f"{settings.output_dir}/changes", changes.schema, key, ARRIVAL_ORDER, keep_first=True
-    )
+    changes = parse_changes(settings.feed.read(spark)).select(*columns, change_id, "msg_key", "msg_value", "topic")
+    path, key = f"{settings.output_dir}/changes", [*ROW_ID, "change_id"]
+    kept = KeyedTable(spark, path, changes.schema, key, version=ARRIVAL_ORDER, keep_first=True)
+    catch_up(changes, partial(_keep_first_copies, kept), settings, compacting=[kept])
+    return kept.read(columns)
 
-    def write(batch: DataFrame, token: str) -> None:
-        arrival = F.struct(*ARRIVAL_ORDER)
-        seen = kept.read([*key, *ARRIVAL_ORDER]).select(*key, arrival.alias("seen_at"))
-        firsts = first_per_key(batch, key, ARRIVAL_ORDER).join(seen, key, "left")
-        unseen = F.col("seen_at").isNull() | (arrival < F.col("seen_at"))
-        kept.upsert(firsts.where(unseen).drop("seen_at"), token)
 
-    catch_up(changes, write, settings, compacting=[kept])
-    return kept.read(columns)
+def _keep_first_copies(kept: KeyedTable, batch: DataFrame, token: str) -> None:
+    """Write the changes that no earlier copy beats. Only those with a copy have their text shuffled."""
+    seen = kept.log.read(kept.schema).select(*kept.key, *ARRIVAL_ORDER, F.lit(True).alias("is_kept"))
+    with cached(batch) as changes:
+        # Copies share their sequence, which grows with time, so older files are skipped unread.
+        lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
+        rivals = seen.where(F.col("change_id").between(lowest, highest))
+        copies = changes.unionByName(rivals, allowMissingColumns=True)
+        contested, alone = sift(copies, repeated_keys(copies, kept.key))
+        firsts = first_per_key(contested, kept.key, [*ARRIVAL_ORDER, F.desc("is_kept")])
+        kept.upsert(alone.unionByName(firsts).where("is_kept IS NULL").drop("is_kept"), token)
 
 
 def cdc_resume_from_commits(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    restart: datetime | str = "2024-03-14",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, restart: datetime | str = "2024-03-14"
 ) -> DataFrame:
     """Consume from where the consumer group had left off at ``restart``; list what is consumed.
 
@@ -130,8 +125,8 @@ def cdc_resume_from_commits(
 
     def write(batch: DataFrame, token: str) -> None:
         messages = parse_messages(from_start_position(batch, positions, restart))
-        written = consumed.upsert(messages.select(*schema.names), token)
-        offsets.record(written, settings.consumer_group, token)
+        commit = consumed.upsert(messages.select(*schema.names).distinct(), token)
+        offsets.record(consumed.written_by(commit), settings.consumer_group, token)
 
     catch_up(settings.feed.read(spark), write, settings, compacting=[consumed, offsets])
     return consumed.read()

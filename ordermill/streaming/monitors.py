@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import choose
 from ordermill.functions.times import HOUR, plus_seconds, window_end, window_start
-from ordermill.model import ARRIVAL_ORDER, HEADERS, ITEMS, MESSAGE_ID, TABLE_NAMES, column_of
-from ordermill.operators.messages import by_table_name, image_value, is_routed, is_stored, parse_changes, parse_messages
+from ordermill.model import ARRIVAL_ORDER, HEADERS, INSERT, ITEMS, MESSAGE_ID, TABLE_NAMES, column_of
+from ordermill.operators.messages import image_value, is_routed, is_stored, parse_changes, parse_messages
 from ordermill.operators.ordered import last_before, scan_in_order
 from ordermill.operators.tallies import message_count, tally
 from ordermill.sinks.keyed_table import KeyedTable
@@ -116,7 +117,7 @@ def order_change_sessions_stream(
             .drop("session")
         )
 
-    table_bit = by_table_name({name: F.lit(1 << bit) for bit, name in enumerate(TABLE_NAMES)})
+    table_bit = choose(F.col("src_table"), {name: F.lit(1 << bit) for bit, name in enumerate(TABLE_NAMES)})
     view = MaintainedView(
         lambda batch: tally(batch, "ebeln", "pane", table_bit.alias("tables")),
         report,
@@ -197,7 +198,7 @@ def item_header_arrival_join_stream(
     settings = settings_for(spark, data_dir, out_dir, "item-headers")
     inserts = (
         parse_changes(settings.feed.read(spark), [HEADERS.with_columns("bsart"), ITEMS])
-        .where(F.col("operation") == "INSERT")
+        .where(F.col("operation") == INSERT)
         .select(
             *ARRIVAL_ORDER,
             "ebeln",

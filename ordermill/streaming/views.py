@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from ordermill.operators.skew import restriction_to
 from ordermill.operators.tallies import merge_tallies
 from ordermill.settings import Settings
-from ordermill.sinks.commit_log import COMMIT, MERGE, Commit, CommitLog
+from ordermill.sinks.commit_log import COMMIT, Commit, CommitLog
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.streaming.runner import catch_up
 
@@ -55,14 +55,16 @@ class MaintainedView:
             if live == [added]:
                 result.replace_all(self.report(read(live)), token)
                 return
-            touched = restriction_to(read([added]).select(self.scope))
+            touched = restriction_to(read([added]).select(self.scope).distinct())
             rows = self.report(self.merge(touched(read(live))))
             if self.retracts:
                 result.replace(touched, rows, token)
             else:
                 result.upsert(rows, token)
-            if len(live) > settings.compact_after:
-                digests.write(self.merge(read(live)).sortWithinPartitions(self.scope), kind=MERGE)
+            digests.merge(schema, self._fold, settings.compact_after)
 
         catch_up(stream, write, settings, compacting=[result])
         return result.read()
+
+    def _fold(self, digests: DataFrame) -> DataFrame:
+        return self.merge(digests.drop(COMMIT)).sortWithinPartitions(self.scope)
