@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, placeholder)
     refresh.add_argument("settings")
     refresh.add_argument("orders", help="a Parquet table with the order numbers in column ebeln")
+    add("superseded", _list_superseded, placeholder).add_argument("settings")
     run = add("run", _run, "a parameter of the job")
     run.add_argument("job")
     run.add_argument("data_dir")
@@ -72,6 +73,13 @@ def _refresh(options: argparse.Namespace) -> None:
     job.refresh(job.spark.read.parquet(options.orders))
 
 
+def _list_superseded(options: argparse.Namespace) -> None:
+    """List the streaming job's folders that compaction or a rebuild has replaced."""
+    for table in _golden_job(options).tables():
+        for folder in table.log.superseded():
+            print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of input tables."""
     job = jobs().get(options.job)

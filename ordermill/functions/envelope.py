@@ -60,35 +60,40 @@ def parse_envelope(text: Column, after: DataType, before: DataType = NO_FIELDS)
     )
 
 
-def field_value(image: Column, name: str) -> Column:
-    """One field of an image that was read as a map."""
-    return _last_value(image, F.reverse(F.map_keys(image)), name)
+def field_value(image: Column, name: Column | str) -> Column:
+    """One field of an image that was read as a map. A plain lookup would find the first of a name."""
+    from_end = F.array_position(F.reverse(F.map_keys(image)), name).cast("int")
+    # An absent name has position 0, which points just past the last value.
+    return F.get(F.map_values(image), F.size(image) - from_end)
 
 
 def field_values(image: Column, names: Sequence[str]) -> Column:
     """The values of ``names``, in their order, of an image that was read as a map.
 
-    The source normally writes its fields in the configured order, at most with some added or left
-    out at the end. Such values are taken as they lie; only other layouts are searched name by name.
+    The source normally writes the configured fields in the configured order, and any others after
+    them. Such values are taken as they lie. Other layouts are matched by hashing the names.
     """
+    slots = {name: slot for slot, name in enumerate(dict.fromkeys(names))}
+    if len(slots) < len(names):
+        listed = constant([slots[name] for name in names], "array<int>")
+        return bind(
+            field_values(image, list(slots)),
+            lambda once: F.when(once.isNotNull(), F.transform(listed, lambda slot: F.get(once, slot))),
+        )
+
     wanted, count = constant(list(names), "array<string>"), len(names)
     held, values = F.map_keys(image), F.map_values(image)
-    searched = bind(
-        F.reverse(held), lambda backwards: F.transform(wanted, lambda name: _last_value(image, backwards, name))
-    )
-    if len(set(names)) < count:
-        return F.when(image.isNotNull(), searched)
-    starts_alike = F.slice(held, 1, count) == F.slice(wanted, 1, F.size(held))
-    repeats_later = F.arrays_overlap(F.slice(held, count + 1, F.size(held)), wanted)
-    left_out = F.array_repeat(F.lit(None).cast("string"), count - F.size(held))
+    others = F.slice(held, count + 1, F.size(held))
     return (
         F.when(image.isNull() | (held == wanted), values)
-        .when(starts_alike & ~repeats_later, F.concat(F.slice(values, 1, count), left_out))
-        .otherwise(searched)
+        .when((F.slice(held, 1, count) == wanted) & ~F.arrays_overlap(others, wanted), F.slice(values, 1, count))
+        .otherwise(F.slice(F.map_values(_reordered(image, names)), 1, count))
     )
 
 
-def _last_value(image: Column, names_backwards: Column, name: Column | str) -> Column:
-    from_end = F.array_position(names_backwards, name).cast("int")
-    # An absent name has position 0, which points just past the last value.
-    return F.get(F.map_values(image), F.size(names_backwards) - from_end)
+def _reordered(image: Column, names: Sequence[str]) -> Column:
+    """The image with ``names`` first, null where it lacks them."""
+    has_repeats = F.size(F.array_distinct(F.map_keys(image))) < F.size(image)
+    last_counting = F.transform_values(image, lambda name, _: field_value(image, name))
+    template = constant(dict.fromkeys(names), ALL_FIELDS)
+    return F.map_zip_with(template, F.when(has_repeats, last_counting).otherwise(image), lambda name, _, sent: sent)

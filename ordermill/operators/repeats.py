@@ -25,6 +25,12 @@ def without_rereads(feed: DataFrame) -> DataFrame:
     return cleared.unionByName(unique_messages(suspects))
 
 
+def fetch_messages(feed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The messages that ``wanted`` names, and a few others, once each. Lets earlier steps run narrow."""
+    found, _ = sift(feed, wanted.select(*MESSAGE_ID))
+    return unique_messages(found)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
 
@@ -39,7 +45,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     bitmap = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
     is_marked = is_true(F.col("bits").bitwiseAND(bit) != 0)
-    return marked.where(is_marked).select(rows.columns), marked.where(~is_marked).select(rows.columns)
+    return marked.where(is_marked).drop("word", "bits"), marked.where(~is_marked).drop("word", "bits")
 
 
 def _place_in_bitmap(keys: Sequence[str]) -> tuple[Column, Column]:

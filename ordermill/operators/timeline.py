@@ -8,6 +8,8 @@ ticks, however hot its row or order. An interval runs from ``tick`` up to, not i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ from ordermill.operators.golden import (
 from ordermill.operators.mirrors import row_id, typed_rows, union_all
 from ordermill.operators.ordered import previous, scan_in_order, sum_before
 from ordermill.operators.skew import last_per_key, spread_join
-from ordermill.storage import stage
+from ordermill.session import run_together
+from ordermill.storage import stage, stage_if_large
 
 # The tick of the rows that were there before the feed, and the end of intervals that are open.
 BEGINNING, FOREVER = -(1 << 62), 1 << 62
@@ -77,7 +80,7 @@ def replay_refreshes(given: Frames, changes: DataFrame, lookups: Frames, seconds
             F.max(writing).over(in_time.rowsBetween(Window.unboundedPreceding, -1)).alias("written"),
         )
     )
-    delivering = _with_until(rows[HISTORY.name], HISTORY.key).where(is_delivery())
+    delivering = stage_if_large(_delivery_intervals(rows[HISTORY.name]))
     writes = stage(
         spread_join(delivering, last_write_before, ["ebeln", "until"], by=HISTORY.key)
         .where(F.col("written") >= F.col("tick"))
@@ -95,7 +98,7 @@ def replay_refreshes(given: Frames, changes: DataFrame, lookups: Frames, seconds
         lines=_as_of(rows[SCHEDULE.name], lines, SCHEDULE.key),
         deliveries=writes,
     )
-    golden = assemble(parts, lookups, _join_same_tick, carry=["tick"])
+    golden = assemble(_staged(parts), lookups, _join_same_tick, carry=["tick"])
     return golden.withColumn("refreshed_at", F.timestamp_micros("tick")).drop("tick")
 
 
@@ -117,11 +120,9 @@ def daily_history(given: Frames, changes: DataFrame, lookups: Frames) -> DataFra
     no_shipping = item_keys.distinct().withColumn("tick", F.lit(BEGINNING - 1))
 
     # A document is present while at least one of its rows delivers.
-    bounds = [F.struct(F.col(end).alias("tick"), F.lit(step).alias("step")) for end, step in (("tick", 1), ("until", -1))]
     documents = (
-        _with_until(rows[HISTORY.name], HISTORY.key)
-        .where(is_delivery())
-        .select(*_DOCUMENT, F.inline(F.array(*bounds)))
+        _delivery_intervals(rows[HISTORY.name])
+        .select(*_DOCUMENT, F.expr("stack(2, tick, 1, until, -1) AS (tick, step)"))
         .groupBy(*_DOCUMENT, "tick")
         .agg(F.sum("step").alias("step"))
         .withColumn("present", F.sum("step").over(_in_time(_DOCUMENT)) > 0)
@@ -137,7 +138,7 @@ def daily_history(given: Frames, changes: DataFrame, lookups: Frames) -> DataFra
         lines=runs_of(SCHEDULE, rows[SCHEDULE.name]),
         deliveries=_runs(documents, _DOCUMENT, ["present"]).where("present"),
     )
-    golden = assemble(parts, lookups, _join_overlapping, carry=["tick", "until"])
+    golden = assemble(_staged(parts), lookups, _join_overlapping, carry=["tick", "until"])
     days = {"first_day": F.col("tick"), "last_day": F.col("until") - 1}
     return golden.withColumns(
         {name: F.date_from_unix_date(number.try_cast("int")) for name, number in days.items()}
@@ -216,6 +217,18 @@ def first_appearance(given: Frames, changes: DataFrame) -> DataFrame:
     )
 
 
+def _staged(parts: GoldenParts) -> GoldenParts:
+    """The parts, with those that the joins search for hot keys computed only once."""
+    names = ("items", "lines", "deliveries")
+    staging = (partial(stage_if_large, getattr(parts, name)) for name in names)
+    return replace(parts, **dict(zip(names, run_together(parts.items.sparkSession, staging))))
+
+
+def _delivery_intervals(history: DataFrame) -> DataFrame:
+    """The intervals over which each history row is a delivery."""
+    return _with_until(history, HISTORY.key).where(is_delivery()).select(*HISTORY.key, "tick", "until")
+
+
 def _in_time(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy("tick")
 

@@ -16,7 +16,7 @@ from ordermill.operators.images import BEFORE_VALUES, VALUES, field_names, parse
 from ordermill.operators.messages import is_update_with_before, parse_changes, per_table
 from ordermill.operators.offsets import committed_offsets
 from ordermill.operators.ordered import max_before, previous, scan_in_order
-from ordermill.operators.repeats import sift, unique_messages
+from ordermill.operators.repeats import fetch_messages
 from ordermill.operators.skew import first_per_key, spread_join
 from ordermill.operators.tallies import message_count, tally
 from ordermill.sources.layouts import configured_tables
@@ -49,8 +49,7 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, tables = read_feed(spark, data_dir), configured_tables(spark, data_dir)
     pairs = stage(_unequal_neighbours(feed, tables))
     wanted = pairs.select(*_VERSION, "previous_sequence", F.inline("messages"))
-    fetched, _ = sift(feed, wanted.select(*MESSAGE_ID))
-    images = parse_whole_changes(unique_messages(fetched), tables, with_before=True)
+    images = parse_whole_changes(fetch_messages(feed, wanted), tables, with_before=True)
 
     is_update = F.col("is_update")
     differing = differing_names(field_names(tables), F.col("left"), F.col("started_from"), nulls_differ=False)

@@ -78,8 +78,9 @@ def golden_window_replay(
     spark: SparkSession, data_dir: str, window_seconds: int = REFRESH_SECONDS
 ) -> DataFrame:
     """The golden table that a refresh after every arrival window would leave, stale rows included."""
-    given, lookups = read_mirrors(spark, data_dir, GOLDEN_SOURCES), read_lookups(spark, data_dir)
-    return timeline.replay_refreshes(given, _staged_changes(spark, data_dir), lookups, window_seconds)
+    changes = _staged_changes(spark, data_dir)
+    given = read_mirrors(spark, data_dir, GOLDEN_SOURCES, _changed_orders(changes))
+    return timeline.replay_refreshes(given, changes, read_lookups(spark, data_dir), window_seconds)
 
 
 def golden_daily_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,8 +92,9 @@ def golden_daily_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def golden_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long, and how many changes, each order takes from its first change to a golden row."""
-    given = read_mirrors(spark, data_dir, GOLDEN_SOURCES)
-    return timeline.first_appearance(given, _staged_changes(spark, data_dir))
+    changes = _staged_changes(spark, data_dir)
+    given = read_mirrors(spark, data_dir, GOLDEN_SOURCES, _changed_orders(changes))
+    return timeline.first_appearance(given, changes)
 
 
 def golden_relevant_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ from ordermill.model import (
     ROW_ID,
     SCHEDULE,
     SHIPPING,
+    TABLES,
     SourceTable,
 )
 from ordermill.operators.images import VALUES, parse_whole_changes
-from ordermill.operators.messages import parse_changes, per_table
+from ordermill.operators.messages import parse_changes, per_table, row_key
 from ordermill.operators.mirrors import row_id, union_all
-from ordermill.operators.repeats import without_rereads
+from ordermill.operators.repeats import fetch_messages, sift
 from ordermill.operators.skew import last_per_key, spread_join
 from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import read_feed, read_mirror
@@ -36,24 +37,36 @@ def mirror_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what the feed would do to the mirrors: which rows it adds, alters or merely rewrites.
 
     Each row's last change is compared with the mirror on all but the replication's own columns.
+    Rows are matched on their keys first, so whole rows are moved only where there is a pair.
     """
+    feed = read_feed(spark, data_dir)
     tables = full_width_tables(spark, seed_dir=data_dir)
-    given = union_all(
-        read_mirror(spark, data_dir, table).select(*row_id(table), text_array(table.fields).alias("given"))
-        for table in tables
-    )
-    last = (
-        parse_whole_changes(without_rereads(read_feed(spark, data_dir)), tables)
-        .groupBy(*ROW_ID)
-        .agg(F.max_by(VALUES, F.struct(*ARRIVAL_ORDER)).alias("sent"), F.count("*").alias("changes"))
-    )
+    last = F.max(F.struct(*ARRIVAL_ORDER)).alias("last")
+    changes = parse_changes(feed).select(*ROW_ID, *ARRIVAL_ORDER).distinct()
+    changed = stage(changes.groupBy(*ROW_ID).agg(last, F.count("*").alias("changes")))
+
+    held = union_all(read_mirror(spark, data_dir, table).select(*row_id(table)) for table in TABLES)
+    rewrites = changed.join(held, list(ROW_ID), "left_semi").select("last.*")
+    sent = parse_whole_changes(fetch_messages(feed, rewrites), tables).select(*ROW_ID, *ARRIVAL_ORDER, VALUES)
+
+    def given(table: SourceTable) -> DataFrame:
+        rows = read_mirror(spark, data_dir, table).withColumn("row_key", row_key(table.key))
+        touched, _ = sift(rows, changed.select("row_key"))
+        return touched.select(*row_id(table), text_array(table.fields).alias("given"))
+
     is_new = F.col("given").isNull()
-    changed = F.when(is_new, F.array()).otherwise(F.sort_array(per_table(tables, _changed_columns)))
+    differing = F.when(is_new, F.array()).otherwise(F.sort_array(per_table(tables, _changed_columns)))
     effect = F.when(is_new, "insert").when(F.size("changed_columns") > 0, "update").otherwise("unchanged")
-    # Both sides are far larger than their files, so neither may be broadcast.
     return (
-        last.join(given.hint("merge"), list(ROW_ID), "left")
-        .withColumn("changed_columns", changed)
+        union_all([changed, sent, union_all(map(given, tables))])
+        .groupBy(*ROW_ID)
+        .agg(
+            F.max("changes").alias("changes"),
+            F.max_by(VALUES, F.struct(*ARRIVAL_ORDER)).alias("sent"),
+            F.any_value("given", True).alias("given"),
+        )
+        .where(F.col("changes").isNotNull())
+        .withColumn("changed_columns", differing)
         .select(*ROW_ID, effect.alias("net_effect"), "changed_columns", "changes")
     )
 

@@ -23,6 +23,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JIT refuses longer methods, which stages over dozens of columns would otherwise become.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -61,10 +61,10 @@ def full_width_tables(
         return [field_of(column) for column in columns]
 
     configured, *existing = run_together(spark, [listed, *(partial(seeded, t) for t in tables)])
-    return [
-        table.carrying(fields)
-        .carrying(configured.get(table.name, ()))
-        .carrying((extra_fields or {}).get(table.name, ()))
-        .carrying([REPLICATION_TIME_FIELD])
-        for table, fields in zip(tables, existing)
-    ]
+    widened = []
+    for table, fields in zip(tables, existing):
+        listed_fields = [*configured.get(table.name, ()), *(extra_fields or {}).get(table.name, ())]
+        # A seed's spelling of a column wins, but the configured order is that of the messages.
+        stored = table.carrying([*fields, REPLICATION_TIME_FIELD, *listed_fields]).fields.values()
+        widened.append(table.carrying(name for name in listed_fields if name in stored).carrying(stored))
+    return widened

@@ -57,6 +57,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """``stage``, unless the rows come from so little that they are read only once or cheap to redo."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import choose
-from ordermill.functions.times import HOUR, plus_seconds, window_end, window_start
+from ordermill.functions.times import DAY, HOUR, plus_seconds, window_end, window_start
 from ordermill.model import ARRIVAL_ORDER, HEADERS, INSERT, ITEMS, MESSAGE_ID, TABLE_NAMES, column_of
 from ordermill.operators.messages import image_value, is_routed, is_stored, parse_changes, parse_messages
 from ordermill.operators.ordered import last_before, scan_in_order
@@ -167,15 +167,27 @@ def hot_orders_sliding_stream(
     """The ``top`` most changed orders of each window of ``hours`` that starts on a full hour."""
     settings = settings_for(spark, data_dir, out_dir, "hot-orders")
     changes = parse_changes(settings.feed.read(spark)).select("ebeln", *ARRIVAL_ORDER)
+    starts = F.array(*(plus_seconds("hour", -back * HOUR) for back in range(hours)))
 
     def digest(batch: DataFrame) -> DataFrame:
-        hourly = tally(batch, "ebeln", window_start("arrived_at", HOUR).alias("hour"))
-        starts = F.array(*(plus_seconds("hour", -back * HOUR) for back in range(hours)))
-        return hourly.withColumn("window_start", F.explode(starts)).drop("hour")
+        """Hourly tallies, filed under each day on which one of the hour's windows starts."""
+        days = F.array_distinct(F.transform(starts, lambda start: window_start(start, DAY)))
+        return tally(batch, "ebeln", window_start("arrived_at", HOUR).alias("hour")).withColumn(
+            "day", F.explode(days)
+        )
 
     def report(tallies: DataFrame) -> DataFrame:
-        counts = tallies.groupBy("window_start", "ebeln").agg(message_count().alias("changes"))
-        totals = tallies.groupBy("window_start").agg(message_count().alias("window_changes"))
+        def per_window(name: str, *groups: str) -> DataFrame:
+            return (
+                tallies.groupBy("day", "hour", *groups)
+                .agg(message_count().alias(name))
+                .withColumn("window_start", F.explode(starts))
+                .where(window_start("window_start", DAY) == F.col("day"))
+                .groupBy("window_start", *groups)
+                .agg(F.sum(name).alias(name))
+            )
+
+        counts, totals = per_window("changes", "ebeln"), per_window("window_changes")
         ranking = Window.partitionBy("window_start").orderBy(F.desc("changes"), "ebeln")
         # Each task keeps only its own top rows of a window before the shuffle that ranks them.
         leaders = counts.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top)
@@ -183,7 +195,7 @@ def hot_orders_sliding_stream(
             "window_start", "rank_no", "ebeln", "changes", "window_changes"
         )
 
-    view = MaintainedView(digest, report, ["window_start", "rank_no"], scope="window_start")
+    view = MaintainedView(digest, report, ["window_start", "rank_no"], scope="day")
     return view.catch_up(changes, settings)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.session import run_together
 from ordermill.settings import Settings, replay_settings
@@ -26,8 +26,8 @@ def start(
 ) -> StreamingQuery:
     """Run one batch per refresh window, and keep the tables in ``compacting`` compact.
 
-    Progress is saved in ``<output_dir>/progress``. The token includes the query's id, which lives
-    and dies with that folder, so a stream that starts over is never mistaken for a replay.
+    The token includes the query's id, which lives and dies with the saved progress, so a stream that
+    starts over is never mistaken for a replay.
     """
     spark = stream.sparkSession
 
@@ -36,7 +36,11 @@ def start(
         write(batch, f"{query_id}.{batch_id}")
         run_together(spark, (partial(table.compact, settings.compact_after) for table in compacting))
 
-    writer = stream.writeStream.foreachBatch(write_batch)
+    return launch(stream.writeStream.foreachBatch(write_batch), settings, until_caught_up)
+
+
+def launch(writer: DataStreamWriter, settings: Settings, until_caught_up: bool) -> StreamingQuery:
+    """Start a stream, or resume it from ``<output_dir>/progress``."""
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
     else:

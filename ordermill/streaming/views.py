@@ -26,9 +26,9 @@ Step = Callable[[DataFrame], DataFrame]
 class MaintainedView:
     """``digest`` reduces a batch, ``merge`` folds digests into one, ``report`` turns that into rows.
 
-    The rows are unique by ``key``. ``scope`` is a key column that the digests share: the rows with
-    one value of it depend only on the digests with that value. ``retracts`` says that a later
-    batch can make a key disappear.
+    The rows are unique by ``key``. ``scope`` is a column of the digests: each row depends only on the
+    digests with one value of it. ``retracts`` says that a later batch can make a key disappear;
+    ``scope`` must then be part of the key.
     """
 
     digest: Step
