@@ -13,7 +13,7 @@ from ordermill import plans, streaming
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``plans`` and ``streaming`` that needs only a session and a data folder."""
+    """Every public function of ``plans`` and ``streaming`` that makes rows of a session and a data folder."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -24,6 +24,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

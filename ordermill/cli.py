@@ -33,7 +33,9 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         if variables:
-            added.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help=variables)
+            added.add_argument(
+                "--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help=variables
+            )
         return added
 
     placeholder = "a value for ${NAME} in the settings file"

@@ -60,8 +60,8 @@ def text_array(columns: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(texts)})")
 
 
-def differing_names(names: Column, old: Column, new: Column, nulls_differ: bool = True) -> Column:
-    """The ``names`` at whose positions two arrays differ. Two nulls never do."""
+def differing_names(names: Column, old: str, new: str, nulls_differ: bool = True) -> Column:
+    """The ``names`` at whose positions two array columns differ. Two nulls never do."""
 
     def differs(_: Column, index: Column) -> Column:
         was, becomes = F.get(old, index), F.get(new, index)

@@ -6,7 +6,7 @@ into a map. Either way names are case-sensitive and the last of a repeated name
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,33 +67,32 @@ def field_value(image: Column, name: Column | str) -> Column:
     return F.get(F.map_values(image), F.size(image) - from_end)
 
 
-def field_values(image: Column, names: Sequence[str]) -> Column:
-    """The values of ``names``, in their order, of an image that was read as a map.
+def field_values(image: Column, table: Column, lists: Mapping[str, Sequence[str]]) -> Column:
+    """Of an image that was read as a map, the values that ``lists`` names for its ``table``, in order.
 
     The source normally writes the configured fields in the configured order, and any others after
     them. Such values are taken as they lie. Other layouts are matched by hashing the names.
     """
-    slots = {name: slot for slot, name in enumerate(dict.fromkeys(names))}
-    if len(slots) < len(names):
-        listed = constant([slots[name] for name in names], "array<int>")
-        return bind(
-            field_values(image, list(slots)),
-            lambda once: F.when(once.isNotNull(), F.transform(listed, lambda slot: F.get(once, slot))),
-        )
-
-    wanted, count = constant(list(names), "array<string>"), len(names)
+    slots = {name: {field: n for n, field in enumerate(dict.fromkeys(fields))} for name, fields in lists.items()}
+    template = constant(slots, "map<string,map<string,int>>")[table]
+    wanted, count = F.map_keys(template), F.size(template)
     held, values = F.map_keys(image), F.map_values(image)
     others = F.slice(held, count + 1, F.size(held))
-    return (
-        F.when(image.isNull() | (held == wanted), values)
+    once_each = (
+        F.when(image.isNull() | template.isNull(), None)
+        .when(held == wanted, values)
         .when((F.slice(held, 1, count) == wanted) & ~F.arrays_overlap(others, wanted), F.slice(values, 1, count))
-        .otherwise(F.slice(F.map_values(_reordered(image, names)), 1, count))
+        .otherwise(F.slice(F.map_values(_reordered(image, template)), 1, count))
     )
+    if all(len(slots[name]) == len(fields) for name, fields in lists.items()):
+        return once_each
+    listed = {name: [slots[name][field] for field in fields] for name, fields in lists.items()}
+    order = constant(listed, "map<string,array<int>>")[table]
+    return bind(once_each, lambda once: F.when(once.isNotNull(), F.transform(order, lambda n: F.get(once, n))))
 
 
-def _reordered(image: Column, names: Sequence[str]) -> Column:
-    """The image with ``names`` first, null where it lacks them."""
+def _reordered(image: Column, template: Column) -> Column:
+    """The image with the names of the map ``template`` first, null where it lacks them."""
     has_repeats = F.size(F.array_distinct(F.map_keys(image))) < F.size(image)
-    last_counting = F.transform_values(image, lambda name, _: field_value(image, name))
-    template = constant(dict.fromkeys(names), ALL_FIELDS)
-    return F.map_zip_with(template, F.when(has_repeats, last_counting).otherwise(image), lambda name, _, sent: sent)
+    last_counting = F.when(has_repeats, F.transform_values(image, lambda name, _: field_value(image, name)))
+    return F.map_zip_with(template, last_counting.otherwise(image), lambda name, slot, sent: sent)

@@ -161,11 +161,23 @@ def assemble(
     rows = join(renamed(parts.deliveries, item, HISTORY), lines, item, by=["delv_doc"])
 
     price, quantity = F.col("po_line_net_price_amt"), F.col("po_line_qty")
-    return rows.withColumnsRenamed(dict(zip(item, GOLDEN_KEY))).select(
-        *COPIED_NAMES,
-        unit_price(price, quantity).alias(UNIT_PRICE),
-        line_amount(price, quantity).alias(LINE_AMOUNT),
-        *carry,
+    amounts = {UNIT_PRICE: unit_price(price, quantity), LINE_AMOUNT: line_amount(price, quantity)}
+    rows = rows.withColumns(amounts).withColumnsRenamed(dict(zip(item, GOLDEN_KEY)))
+    return rows.selectExpr(*GOLDEN_COLUMNS, *carry)
+
+
+def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The golden keys whose rows differ: new values, ``change_type`` and an update's ``changed_columns``."""
+    compared = sorted(set(COPIED_NAMES) - set(GOLDEN_KEY))
+    before = old.selectExpr(*GOLDEN_KEY, f"struct({', '.join(compared)}) AS old")
+    differing = ", ".join(f"IF(old.{name} <=> {name}, NULL, '{name}')" for name in compared)
+    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("is_new"), "update").otherwise("delete")
+    return (
+        before.join(new.withColumn("is_new", F.lit(True)), list(GOLDEN_KEY), "full")
+        .withColumns({"change_type": change_type, "names": F.expr(f"concat_ws(',', {differing})")})
+        .where("change_type != 'update' OR names != ''")
+        .withColumn("changed_columns", F.expr("IF(change_type = 'update', split(names, ','), array())"))
+        .drop("old", "is_new", "names")
     )
 
 

@@ -25,7 +25,7 @@ from ordermill.functions.envelope import (
 )
 from ordermill.functions.values import as_typed
 from ordermill.model import ARRIVAL_ORDER, PROVENANCE, TABLE_FIELD, SourceTable
-from ordermill.operators.messages import candidates_for, is_dead_letter, is_stored, message_columns, per_table
+from ordermill.operators.messages import candidates_for, is_dead_letter, is_stored, message_columns
 
 VALUES = "field_values"
 BEFORE_VALUES = "before_values"
@@ -55,7 +55,8 @@ def storable_part(messages: DataFrame) -> DataFrame:
 
 def field_names(tables: Sequence[SourceTable]) -> Column:
     """The names that go with a row's ``VALUES``."""
-    return per_table(tables, lambda table: constant(table.configured, "array<string>"))
+    lists = constant({table.name: table.configured for table in tables}, "map<string,array<string>>")
+    return lists[F.col("src_table")]
 
 
 def flatten(
@@ -88,7 +89,7 @@ def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...], with_befor
     """Cached, since a stream would otherwise build these hundreds of expressions every batch."""
 
     def configured_values(image: Column, name: Column) -> Column:
-        return choose(name, {table.name: field_values(image, table.configured) for table in tables})
+        return field_values(image, name, {table.name: table.configured for table in tables})
 
     def describe(envelope: Column, name: Column, values: Column) -> Column:
         arrays = [values.alias(VALUES)]

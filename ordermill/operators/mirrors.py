@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ordermill.functions.values import as_typed
 from ordermill.model import ARRIVAL_ORDER, PROVENANCE, SourceTable
 from ordermill.operators.messages import is_delete, row_key
 from ordermill.operators.skew import last_per_key
+from ordermill.storage import is_small
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +28,20 @@ def typed_rows(changes: DataFrame, table: SourceTable) -> DataFrame:
     return rows.withColumns({column: as_typed(F.col(column), kind) for column, kind in table.typed})
 
 
+def overlay(
+    base: DataFrame, changed: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``base`` with the ``winners`` of ``changed`` in place of the rows of their keys.
+
+    ``winners`` keeps one row per key and must prefer any changed row to one of ``base``. A large
+    base is kept out of that sort, which also lets filters on its other columns reach the scan.
+    """
+    if is_small(base):
+        return winners(union_all([changed, base]))
+    untouched = base.join(changed.select(*key).distinct(), list(key), "left_anti")
+    return union_all([winners(changed), untouched])
+
+
 def apply_changes(
     given: DataFrame,
     changes: DataFrame,
@@ -35,7 +50,8 @@ def apply_changes(
     apply_deletes: bool = False,
 ) -> DataFrame:
     """The mirror after its changes: the last one of each key replaces the whole row."""
-    rows = last_per_key(union_all([typed_rows(changes, table), given]), table.key, order)
+    last = partial(last_per_key, keys=table.key, order=order)
+    rows = overlay(given, typed_rows(changes, table), table.key, last)
     return rows.where(~is_delete()) if apply_deletes else rows
 
 

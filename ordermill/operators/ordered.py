@@ -19,10 +19,11 @@ from pyspark.sql.types import ArrayType
 from ordermill.functions.values import or_zero
 from ordermill.storage import is_small, stage
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 20_000
 MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 20
 
+_UNCUT = -1
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -86,11 +87,12 @@ def scan_in_order(
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.over(m.value, whole) for name, m in measures.items()})
 
-    sliced = _with_slice(rows, _point(keys, order), cuts)
+    sliced = rows.withColumn("slice", cuts.slice_of(_point(keys, order)))
+    is_cut = F.col("slice") != _UNCUT
     across = Window.partitionBy(*keys).orderBy("slice")
     # At most two rows per cut, whatever the size of the input.
     carries = (
-        sliced.where("key_is_cut")
+        sliced.where(is_cut)
         .groupBy(*keys, "slice")
         .agg(*(m.summary(m.value, F.struct(*order)).alias(name) for name, m in measures.items()))
         .select(
@@ -104,7 +106,7 @@ def scan_in_order(
     return local.join(F.broadcast(carries), [*keys, "slice"], "left").select(
         *rows.columns,
         *(
-            F.when(F.col("key_is_cut"), m.merge(F.col(name), F.col(f"carried_{name}")))
+            F.when(is_cut, m.merge(F.col(name), F.col(f"carried_{name}")))
             .otherwise(F.col(name))
             .alias(name)
             for name, m in measures.items()
@@ -121,12 +123,29 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
 
 
-def _place_cuts(rows: DataFrame, point: Column) -> Column | None:
-    """The sorted points at which long keys are cut; None if no key is long.
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted ``points`` at which long keys are cut, and the hash of each one's key.
 
-    A sample places them, whose size is fixed by ``MAX_SLICES``. They become a constant, so that
-    every pass and every task that is run again agrees on them.
+    They are constants, so that every pass and every task that is run again agrees on them.
     """
+
+    points: Column
+    key_hashes: Sequence[int]
+
+    def slice_of(self, point: Column) -> Column:
+        """The number of cuts up to a point, by binary search; ``_UNCUT`` if its key has none."""
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self.points, passed + stride - 1) <= point, passed + stride).otherwise(passed)
+
+        strides = F.lit([1 << bit for bit in reversed(range(len(self.key_hashes).bit_length()))])
+        is_cut = F.xxhash64(point["key"]).isin(set(self.key_hashes))
+        return F.when(is_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(_UNCUT)
+
+
+def _place_cuts(rows: DataFrame, point: Column) -> _Cuts | None:
+    """Place the cuts by a sample whose size ``MAX_SLICES`` bounds; None if no key is long."""
     total = rows.count()
     slices = min(math.ceil(total / SLICE_ROWS), MAX_SLICES)
     if slices <= 1:
@@ -140,19 +159,7 @@ def _place_cuts(rows: DataFrame, point: Column) -> Column | None:
         return cut["key"].isin([F.get("spaced", index + side)["key"] for side in (-1, 1)])
 
     needed = F.filter("spaced", in_long_key)
-    (text,) = sample.agg(spaced.alias("spaced")).select(F.to_json(needed, _EXACT_TIMES)).first()
-    kind = ArrayType(sample.schema["point"].dataType)
-    return None if text == "[]" else F.from_json(F.lit(text), kind, _EXACT_TIMES)
-
-
-def _with_slice(rows: DataFrame, point: Column, cuts: Column) -> DataFrame:
-    """Add each row's ``slice`` by binary search, and whether a cut next to it runs through its key."""
-    strides = F.lit([1 << bit for bit in range(MAX_SLICES.bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-    below, above = (F.get(cuts, F.col("slice") + side)["key"] for side in (-1, 0))
-    return rows.withColumn("slice", F.aggregate(strides, F.lit(0), advance)).withColumn(
-        "key_is_cut", below.eqNullSafe(point["key"]) | above.eqNullSafe(point["key"])
-    )
+    key_hashes = F.transform(needed, lambda cut: F.xxhash64(cut["key"]))
+    text, hashes = sample.agg(spaced.alias("spaced")).select(F.to_json(needed, _EXACT_TIMES), key_hashes).first()
+    points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
+    return _Cuts(points, hashes) if hashes else None

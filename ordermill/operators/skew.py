@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from ordermill.functions.columns import is_among
 from ordermill.storage import broadcast_limit, is_small
 
-# A hot key is split into lanes of about this many rows.
-LANE_ROWS = 50_000
+# A key with more rows than this is hot.
+HOT_ROWS = 10_000
+# Its lanes are far shorter, since a join can multiply their rows. Past MAX_LANES they grow longer.
+LANE_ROWS = 2_000
+MAX_LANES = 1 << 16
 # Hot keys are found by counting one row in 2**SIZING_BITS. All rows take part in the join.
 SIZING_BITS = 8
 # At most this many keys are split. Any other has under 1/10,000 of the rows and is joined whole.
@@ -53,21 +56,23 @@ def spread_join(
 
     dealt = with_lane(many, F.pmod(F.xxhash64(*by), lanes))
     copied = with_lane(few, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, "lane"], how).drop("lane")
+    # A hot key compresses so well that Spark might broadcast it, which would reunite its lanes.
+    return dealt.join(copied.hint("merge"), [*keys, "lane"], how).drop("lane")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame | None:
-    """The keys that need more than one lane, with their number of ``lanes``; None if none does."""
-    if not by or is_small(rows):
+    """The hot keys with their number of ``lanes``; None if there are none."""
+    if not by:
         return None
     # Unlike ``sample``, a filter on key columns is pushed below the joins and windows in ``rows``.
     counted = rows.where(F.xxhash64(*keys, *by).bitwiseAND((1 << SIZING_BITS) - 1) == 0)
     found = (
         counted.groupBy(*keys)
-        .agg(F.ceil(F.count("*") * (1 << SIZING_BITS) / LANE_ROWS).alias("lanes"))
-        .where(F.col("lanes") > 1)
-        .orderBy(F.desc("lanes"))
+        .agg((F.count("*") * (1 << SIZING_BITS)).alias("size"))
+        .where(F.col("size") > HOT_ROWS)
+        .orderBy(F.desc("size"))
         .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("size") / LANE_ROWS), F.lit(MAX_LANES)).alias("lanes"))
     )
     table = found.toArrow()
     return rows.sparkSession.createDataFrame(table, found.schema) if table.num_rows else None

@@ -77,8 +77,9 @@ def _hourly_counts(feed: DataFrame) -> DataFrame:
         return counts.groupBy("src_table", F.col(hour).alias("hour")).agg(F.sum("messages").alias(name))
 
     key = ["src_table", "hour"]
+    span = [F.min("arrival").alias("first"), F.max("arrival").alias("last")]
     return (
-        counts.agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"), F.collect_set("src_table").alias("tables"))
+        counts.agg(*span, F.collect_set("src_table").alias("tables"))
         .withColumn("src_table", F.explode("tables"))
         .withColumn("hour", F.explode(F.sequence("first", "last")))
         .join(by("arrival", "messages"), key, "left")

@@ -52,7 +52,7 @@ def before_image_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     images = parse_whole_changes(fetch_messages(feed, wanted), tables, with_before=True)
 
     is_update = F.col("is_update")
-    differing = differing_names(field_names(tables), F.col("left"), F.col("started_from"), nulls_differ=False)
+    differing = differing_names(field_names(tables), "left", "started_from", nulls_differ=False)
     # Compressed envelopes look small enough to broadcast long after they have stopped being so.
     return (
         wanted.join(images.select(*MESSAGE_ID, VALUES, BEFORE_VALUES).hint("merge"), list(MESSAGE_ID))

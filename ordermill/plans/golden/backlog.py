@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import constant, differing_names, text_array
+from ordermill.functions.columns import text_array
 from ordermill.functions.times import instant
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, REFRESH_SECONDS, ROW_ID, SEQUENCE_ORDER
 from ordermill.operators import timeline
-from ordermill.operators.golden import COPIED_NAMES, GOLDEN_KEY, GOLDEN_SOURCES, golden_rows
+from ordermill.operators.golden import GOLDEN_KEY, GOLDEN_SOURCES, change_set, golden_rows
 from ordermill.operators.messages import parse_changes
 from ordermill.operators.mirrors import apply_changes, row_id, typed_rows, union_all
 from ordermill.operators.ordered import previous, scan_in_order
@@ -47,20 +47,8 @@ def golden_change_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     changes = _staged_changes(spark, data_dir)
     changed = _changed_orders(changes)
-    compared = sorted(COPIED_NAMES)
-    old = given_golden_rows(spark, data_dir, changed).select(*GOLDEN_KEY, text_array(compared).alias("old"))
-    new = _golden_after(spark, data_dir, changes, changed).withColumn("is_new", F.lit(True))
-    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("is_new"), "update").otherwise("delete")
-    is_update = F.col("change_type") == "update"
-    differing = differing_names(constant(compared, "array<string>"), F.col("old"), text_array(compared))
-    change_set = (
-        old.join(new, list(GOLDEN_KEY), "full")
-        .withColumn("change_type", change_type)
-        .where(~is_update | (F.col("old") != text_array(compared)))
-        .withColumn("changed_columns", F.when(is_update, differing).otherwise(F.array()))
-        .drop("old", "is_new")
-    )
-    written = write_table(change_set, f"{output_folder(spark, out_dir, 'golden')}/change_set")
+    old, new = given_golden_rows(spark, data_dir, changed), _golden_after(spark, data_dir, changes, changed)
+    written = write_table(change_set(old, new), f"{output_folder(spark, out_dir, 'golden')}/change_set")
     return written.select(*GOLDEN_KEY, "change_type", "changed_columns")
 
 

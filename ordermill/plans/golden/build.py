@@ -85,7 +85,9 @@ def golden_refresh_failed_orders(
     verdicts = write_table(refresh_verdicts(rows), f"{out_dir}/refresh_log")
     if skipped := failed_orders(verdicts).count():
         logger.error("Skipped %d orders that divide by zero; %s/refresh_log names each", skipped, out_dir)
-    GoldenTable(spark, out_dir).rebuild(without_orders(rows, failed_orders(verdicts)))
+    golden = GoldenTable(spark, out_dir)
+    refresh = golden.begin_refresh(verdicts.withColumnRenamed("po_doc", "ebeln"))
+    golden.end_refresh(refresh, without_orders(rows, failed_orders(verdicts)))
     return verdicts
 
 

@@ -78,7 +78,7 @@ def _changed_columns(table: SourceTable) -> Column:
     for column, kind in table.typed:
         given, sent = (as_typed(F.get(side, columns.index(column)), kind) for side in ("given", "sent"))
         excused.append(F.when(given.eqNullSafe(sent), column))
-    differing = differing_names(constant(columns, "array<string>"), F.col("given"), F.col("sent"))
+    differing = differing_names(constant(columns, "array<string>"), "given", "sent")
     return F.array_except(differing, F.array(*excused))
 
 

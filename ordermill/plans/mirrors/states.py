@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from ordermill.operators.images import parse_whole_changes
 from ordermill.operators.messages import is_delete, parse_changes
 from ordermill.operators.mirrors import apply_changes, typed_rows, union_all
 from ordermill.operators.ordered import following, previous, scan_in_order, sum_before
+from ordermill.settings import folder_settings
 from ordermill.sinks.stores import Mirror
 from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import FIELD_CONFIG, read_feed, read_mirror, table_path
 from ordermill.storage import output_folder, write_table
 
+WITH_COLD_CHAIN = Path(__file__).with_name("with_cold_chain.toml")
+
 
 def history_mirror_with_deletes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -34,19 +38,20 @@ def history_mirror_with_deletes(
 
 
 def mirror_add_column_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, new_field: str = "ZZ_COLD_CHAIN"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
-    """Give the item mirror a column for ``new_field`` and fill it from the retained feed.
+    """Give the item mirror the columns under ``mirrors.fields.EKPO`` and fill them from the retained feed.
 
-    Files written before the column existed are not touched; they read as null in it. To keep the
-    column filled from then on, list the field under ``mirrors.fields`` in the job's settings.
+    The default settings add ``ZZ_COLD_CHAIN``. With the stopped streaming job's own settings, its
+    mirror is extended in place. Files written before are not touched; they read as null there.
     """
-    (table,) = full_width_tables(
-        spark, [ITEMS], table_path(data_dir, FIELD_CONFIG), data_dir, {ITEMS.name: [new_field]}
-    )
-    mirror = Mirror(spark, output_folder(spark, out_dir, "mirrors"), table, data_dir)
+    root = output_folder(spark, out_dir, "mirrors")
+    settings = folder_settings(data_dir, root, settings_file or WITH_COLD_CHAIN)
+    items = [table for table in settings.tables if table.name == ITEMS.name]
+    (table,) = full_width_tables(spark, items, settings.field_config, settings.seed_dir, settings.fields)
+    mirror = Mirror(spark, settings.output_dir, table, settings.seed_dir, settings.order, settings.apply_deletes)
     mirror.apply(parse_whole_changes(read_feed(spark, data_dir), [table]))
-    return mirror.read([*ITEMS.key, "matnr", "menge", column_of(new_field)])
+    return mirror.read(dict.fromkeys([*table.key, "matnr", "menge", *map(column_of, settings.fields[ITEMS.name])]))
 
 
 def shipping_mirror_as_of(

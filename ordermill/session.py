@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Envelopes compress about twentyfold, so a small split is already a lot of JSON to parse.
+SPLIT_SIZES = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "512k"}
+
 # No result depends on these settings; the jobs also run in a session that someone else built.
 TUNING = {
+    **SPLIT_SIZES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Envelopes compress about twentyfold, so a small split is already a lot of JSON to parse.
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JIT refuses longer methods, which stages over dozens of columns would otherwise become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a task write to all five tables' folders at once instead of sorting its envelopes first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -35,6 +38,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prefer_small_splits(spark: SparkSession) -> None:
+    """Apply ``SPLIT_SIZES`` to a session that was built elsewhere, except where it has its own."""
+    for name, value in SPLIT_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions side by side, so that short ones don't leave the cluster idle.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from importlib import resources
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -16,6 +15,7 @@ from ordermill.sources.streams import FileFeed, TopicFeed
 
 ORDERS = {"arrival": ARRIVAL_ORDER, "sequence": SEQUENCE_ORDER}
 UPSERT, REPLACE = "upsert", "replace"
+REPLAY_SETTINGS = Path(__file__).with_name("replay.toml")
 
 _REQUIRED = object()
 
@@ -52,10 +52,9 @@ def load_settings(path: str | Path, **variables: str) -> Settings:
     return parse_settings(Path(path).read_text(encoding="utf-8"), **variables)
 
 
-def replay_settings(data_dir: str, out_dir: str) -> Settings:
-    """The packaged settings for running over the retained feed in a data folder."""
-    text = resources.files("ordermill").joinpath("replay.toml").read_text(encoding="utf-8")
-    return parse_settings(text, data_dir=str(data_dir).rstrip("/"), out_dir=str(out_dir))
+def folder_settings(data_dir: str, out_dir: str, path: str | Path | None = None) -> Settings:
+    """The settings of a job that is given two folders. By default it replays the retained feed."""
+    return load_settings(path or REPLAY_SETTINGS, data_dir=str(data_dir).rstrip("/"), out_dir=str(out_dir))
 
 
 def parse_settings(text: str, **variables: str) -> Settings:
@@ -89,6 +88,8 @@ def parse_settings(text: str, **variables: str) -> Settings:
             for name, fields in settings.fields.items()
             if not fields
         ]
+    if settings.strict_amounts and settings.golden_mode == REPLACE:
+        file.problems.append(f"golden.strict_amounts needs golden.mode {UPSERT}, to keep a skipped order")
     file.finish()
     return settings
 

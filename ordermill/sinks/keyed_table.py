@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ordermill.functions.columns import quoted
+from ordermill.operators.mirrors import overlay
 from ordermill.operators.skew import Restriction, first_per_key
 from ordermill.sinks.commit_log import BASE, COMMIT, DELTA, Commit, CommitLog
 
@@ -77,15 +78,10 @@ class KeyedTable:
         upserts = [commit for commit in live if commit.kind != BASE]
         if base is None:
             rows = self._winners(restrict(self.log.read(schema, upserts)))
-        elif not upserts:
-            rows = restrict(base)
-        elif only:
-            rows = self._winners(only(self.log.read(schema, upserts).unionByName(base)))
+        elif upserts:
+            rows = overlay(restrict(base), restrict(self.log.read(schema, upserts)), self.key, self._winners)
         else:
-            # The base is far larger than what changed, so it stays out of the sort.
-            changed = self.log.read(schema, upserts)
-            untouched = base.join(changed.select(*self.key).distinct(), self.key, "left_anti")
-            rows = untouched.unionByName(self._winners(changed))
+            rows = restrict(base)
         return rows.where(f"{TOMBSTONE} IS NOT TRUE").selectExpr(*map(quoted, columns))
 
     def written_by(self, commit: Commit) -> DataFrame:

@@ -9,10 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.session import prefer_small_splits
 from ordermill.sources.tables import FEED_SCHEMA
 from ordermill.storage import is_file
 
 BATCH_BYTES_PER_CORE = 64 << 20
+MESSAGES_PER_TASK = 10_000
 _LATEST_OFFSET = -1
 
 
@@ -24,6 +26,7 @@ class FileFeed:
     max_batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        prefer_small_splits(spark)
         path = self.path
         if is_file(spark, path):
             # The file source takes a folder or a pattern, so a single file becomes a pattern.
@@ -67,6 +70,8 @@ class TopicFeed:
             "startingOffsets": self._starting_offsets(),
             # A batch is confirmed before the next is read, so its size bounds what is in flight.
             "maxOffsetsPerTrigger": str(self.max_in_flight),
+            # Without this, a partition with most of the messages would be parsed by one task.
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 Each job reads the change feed as a stream until it has caught up and returns its result table.
-Called again with the same ``out_dir``, it resumes from its saved progress.
+Called again with the same ``out_dir``, it resumes from its saved progress. Its settings are those of
+``replay.toml`` unless ``settings_file`` names others, which may read from Kafka instead.
 """

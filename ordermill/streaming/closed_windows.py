@@ -14,23 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.messages import parse_changes
+from ordermill.sources.streams import FileFeed
 from ordermill.streaming.runner import launch, settings_for
 
 logger = logging.getLogger(__name__)
 
 
 def closed_order_windows_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grace_seconds: int = 600
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_file: str | None = None,
+    grace_seconds: int = 600,
 ) -> DataFrame:
     """Append the changed orders of each window of commit time once it is ``grace_seconds`` behind.
 
-    Windows that are still open wait in the stream's state for the next run. The backlog is read as
-    one batch, so the order of its files makes nothing late. What comes for a window that an earlier
+    Windows that are still open wait in the stream's state for the next run. A backlog of files is read
+    as one batch, so their order makes nothing late. What comes for a window that an earlier
     run closed is counted in the log; ``event_time_order_windows_stream`` lists such changes.
     """
-    settings = settings_for(spark, data_dir, out_dir, "closed-windows")
-    backlog = replace(settings.feed, max_batch_bytes=sys.maxsize).read(spark)
-    windows = closed_order_windows(parse_changes(backlog), settings.window_seconds, grace_seconds)
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    feed = settings.feed
+    backlog = replace(feed, max_batch_bytes=sys.maxsize) if isinstance(feed, FileFeed) else feed
+    windows = closed_order_windows(parse_changes(backlog.read(spark)), settings.window_seconds, grace_seconds)
     path = f"{settings.output_dir}/closed_windows"
     query = launch(windows.writeStream.format("parquet").option("path", path), settings, until_caught_up=True)
     query.awaitTermination()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.functions.columns import any_of
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SCHEDULE, SEQUENCE_ORDER
 from ordermill.operators.images import parse_whole_changes
 from ordermill.operators.messages import is_dead_letter, parse_changes, parse_messages
@@ -27,24 +28,28 @@ from ordermill.streaming.job import GoldenJob, MirrorJob
 from ordermill.streaming.runner import catch_up, settings_for
 
 
-def cdc_to_golden_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cdc_to_golden_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Run the whole job over the feed and return the current golden rows of the changed orders.
 
     Changes apply in arrival order, whatever their operation. Golden rows that stopped qualifying
     stay in the written table, since upserts never remove, but are not returned.
     """
-    job = GoldenJob(spark, settings_for(spark, data_dir, out_dir, "golden-job"))
+    job = GoldenJob(spark, settings_for(spark, data_dir, out_dir, settings_file))
     job.catch_up()
     return job.golden.current_rows()
 
 
-def golden_replace_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def golden_replace_orders_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Keep the golden table equal to a full rebuild, under late changes and deletes.
 
     The source's sequence decides between changes, deletes remove mirror rows, and each changed
     order's golden rows are replaced as a whole, so none goes stale.
     """
-    settings = settings_for(spark, data_dir, out_dir, "golden-replace")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     job = GoldenJob(spark, replace(settings, order=SEQUENCE_ORDER, apply_deletes=True, golden_mode=REPLACE))
     if job.golden.is_new():
         job.rebuild()
@@ -52,25 +57,31 @@ def golden_replace_orders_stream(spark: SparkSession, data_dir: str, out_dir: st
     return job.golden.rows()
 
 
-def cdc_mirror_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cdc_mirror_ingest_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Keep the five mirrors in step with the feed; return each row with the message it came from."""
-    job = MirrorJob(spark, settings_for(spark, data_dir, out_dir, "mirror-job"))
+    job = MirrorJob(spark, settings_for(spark, data_dir, out_dir, settings_file))
     job.catch_up()
     return mirror_overview(job.mirrors.values(), ["att_rep_time", "menge", *MESSAGE_ID])
 
 
-def cdc_dead_letter_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cdc_dead_letter_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Collect every message that cannot be stored, with its reason and raw text."""
-    settings = settings_for(spark, data_dir, out_dir, "dead-letters")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     letters = DeadLetters(spark, settings.output_dir)
     failed = parse_messages(settings.feed.read(spark)).where(is_dead_letter())
     catch_up(failed, letters.add, settings, compacting=[letters])
     return letters.read(DeadLetters.COLUMNS)
 
 
-def schedule_mirror_by_sequence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def schedule_mirror_by_sequence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Keep the schedule-line mirror right under late and repeated changes: the sequence decides."""
-    settings = settings_for(spark, data_dir, out_dir, "schedule-mirror")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     (table,) = full_width_tables(spark, [SCHEDULE], settings.field_config, settings.seed_dir)
     mirror = Mirror(spark, settings.output_dir, table, settings.seed_dir, SEQUENCE_ORDER)
     changes = parse_whole_changes(settings.feed.read(spark), [table]).drop("msg_value")
@@ -78,13 +89,15 @@ def schedule_mirror_by_sequence(spark: SparkSession, data_dir: str, out_dir: str
     return mirror.read([*SCHEDULE.fields, "uzeit", "att_rep_time", "change_sequence"])
 
 
-def feed_deduplicate_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_deduplicate_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
+) -> DataFrame:
     """Pass each source change on once, however often and however much later it is sent again.
 
     Copies share table, row key and sequence; the first to arrive is kept, with its raw text. The
     written table is the memory of what was seen, so it has no time limit and outlasts restarts.
     """
-    settings = settings_for(spark, data_dir, out_dir, "deduplicated")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     columns = [*MESSAGE_ID, "arrived_at", *ROW_ID, "change_sequence"]
     # A change without a sequence is a copy of nothing but its own message.
     change_id = F.coalesce("change_sequence", F.concat_ws(":", *MESSAGE_ID)).alias("change_id")
@@ -98,25 +111,32 @@ def feed_deduplicate_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 def _keep_first_copies(kept: KeyedTable, batch: DataFrame, token: str) -> None:
     """Write the changes that no earlier copy beats. Only those with a copy have their text shuffled."""
     seen = kept.log.read(kept.schema).select(*kept.key, *ARRIVAL_ORDER, F.lit(True).alias("is_kept"))
-    with cached(batch) as changes:
-        # Copies share their sequence, which grows with time, so older files are skipped unread.
-        lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
-        rivals = seen.where(F.col("change_id").between(lowest, highest))
+    # The cache would try in vain to build a dictionary of the texts; bytes it takes as they are.
+    with cached(batch.withColumn("msg_value", F.col("msg_value").cast("binary"))) as changes:
+        # Copies share their sequence or their arrival. Both grow with time, so old files are skipped.
+        shared = ("change_sequence", "arrived_at")
+        (spans,) = changes.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in shared)).toArrow().to_pylist()
+        rivals = seen.where(any_of(F.col(column).between(*span) for column, span in spans.items()))
         copies = changes.unionByName(rivals, allowMissingColumns=True)
         contested, alone = sift(copies, repeated_keys(copies, kept.key))
         firsts = first_per_key(contested, kept.key, [*ARRIVAL_ORDER, F.desc("is_kept")])
-        kept.upsert(alone.unionByName(firsts).where("is_kept IS NULL").drop("is_kept"), token)
+        unseen = alone.unionByName(firsts).where("is_kept IS NULL").drop("is_kept")
+        kept.upsert(unseen.withColumn("msg_value", F.col("msg_value").cast("string")), token)
 
 
 def cdc_resume_from_commits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, restart: datetime | str = "2024-03-14"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_file: str | None = None,
+    restart: datetime | str = "2024-03-14",
 ) -> DataFrame:
     """Consume from where the consumer group had left off at ``restart``; list what is consumed.
 
     Partitions without a commit start from their newest message. The offsets reached are recorded.
     """
-    settings = settings_for(spark, data_dir, out_dir, "resumed")
-    commits = read_offset_commits(spark, table_path(data_dir, OFFSET_COMMITS))
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    commits = read_offset_commits(spark, settings.offset_commits or table_path(data_dir, OFFSET_COMMITS))
     ours = commits.where(F.col("consumer_group") == settings.consumer_group)
     positions = stage(committed_offsets(ours, before=restart))
     schema = StructType.fromDDL("partition_id bigint, msg_offset bigint, start_mode string, outcome string")

@@ -17,10 +17,10 @@ from ordermill.streaming.views import MaintainedView
 
 
 def changed_order_windows_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """The distinct orders that change in each arrival window: the keys that trigger a refresh."""
-    settings = settings_for(spark, data_dir, out_dir, "changed-orders")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     seconds, key = settings.window_seconds, column_of(settings.key_field)
     orders = (
         parse_messages(settings.feed.read(spark), fields=[settings.key_field])
@@ -37,10 +37,10 @@ def changed_order_windows_stream(
 
 
 def message_outcome_counts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Account for every feed row by hour, table and outcome, so that the parts add up to the input."""
-    settings = settings_for(spark, data_dir, out_dir, "outcome-counts")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     key = ["hour_start", "src_table", "outcome"]
     messages = parse_messages(settings.feed.read(spark)).select(
         window_start("arrived_at", HOUR).alias("hour_start"),
@@ -59,13 +59,17 @@ def message_outcome_counts_stream(
 
 
 def event_time_order_windows_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grace_seconds: int = 600
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_file: str | None = None,
+    grace_seconds: int = 600,
 ) -> DataFrame:
     """The changed orders of each window of source commit time, with late changes counted apart.
 
     A change is late if it arrives more than ``grace_seconds`` after its window has ended.
     """
-    settings = settings_for(spark, data_dir, out_dir, "commit-windows")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     key = ["window_start", "ebeln"]
     deadline = plus_seconds(window_end("commit_time", settings.window_seconds), grace_seconds)
     changes = (
@@ -90,14 +94,18 @@ def event_time_order_windows_stream(
 
 
 def order_change_sessions_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, gap_seconds: int = 300
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_file: str | None = None,
+    gap_seconds: int = 300,
 ) -> DataFrame:
     """Group each order's changes into bursts that pauses of more than ``gap_seconds`` separate.
 
     No pause fits inside a pane as long as the gap, so changes are first reduced to panes. What one
     task sorts for an order is then bounded by the clock, not by how often the order changes.
     """
-    settings = settings_for(spark, data_dir, out_dir, "sessions")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     changes = parse_changes(settings.feed.read(spark)).select(
         "ebeln", "src_table", window_start("arrived_at", gap_seconds).alias("pane"), *ARRIVAL_ORDER
     )
@@ -129,10 +137,10 @@ def order_change_sessions_stream(
 
 
 def transaction_summary_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Reassemble source transactions, and flag those that a refresh could see half applied."""
-    settings = settings_for(spark, data_dir, out_dir, "transactions")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     groups = ["transaction_id", "src_table", "stored_order"]
     messages = (
         parse_messages(settings.feed.read(spark))
@@ -162,10 +170,15 @@ def transaction_summary_stream(
 
 
 def hot_orders_sliding_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, hours: int = 6, top: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_file: str | None = None,
+    hours: int = 6,
+    top: int = 5,
 ) -> DataFrame:
     """The ``top`` most changed orders of each window of ``hours`` that starts on a full hour."""
-    settings = settings_for(spark, data_dir, out_dir, "hot-orders")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     changes = parse_changes(settings.feed.read(spark)).select("ebeln", *ARRIVAL_ORDER)
     starts = F.array(*(plus_seconds("hour", -back * HOUR) for back in range(hours)))
 
@@ -200,14 +213,18 @@ def hot_orders_sliding_stream(
 
 
 def item_header_arrival_join_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, reach_seconds: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings_file: str | None = None,
+    reach_seconds: int = 60,
 ) -> DataFrame:
     """Pair each inserted item with the first header insert of its order within ``reach_seconds``.
 
     Items without one stay, unpaired. An interval join would pair every item with every header in
     reach; looking up the first header from the start of the item's reach costs one sort.
     """
-    settings = settings_for(spark, data_dir, out_dir, "item-headers")
+    settings = settings_for(spark, data_dir, out_dir, settings_file)
     inserts = (
         parse_changes(settings.feed.read(spark), [HEADERS.with_columns("bsart"), ITEMS])
         .where(F.col("operation") == INSERT)

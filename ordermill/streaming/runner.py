@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.session import run_together
-from ordermill.settings import Settings, replay_settings
+from ordermill.settings import Settings, folder_settings
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.storage import output_folder
 
@@ -55,6 +56,8 @@ def catch_up(
     start(stream, write, settings, compacting, until_caught_up=True).awaitTermination()
 
 
-def settings_for(spark: SparkSession, data_dir: str, out_dir: str | None, label: str) -> Settings:
-    """The settings of a job that reads a data folder."""
-    return replay_settings(data_dir, output_folder(spark, out_dir, label))
+def settings_for(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | Path | None = None
+) -> Settings:
+    """The settings of a job that reads a data folder and writes to ``out_dir`` or a fresh folder."""
+    return folder_settings(data_dir, output_folder(spark, out_dir, "stream"), settings_file)

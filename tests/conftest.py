@@ -41,6 +41,7 @@ def as_if_large(spark):
     setting = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(setting, "-1")
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "HOT_ROWS", 4)
         patch.setattr(skew, "LANE_ROWS", 4)
         patch.setattr(skew, "SIZING_BITS", 0)
         patch.setattr(skew, "MAX_LITERALS", 2)

@@ -33,6 +33,7 @@ def test_the_example_reads_a_secured_topic_from_its_newest_message():
         "subscribe": "purchasing-changes",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000000",
+        "maxRecordsPerPartition": "10000",
     }
 
 
@@ -50,6 +51,7 @@ def test_optional_settings_take_effect():
         ("window_seconds = 15", "window_seconds = 0", "must be positive"),
         ("window_seconds = 15", 'window_seconds = "15"', "must be of type int"),
         ('# mode = "upsert"', 'mode = "merge"', "must be one of upsert, replace"),
+        ('# mode = "upsert"', 'mode = "replace"\nstrict_amounts = true', "strict_amounts needs"),
         ("# offset_commits", "offset_commits", "source.partition_count is required"),
         ('# keys.EKKO = ["MANDT", "EBELN"]', 'keys.EKKO = ["MANDT"]', "must include EBELN"),
         ("${root}/ordermill", "${other}/ordermill", "needs a value for other"),

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ordermill.settings import replay_settings
+from ordermill.settings import folder_settings
 from ordermill.streaming import monitors
 from ordermill.streaming.closed_windows import closed_order_windows_stream
 from ordermill.streaming.job import GoldenJob, MirrorJob
@@ -26,7 +26,7 @@ def data_dir(tmp_path):
 
 @pytest.fixture
 def settings(data_dir, tmp_path):
-    return replay_settings(data_dir, tmp_path / "out")
+    return folder_settings(data_dir, tmp_path / "out")
 
 
 def test_rows_that_stop_qualifying_stay_and_are_stale_also_after_compaction(spark, data_dir, settings):
