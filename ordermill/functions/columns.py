@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
@@ -43,6 +45,15 @@ def constant(value: object, kind: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def compute_constant(one_row: DataFrame) -> tuple[dict, Column]:
+    """Compute a one-row aggregate now. Returns its columns as JSON values, and as a constant struct.
+
+    Unlike a subquery, a constant reaches the scan and is the same in every plan that uses it.
+    """
+    ((text,),) = one_row.select(F.to_json(F.struct("*"), _EXACT_JSON)).collect()
+    return json.loads(text), F.from_json(F.lit(text), one_row.schema, _EXACT_JSON)
+
+
 def quoted(column: str) -> str:
     """A column name as SQL."""
     return "`" + column.replace("`", "``") + "`"

@@ -65,11 +65,10 @@ def copied_from(source: str) -> dict[str, str]:
     return {column: name for name, table, column in COPIED_COLUMNS if table == source}
 
 
-# The five tables, cut down to the columns that the golden record depends on.
-GOLDEN_SOURCES = tuple(
-    table.with_columns(*copied_from(table.name))
-    for table in (HEADERS, ITEMS, SCHEDULE, SHIPPING, HISTORY.with_columns("bewtp"))
-)
+# The five tables, cut down to the columns that decide whether there is a golden row...
+DECIDING_SOURCES = (HEADERS.with_columns("bsart"), ITEMS, SCHEDULE, SHIPPING, HISTORY.with_columns("bewtp"))
+# ...and to all the columns that it depends on.
+GOLDEN_SOURCES = tuple(table.with_columns(*copied_from(table.name)) for table in DECIDING_SOURCES)
 
 
 def is_transfer() -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.mirrors import union_all
@@ -52,7 +52,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     return spread_join(labels, groups, ["leader"], by=["node"]).drop("leader")
 
 
-def _foremost(node: str):
+def _foremost(node: str) -> Column:
     """Aggregate: the first node in hash order, which sorted chains of ids cannot slow down."""
     return F.min_by(node, F.struct(F.xxhash64(node), node))
 

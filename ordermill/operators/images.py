@@ -14,18 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermill.functions.columns import bind, choose, constant, quoted, unpack
-from ordermill.functions.envelope import (
-    AFTER,
-    ALL_FIELDS,
-    BEFORE,
-    NO_FIELDS,
-    field_value,
-    field_values,
-    parse_envelope,
-)
+from ordermill.functions.envelope import AFTER, ALL_FIELDS, BEFORE, NO_FIELDS, field_value, field_values, parse_envelope
 from ordermill.functions.values import as_typed
-from ordermill.model import ARRIVAL_ORDER, PROVENANCE, TABLE_FIELD, SourceTable
-from ordermill.operators.messages import candidates_for, is_dead_letter, is_stored, message_columns
+from ordermill.model import ARRIVAL_ORDER, PROVENANCE, TABLE_FIELD, SourceTable, column_of
+from ordermill.operators.messages import candidates_for, image_value, is_dead_letter, is_stored, message_columns
 
 VALUES = "field_values"
 BEFORE_VALUES = "before_values"
@@ -60,18 +52,22 @@ def field_names(tables: Sequence[SourceTable]) -> Column:
 
 
 def flatten(
-    messages: DataFrame, table: SourceTable, convert: Callable[[Column, DataType], Column] = as_typed
+    messages: DataFrame,
+    table: SourceTable,
+    convert: Callable[[Column, DataType], Column] = as_typed,
+    carry: Sequence[str] = PROVENANCE,
 ) -> DataFrame:
-    """The whole messages of one table as full-width mirror rows, typed by ``convert``."""
-    listed = {name: f"get(held, {slot})" for slot, name in enumerate(table.configured)}
-    cells = ", ".join(
-        f"{listed.get(name) or 'image.' + quoted(name)} AS {quoted(column)}"
-        for column, name in table.fields.items()
-    )
+    """The whole messages of one table as full-width mirror rows, typed by ``convert``, and ``carry``."""
+    keys = (image_value(column).alias(column) for column in table.key)
+    typed = (convert(image_value(column), kind).alias(column) for column, kind in table.typed)
+    rows = messages.where(F.col("src_table") == table.name).withColumn("checked", F.struct(*keys, *typed))
+
+    sources = {name: f"get(held, {slot})" for slot, name in enumerate(table.configured)}
+    sources |= {name: f"checked.{quoted(column_of(name))}" for name in table.checked_fields}
+    cells = [f"{sources[name]} AS {quoted(column)}" for column, name in table.fields.items()]
     # As plain columns, these would be generated into one method that is too long for the JIT.
-    row = F.expr(f"transform(array({VALUES}), held -> struct({cells}))[0]")
-    rows = messages.where(F.col("src_table") == table.name).select(unpack(row), *PROVENANCE)
-    return rows.withColumns({column: convert(F.col(column), kind) for column, kind in table.typed})
+    row = F.expr(f"transform(array({VALUES}), held -> struct({', '.join([*cells, *carry])}))[0]")
+    return rows.select(unpack(row))
 
 
 def image_layouts(feed: DataFrame) -> DataFrame:

@@ -18,9 +18,7 @@ from ordermill.model import ORDER_FIELD, TABLE_FIELD, TABLES, SourceTable, field
 _ASCII_ESCAPE = r"\u00"
 
 
-def parse_messages(
-    feed: DataFrame, tables: Sequence[SourceTable] = TABLES, fields: Iterable[str] = ()
-) -> DataFrame:
+def parse_messages(feed: DataFrame, tables: Sequence[SourceTable] = TABLES, fields: Iterable[str] = ()) -> DataFrame:
     """Classify every row of a batch or stream that has a ``msg_value``; no row is dropped.
 
     Adds the ``message_columns``. Their ``image`` is a struct with the fields of ``tables`` and any
@@ -29,6 +27,12 @@ def parse_messages(
     return feed.select("*", _reader(tuple(tables), tuple(fields)))
 
 
+def parse_headers(feed: DataFrame) -> DataFrame:
+    """The well-formed rows with their table, order and headers. Keys and values are not checked."""
+    unchecked = parse_messages(feed, tables=())
+    return unchecked.where(F.col("outcome") != model.MALFORMED_JSON).drop("outcome", "row_key")
+
+
 def parse_changes(feed: DataFrame, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
     """The rows of the feed that can be stored in one of ``tables``. Rows read twice stay twice."""
     return parse_messages(candidates_for(feed, tables), tables).where(is_stored())
@@ -122,7 +126,7 @@ def per_table(tables: Iterable[SourceTable], value: Callable[[SourceTable], Colu
 @lru_cache(maxsize=32)
 def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...]) -> Column:
     """Cached, since a stream would otherwise build these hundreds of expressions every batch."""
-    wanted = [TABLE_FIELD, *(name for table in tables for name in table.fields.values()), *fields]
+    wanted = [TABLE_FIELD, ORDER_FIELD, *(name for table in tables for name in table.fields.values()), *fields]
 
     def describe(envelope: Column) -> Column:
         return bind(envelope["message"][AFTER], lambda image: F.struct(message_columns(envelope, image, tables)))

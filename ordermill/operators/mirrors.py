@@ -29,17 +29,18 @@ def typed_rows(changes: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def overlay(
-    base: DataFrame, changed: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+    base: DataFrame, changed: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame] | None
 ) -> DataFrame:
     """``base`` with the ``winners`` of ``changed`` in place of the rows of their keys.
 
-    ``winners`` keeps one row per key and must prefer any changed row to one of ``base``. A large
-    base is kept out of that sort, which also lets filters on its other columns reach the scan.
+    ``winners`` keeps one row per key and must prefer any changed row to one of ``base``; without it
+    all changed rows win. A large base is kept out of that sort, which also lets filters on its other
+    columns reach the scan.
     """
-    if is_small(base):
+    if winners and is_small(base):
         return winners(union_all([changed, base]))
     untouched = base.join(changed.select(*key).distinct(), list(key), "left_anti")
-    return union_all([winners(changed), untouched])
+    return union_all([winners(changed) if winners else changed, untouched])
 
 
 def apply_changes(

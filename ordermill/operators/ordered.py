@@ -14,8 +14,8 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from ordermill.functions.columns import compute_constant
 from ordermill.functions.values import or_zero
 from ordermill.storage import is_small, stage
 
@@ -24,7 +24,6 @@ MAX_SLICES = 4_096
 SAMPLES_PER_SLICE = 20
 
 _UNCUT = -1
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -72,9 +71,7 @@ def sum_before(value: Column) -> Measure:
     return Measure(value, lambda v, w: or_zero(F.sum(v).over(_earlier(w))), lambda v, _: F.sum(v), add)
 
 
-def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
-) -> DataFrame:
+def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add ``measures`` to the rows of each key, taken in ascending ``order`` with nulls first.
 
     Keys must not be null, and ``order`` should tell a key's rows apart. ``rows`` is computed once.
@@ -103,15 +100,12 @@ def scan_in_order(
     )
     within = Window.partitionBy(*keys, "slice").orderBy(*order)
     local = sliced.withColumns({name: m.over(m.value, within) for name, m in measures.items()})
-    return local.join(F.broadcast(carries), [*keys, "slice"], "left").select(
-        *rows.columns,
-        *(
-            F.when(is_cut, m.merge(F.col(name), F.col(f"carried_{name}")))
-            .otherwise(F.col(name))
-            .alias(name)
-            for name, m in measures.items()
-        ),
-    )
+    merged = {
+        name: F.when(is_cut, m.merge(F.col(name), F.col(f"carried_{name}"))).otherwise(F.col(name))
+        for name, m in measures.items()
+    }
+    carried = local.join(F.broadcast(carries), [*keys, "slice"], "left")
+    return carried.withColumns(merged).select(*rows.columns, *measures)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -160,6 +154,7 @@ def _place_cuts(rows: DataFrame, point: Column) -> _Cuts | None:
 
     needed = F.filter("spaced", in_long_key)
     key_hashes = F.transform(needed, lambda cut: F.xxhash64(cut["key"]))
-    text, hashes = sample.agg(spaced.alias("spaced")).select(F.to_json(needed, _EXACT_TIMES), key_hashes).first()
-    points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
-    return _Cuts(points, hashes) if hashes else None
+    found, cuts = compute_constant(
+        sample.agg(spaced.alias("spaced")).select(needed.alias("points"), key_hashes.alias("key_hashes"))
+    )
+    return _Cuts(cuts["points"], found["key_hashes"]) if found["points"] else None

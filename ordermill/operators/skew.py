@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import is_among
+from ordermill.functions.columns import compute_constant, is_among
 from ordermill.storage import broadcast_limit, is_small
 
 # A key with more rows than this is hot.
@@ -85,16 +85,18 @@ def restriction_to(values: DataFrame) -> Restriction:
     filter that reaches the scan. For more, their range does, followed by a semi-join.
     """
     ((name, kind),) = values.dtypes
-    measures = (F.count(name), F.sum(F.octet_length(F.col(name).cast("string"))), F.min(name), F.max(name))
-    count, size, lowest, highest = (column[0].as_py() for column in values.agg(*measures).toArrow().columns)
-    listed = kind == "string" and count <= MAX_LITERALS
+    size = F.coalesce(F.sum(F.octet_length(F.col(name).cast("string"))), F.lit(0))
+    measures = {"count": F.count(name), "bytes": size, "lowest": F.min(name), "highest": F.max(name)}
+    measured, bounds = compute_constant(values.agg(*(value.alias(label) for label, value in measures.items())))
+    listed = kind == "string" and measured["count"] <= MAX_LITERALS
     literals = [value for (value,) in values.dropna().collect()] if listed else None
 
     def restrict(rows: DataFrame, column: str = name) -> DataFrame:
         if listed:
             return rows.where(is_among(column, literals))
-        in_range, wanted = rows.where(F.col(column).between(lowest, highest)), values.toDF(column)
-        if (size or 0) <= broadcast_limit(rows.sparkSession):
+        in_range = rows.where(F.col(column).between(bounds["lowest"], bounds["highest"]))
+        wanted = values.toDF(column)
+        if measured["bytes"] <= broadcast_limit(rows.sparkSession):
             return in_range.join(F.broadcast(wanted), column, "left_semi")
         return spread_join(in_range, wanted, [column], "left_semi", by=rows.columns)
 

@@ -16,17 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import day_number, window_end
 from ordermill.functions.values import is_true, or_zero
-from ordermill.model import (
-    ARRIVAL_ORDER,
-    HEADERS,
-    HISTORY,
-    ITEMS,
-    ROW_ID,
-    SCHEDULE,
-    SHIPPING,
-    SourceTable,
-)
+from ordermill.model import ARRIVAL_ORDER, HEADERS, HISTORY, ITEMS, ROW_ID, SCHEDULE, SHIPPING, SourceTable
 from ordermill.operators.golden import (
+    DECIDING_SOURCES,
     GOLDEN_SOURCES,
     Frames,
     GoldenParts,
@@ -64,13 +56,30 @@ def replay_refreshes(given: Frames, changes: DataFrame, lookups: Frames, seconds
     """
     tick = F.unix_micros(window_end("arrived_at", seconds))
     rows = {t.name: versions(given[t.name], changes, t, tick) for t in GOLDEN_SOURCES}
+    writes = stage(_last_writes(changes.select("ebeln", tick.alias("tick")), rows[HEADERS.name], rows[HISTORY.name]))
+    items = writes.select(*ITEMS.key, "tick").distinct()
+    line_keys = union_all([given[SCHEDULE.name], typed_rows(changes, SCHEDULE)]).select(*SCHEDULE.key)
+    lines = spread_join(line_keys.distinct(), items, ITEMS.key, by=SCHEDULE.key)
+    parts = GoldenParts(
+        headers=_as_of(rows[HEADERS.name], writes.select("ebeln", "tick").distinct(), HEADERS.key),
+        items=_as_of(rows[ITEMS.name], items, ITEMS.key),
+        shipping=_as_of(rows[SHIPPING.name], items, SHIPPING.key),
+        lines=_as_of(rows[SCHEDULE.name], lines, SCHEDULE.key),
+        deliveries=writes,
+    )
+    golden = assemble(_staged(parts), lookups, _join_same_tick, carry=["tick"])
+    return golden.withColumn("refreshed_at", F.timestamp_micros("tick")).drop("tick")
+
 
-    refreshes = changes.select("ebeln", F.explode(F.array(tick, F.lit(FOREVER))).alias("tick"))
-    header_states = rows[HEADERS.name].select("ebeln", "tick", is_true(is_transfer()).alias("qualifies"))
+def _last_writes(refreshes: DataFrame, headers: DataFrame, history: DataFrame) -> DataFrame:
+    """Per delivery document, the last ``tick`` of its order's ``refreshes`` at which it yields rows."""
+    ticks = refreshes.withColumn("tick", F.explode(F.array("tick", F.lit(FOREVER))))
+    header_states = headers.select("ebeln", "tick", is_true(is_transfer()).alias("qualifies"))
     in_time = _in_time(HEADERS.key)
     writing = F.when(F.col("qualifies") & (F.col("tick") > BEGINNING), F.col("tick"))
+    # A delivery ends at a refresh or never, so this has a row for the end of each.
     last_write_before = (
-        union_all([refreshes, header_states])
+        union_all([ticks, header_states])
         .groupBy("ebeln", "tick")
         .agg(F.max("qualifies").alias("qualifies"))
         .withColumn("qualifies", F.last("qualifies", ignorenulls=True).over(in_time))
@@ -80,27 +89,14 @@ def replay_refreshes(given: Frames, changes: DataFrame, lookups: Frames, seconds
             F.max(writing).over(in_time.rowsBetween(Window.unboundedPreceding, -1)).alias("written"),
         )
     )
-    delivering = stage_if_large(_delivery_intervals(rows[HISTORY.name]))
-    writes = stage(
+    delivering = stage_if_large(_delivery_intervals(history))
+    return (
         spread_join(delivering, last_write_before, ["ebeln", "until"], by=HISTORY.key)
         .where(F.col("written") >= F.col("tick"))
         .groupBy(*_DOCUMENT)
         .agg(F.max("written").alias("tick"))
     )
 
-    items = writes.select(*ITEMS.key, "tick").distinct()
-    line_keys = union_all([given[SCHEDULE.name], typed_rows(changes, SCHEDULE)]).select(*SCHEDULE.key)
-    lines = spread_join(line_keys.distinct(), items, ITEMS.key, by=SCHEDULE.key)
-    parts = GoldenParts(
-        headers=_as_of(rows[HEADERS.name], writes.select("ebeln", "tick").distinct(), HEADERS.key),
-        items=_as_of(rows[ITEMS.name], items, ITEMS.key),
-        shipping=_as_of(rows[SHIPPING.name], items, SHIPPING.key),
-        lines=_as_of(rows[SCHEDULE.name], lines, SCHEDULE.key),
-        deliveries=writes,
-    )
-    golden = assemble(_staged(parts), lookups, _join_same_tick, carry=["tick"])
-    return golden.withColumn("refreshed_at", F.timestamp_micros("tick")).drop("tick")
-
 
 def daily_history(given: Frames, changes: DataFrame, lookups: Frames) -> DataFrame:
     """Golden rows with ``first_day`` and ``last_day``: the longest runs of equal day-end states.
@@ -119,14 +115,6 @@ def daily_history(given: Frames, changes: DataFrame, lookups: Frames) -> DataFra
     item_keys = union_all([given[ITEMS.name], typed_rows(changes, ITEMS)]).select(*ITEMS.key)
     no_shipping = item_keys.distinct().withColumn("tick", F.lit(BEGINNING - 1))
 
-    # A document is present while at least one of its rows delivers.
-    documents = (
-        _delivery_intervals(rows[HISTORY.name])
-        .select(*_DOCUMENT, F.expr("stack(2, tick, 1, until, -1) AS (tick, step)"))
-        .groupBy(*_DOCUMENT, "tick")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("present", F.sum("step").over(_in_time(_DOCUMENT)) > 0)
-    )
     parts = GoldenParts(
         headers=runs_of(HEADERS, rows[HEADERS.name])
         .where(is_transfer() & F.lit(first_day is not None))
@@ -136,7 +124,7 @@ def daily_history(given: Frames, changes: DataFrame, lookups: Frames) -> DataFra
         items=runs_of(ITEMS, rows[ITEMS.name]),
         shipping=runs_of(SHIPPING, union_all([rows[SHIPPING.name], no_shipping])),
         lines=runs_of(SCHEDULE, rows[SCHEDULE.name]),
-        deliveries=_runs(documents, _DOCUMENT, ["present"]).where("present"),
+        deliveries=_document_runs(rows[HISTORY.name]),
     )
     golden = assemble(_staged(parts), lookups, _join_overlapping, carry=["tick", "until"])
     days = {"first_day": F.col("tick"), "last_day": F.col("until") - 1}
@@ -145,6 +133,18 @@ def daily_history(given: Frames, changes: DataFrame, lookups: Frames) -> DataFra
     ).drop("tick", "until")
 
 
+def _document_runs(history: DataFrame) -> DataFrame:
+    """The intervals over which at least one row of a document is a delivery."""
+    documents = (
+        _delivery_intervals(history)
+        .select(*_DOCUMENT, F.expr("stack(2, tick, 1, until, -1) AS (tick, step)"))
+        .groupBy(*_DOCUMENT, "tick")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("present", F.sum("step").over(_in_time(_DOCUMENT)) > 0)
+    )
+    return _runs(documents, _DOCUMENT, ["present"]).where("present")
+
+
 def first_appearance(given: Frames, changes: DataFrame) -> DataFrame:
     """For each changed order without golden rows at first, the change that gives it one.
 
@@ -152,48 +152,13 @@ def first_appearance(given: Frames, changes: DataFrame) -> DataFrame:
     deliveries of items that exist and have a schedule line. The order appears when both are
     positive, so two ordered scans replace a golden query after every change.
     """
-    qualifies = {HEADERS.name: is_true(is_transfer()), HISTORY.name: is_true(is_delivery())}
-    states = stage(
-        union_all(
-            union_all([typed_rows(changes, table), given[table.name]]).select(
-                *row_id(table),
-                *table.key[:2],
-                F.struct(*ARRIVAL_ORDER).alias("at"),
-                qualifies.get(table.name, F.lit(True)).cast("int").alias("counts"),
-            )
-            for table in GOLDEN_SOURCES
-        )
-        .where(F.col("at.arrived_at").isNotNull() | (F.col("counts") == 1))
-        .distinct()
-    )
-
-    def of(*tables: SourceTable) -> Column:
-        return F.col("src_table").isin([table.name for table in tables])
-
-    item_at, line_at = (F.min(F.when(of(table), F.col("at"))) for table in (ITEMS, SCHEDULE))
-    ready = (
-        states.where(of(ITEMS, SCHEDULE))
-        .groupBy(*ITEMS.key)
-        .agg(F.when(item_at.isNotNull() & line_at.isNotNull(), F.greatest(item_at, line_at)).alias("ready_at"))
-    )
-    # A delivery takes effect once its item is ready, and never if it isn't.
-    counted = spread_join(states.where(of(HEADERS, HISTORY)), ready, ITEMS.key, "left", by=["row_key", "at"])
-    counted = counted.where(of(HEADERS) | F.col("ready_at").isNotNull())
-    steps = scan_in_order(counted, ROW_ID, ["at"], before=previous("counts")).withColumn(
-        "step", F.col("counts") - or_zero("before.counts")
-    )
-    steps = steps.where(F.col("step") != 0).select(
-        "ebeln",
-        F.greatest("at", "ready_at").alias("at"),
-        F.when(of(HEADERS), F.col("step")).alias("headers"),
-        F.when(of(HISTORY), F.col("step")).alias("deliveries"),
-    )
+    states = stage(_row_states(given, changes))
     arrivals = states.where(F.col("at.arrived_at").isNotNull()).select(
         "ebeln", "at", "src_table", F.lit(1).alias("changes")
     )
     counters = ("headers", "deliveries", "changes")
     moments = (
-        union_all([steps, arrivals])
+        union_all([_steps(states), arrivals])
         .groupBy("ebeln", "at")
         .agg(F.max("src_table").alias("src_table"), *(or_zero(F.sum(c)).alias(c) for c in counters))
     )
@@ -217,6 +182,49 @@ def first_appearance(given: Frames, changes: DataFrame) -> DataFrame:
     )
 
 
+def _row_states(given: Frames, changes: DataFrame) -> DataFrame:
+    """Every change, and every given row that matters: when it came (``at``) and whether it ``counts``."""
+    qualifies = {HEADERS.name: is_true(is_transfer()), HISTORY.name: is_true(is_delivery())}
+    states = union_all(
+        union_all([typed_rows(changes, table), given[table.name]]).select(
+            *row_id(table),
+            *table.key[:2],
+            F.struct(*ARRIVAL_ORDER).alias("at"),
+            qualifies.get(table.name, F.lit(True)).cast("int").alias("counts"),
+        )
+        for table in DECIDING_SOURCES
+    )
+    return states.where(F.col("at.arrived_at").isNotNull() | (F.col("counts") == 1)).distinct()
+
+
+def _steps(states: DataFrame) -> DataFrame:
+    """The moments at which an order gains or loses one of its qualifying ``headers`` or ``deliveries``."""
+
+    def of(*tables: SourceTable) -> Column:
+        return F.col("src_table").isin([table.name for table in tables])
+
+    item_at, line_at = (F.min(F.when(of(table), F.col("at"))) for table in (ITEMS, SCHEDULE))
+    ready = (
+        states.where(of(ITEMS, SCHEDULE))
+        .groupBy(*ITEMS.key)
+        .agg(F.when(item_at.isNotNull() & line_at.isNotNull(), F.greatest(item_at, line_at)).alias("ready_at"))
+    )
+    # A delivery takes effect once its item is ready, and never if it isn't.
+    counted = spread_join(states.where(of(HEADERS, HISTORY)), ready, ITEMS.key, "left", by=["row_key", "at"])
+    counted = counted.where(of(HEADERS) | F.col("ready_at").isNotNull())
+    step = F.col("counts") - or_zero("before.counts")
+    return (
+        scan_in_order(counted, ROW_ID, ["at"], before=previous("counts"))
+        .where(step != 0)
+        .select(
+            "ebeln",
+            F.greatest("at", "ready_at").alias("at"),
+            F.when(of(HEADERS), step).alias("headers"),
+            F.when(of(HISTORY), step).alias("deliveries"),
+        )
+    )
+
+
 def _staged(parts: GoldenParts) -> GoldenParts:
     """The parts, with those that the joins search for hot keys computed only once."""
     names = ("items", "lines", "deliveries")

@@ -13,7 +13,7 @@ from ordermill.sources.tables import read_feed
 from ordermill.storage import stage
 
 # An hour is flagged if it is this many standard deviations off...
-MIN_SCORE = 4.0
+MIN_SCORE = 5.0
 # ...and has at most or at least this multiple of its expected messages.
 QUIET_RATIO, BUSY_RATIO = 0.25, 1.75
 # Nine in ten normal deviations lie within this many standard deviations.

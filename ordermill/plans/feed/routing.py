@@ -17,6 +17,7 @@ from ordermill.operators.messages import (
     is_routed,
     is_stored,
     may_name_unknown_table,
+    parse_headers,
     parse_messages,
     per_table,
 )
@@ -29,13 +30,13 @@ from ordermill.storage import output_folder, write_table
 def route_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the feed, untouched, into one folder per source table: ``routed/src_table=<name>``."""
     feed = read_feed(spark, data_dir)
-    routed = parse_messages(feed).where(is_routed()).select("src_table", *feed.columns)
+    routed = parse_headers(feed).where(is_routed()).select("src_table", *feed.columns)
     return write_table(routed, f"{output_folder(spark, out_dir, 'feed')}/routed", partition_by=["src_table"])
 
 
 def unroutable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of tables that the job doesn't know, and the table that was meant if it is misspelt."""
-    unknown = parse_messages(read_feed(spark, data_dir).where(may_name_unknown_table())).where(~is_routed())
+    unknown = parse_headers(read_feed(spark, data_dir).where(may_name_unknown_table())).where(~is_routed())
     tidied = F.translate(F.trim("src_table"), ascii_lowercase, ascii_uppercase)
     likely = F.when(tidied.isin(*TABLE_NAMES), tidied).alias("likely_table")
     return unique_messages(unknown.select(*MESSAGE_ID, "src_table", likely, "msg_value"))
@@ -43,9 +44,8 @@ def unroutable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_envelope_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit index of the feed: the typed headers of every well-formed message."""
-    messages = parse_messages(read_feed(spark, data_dir))
     return (
-        messages.where(F.col("outcome") != model.MALFORMED_JSON)
+        parse_headers(read_feed(spark, data_dir))
         .select(
             *MESSAGE_ID,
             "magic",

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import text_array
 from ordermill.functions.times import instant
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, REFRESH_SECONDS, ROW_ID, SEQUENCE_ORDER
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, REFRESH_SECONDS, ROW_ID, SEQUENCE_ORDER, SourceTable
 from ordermill.operators import timeline
-from ordermill.operators.golden import GOLDEN_KEY, GOLDEN_SOURCES, change_set, golden_rows
-from ordermill.operators.messages import parse_changes
-from ordermill.operators.mirrors import apply_changes, row_id, typed_rows, union_all
+from ordermill.operators.golden import DECIDING_SOURCES, GOLDEN_KEY, GOLDEN_SOURCES, change_set, golden_rows
+from ordermill.operators.messages import image_value, parse_changes, per_table
+from ordermill.operators.mirrors import apply_changes, row_id, union_all
 from ordermill.operators.ordered import previous, scan_in_order
 from ordermill.operators.skew import Restriction, restriction_to
-from ordermill.plans.golden.build import given_golden_rows
 from ordermill.session import run_together
 from ordermill.sinks.golden_table import GoldenTable
-from ordermill.sources.tables import read_feed, read_lookups, read_mirrors
+from ordermill.sources.derived import given_golden_rows
+from ordermill.sources.tables import read_feed, read_lookups, read_mirror, read_mirrors
 from ordermill.storage import output_folder, stage, write_table
 
 
@@ -62,9 +61,7 @@ def golden_as_of(spark: SparkSession, data_dir: str, moment: datetime | str = "2
     return _golden_after(spark, data_dir, changes, order=SEQUENCE_ORDER, apply_deletes=True)
 
 
-def golden_window_replay(
-    spark: SparkSession, data_dir: str, window_seconds: int = REFRESH_SECONDS
-) -> DataFrame:
+def golden_window_replay(spark: SparkSession, data_dir: str, window_seconds: int = REFRESH_SECONDS) -> DataFrame:
     """The golden table that a refresh after every arrival window would leave, stale rows included."""
     changes = _staged_changes(spark, data_dir)
     given = read_mirrors(spark, data_dir, GOLDEN_SOURCES, _changed_orders(changes))
@@ -80,30 +77,39 @@ def golden_daily_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def golden_first_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long, and how many changes, each order takes from its first change to a golden row."""
-    changes = _staged_changes(spark, data_dir)
-    given = read_mirrors(spark, data_dir, GOLDEN_SOURCES, _changed_orders(changes))
+    changes = _staged_changes(spark, data_dir, DECIDING_SOURCES)
+    given = read_mirrors(spark, data_dir, DECIDING_SOURCES, _changed_orders(changes))
     return timeline.first_appearance(given, changes)
 
 
 def golden_relevant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each change whether it needs a refresh: it adds a row or alters a golden input."""
-    changes, given = _staged_changes(spark, data_dir), read_mirrors(spark, data_dir, GOLDEN_SOURCES)
-    states = union_all(
-        union_all([typed_rows(changes, table), given[table.name]]).select(
-            *row_id(table), "ebeln", *ARRIVAL_ORDER, F.to_json(text_array(table.fields)).alias("watched")
-        )
+
+    def watched(table: SourceTable, value: Callable[[str], Column]) -> Column:
+        """A row's golden inputs as one text, in which typed values that are equal read the same."""
+        types = dict(table.typed)
+        inputs = (column for column in table.fields if column not in table.key)
+        return F.to_json(F.array(*(value(c).try_cast(types.get(c, "string")).cast("string") for c in inputs)))
+
+    sent = per_table(GOLDEN_SOURCES, lambda table: watched(table, image_value))
+    changes = parse_changes(read_feed(spark, data_dir), GOLDEN_SOURCES).select(
+        *ROW_ID, sent.alias("watched"), "ebeln", *ARRIVAL_ORDER
+    )
+    given = union_all(
+        read_mirror(spark, data_dir, table).select(*row_id(table), watched(table, F.col).alias("watched"))
         for table in GOLDEN_SOURCES
     )
-    compared = scan_in_order(states.distinct(), ROW_ID, ARRIVAL_ORDER, replaced=previous("watched"))
+    states = union_all([changes.distinct(), given])
+    compared = scan_in_order(states, ROW_ID, ARRIVAL_ORDER, replaced=previous("watched"))
     needs_refresh = ~F.col("watched").eqNullSafe(F.col("replaced.watched"))
     return compared.where(F.col("arrived_at").isNotNull()).select(
         *MESSAGE_ID, "src_table", "ebeln", needs_refresh.alias("needs_refresh")
     )
 
 
-def _staged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's changes with just the fields that golden rows need, parsed once for all tables."""
-    changes = parse_changes(read_feed(spark, data_dir), GOLDEN_SOURCES)
+def _staged_changes(spark: SparkSession, data_dir: str, tables: Sequence[SourceTable] = GOLDEN_SOURCES) -> DataFrame:
+    """The feed's changes with just the fields of ``tables``, parsed once for all five."""
+    changes = parse_changes(read_feed(spark, data_dir), tables)
     return stage(changes.select("src_table", "ebeln", "image", *PROVENANCE))
 
 

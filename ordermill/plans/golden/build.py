@@ -13,10 +13,8 @@ from ordermill.functions.values import is_filled
 from ordermill.model import ARRIVAL_ORDER, ENGLISH, HEADERS, HISTORY, ITEMS, LOOKUPS, Lookup, field_of
 from ordermill.operators.golden import (
     GOLDEN_KEY,
-    GOLDEN_SOURCES,
     copied_from,
     failed_orders,
-    golden_rows,
     is_transfer,
     refresh_verdicts,
     with_texts,
@@ -24,9 +22,10 @@ from ordermill.operators.golden import (
 )
 from ordermill.operators.messages import image_value, may_hold, parse_messages
 from ordermill.operators.mirrors import union_all
-from ordermill.operators.skew import Restriction, last_per_key
+from ordermill.operators.skew import last_per_key
 from ordermill.session import run_together
 from ordermill.sinks.golden_table import GoldenTable
+from ordermill.sources.derived import given_golden_rows
 from ordermill.sources.tables import (
     read_feed,
     read_lookups,
@@ -40,11 +39,6 @@ from ordermill.storage import output_folder, stage, write_table
 logger = logging.getLogger(__name__)
 
 
-def given_golden_rows(spark: SparkSession, data_dir: str, only: Restriction | None = None) -> DataFrame:
-    """The golden rows of the mirrors in a data folder, for all orders or ``only`` some."""
-    return golden_rows(read_mirrors(spark, data_dir, GOLDEN_SOURCES, only), read_lookups(spark, data_dir))
-
-
 def golden_full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the golden table for all orders. It replaces an earlier build in one step."""
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
@@ -52,9 +46,7 @@ def golden_full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
     return golden.rows()
 
 
-def golden_refresh_requested_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def golden_refresh_requested_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the golden rows of the orders in ``refresh_requests``, leaving all others as they are."""
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
     refresh = golden.begin_refresh(read_refresh_requests(spark, data_dir))
@@ -72,9 +64,7 @@ def golden_single_order(spark: SparkSession, data_dir: str, order: str | None =
     return given_golden_rows(spark, data_dir, lambda rows: rows.where(F.col("ebeln") == order))
 
 
-def golden_refresh_failed_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def golden_refresh_failed_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh each order all or nothing, and return what became of it.
 
     An order with a golden row whose line amount divides by zero is skipped whole and not retried.

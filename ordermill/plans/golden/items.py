@@ -6,42 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.values import is_filled, is_true, or_zero, quantity_sum
-from ordermill.model import (
-    ENGLISH,
-    HEADERS,
-    HISTORY,
-    ITEM_KEY,
-    ITEMS,
-    LOOKUPS,
-    SCHEDULE,
-    SHIPPING,
-    Lookup,
-)
-from ordermill.operators.golden import (
-    is_delivery,
-    is_delivery_event,
-    is_transfer,
-    line_amount,
-    unit_price,
-    with_texts,
-)
+from ordermill.model import ENGLISH, HEADERS, HISTORY, ITEM_KEY, ITEMS, LOOKUPS, SCHEDULE, SHIPPING, Lookup
+from ordermill.operators.golden import is_delivery, is_delivery_event, is_transfer, line_amount, unit_price, with_texts
 from ordermill.operators.mirrors import union_all
 from ordermill.operators.skew import spread_join
+from ordermill.sources.derived import transfer_items
 from ordermill.sources.tables import read_lookups, read_mirror
 from ordermill.storage import output_folder, stage
 
 
-def transfer_items(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The items of stock transfers with further item ``columns``, and type, plant and flag of their order."""
-    headers = read_mirror(spark, data_dir, HEADERS, "bsart", "reswk", "loekz").where(is_transfer())
-    return spread_join(
-        read_mirror(spark, data_dir, ITEMS, *columns).select(*ITEM_KEY, *columns),
-        headers.select("ebeln", "bsart", "reswk", F.col("loekz").alias("order_loekz")),
-        ["ebeln"],
-        by=ITEM_KEY,
-    )
-
-
 def transfer_schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All schedule lines of stock transfers with item and header, delivered or not."""
     items = transfer_items(spark, data_dir, "matnr", "werks", "menge").withColumnRenamed("menge", "item_qty")

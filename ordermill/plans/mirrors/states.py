@@ -23,9 +23,7 @@ from ordermill.storage import output_folder, write_table
 WITH_COLD_CHAIN = Path(__file__).with_name("with_cold_chain.toml")
 
 
-def history_mirror_with_deletes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def history_mirror_with_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge inserts, updates and deletes into the history mirror, in sequence order.
 
     A delete is kept as a tombstone, so it also holds against older changes that are merged later.
@@ -54,9 +52,7 @@ def mirror_add_column_backfill(
     return mirror.read(dict.fromkeys([*table.key, "matnr", "menge", *map(column_of, settings.fields[ITEMS.name])]))
 
 
-def shipping_mirror_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime | str = "2024-03-11"
-) -> DataFrame:
+def shipping_mirror_as_of(spark: SparkSession, data_dir: str, moment: datetime | str = "2024-03-11") -> DataFrame:
     """The shipping mirror as it stood at ``moment``, with the arrival of each row's last change."""
     table = SHIPPING.with_columns("vstel", "lprio", "route", "vsbed", "att_rep_time")
     arrived = read_feed(spark, data_dir).where(F.col("arrived_at") < instant(moment))

@@ -11,7 +11,7 @@ from ordermill.operators.graphs import fewest_hops, linked_groups, trace_roots
 from ordermill.operators.messages import parse_changes
 from ordermill.operators.mirrors import union_all
 from ordermill.operators.skew import spread_join
-from ordermill.plans.golden.items import transfer_items
+from ordermill.sources.derived import transfer_items
 from ordermill.sources.tables import read_feed, read_mirror
 from ordermill.storage import stage
 

@@ -8,21 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.values import is_filled, or_zero, quantity_sum, real_date
-from ordermill.model import (
-    GOODS_ISSUE,
-    GOODS_RECEIPT,
-    HISTORY,
-    ITEM_KEY,
-    QUANTITY,
-    SCHEDULE,
-    SEQUENCE_ORDER,
-)
+from ordermill.model import GOODS_ISSUE, GOODS_RECEIPT, HISTORY, ITEM_KEY, QUANTITY, SCHEDULE, SEQUENCE_ORDER
 from ordermill.operators.golden import is_delivery
 from ordermill.operators.messages import is_delete, parse_changes
 from ordermill.operators.mirrors import typed_rows, union_all
 from ordermill.operators.ordered import previous, scan_in_order, sum_before
 from ordermill.operators.skew import spread_join
-from ordermill.plans.golden.items import transfer_items
+from ordermill.sources.derived import transfer_items
 from ordermill.sources.tables import read_feed, read_mirror
 
 # The debit and credit indicator that turns each kind of movement into its reversal.

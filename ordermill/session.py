@@ -26,6 +26,8 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JIT refuses longer methods, which stages over dozens of columns would otherwise become.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default encoding of times has no statistics, so filters on them would skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task write to all five tables' folders at once instead of sorting its envelopes first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

@@ -76,12 +76,12 @@ class KeyedTable:
         restrict = only or (lambda rows: rows)
         base = self._base(schema, live)
         upserts = [commit for commit in live if commit.kind != BASE]
-        if base is None:
-            rows = self._winners(restrict(self.log.read(schema, upserts)))
-        elif upserts:
-            rows = overlay(restrict(base), restrict(self.log.read(schema, upserts)), self.key, self._winners)
-        else:
+        if base is not None and not upserts:
             rows = restrict(base)
+        else:
+            changed = restrict(self.log.read(schema, upserts))
+            winners = self._winners if self.version or len(upserts) > 1 else None
+            rows = self._winners(changed) if base is None else overlay(restrict(base), changed, self.key, winners)
         return rows.where(f"{TOMBSTONE} IS NOT TRUE").selectExpr(*map(quoted, columns))
 
     def written_by(self, commit: Commit) -> DataFrame:

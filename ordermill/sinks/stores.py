@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SourceTable
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, ROW_ID, SourceTable
 from ordermill.operators.images import flatten
 from ordermill.operators.messages import is_delete
 from ordermill.operators.mirrors import row_id, union_all
@@ -56,8 +56,8 @@ class Mirror(KeyedTable):
 
     def apply(self, changes: DataFrame, token: str | None = None) -> None:
         """Upsert those of the whole ``changes`` that belong to this table. Needs no shuffle."""
-        rows = flatten(changes, self.table)
-        self.upsert(rows.withColumn(TOMBSTONE, is_delete()) if self.apply_deletes else rows, token)
+        marked = changes.withColumn(TOMBSTONE, is_delete() & F.lit(self.apply_deletes))
+        self.upsert(flatten(marked, self.table, carry=[*PROVENANCE, TOMBSTONE]), token)
 
 
 def mirror_overview(mirrors: Iterable[Mirror], columns: Sequence[str]) -> DataFrame:

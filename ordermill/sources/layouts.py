@@ -32,9 +32,7 @@ def read_field_lists(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return fields
 
 
-def configured_tables(
-    spark: SparkSession, data_dir: str, tables: Sequence[SourceTable] = TABLES
-) -> list[SourceTable]:
+def configured_tables(spark: SparkSession, data_dir: str, tables: Sequence[SourceTable] = TABLES) -> list[SourceTable]:
     """``tables`` with the distinct fields that a data folder's configuration lists for them."""
     lists = read_field_lists(spark, table_path(data_dir, FIELD_CONFIG))
     return [table.carrying(lists[table.name]) for table in tables]
@@ -60,11 +58,12 @@ def full_width_tables(
         columns = spark.read.parquet(table_path(seed_dir, table.name)).columns if seed_dir else []
         return [field_of(column) for column in columns]
 
-    configured, *existing = run_together(spark, [listed, *(partial(seeded, t) for t in tables)])
-    widened = []
-    for table, fields in zip(tables, existing):
-        listed_fields = [*configured.get(table.name, ()), *(extra_fields or {}).get(table.name, ())]
-        # A seed's spelling of a column wins, but the configured order is that of the messages.
-        stored = table.carrying([*fields, REPLICATION_TIME_FIELD, *listed_fields]).fields.values()
-        widened.append(table.carrying(name for name in listed_fields if name in stored).carrying(stored))
-    return widened
+    def widened(table: SourceTable, seed_fields: Sequence[str]) -> SourceTable:
+        names = [*lists.get(table.name, ()), *(extra_fields or {}).get(table.name, ())]
+        # Of two spellings of a column, the seed's counts.
+        stored = table.carrying([*seed_fields, REPLICATION_TIME_FIELD, *names]).fields.values()
+        # The listed fields come first, since messages in that order are the fastest to flatten.
+        return table.carrying(name for name in names if name in stored).carrying(stored)
+
+    lists, *seeds = run_together(spark, [listed, *(partial(seeded, table) for table in tables)])
+    return list(map(widened, tables, seeds))

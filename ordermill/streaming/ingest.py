@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.functions.columns import any_of
+from ordermill.functions.columns import any_of, compute_constant
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SCHEDULE, SEQUENCE_ORDER
 from ordermill.operators.images import parse_whole_changes
 from ordermill.operators.messages import is_dead_letter, parse_changes, parse_messages
@@ -115,8 +115,8 @@ def _keep_first_copies(kept: KeyedTable, batch: DataFrame, token: str) -> None:
     with cached(batch.withColumn("msg_value", F.col("msg_value").cast("binary"))) as changes:
         # Copies share their sequence or their arrival. Both grow with time, so old files are skipped.
         shared = ("change_sequence", "arrived_at")
-        (spans,) = changes.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in shared)).toArrow().to_pylist()
-        rivals = seen.where(any_of(F.col(column).between(*span) for column, span in spans.items()))
+        _, spans = compute_constant(changes.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in shared)))
+        rivals = seen.where(any_of(F.col(c).between(spans[c][0], spans[c][1]) for c in shared))
         copies = changes.unionByName(rivals, allowMissingColumns=True)
         contested, alone = sift(copies, repeated_keys(copies, kept.key))
         firsts = first_per_key(contested, kept.key, [*ARRIVAL_ORDER, F.desc("is_kept")])

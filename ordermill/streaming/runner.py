@@ -49,9 +49,7 @@ def launch(writer: DataStreamWriter, settings: Settings, until_caught_up: bool)
     return writer.option("checkpointLocation", f"{settings.output_dir}/progress").start()
 
 
-def catch_up(
-    stream: DataFrame, write: BatchWriter, settings: Settings, compacting: Sequence[KeyedTable] = ()
-) -> None:
+def catch_up(stream: DataFrame, write: BatchWriter, settings: Settings, compacting: Sequence[KeyedTable] = ()) -> None:
     """Process everything that is available now, without waiting between batches, then stop."""
     start(stream, write, settings, compacting, until_caught_up=True).awaitTermination()
 

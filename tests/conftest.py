@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny inputs are done before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of small queries fill the JVM's default code cache, which switches its JIT off.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results are in UTC whatever the session's zone. This one changes its clocks during the feed.

@@ -7,6 +7,7 @@ import pytest
 from ordermill.operators.golden import GOLDEN_COLUMNS, LINE_AMOUNT, UNIT_PRICE
 from ordermill.plans.golden import build
 from ordermill.sinks.golden_table import GoldenTable
+from ordermill.sources.derived import given_golden_rows
 from ordermill.sources.tables import read_lookups
 from tests.support.builders import QUALIFYING, at, envelope, feed_rows, image, write_data_dir
 from tests.support.compare import rows_of
@@ -47,7 +48,7 @@ def data_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def golden(spark, data_dir):
     by_order = {}
-    for row in build.given_golden_rows(spark, data_dir).collect():
+    for row in given_golden_rows(spark, data_dir).collect():
         by_order.setdefault(row.po_doc, []).append(row)
     return by_order
 
