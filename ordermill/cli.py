@@ -7,11 +7,22 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from ordermill.catalog import jobs
 from ordermill.session import build_session
 from ordermill.settings import SettingsError, load_settings
 from ordermill.streaming.job import GoldenJob
 
+_ARGUMENTS = {
+    "settings": "the streaming job's settings file",
+    "orders": "a Parquet table with the order numbers in column ebeln",
+    "statement": "Spark SQL over ekko, ekpo, eket, ekpv, ekbe, t163m, t027b, dead_letters and golden",
+    "job": "a name that 'ordermill jobs' lists",
+    "data_dir": "the folder with the input tables",
+    "--save": "write the result to this new Parquet folder instead of showing its start",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
@@ -29,28 +40,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable, variables: str | None = None) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        if variables:
-            added.add_argument(
-                "--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help=variables
-            )
+        for argument in arguments:
+            added.add_argument(argument, help=_ARGUMENTS[argument])
+        if arguments:
+            meaning = "a value for ${NAME} in the settings file" if "settings" in arguments else "a job parameter"
+            added.add_argument("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
         return added
 
-    placeholder = "a value for ${NAME} in the settings file"
-    stream = add("stream", _stream, placeholder)
-    stream.add_argument("settings")
+    stream = add("stream", _stream, "settings")
     stream.add_argument("--catch-up", action="store_true", help="stop once the feed has been read to its end")
-    add("rebuild", _rebuild, placeholder).add_argument("settings")
-    refresh = add("refresh", _refresh, placeholder)
-    refresh.add_argument("settings")
-    refresh.add_argument("orders", help="a Parquet table with the order numbers in column ebeln")
-    add("superseded", _list_superseded, placeholder).add_argument("settings")
-    run = add("run", _run, "a parameter of the job")
-    run.add_argument("job")
-    run.add_argument("data_dir")
-    run.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
+    add("rebuild", _rebuild, "settings")
+    add("refresh", _refresh, "settings", "orders")
+    add("sql", _sql, "settings", "statement", "--save")
+    add("superseded", _list_superseded, "settings")
+    add("run", _run, "job", "data_dir", "--save")
     add("jobs", _list_jobs)
     return parser
 
@@ -75,6 +81,13 @@ def _refresh(options: argparse.Namespace) -> None:
     job.refresh(job.spark.read.parquet(options.orders))
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Query the streaming job's outputs. The job can keep running."""
+    job = _golden_job(options)
+    job.create_views()
+    _put_out(job.spark.sql(options.statement), options.save)
+
+
 def _list_superseded(options: argparse.Namespace) -> None:
     """List the streaming job's folders that compaction or a rebuild has replaced."""
     for table in _golden_job(options).tables():
@@ -88,11 +101,7 @@ def _run(options: argparse.Namespace) -> None:
     if job is None:
         raise SettingsError(f"there is no job {options.job}; 'ordermill jobs' lists them")
     parameters = {name: _parameter(job, name, text) for name, text in options.set}
-    result = job(build_session(options.job), options.data_dir, **parameters)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show()
+    _put_out(job(build_session(options.job), options.data_dir, **parameters), options.save)
 
 
 def _list_jobs(options: argparse.Namespace) -> None:
@@ -102,6 +111,13 @@ def _list_jobs(options: argparse.Namespace) -> None:
         print(f"{name} {parameters}\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _put_out(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show()
+
+
 def _golden_job(options: argparse.Namespace) -> GoldenJob:
     settings = load_settings(options.settings, **dict(options.set))
     return GoldenJob(build_session(), settings)

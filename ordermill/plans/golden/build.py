@@ -26,14 +26,7 @@ from ordermill.operators.skew import last_per_key
 from ordermill.session import run_together
 from ordermill.sinks.golden_table import GoldenTable
 from ordermill.sources.derived import given_golden_rows
-from ordermill.sources.tables import (
-    read_feed,
-    read_lookups,
-    read_mirror,
-    read_mirrors,
-    read_refresh_requests,
-    table_path,
-)
+from ordermill.sources.tables import read_feed, read_lookups, read_mirror, read_refresh_requests, table_path
 from ordermill.storage import output_folder, stage, write_table
 
 logger = logging.getLogger(__name__)

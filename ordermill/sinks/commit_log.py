@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,9 +45,12 @@ class Commit:
 
 
 class CommitLog:
-    def __init__(self, spark: SparkSession, path: str):
+    """The commits at ``path``. ``options`` go to the Parquet writer."""
+
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, object] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.options = {**(options or {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         self._complete: set[Commit] = set()
 
     def write(self, rows: DataFrame, token: str | None = None, kind: str = DELTA) -> Commit:
@@ -106,7 +109,7 @@ class CommitLog:
     def _append(self, rows: DataFrame, kind: str, token: str) -> Commit:
         number = self.next_number()
         commit = Commit(number, kind, token, f"{self.path}/{COMMIT}={number:010}-{kind}-{token}")
-        parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(commit.path)
+        parquet_writer(rows).options(**self.options).save(commit.path)
         self._complete.add(commit)
         return commit
 

@@ -6,7 +6,7 @@ the winning row of each key, and ``compact`` does so once for all later readers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +41,9 @@ class KeyedTable:
         version: Sequence[str] = (),
         keep_first: bool = False,
         seed: str | None = None,
+        write_options: Mapping[str, object] | None = None,
     ):
-        self.log = CommitLog(spark, path)
+        self.log = CommitLog(spark, path, write_options)
         self.schema = schema
         self.key = list(key)
         self.version = list(version)

@@ -14,6 +14,7 @@ from ordermill.operators.messages import is_delete
 from ordermill.operators.mirrors import row_id, union_all
 from ordermill.sinks.keyed_table import TOMBSTONE, KeyedTable
 from ordermill.sources.tables import table_path
+from ordermill.storage import statistics_only_for
 
 _MESSAGE = [
     StructField("partition_id", LongType()),
@@ -50,6 +51,7 @@ class Mirror(KeyedTable):
             table.key,
             version=order,
             seed=table_path(seed_dir, table.name) if seed_dir else None,
+            write_options=statistics_only_for(table.key),
         )
         self.table = table
         self.apply_deletes = apply_deletes

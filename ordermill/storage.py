@@ -37,6 +37,12 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.option("compression", "zstd") if "msg_value" in rows.columns else writer
 
 
+def statistics_only_for(columns: Sequence[str]) -> dict[str, bool]:
+    """Parquet options for wide tables, which otherwise spend a quarter of their writing on statistics."""
+    kept = {f"parquet.column.statistics.enabled#{column}": True for column in columns}
+    return {"parquet.column.statistics.enabled": False, "parquet.size.statistics.enabled": False, **kept}
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return the written table."""
     parquet_writer(rows).partitionBy(list(partition_by)).save(path)
@@ -58,7 +64,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
-    """``stage``, unless the rows come from so little that they are read only once or cheap to redo."""
+    """``stage``, unless the rows come from so little that computing them again costs less."""
     return rows if is_small(rows) else stage(rows)
 
 

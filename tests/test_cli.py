@@ -25,7 +25,7 @@ def data_dir(spark, monkeypatch, tmp_path):
     )
 
 
-def test_stream_refresh_and_rebuild_share_one_golden_table(spark, data_dir, tmp_path, capsys):
+def test_the_commands_share_one_golden_table(spark, data_dir, tmp_path, capsys):
     def orders_after(command, *arguments):
         variables = ["--set", f"data_dir={data_dir}", "--set", f"out_dir={tmp_path}"]
         assert cli.main([command, str(PACKAGE / "replay.toml"), *arguments, *variables]) == 0
@@ -37,6 +37,10 @@ def test_stream_refresh_and_rebuild_share_one_golden_table(spark, data_dir, tmp_
     assert orders_after("superseded") == "ABC"
     assert capsys.readouterr().out.count("/golden/commit=") == 2
 
+    statement = "SELECT po_doc FROM golden JOIN ekpv ON po_doc = ebeln WHERE msg_offset = 0 AND NOT is_stale"
+    orders_after("sql", statement, "--save", str(tmp_path / "answer"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("A",)]
+
 
 def test_a_job_runs_by_name_with_parameters(spark, data_dir, tmp_path):
     saved = str(tmp_path / "saved")
