@@ -23,8 +23,12 @@ CHANGE_HEADERS = ("operation", "changeSequence", "timestamp", "streamPosition",
 ALL_FIELDS = MapType(StringType(), StringType())
 NO_FIELDS = StructType()
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end_of_framed_envelope"
+_READER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
 def text_struct(fields: Iterable[str]) -> StructType:
@@ -43,13 +47,20 @@ def parse_envelope(text: Column, after: DataType, before: DataType = NO_FIELDS)
 
     ``from_json`` stops after one value and ignores what follows. So the text is read as the first
     element of an array that ends in a mark, which trailing text or a second object would displace.
+    It also reads on past a part of the wrong type, as it should, but past some broken syntax too.
+    The few texts in which it met either are checked again by a strict reader.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    framed = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     element = envelope_schema(after, before).add(_END_MARK, BooleanType())
-    return bind(
-        F.from_json(framed, ArrayType(element), _STRICT_JSON),
-        lambda parts: F.when((F.size(parts) == 2) & F.get(parts, 1)[_END_MARK], F.get(parts, 0)),
-    )
+    schema = StructType().add("parts", ArrayType(element)).add("flawed", StringType())
+
+    def unframe(frame: Column) -> Column:
+        parts, flawed = frame["parts"], frame["flawed"]
+        is_one_value = (F.size(parts) == 2) & F.get(parts, 1)[_END_MARK]
+        is_well_formed = flawed.isNull() | F.json_object_keys(flawed).isNotNull()
+        return F.when(is_one_value & is_well_formed, F.get(parts, 0))
+
+    return bind(F.from_json(framed, schema, _READER_OPTIONS), unframe)
 
 
 def field_value(image: Column, name: Column | str) -> Column:

@@ -28,6 +28,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default encoding of times has no statistics, so filters on them would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this many order numbers skip Parquet pages one by one, not just by their range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # Lets a task write to all five tables' folders at once instead of sorting its envelopes first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

@@ -91,6 +91,31 @@ def test_outcomes(spark, parse):
     assert found == {case: outcome for case, (_, outcome) in OUTCOMES.items()}
 
 
+@pytest.mark.parametrize("parse", PARSERS.values(), ids=PARSERS)
+def test_every_single_slip_is_judged_as_by_a_strict_json_reader(spark, parse):
+    def strict_verdict(text):
+        try:
+            found = json.loads(text)
+        except ValueError:
+            found = None
+        if not isinstance(found, dict):
+            return True, None
+        for name in ("message", "data", "Table"):
+            found = found.get(name) if isinstance(found, dict) else None
+        return False, found
+
+    wrong_types = json.dumps({"message": {"headers": "x", "beforeData": [1], "data": image("EKPV")}, "type": {"a": 1}})
+    texts = [
+        text[:place] + slip + text[place + removed :]
+        for text in (envelope(image("EKKO", NESTED={"a": [1, 2]}), before=image("EKPV")), wrong_types)
+        for place in range(len(text))
+        for slip in ("", *'{}[]",:x1\n\\')
+        for removed in (0, 1, len(text))
+    ]
+    parsed = parse(feed_of(spark, *texts)).selectExpr("msg_value", "outcome = 'malformed_json'", "src_table")
+    assert [row.msg_value for row in parsed.collect() if row[1:] != strict_verdict(row.msg_value)] == []
+
+
 def test_row_key_joins_the_key_fields_in_order(spark):
     (row,) = in_order(parse_messages(feed_of(spark, envelope(dict(sorted(image("EKBE").items()))))))
     assert row["row_key"] == "4500000001|00010|00|8|2024|0080000001|0001"
