@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import FIELD_CONFIG, read_feed, read_mirror, table_path
 from ordermill.storage import output_folder, write_table
 
-WITH_COLD_CHAIN = Path(__file__).with_name("with_cold_chain.toml")
+WITH_COLD_CHAIN = resources.files(__package__) / "with_cold_chain.toml"
 
 
 def history_mirror_with_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

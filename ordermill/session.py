@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Envelopes compress about twentyfold, so a small split is already a lot of JSON to parse.
-SPLIT_SIZES = {"spark.sql.files.maxPartitionBytes": "32m", "spark.sql.files.openCostInBytes": "512k"}
+# The two settings that matter enough to be filled in for a session that was built elsewhere.
+FEED_DEFAULTS = {
+    # Envelopes compress about twentyfold, so even a small file is worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Lets a task write to all five tables' folders at once instead of sorting its envelopes first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 # No result depends on these settings; the jobs also run in a session that someone else built.
 TUNING = {
-    **SPLIT_SIZES,
+    **FEED_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -30,8 +35,6 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Up to this many order numbers skip Parquet pages one by one, not just by their range.
     "spark.sql.parquet.pushdown.inFilterThreshold": "200",
-    # Lets a task write to all five tables' folders at once instead of sorting its envelopes first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -42,9 +45,9 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prefer_small_splits(spark: SparkSession) -> None:
-    """Apply ``SPLIT_SIZES`` to a session that was built elsewhere, except where it has its own."""
-    for name, value in SPLIT_SIZES.items():
+def fill_in_feed_defaults(spark: SparkSession) -> None:
+    """Apply those of ``FEED_DEFAULTS`` that the session has no value of its own for."""
+    for name, value in FEED_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from string import Template
 from typing import Any
@@ -15,7 +17,7 @@ from ordermill.sources.streams import FileFeed, TopicFeed
 
 ORDERS = {"arrival": ARRIVAL_ORDER, "sequence": SEQUENCE_ORDER}
 UPSERT, REPLACE = "upsert", "replace"
-REPLAY_SETTINGS = Path(__file__).with_name("replay.toml")
+REPLAY_SETTINGS = resources.files("ordermill") / "replay.toml"
 
 _REQUIRED = object()
 
@@ -47,12 +49,16 @@ class Settings:
     compact_after: int = COMPACT_AFTER
 
 
-def load_settings(path: str | Path, **variables: str) -> Settings:
+def load_settings(path: str | Traversable, **variables: str) -> Settings:
     """Read a TOML settings file. ``${name}`` in a text value stands for one of ``variables``."""
-    return parse_settings(Path(path).read_text(encoding="utf-8"), **variables)
+    try:
+        text = (Path(path) if isinstance(path, str) else path).read_text(encoding="utf-8")
+    except OSError as error:
+        raise SettingsError(f"cannot read {path}: {error.strerror}") from error
+    return parse_settings(text, **variables)
 
 
-def folder_settings(data_dir: str, out_dir: str, path: str | Path | None = None) -> Settings:
+def folder_settings(data_dir: str, out_dir: str, path: str | Traversable | None = None) -> Settings:
     """The settings of a job that is given two folders. By default it replays the retained feed."""
     return load_settings(path or REPLAY_SETTINGS, data_dir=str(data_dir).rstrip("/"), out_dir=str(out_dir))
 

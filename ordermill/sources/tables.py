@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.envelope import text_struct
 from ordermill.model import LOOKUPS, SourceTable
-from ordermill.session import prefer_small_splits
+from ordermill.session import fill_in_feed_defaults
 
 FEED = "change_feed"
 FIELD_CONFIG = "field_config"
@@ -34,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained change feed."""
-    prefer_small_splits(spark)
+    fill_in_feed_defaults(spark)
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, FEED))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.messages import parse_changes
 from ordermill.sources.streams import FileFeed
-from ordermill.streaming.runner import launch, settings_for
+from ordermill.streaming.runner import launch, set_apart, settings_for
 
 logger = logging.getLogger(__name__)
 
@@ -33,11 +33,11 @@ def closed_order_windows_stream(
     as one batch, so their order makes nothing late. What comes for a window that an earlier
     run closed is counted in the log; ``event_time_order_windows_stream`` lists such changes.
     """
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "closed_windows")
     feed = settings.feed
     backlog = replace(feed, max_batch_bytes=sys.maxsize) if isinstance(feed, FileFeed) else feed
     windows = closed_order_windows(parse_changes(backlog.read(spark)), settings.window_seconds, grace_seconds)
-    path = f"{settings.output_dir}/closed_windows"
+    path = f"{settings.output_dir}/result"
     query = launch(windows.writeStream.format("parquet").option("path", path), settings, until_caught_up=True)
     query.awaitTermination()
     states = (state for progress in query.recentProgress for state in progress.stateOperators)

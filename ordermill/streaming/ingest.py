@@ -25,7 +25,7 @@ from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import OFFSET_COMMITS, read_offset_commits, table_path
 from ordermill.storage import stage
 from ordermill.streaming.job import GoldenJob, MirrorJob
-from ordermill.streaming.runner import catch_up, settings_for
+from ordermill.streaming.runner import catch_up, set_apart, settings_for
 
 
 def cdc_to_golden_stream(
@@ -70,7 +70,7 @@ def cdc_dead_letter_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Collect every message that cannot be stored, with its reason and raw text."""
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "failures")
     letters = DeadLetters(spark, settings.output_dir)
     failed = parse_messages(settings.feed.read(spark)).where(is_dead_letter())
     catch_up(failed, letters.add, settings, compacting=[letters])
@@ -81,7 +81,7 @@ def schedule_mirror_by_sequence(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Keep the schedule-line mirror right under late and repeated changes: the sequence decides."""
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "by_sequence")
     (table,) = full_width_tables(spark, [SCHEDULE], settings.field_config, settings.seed_dir)
     mirror = Mirror(spark, settings.output_dir, table, settings.seed_dir, SEQUENCE_ORDER)
     changes = parse_whole_changes(settings.feed.read(spark), [table]).drop("msg_value")
@@ -97,7 +97,7 @@ def feed_deduplicate_stream(
     Copies share table, row key and sequence; the first to arrive is kept, with its raw text. The
     written table is the memory of what was seen, so it has no time limit and outlasts restarts.
     """
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "deduplicated")
     columns = [*MESSAGE_ID, "arrived_at", *ROW_ID, "change_sequence"]
     # A change without a sequence is a copy of nothing but its own message.
     change_id = F.coalesce("change_sequence", F.concat_ws(":", *MESSAGE_ID)).alias("change_id")
@@ -135,7 +135,7 @@ def cdc_resume_from_commits(
 
     Partitions without a commit start from their newest message. The offsets reached are recorded.
     """
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "resumed")
     commits = read_offset_commits(spark, settings.offset_commits or table_path(data_dir, OFFSET_COMMITS))
     ours = commits.where(F.col("consumer_group") == settings.consumer_group)
     positions = stage(committed_offsets(ours, before=restart))

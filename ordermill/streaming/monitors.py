@@ -12,7 +12,7 @@ from ordermill.operators.messages import image_value, is_routed, is_stored, pars
 from ordermill.operators.ordered import last_before, scan_in_order
 from ordermill.operators.tallies import message_count, tally
 from ordermill.sinks.keyed_table import KeyedTable
-from ordermill.streaming.runner import catch_up, settings_for
+from ordermill.streaming.runner import catch_up, set_apart, settings_for
 from ordermill.streaming.views import MaintainedView
 
 
@@ -20,7 +20,7 @@ def changed_order_windows_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """The distinct orders that change in each arrival window: the keys that trigger a refresh."""
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "arrival_windows")
     seconds, key = settings.window_seconds, column_of(settings.key_field)
     orders = (
         parse_messages(settings.feed.read(spark), fields=[settings.key_field])
@@ -40,7 +40,7 @@ def message_outcome_counts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Account for every feed row by hour, table and outcome, so that the parts add up to the input."""
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "outcome_counts")
     key = ["hour_start", "src_table", "outcome"]
     messages = parse_messages(settings.feed.read(spark)).select(
         window_start("arrived_at", HOUR).alias("hour_start"),
@@ -69,7 +69,7 @@ def event_time_order_windows_stream(
 
     A change is late if it arrives more than ``grace_seconds`` after its window has ended.
     """
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "commit_windows")
     key = ["window_start", "ebeln"]
     deadline = plus_seconds(window_end("commit_time", settings.window_seconds), grace_seconds)
     changes = (
@@ -105,7 +105,7 @@ def order_change_sessions_stream(
     No pause fits inside a pane as long as the gap, so changes are first reduced to panes. What one
     task sorts for an order is then bounded by the clock, not by how often the order changes.
     """
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "sessions")
     changes = parse_changes(settings.feed.read(spark)).select(
         "ebeln", "src_table", window_start("arrived_at", gap_seconds).alias("pane"), *ARRIVAL_ORDER
     )
@@ -140,7 +140,7 @@ def transaction_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings_file: str | None = None
 ) -> DataFrame:
     """Reassemble source transactions, and flag those that a refresh could see half applied."""
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "transactions")
     groups = ["transaction_id", "src_table", "stored_order"]
     messages = (
         parse_messages(settings.feed.read(spark))
@@ -178,7 +178,7 @@ def hot_orders_sliding_stream(
     top: int = 5,
 ) -> DataFrame:
     """The ``top`` most changed orders of each window of ``hours`` that starts on a full hour."""
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "hot_orders")
     changes = parse_changes(settings.feed.read(spark)).select("ebeln", *ARRIVAL_ORDER)
     starts = F.array(*(plus_seconds("hour", -back * HOUR) for back in range(hours)))
 
@@ -224,7 +224,7 @@ def item_header_arrival_join_stream(
     Items without one stay, unpaired. An interval join would pair every item with every header in
     reach; looking up the first header from the start of the item's reach costs one sort.
     """
-    settings = settings_for(spark, data_dir, out_dir, settings_file)
+    settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "item_headers")
     inserts = (
         parse_changes(settings.feed.read(spark), [HEADERS.with_columns("bsart"), ITEMS])
         .where(F.col("operation") == INSERT)

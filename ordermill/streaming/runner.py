@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordermill.session import run_together
 from ordermill.settings import Settings, folder_settings
 from ordermill.sinks.keyed_table import KeyedTable
+from ordermill.sources.streams import TopicFeed
 from ordermill.storage import output_folder
 
 # Takes a micro-batch and a token that is the same whenever that batch is replayed.
@@ -59,3 +61,11 @@ def settings_for(
 ) -> Settings:
     """The settings of a job that reads a data folder and writes to ``out_dir`` or a fresh folder."""
     return folder_settings(data_dir, output_folder(spark, out_dir, "stream"), settings_file)
+
+
+def set_apart(settings: Settings, name: str) -> Settings:
+    """Give a further stream its own folder and Kafka group, so that it can share the main job's settings."""
+    feed = settings.feed
+    if isinstance(feed, TopicFeed):
+        feed = replace(feed, consumer_group=f"{feed.consumer_group}-{name}")
+    return replace(settings, feed=feed, output_dir=f"{settings.output_dir}/{name}")

@@ -53,6 +53,7 @@ def test_a_job_runs_by_name_with_parameters(spark, data_dir, tmp_path):
     [
         (["run", "nothing", "."], "there is no job nothing"),
         (["run", "offset_gaps", ".", "--set", "x=1"], "has no parameter x"),
+        (["stream", "absent.toml"], "cannot read absent.toml"),
         (["stream", str(PACKAGE / "replay.toml")], "needs a value for data_dir"),
     ],
 )

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.settings import folder_settings
+from ordermill.sources.tables import FEED_SCHEMA
 from ordermill.streaming import monitors
 from ordermill.streaming.closed_windows import closed_order_windows_stream
 from ordermill.streaming.job import GoldenJob, MirrorJob
-from tests.support.builders import QUALIFYING, deliver, envelope, feed_row, feed_rows, image, write_data_dir
+from tests.support.builders import QUALIFYING, deliver, envelope, feed_row, feed_rows, frame, image, write_data_dir
 from tests.support.compare import rows_of
 
 
@@ -19,6 +20,11 @@ def whole_order(number, **item):
     return [envelope(image(table, EBELN=number, **(item if table == "EKPO" else {}))) for table in QUALIFYING]
 
 
+class StoppedBeforeRefresh(GoldenJob):
+    def end_refresh(self, refresh):
+        raise InterruptedError("stopped")
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     return write_data_dir(tmp_path / "data")
@@ -44,13 +50,9 @@ def test_rows_that_stop_qualifying_stay_and_are_stale_also_after_compaction(spar
 
 
 def test_a_batch_that_was_stopped_before_its_refresh_is_finished_once(spark, data_dir, settings, caplog):
-    class Stopped(GoldenJob):
-        def end_refresh(self, refresh):
-            raise InterruptedError("stopped")
-
     # The last two messages are made up to fail.
     deliver(data_dir, feed_rows([*whole_order("A"), "cut off {", envelope(image("EKES"))]))
-    stopped = Stopped(spark, settings)
+    stopped = StoppedBeforeRefresh(spark, settings)
     with pytest.raises(StreamingQueryException):
         stopped.catch_up()
     assert stopped.golden.is_new() and stopped.offsets.is_new()
@@ -58,13 +60,31 @@ def test_a_batch_that_was_stopped_before_its_refresh_is_finished_once(spark, dat
     job = GoldenJob(spark, settings)
     job.catch_up()
     job.catch_up()
-    assert [len(table.log.live()) for table in job.tables()] == [1] * len(job.tables())
+    outputs = [*job.mirrors.values(), job.dead_letters, job.offsets, job.golden]
+    assert [len(table.log.live()) for table in outputs] == [1] * len(outputs)
+    assert rows_of(job.golden.refreshes.read(), "ebeln") == [("A",)]
     assert rows_of(job.offsets.read(), "consumer_group", "next_offset") == [("golden_job", 7)]
     assert "EKES" in caplog.text
     quantities = {"dead_letters": 0, "ekbe": 4, "eket": 4, "ekko": 0, "ekpo": 4, "ekpv": 0, "golden": 4}
     assert rows_of(job.control_totals()) == [(name, 1, Decimal(total)) for name, total in quantities.items()]
 
 
+def test_rows_stay_current_through_a_refresh_by_hand_and_replays(spark, settings):
+    batch, job = frame(spark, feed_rows(whole_order("A")), FEED_SCHEMA), GoldenJob(spark, settings)
+    with pytest.raises(InterruptedError):
+        StoppedBeforeRefresh(spark, settings).process(batch, "batch-0")
+    job.refresh(frame(spark, [("A",)], "ebeln string"))
+    for _ in range(2):
+        job.process(batch, "batch-0")
+        assert rows_of(job.golden.current_rows(), "po_doc") == [("A",)]
+
+
+def test_streams_that_share_an_output_folder_keep_their_own_progress(spark, data_dir, tmp_path):
+    deliver(data_dir, feed_rows([envelope(image("EKKO"))]))
+    for stream in (monitors.changed_order_windows_stream, monitors.message_outcome_counts_stream):
+        assert stream(spark, data_dir, tmp_path / "out").count() == 1
+
+
 def test_strict_mode_logs_and_skips_an_order_that_divides_by_zero(spark, data_dir, settings):
     job = GoldenJob(spark, replace(settings, strict_amounts=True))
     deliver(data_dir, feed_rows([*whole_order("A", MENGE="0"), *whole_order("B")]))
