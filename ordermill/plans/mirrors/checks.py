@@ -27,7 +27,7 @@ from ordermill.operators.repeats import fetch_messages, sift
 from ordermill.operators.skew import last_per_key, spread_join
 from ordermill.sources.layouts import full_width_tables
 from ordermill.sources.tables import read_feed, read_mirror
-from ordermill.storage import stage
+from ordermill.storage import is_small, stage
 
 # The mirror columns that replication itself fills.
 _REPLICATION_COLUMNS = ("att_rep_time", "src_table")
@@ -51,8 +51,9 @@ def mirror_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def given(table: SourceTable) -> DataFrame:
         rows = read_mirror(spark, data_dir, table).withColumn("row_key", row_key(table.key))
-        touched, _ = sift(rows, changed.select("row_key"))
-        return touched.select(*row_id(table), text_array(table.fields).alias("given"))
+        if not is_small(rows):
+            rows, _ = sift(rows, changed.select("row_key"))
+        return rows.select(*row_id(table), text_array(table.fields).alias("given"))
 
     is_new = F.col("given").isNull()
     differing = F.when(is_new, F.array()).otherwise(F.sort_array(per_table(tables, _changed_columns)))
