@@ -27,7 +27,7 @@ envelopes AS MATERIALIZED (
         ('EKBE', 'EBELN', 'key', 1), ('EKBE', 'EBELP', 'key', 2), ('EKBE', 'ZEKKN', 'key', 3),
         ('EKBE', 'VGABE', 'key', 4), ('EKBE', 'GJAHR', 'key', 5), ('EKBE', 'BELNR', 'key', 6),
         ('EKBE', 'BUZEI', 'key', 7), ('EKBE', 'MENGE', 'quantity', 0)
-), field_checks AS MATERIALIZED (
+), field_findings AS MATERIALIZED (
     SELECT *,
         -- include: field_problem
         AS problem
@@ -38,7 +38,7 @@ envelopes AS MATERIALIZED (
         CASE WHEN bool_or(problem = 'missing_key') THEN 'missing_key'
              WHEN count(problem) > 0 THEN 'bad_value' ELSE 'stored' END AS verdict,
         string_agg(raw_value, '|' ORDER BY key_position) FILTER (kind = 'key') AS row_key
-    FROM field_checks GROUP BY ALL
+    FROM field_findings GROUP BY ALL
 ), feed_rows AS MATERIALIZED (
     SELECT opened.*, row_key, image['Table'] AS src_table, image['EBELN'] AS ebeln,
         verdict IS NOT NULL AS routed,

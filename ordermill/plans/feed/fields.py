@@ -40,7 +40,7 @@ def discover_fields_by_table(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that the source sends but the configuration drops, and the other way round."""
+    """Fields that the source sends but the configuration drops, and configured ones that messages lack."""
     field = ["src_table", "field_name"]
     sent = stage(_field_usage(read_feed(spark, data_dir)).where(is_routed()))
     configured = read_field_config(spark, table_path(data_dir, FIELD_CONFIG)).select(

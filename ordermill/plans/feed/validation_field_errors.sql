@@ -1,4 +1,4 @@
 WITH
 -- include: messages
 SELECT partition_id, msg_offset, field_name, src_table, problem, raw_value
-FROM field_checks WHERE problem IS NOT NULL
+FROM field_findings WHERE problem IS NOT NULL

@@ -10,7 +10,7 @@ WITH
         WHEN regexp_full_match(raw_value, '\d\d\.\d\d\.\d{4}')
             THEN concat_ws('-', raw_value[7:10], raw_value[4:5], raw_value[1:2])
         ELSE nullif(raw_value, '0000-00-00') END AS raw_value
-    FROM field_checks
+    FROM field_findings
 ), rechecked AS (
     SELECT partition_id, msg_offset, 0 = count(
         -- include: field_problem
