@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -31,6 +32,18 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/ordermill/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh folder in the shared folder, which is removed with its contents when the block ends."""
+    path = output_folder(spark, None, "scratch")
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that refuses existing folders. Envelopes take a quarter of the space with zstd."""
     writer = rows.write.format("parquet")
@@ -84,6 +97,15 @@ def is_small(rows: DataFrame) -> bool:
     return sum(map(int, sizes)) <= broadcast_limit(rows.sparkSession)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that doesn't exist yet, and return its full URI."""
+    file_system, folder = _resolve(spark, path)
+    if file_system.exists(folder):
+        raise FileExistsError(path)
+    file_system.mkdirs(folder)
+    return file_system.makeQualified(folder).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
