@@ -37,10 +37,11 @@ def level_of(count: Column) -> Column:
     return F.length(F.bin(count))
 
 
-def _event_bits(keys: np.ndarray, levels: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of its block that each event uses, and the up to six bits that it sets there."""
-    fields = mix(keys.view(np.uint64) + _LEVEL_SALTS[levels]).view(np.uint16).reshape(-1, 4) >> 4
-    return fields[:, 0] % BLOCK_WORDS, _BIT_PAIRS[fields[:, 1]] | _BIT_PAIRS[fields[:, 2]] | _BIT_PAIRS[fields[:, 3]]
+def _event_bits(keys: np.ndarray, levels: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Three times over, a word of each event's block and two bits that the event sets there."""
+    hashes = mix(keys.view(np.uint64) + _LEVEL_SALTS[levels]).view(np.int64)
+    for shift in (0, 20, 40):
+        yield hashes >> shift + 12 & BLOCK_WORDS - 1, _BIT_PAIRS[hashes >> shift & len(_BIT_PAIRS) - 1]
 
 
 def probe(words: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -48,8 +49,9 @@ def probe(words: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray
     levels = np.zeros(len(keys), np.int8)
     present, firsts = np.arange(len(keys)), blocks * BLOCK_WORDS
     for level in range(1, MAX_LEVEL + 1):
-        word, bits = _event_bits(keys[present], level)
-        present = present[words[firsts[present] + word] & bits == bits]
+        starts = firsts[present]
+        hits = [words[starts + word] & bits == bits for word, bits in _event_bits(keys[present], level)]
+        present = present[np.all(hits, axis=0)]
         if not len(present):
             break
         levels[present] = level
@@ -90,7 +92,7 @@ class FrequencyFilter:
 def build_filter(counts: DataFrame, bits_per_event: int = 16) -> FrequencyFilter:
     """Store the positive ``count`` of each distinct 64-bit ``key``. The filter is as large as its events need.
 
-    With 16 bits an event, about one probe in 200 finds an event that was never stored.
+    With 16 bits an event, about one probe in 800 finds an event that was never stored.
     """
     events = counts.agg(F.sum(level_of(F.col("count")))).first()[0] or 0
     blocks = events * bits_per_event // (8 * BLOCK_BYTES) + 1
@@ -98,9 +100,9 @@ def build_filter(counts: DataFrame, bits_per_event: int = 16) -> FrequencyFilter
     def fill(rows: pa.RecordBatch) -> Sequence:
         numbers, positions = np.unique(rows["block"].to_numpy(), return_inverse=True)
         owners, below = unroll(rows["level"].to_numpy())
-        word, bits = _event_bits(rows["key"].to_numpy()[owners], below + 1)
-        words = np.zeros(len(numbers) * BLOCK_WORDS, np.uint64)
-        np.bitwise_or.at(words, positions[owners] * BLOCK_WORDS + word, bits)
+        words, starts = np.zeros(len(numbers) * BLOCK_WORDS, np.uint64), positions[owners] * BLOCK_WORDS
+        for word, bits in _event_bits(rows["key"].to_numpy()[owners], below + 1):
+            np.bitwise_or.at(words, starts + word, bits)
         return numbers, words.view(f"V{BLOCK_BYTES}").tolist()
 
     placed = counts.select(F.pmod("key", F.lit(blocks)).alias("block"), "key", level_of(F.col("count")).alias("level"))
