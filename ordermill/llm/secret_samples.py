@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.columns import constant
 from ordermill.llm.columns import sample_of
+from ordermill.llm.secret_scan import ALPHABET
 
 # Words that are common in the names of programs and paths, which prose may lack.
 PROGRAMMING_WORDS = """
@@ -73,4 +74,6 @@ def _styles(phrase: Column) -> Column:
         F.concat_ws("_", F.slice(phrase, 1, 2), F.left(digits, F.lit(4))),
         F.concat_ws("/", phrase[0], F.regexp_replace(digits, "^(....)(..)(..).*", "$1-$2-$3"), F.get(phrase, 1)),
         digits,
+        # Rules and placeholders, such as a line of dashes or of x.
+        F.repeat(F.lit(ALPHABET).substr(F.pmod(F.hash(phrase), F.lit(len(ALPHABET))) + 1, F.lit(1)), 16),
     )
