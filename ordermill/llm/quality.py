@@ -54,6 +54,11 @@ def _surplus(values: Column) -> Column:
     return bind(values, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
+def _stutters(words: Column) -> Column:
+    """How many words equal the one before."""
+    return F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1)))
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Only texts whose window hashes repeat are sorted."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
@@ -90,6 +95,7 @@ MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_symbols": lambda text: _count_characters(text, SYMBOLS),
     "n_dup_lines": lambda text: _surplus(_lines(text)),
     "n_repeat_words": lambda text: bind(_words(text), _repeat_words),
+    "n_stutters": lambda text: bind(_words(text), _stutters),
     "n_lines": lambda text: F.size(_lines(text)),
     "n_digits": lambda text: _count_characters(text, "0123456789"),
     "n_capitals": _count_matches(r"\p{Lu}"),
@@ -106,9 +112,13 @@ class Rule:
     rejects: Callable[[Measure], Column]
 
 
-def share_above(name: str, part: str, whole: str, percent: int) -> Rule:
-    """A rule that rejects texts whose ``part`` exceeds a percentage of their ``whole``."""
-    return Rule(name, lambda measure: 100 * measure(part) > percent * measure(whole))
+def share_above(name: str, part: str, whole: str, percent: int, allowed: int = 0) -> Rule:
+    """A rule that rejects texts whose ``part`` exceeds both what is always ``allowed`` and a share of their ``whole``."""
+
+    def rejects(measure: Measure) -> Column:
+        return bind(measure(part), lambda count: (count > allowed) & (100 * count > percent * measure(whole)))
+
+    return Rule(name, rejects)
 
 
 TOO_SHORT = Rule("too_short", lambda measure: measure("n_words") < 20)
@@ -117,7 +127,8 @@ REPEATED_PHRASES = share_above("repeated_phrases", "n_repeat_words", "n_words",
 RULES = (
     TOO_SHORT,
     REPEATED_PHRASES,
-    share_above("repeated_lines", "n_dup_lines", "n_lines", 30),
+    share_above("repeated_lines", "n_dup_lines", "n_lines", 30, allowed=2),
+    share_above("stutter", "n_stutters", "n_words", 30),
     share_above("symbols", "n_symbols", "n_words", 10),
     share_above("long_words", "word_chars", "n_words", 1500),
     share_above("short_words", "n_words", "word_chars", 50),

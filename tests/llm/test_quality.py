@@ -39,6 +39,7 @@ def test_each_rule_rejects_its_kind_in_any_order(spark):
         "too_short": prose(1, 19),
         "repeated_phrases": f"{prose(1, 20)} {prose(1, 10)}",
         "repeated_lines": "\nmenu\n".join(lines),
+        "stutter": " ".join(f"{word} {word}" for word in prose(1, 30).split()),
         "symbols": " | ".join(lines),
         "long_words": " ".join(word * 5 for word in prose(1, 30).split()),
         "short_words": " ".join("abcdefghijklmnopqrstuvwxyz"),
