@@ -24,7 +24,7 @@ from ordermill.llm.arrays import bounds_of, distinct, list_array
 from ordermill.llm.packets import reduce_by_key
 from ordermill.llm.regions import join_regions
 from ordermill.llm.scratch import Keep, scratch
-from ordermill.llm.text import ROW_KEY, keyed_texts, map_chunks, phrase_hashes, row_key, split_words, utf8
+from ordermill.llm.text import ROW_KEY, chunks, keyed_texts, map_chunks, phrase_hashes, row_key, split_words, utf8
 from ordermill.operators.graphs import linked_groups
 from ordermill.operators.skew import first_per_key, spread_join
 from ordermill.storage import stage
@@ -140,7 +140,7 @@ def _without_loners(sets: DataFrame, texts: DataFrame, size: int, percent: int)
 
     owned = reduce_by_key(
         texts.select("text"),
-        extract=extract,
+        extract=lambda batches: map(extract, chunks(batches)),
         values=[(np.int64, sole_owner)],
         finish=lambda _, tags: np.unique(tags[tags != _SHARED], return_counts=True),
         schema="tag long, private long",

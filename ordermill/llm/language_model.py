@@ -106,7 +106,7 @@ def train_model(docs: DataFrame, *, order: int = 3, bits_per_event: int = 16) ->
 def _count_words(texts: DataFrame, expected: int) -> DataFrame:
     return reduce_by_key(
         texts,
-        extract=lambda chunk: np.unique(_Tokens(chunk["text"]).keys, return_counts=True),
+        extract=lambda batches: (np.unique(_Tokens(rows["text"]).keys, return_counts=True) for rows in chunks(batches)),
         values=[(np.int64, np.add.reduceat)],
         finish=lambda keys, counts: (keys.view(np.int64), counts),
         schema="key long, count long",
@@ -127,7 +127,7 @@ def _count_repeated_ngrams(texts: DataFrame, size: int, expected: int) -> DataFr
 
     return reduce_by_key(
         texts,
-        extract=extract,
+        extract=lambda batches: map(extract, chunks(batches)),
         values=[(np.int64, np.add.reduceat), (np.uint32, np.take)],
         finish=finish,
         schema="key long, count long, context long",

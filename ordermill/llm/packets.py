@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordermill.llm.arrays import run_starts
-from ordermill.llm.text import chunks, map_batches
+from ordermill.llm.text import map_batches
 
 # The records that a task holds at once, on either side of the shuffle.
 RECORDS_AT_ONCE = 1_000_000
@@ -24,15 +24,15 @@ Records = Sequence[np.ndarray]
 
 
 def reduce_by_key(
-    texts: DataFrame,
+    rows: DataFrame,
     *,
-    extract: Callable[[pa.RecordBatch], Records],
+    extract: Callable[[Iterator[pa.RecordBatch]], Iterable[Records]],
     values: Sequence[tuple[type, Callable[[np.ndarray, np.ndarray], np.ndarray]]],
     finish: Callable[..., Sequence],
     schema: str,
     expected_records: int,
 ) -> DataFrame:
-    """Merge the records that ``extract`` finds in chunks of ``texts``, and pass them to ``finish``.
+    """Merge the records that ``extract`` finds in the batches of ``rows``, and pass them to ``finish``.
 
     ``values`` gives each value column's type and a function like ``np.add.reduceat`` that merges it.
     Records are merged before the shuffle too, so a hot key arrives once per packet. ``finish`` sees
@@ -49,7 +49,7 @@ def reduce_by_key(
         return [keys[starts], *(merge(column[order], starts) for column, (_, merge) in zip(columns, values))]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for parts in _gathered(map(extract, chunks(batches))):
+        for parts in _gathered(extract(batches)):
             columns = merged(parts)
             bucket_of = (columns[0] >> 32) * buckets >> 32
             starts = run_starts(bucket_of)
@@ -62,7 +62,7 @@ def reduce_by_key(
         for _, packets in groupby(rows, key=lambda row: row[0]):
             yield finish(*merged([_columns_of(packet.as_buffer(), types) for _, packet in packets]))
 
-    packed = map_batches(texts, pack, "bucket long, packet binary")
+    packed = map_batches(rows, pack, "bucket long, packet binary")
     return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), unpack, schema)
 
 
