@@ -11,7 +11,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, count, pairwise
+from itertools import batched, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +20,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermill.functions.columns import constant
-from ordermill.llm.text import chunks, map_batches, texts_of, utf8
+from ordermill.llm.arrays import bounds_of, unroll
+from ordermill.llm.text import chunks, map_batches, split_words, texts_of, utf8
 from ordermill.storage import stage
 
 # Token ids are stored back to back as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
-# The words whose ids a task remembers.
-REMEMBERED_WORDS = 600_000
+# A worker remembers the words that it has tokenised, until they have this many ids between them.
+REMEMBERED_IDS = 4_000_000
 # Pieces of one length are ranked in lanes of about this many, so no length ends up in one task.
 LANE_PIECES = 1_000
 MAX_LANES = 1 << 16
 
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 500
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capaci
     empty text is the end id alone. Every row gets its pieces, also with a null or repeated id.
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read where the job is submitted.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(str(tokenizer_file)).to_str())
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Tokenizer.from_file(str(tokenizer_file)).to_str())
+    # A Python worker keeps its copy of a broadcast from task to task, and so the encoder that it puts there.
+    encoders = context.broadcast([])
     end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        if not encoders.value:
+            encoders.value.append(_Encoder(definition.value))
+        (encoder,) = encoders.value
         for chunk in chunks(batches):
             pieces = []
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(utf8(chunk["text"]))):
@@ -66,17 +72,32 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, capaci
     return map_batches(texts_of(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
+@dataclass(frozen=True)
+class _KnownWords:
+    """Words by ascending hash, each with ``lengths`` of the ``ids`` from its entry in ``starts``."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+
+    def extended(self, hashes: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> _KnownWords:
+        places, starts = np.searchsorted(self.hashes, hashes), len(self.ids) + bounds_of(lengths)[:-1]
+        columns = (self.hashes, hashes), (self.starts, starts), (self.lengths, lengths)
+        return _KnownWords(*(np.insert(old, places, new) for old, new in columns), np.concatenate([self.ids, ids]))
+
+
 class _Encoder:
     """Tokenises each distinct word once if the tokenizer ignores white space, and else whole texts."""
 
     # Tokenizers that keep white space or add a prefix encode this differently from its words.
     PROBE = b" It's  a\ttest,\r\n 12 34 .\x0b.\x0cend\n"
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer = tokenizer
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known = _KnownWords(*(np.zeros(0, kind) for kind in (np.uint64, np.int32, np.int32, ID_TYPE)))
         by_word = self._by_word([self.PROBE]) == self._whole([self.PROBE])
         self.encode = self._by_word if by_word else self._whole
 
@@ -85,21 +106,26 @@ class _Encoder:
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
 
     def _by_word(self, texts: Sequence[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self.known), _WORDS_PER_CALL):
-            self._learn(words)
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        # Frequent words turn up early, so the latest are the ones to forget.
-        while len(self.known) > REMEMBERED_WORDS:
-            self.known.popitem()
-        return encoded
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self.known.update(zip(words, [ids[first:last] for first, last in pairwise(bounds.tolist())]))
+        words, known = split_words(texts, fold_case=False), self.known
+        hashes, firsts, numbers = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        is_new = np.searchsorted(known.hashes, hashes) == np.searchsorted(known.hashes, hashes, side="right")
+        known = known.extended(hashes[is_new], *self._tokenise(words.spelt(firsts[is_new])))
+        # Frequent words turn up early, so a memory that has filled up can stay as it is.
+        if len(known.ids) <= REMEMBERED_IDS:
+            self.known = known
+        entries = np.searchsorted(known.hashes, hashes)[numbers]
+        owners, steps = unroll(known.lengths[entries])
+        ids = known.ids[known.starts[entries][owners] + steps]
+        return [ids[first:last].tobytes() for first, last in pairwise(np.searchsorted(owners, words.bounds))]
+
+    def _tokenise(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all those ids."""
+        lengths, ids = [], []
+        for some in batched(words, _WORDS_PER_CALL):
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+            ids += encoding.ids
+        return np.array(lengths, np.int32), np.array(ids, ID_TYPE)
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:

@@ -125,6 +125,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def spelt(self, chosen: np.ndarray) -> list[str]:
+        spans = zip(self.starts[chosen].tolist(), self.lengths[chosen].tolist())
+        return [self.data[start : start + length].decode(errors="replace") for start, length in spans]
+
     def hashes(self, leading_bytes: int | None = None) -> np.ndarray:
         """A hash of each word, or of its stem of ``leading_bytes``."""
         lengths = self.lengths if leading_bytes is None else np.minimum(self.lengths, leading_bytes)
@@ -138,9 +142,10 @@ class Words:
         return mix(hashes)
 
 
-def split_words(texts: Sequence[bytes], in_word: bytes = NOT_SPACE) -> Words:
-    """The longest runs of the bytes that ``in_word`` marks, with A to Z in lower case."""
-    data = b" ".join([b"", *texts, b" " * 8]).lower()
+def split_words(texts: Sequence[bytes], in_word: bytes = NOT_SPACE, fold_case: bool = True) -> Words:
+    """The longest runs of the bytes that ``in_word`` marks, by default with A to Z in lower case."""
+    data = b" ".join([b"", *texts, b" " * 8])
+    data = data.lower() if fold_case else data
     inside = np.frombuffer(data.translate(in_word), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts = edges[::2].copy()
