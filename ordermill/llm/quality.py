@@ -113,7 +113,7 @@ class Rule:
 
 
 def share_above(name: str, part: str, whole: str, percent: int, allowed: int = 0) -> Rule:
-    """A rule that rejects texts whose ``part`` exceeds both what is always ``allowed`` and a share of their ``whole``."""
+    """A rule that rejects texts whose ``part`` exceeds both the number ``allowed`` and a share of the ``whole``."""
 
     def rejects(measure: Measure) -> Column:
         return bind(measure(part), lambda count: (count > allowed) & (100 * count > percent * measure(whole)))

@@ -97,7 +97,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _span(kind: str, rank: int, end: Column, length: Column) -> Column:
-    return F.struct((end - length).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+    fields = {"start": end - length, "rank": F.lit(rank), "end": end, "kind": F.lit(kind)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _pattern_spans(text: Column, rule: SecretPattern, rank: int) -> Column:
@@ -159,8 +160,8 @@ def redact_secrets(
         between = F.filter(stretches, lambda part, index: (part["size"] > 0) | index.isin(0, F.size(spans)))
 
         def joined(characters: Column) -> Column:
-            parts = F.transform(between, lambda part: F.array_join(F.slice(characters, part["at"] + 1, part["size"]), ""))
-            return F.array_join(parts, mask)
+            parts = F.transform(between, lambda part: F.slice(characters, part["at"] + 1, part["size"]))
+            return F.array_join(F.transform(parts, lambda part: F.array_join(part, "")), mask)
 
         return F.when(F.size(spans) == 0, F.col("text")).otherwise(bind(F.split("text", ""), joined))
 

@@ -29,7 +29,7 @@ def test_a_bundle_is_the_sum_of_its_bound_ngrams(size):
 
 
 def test_unseen_sentences_and_odd_rows(spark):
-    rows = [(1, "They are in the other garden"), (2, "Die Freunde sind heute draußen"), (3, "Друзья играют"), (4, "1 + 2")]
+    rows = [*enumerate(["They are in the other garden", "Die Freunde sind heute draußen", "Друзья играют", "1 + 2"], 1)]
     found = identify_language(documents(spark, rows + ODD_ROWS), learn_prototypes(documents(spark, TRAINING, LABELLED)))
     found = found.collect()
     named = {row.doc_id: row.lang_pred for row in found}

@@ -38,7 +38,8 @@ def models(spark):
 
 
 def test_pattern_spans_equal_a_plain_search(spark, models):
-    parts = [HEX, HEX[1:], "AKIA", "ABCDEF012345", "Token", "api_key", "PASSWD", "secret", "ſecret", "abcd", "😀é", *"=:'\" \n"]
+    parts = [HEX, HEX[1:], "AKIA", "ABCDEF012345", "Token", "api_key", "PASSWD", "secret", "ſecret", "abcd", "😀é"]
+    parts += "=:'\" \n"
     texts = ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(200)]
     texts += [f"token={HEX}", "token=secret: abcdefghij", f"{HEX} é" * 5_000]
     rows = [*enumerate(texts), *ODD_ROWS]

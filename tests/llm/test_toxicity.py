@@ -46,7 +46,8 @@ def test_features_never_reach_into_neighbouring_texts():
 
 def test_unseen_documents_are_told_by_learnt_words(spark, model):
     docs = documents(spark, [(number, text_of(number)) for number in range(1_000, 1_200)])
-    assert {row.doc_id for row in score_toxicity(docs, model).collect() if row.score >= 0.5} == {*range(1_000, 1_200, 5)}
+    flagged = {row.doc_id for row in score_toxicity(docs, model).collect() if row.score >= 0.5}
+    assert flagged == set(range(1_000, 1_200, 5))
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and in_order(kept.collect()) == in_order(docs.where("doc_id % 5 > 0").collect())
 
