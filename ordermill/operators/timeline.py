@@ -31,7 +31,7 @@ from ordermill.operators.mirrors import row_id, typed_rows, union_all
 from ordermill.operators.ordered import previous, scan_in_order, sum_before
 from ordermill.operators.skew import last_per_key, spread_join
 from ordermill.session import run_together
-from ordermill.storage import stage, stage_if_large
+from ordermill.storage import stage
 
 # The tick of the rows that were there before the feed, and the end of intervals that are open.
 BEGINNING, FOREVER = -(1 << 62), 1 << 62
@@ -89,7 +89,7 @@ def _last_writes(refreshes: DataFrame, headers: DataFrame, history: DataFrame) -
             F.max(writing).over(in_time.rowsBetween(Window.unboundedPreceding, -1)).alias("written"),
         )
     )
-    delivering = stage_if_large(_delivery_intervals(history))
+    delivering = stage(_delivery_intervals(history))
     return (
         spread_join(delivering, last_write_before, ["ebeln", "until"], by=HISTORY.key)
         .where(F.col("written") >= F.col("tick"))
@@ -228,7 +228,7 @@ def _steps(states: DataFrame) -> DataFrame:
 def _staged(parts: GoldenParts) -> GoldenParts:
     """The parts, with those that the joins search for hot keys computed only once."""
     names = ("items", "lines", "deliveries")
-    staging = (partial(stage_if_large, getattr(parts, name)) for name in names)
+    staging = (partial(stage, getattr(parts, name)) for name in names)
     return replace(parts, **dict(zip(names, run_together(parts.items.sparkSession, staging))))
 
 

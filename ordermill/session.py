@@ -12,17 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# The two settings that matter enough to be filled in for a session that was built elsewhere.
-FEED_DEFAULTS = {
+# No result depends on these settings; the jobs also run in a session that someone else built.
+TUNING = {
     # Envelopes compress about twentyfold, so even a small file is worth splitting between cores.
     "spark.sql.files.openCostInBytes": "512k",
     # Lets a task write to all five tables' folders at once instead of sorting its envelopes first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-
-# No result depends on these settings; the jobs also run in a session that someone else built.
-TUNING = {
-    **FEED_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -45,13 +40,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fill_in_feed_defaults(spark: SparkSession) -> None:
-    """Apply those of ``FEED_DEFAULTS`` that the session has no value of its own for."""
-    for name, value in FEED_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions side by side, so that short ones don't leave the cluster idle.
 

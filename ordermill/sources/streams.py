@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.session import fill_in_feed_defaults
 from ordermill.sources.tables import FEED_SCHEMA
 from ordermill.storage import is_file
 
@@ -26,7 +25,6 @@ class FileFeed:
     max_batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        fill_in_feed_defaults(spark)
         path = self.path
         if is_file(spark, path):
             # The file source takes a folder or a pattern, so a single file becomes a pattern.

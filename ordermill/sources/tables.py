@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.envelope import text_struct
 from ordermill.model import LOOKUPS, SourceTable
-from ordermill.session import fill_in_feed_defaults
 
 FEED = "change_feed"
 FIELD_CONFIG = "field_config"
@@ -21,7 +20,7 @@ FEED_SCHEMA = (
     "msg_key string, msg_value string, topic string, "
     "partition_id bigint, msg_offset bigint, arrived_at timestamp"
 )
-_COMMITS_SCHEMA = (
+COMMITS_SCHEMA = (
     "commit_id bigint, consumer_group string, partition_id bigint, "
     "next_offset bigint, committed_at timestamp"
 )
@@ -34,7 +33,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained change feed."""
-    fill_in_feed_defaults(spark)
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, FEED))
 
 
@@ -66,7 +64,7 @@ def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_offset_commits(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_COMMITS_SCHEMA).parquet(path)
+    return spark.read.schema(COMMITS_SCHEMA).parquet(path)
 
 
 def read_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -23,8 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return context.getCheckpointDir()
+    return _local_stand_in().name
+
+
+@cache
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    """A folder for sessions that run in one process. It goes when that process ends."""
+    return tempfile.TemporaryDirectory(prefix="ordermill-", ignore_cleanup_errors=True)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
@@ -32,6 +38,15 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/ordermill/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """A free path inside a fresh folder in the shared folder, which goes away when the application ends."""
+    path = output_folder(spark, None, "staged")
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return f"{path}/content"
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A fresh folder in the shared folder, which is removed with its contents when the block ends."""
@@ -69,16 +84,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a cache, the written table survives lost executors, has a known size and can be read
     column by column. Its folder is made here and goes away when the application ends.
     """
-    path = output_folder(rows.sparkSession, None, "staged")
-    staged = write_table(rows, path)
-    file_system, folder = _resolve(rows.sparkSession, path)
-    file_system.deleteOnExit(folder)
-    return staged
-
-
-def stage_if_large(rows: DataFrame) -> DataFrame:
-    """``stage``, unless the rows come from so little that computing them again costs less."""
-    return rows if is_small(rows) else stage(rows)
+    return write_table(rows, temporary_path(rows.sparkSession))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -121,18 +127,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, resolved = _resolve(spark, folder)
     if not file_system.exists(resolved):
         return []
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(resolved))
-    if not len(paths):
-        return []
-    # Fetching thousands of paths one by one takes seconds, so they come as one text: {path,path}.
-    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+    return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
 def _resolve(spark: SparkSession, path: str):
-    resolved = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
-
-
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)

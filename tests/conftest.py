@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +47,7 @@ def as_if_large(spark):
         patch.setattr(skew, "LANE_ROWS", 4)
         patch.setattr(skew, "SIZING_BITS", 0)
         patch.setattr(skew, "MAX_LITERALS", 2)
+        patch.setattr(skew, "MAX_RANGES", 3)
         patch.setattr(ordered, "SLICE_ROWS", 5)
         patch.setattr(ordered, "SAMPLES_PER_SLICE", 3)
         patch.setattr(repeats, "BITMAP_WORDS", 2)
