@@ -30,6 +30,14 @@ _READER_OPTIONS = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# Spark's reader turns a bare number like 5.000 into a double and back. Such numbers are therefore
+# quoted first, behind a noncharacter that tells them from real strings afterwards.
+_NUMBER_MARK = "\ufdd0"
+_MAY_HOLD_FRACTION = r"[-.eE]\+?[0-9]++\s*+[,}\]]"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,}\]])"
+_UP_TO_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
+
 
 def text_struct(fields: Iterable[str]) -> StructType:
     """A struct with one text field for each distinct name."""
@@ -48,7 +56,7 @@ def parse_envelope(text: Column, after: DataType, before: DataType = NO_FIELDS)
     ``from_json`` stops after one value and ignores what follows. So the text is read as the first
     element of an array that ends in a mark, which trailing text or a second object would displace.
     It also reads on past a part of the wrong type, as it should, but past some broken syntax too.
-    The few texts in which it met either are checked again by a strict reader.
+    The few texts in which it met either are checked again by a strict reader. Numbers keep their text.
     """
     framed = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     element = envelope_schema(after, before).add(_END_MARK, BooleanType())
@@ -60,7 +68,24 @@ def parse_envelope(text: Column, after: DataType, before: DataType = NO_FIELDS)
         is_well_formed = flawed.isNull() | F.json_object_keys(flawed).isNotNull()
         return F.when(is_one_value & is_well_formed, F.get(parts, 0))
 
-    return bind(F.from_json(framed, schema, _READER_OPTIONS), unframe)
+    def read(has_fraction: Column) -> Column:
+        marked = F.regexp_replace(framed, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+        envelope = bind(F.from_json(F.when(has_fraction, marked).otherwise(framed), schema, _READER_OPTIONS), unframe)
+        return bind(envelope, lambda value: F.when(has_fraction, _unmarked(value, element)).otherwise(value))
+
+    return bind(text.rlike(_MAY_HOLD_FRACTION), read)
+
+
+def _unmarked(value: Column, kind: DataType) -> Column:
+    """A value without the marks of its numbers, and without their quotes where they lie in nested JSON text."""
+    if isinstance(kind, StringType):
+        return F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    if isinstance(kind, MapType):
+        return F.transform_values(value, lambda _, held: _unmarked(held, kind.valueType))
+    if isinstance(kind, StructType) and kind.fields:
+        fields = (_unmarked(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
 
 
 def field_value(image: Column, name: Column | str) -> Column:

@@ -36,6 +36,8 @@ OUTCOMES = {
     "trailing comma in the image": (HEADER.replace('"EKKO"}', '"EKKO",}'), "malformed_json"),
     "broken before-image": (HEADER.replace('"beforeData": null', '"beforeData": {"A": }'), "malformed_json"),
     "not a number": (HEADER.replace('"2024-03-01"', "NaN"), "malformed_json"),
+    "fraction as a name": (HEADER.replace('"BSART"', '"A": 1.0, 1.5'), "malformed_json"),
+    "fraction with a leading zero": (HEADER.replace('"P001"', "01.5"), "malformed_json"),
     "empty object": ("{}", "no_table"),
     "message is text": ('{"message": "EKKO"}', "no_table"),
     "image is null": (envelope(None), "no_table"),
@@ -185,3 +187,22 @@ def test_layouts_list_only_the_names_directly_in_the_image(spark):
     texts = [envelope({"B": None, "Table": "ekes", "N": {"inner": 1}}, before={"OLD": 1}), envelope({"A": 1})]
     (row,) = in_order(image_layouts(feed_of(spark, *texts)))
     assert (row["src_table"], row["names"]) == ("ekes", ["B", "Table", "N"])
+
+
+@pytest.mark.parametrize("parse", [parse_messages, parse_whole_messages])
+def test_a_bare_number_keeps_its_text(spark, parse):
+    outcomes = {
+        "12345678.125": "stored",
+        "5.000": "stored",
+        "-0": "stored",
+        "1e3": "bad_value",
+        "1.5000": "bad_value",
+        "-2E-2": "bad_value",
+        '{"net":1.50,"parts":[1e3,2,"3.0"]}': "bad_value",
+    }
+    remark = 'looks like "A": 1.50, \\' * 3_000
+    template = envelope(image("EKPO", TXZ01=remark, MENGE="NUMBER"))
+    feed = frame(spark, feed_rows(template.replace('"NUMBER"', f"{text} ") for text in outcomes), FEED_SCHEMA)
+    parsed = parse(feed, [ITEMS], ["TXZ01"]).orderBy("msg_offset").collect()
+    assert [(row.image.MENGE, row.outcome) for row in parsed] == list(outcomes.items())
+    assert {(row.image.TXZ01, row.operation, row.has_before) for row in parsed} == {(remark, "UPDATE", False)}
