@@ -13,7 +13,6 @@ from ordermill.functions.values import as_typed
 from ordermill.model import ARRIVAL_ORDER, PROVENANCE, SourceTable
 from ordermill.operators.messages import is_delete, row_key
 from ordermill.operators.skew import last_per_key
-from ordermill.storage import is_small
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,12 +32,9 @@ def overlay(
 ) -> DataFrame:
     """``base`` with the ``winners`` of ``changed`` in place of the rows of their keys.
 
-    ``winners`` keeps one row per key and must prefer any changed row to one of ``base``; without it
-    all changed rows win. A large base is kept out of that sort, which also lets filters on its other
-    columns reach the scan.
+    ``winners`` keeps one row per key; without it all changed rows win. The base never competes, which
+    keeps it out of the sort and lets filters on its other columns reach the scan.
     """
-    if winners and is_small(base):
-        return winners(union_all([changed, base]))
     untouched = base.join(changed.select(*key).distinct(), list(key), "left_anti")
     return union_all([winners(changed) if winners else changed, untouched])
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import compute_constant, is_among
+from ordermill.functions.columns import any_of, compute_constant, is_among
 from ordermill.storage import broadcast_limit, is_small
 
 # A key with more rows than this is hot.
@@ -20,7 +20,10 @@ SIZING_BITS = 8
 # At most this many keys are split. Any other has under 1/10,000 of the rows and is joined whole.
 MAX_HOT_KEYS = 10_000
 # Up to this many values are filtered on as literals, which Parquet uses to skip row groups.
-MAX_LITERALS = 1_000
+MAX_LITERALS = 200
+# More values are filtered on as at most this many ranges, before the exact join.
+MAX_RANGES = 32
+_LONGEST_PREFIX = 24
 
 Restriction = Callable[..., DataFrame]
 
@@ -82,27 +85,42 @@ def restriction_to(values: DataFrame) -> Restriction:
     """A function that keeps the rows whose ``column`` is among the one-column, distinct ``values``.
 
     The column has the same name unless one is given. The values are measured first. A few become a
-    filter that reaches the scan. For more, their range does, followed by a semi-join.
+    filter that reaches the scan. For more, the ranges in which they cluster do, followed by a semi-join.
     """
     ((name, kind),) = values.dtypes
-    size = F.coalesce(F.sum(F.octet_length(F.col(name).cast("string"))), F.lit(0))
-    measures = {"count": F.count(name), "bytes": size, "lowest": F.min(name), "highest": F.max(name)}
-    measured, bounds = compute_constant(values.agg(*(value.alias(label) for label, value in measures.items())))
-    listed = kind == "string" and measured["count"] <= MAX_LITERALS
-    literals = [value for (value,) in values.dropna().collect()] if listed else None
+    values = values.dropna()
+    if kind == "string" and len(literals := values.take(MAX_LITERALS + 1)) <= MAX_LITERALS:
+        return lambda rows, column=name: rows.where(is_among(column, (text for (text,) in literals)))
+    size, ranges = _size_and_ranges(values.toDF("value"))
 
     def restrict(rows: DataFrame, column: str = name) -> DataFrame:
-        if listed:
-            return rows.where(is_among(column, literals))
-        in_range = rows.where(F.col(column).between(bounds["lowest"], bounds["highest"]))
+        near = rows.where(any_of(F.col(column).between(*bounds) for bounds in ranges))
         wanted = values.toDF(column)
-        if measured["bytes"] <= broadcast_limit(rows.sparkSession):
-            return in_range.join(F.broadcast(wanted), column, "left_semi")
-        return spread_join(in_range, wanted, [column], "left_semi", by=rows.columns)
+        if size <= broadcast_limit(rows.sparkSession):
+            return near.join(F.broadcast(wanted), column, "left_semi")
+        return spread_join(near, wanted, [column], "left_semi", by=rows.columns)
 
     return restrict
 
 
+def _size_and_ranges(values: DataFrame) -> tuple[int, list[tuple[Column, Column]]]:
+    """The bytes of all values, and at most ``MAX_RANGES`` ranges that hold them: one for each leading text.
+
+    The length of that text is the greatest that few enough ranges result from. Any that the estimate
+    didn't foresee are joined to the last.
+    """
+    text, lengths = F.col("value").cast("string"), range(1, _LONGEST_PREFIX + 1)
+    prefixes = values.select(text.alias("text"), F.explode(F.lit(list(lengths))).alias("length"))
+    variety = F.approx_count_distinct(F.left("text", "length"))
+    measured = prefixes.groupBy("length").agg(variety, F.sum(F.octet_length("text"))).collect()
+    length = max((length for length, kinds, _ in measured if kinds <= MAX_RANGES), default=0)
+    clusters = values.groupBy(text.substr(1, length)).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    first = clusters.orderBy("low").limit(MAX_RANGES).agg(F.sort_array(F.collect_list(F.struct("low", "high"))))
+    found, bounds = compute_constant(values.agg(F.max("value").alias("highest")).withColumn("ranges", first.scalar()))
+    lows, highs = ([bounds["ranges"][at][end] for at in range(len(found["ranges"]))] for end in ("low", "high"))
+    return measured[0][2] if measured else 0, list(zip(lows, [*highs[:-1], bounds["highest"]]))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key.
 

@@ -1,19 +1,24 @@
 """A Parquet folder that grows by numbered commits, each written at most once.
 
-    <path>/commit=0000000007-delta-<token>/part-*.parquet
+    <path>/rack=1/shelf=123/commit=0000012345-delta-<token>/part-*.parquet
 
 A commit counts once Spark has marked it with ``_SUCCESS``. Its token names the batch that wrote it,
 so a replayed batch finds its own commit and adds nothing, while a half-written one is left behind
 and written again under the next number. Nothing is renamed, overwritten or removed, which makes it
 safe on object stores and for readers that are under way. There must be one writer at a time.
+
+Shelves and racks hold a hundred entries each, and only the few with live or recent commits are ever
+listed. So opening a table costs the same after a year of batches as after an hour.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,6 +31,11 @@ DELTA, MERGE, BASE = "delta", "merge", "base"
 # The column that names a row's commit. It sorts in the order of writing.
 COMMIT = "commit"
 
+# The commits on a shelf, and the shelves in a rack.
+FAN_OUT = 100
+# A replayed batch is one of the last. Its token is looked for among so many of the newest commits.
+REMEMBERED_TOKENS = 50
+
 _FOLDER = re.compile(rf"{COMMIT}=(\d+)-({DELTA}|{MERGE}|{BASE})-(.+)")
 
 
@@ -58,22 +68,27 @@ class CommitLog:
         return self.find(token) or self._append(rows, kind, token or uuid.uuid4().hex)
 
     def find(self, token: str | None) -> Commit | None:
-        """The commit that ``token`` has made, if any."""
-        made = (commit for commit in self._attempts() if commit.token == token and commit.kind != MERGE)
+        """The recent commit that ``token`` has made, if any."""
+        recent = islice(self._attempts(), REMEMBERED_TOKENS if token else 0)
+        made = (commit for commit in recent if commit.token == token and commit.kind != MERGE)
         return next(filter(self._is_complete, made), None)
 
     def next_number(self) -> int:
-        attempts = self._attempts()
-        return attempts[-1].number + 1 if attempts else 0
+        return next((commit.number + 1 for commit in self._attempts()), 0)
 
     def live(self) -> list[Commit]:
         """The commits that make up the current content, oldest first."""
-        live: list[Commit] = []
-        for commit in reversed(self._attempts()):
-            if (not live or commit.number < live[-1].first) and self._is_complete(commit):
-                live.append(commit)
+        live, older = [], self._attempts()
+        while commit := next(filter(self._is_complete, older), None):
+            live.append(commit)
+            if commit.kind != DELTA:
+                older = self._attempts(before=commit.first)
         return live[::-1]
 
+    def deltas(self) -> list[Commit]:
+        """Every delta that is still on disk, merged or not. This lists the whole folder."""
+        return [commit for commit in self._attempts() if commit.kind == DELTA and self._is_complete(commit)]
+
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, for a retention policy to remove."""
         live = self.live()
@@ -87,7 +102,7 @@ class CommitLog:
         if not commits:
             return self.spark.range(0).select().to(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(commit.path for commit in commits))
+        return reader.parquet(*(commit.path for commit in commits)).drop("rack", "shelf")
 
     def merge(self, schema: StructType, fold: Callable[[DataFrame], DataFrame], after: int) -> None:
         """Once there are ``after`` deltas, put ``fold`` of their rows in their place.
@@ -108,14 +123,24 @@ class CommitLog:
 
     def _append(self, rows: DataFrame, kind: str, token: str) -> Commit:
         number = self.next_number()
-        commit = Commit(number, kind, token, f"{self.path}/{COMMIT}={number:010}-{kind}-{token}")
+        shelf = f"{self.path}/rack={number // FAN_OUT**2}/shelf={number // FAN_OUT}"
+        commit = Commit(number, kind, token, f"{shelf}/{COMMIT}={number:010}-{kind}-{token}")
         parquet_writer(rows).options(**self.options).save(commit.path)
         self._complete.add(commit)
         return commit
 
-    def _attempts(self) -> list[Commit]:
-        matches = filter(None, map(_FOLDER.fullmatch, list_names(self.spark, self.path)))
-        return [Commit(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
+    def _attempts(self, before: float = math.inf) -> Iterator[Commit]:
+        """The commits that were begun ``before`` a number, newest first. Shelves are listed as they are reached."""
+        for rack in self._subfolders(self.path, "rack", before / FAN_OUT**2):
+            for shelf in self._subfolders(rack, "shelf", before / FAN_OUT):
+                for match in filter(None, map(_FOLDER.fullmatch, reversed(list_names(self.spark, shelf)))):
+                    if int(match[1]) < before:
+                        yield Commit(int(match[1]), match[2], match[3], f"{shelf}/{match[0]}")
+
+    def _subfolders(self, folder: str, kind: str, before: float) -> list[str]:
+        names = list_names(self.spark, folder) if before else []
+        numbers = (int(name.removeprefix(f"{kind}=")) for name in names if name.startswith(f"{kind}="))
+        return [f"{folder}/{kind}={number}" for number in sorted(numbers, reverse=True) if number < before]
 
     def _is_complete(self, commit: Commit) -> bool:
         if commit not in self._complete and exists(self.spark, f"{commit.path}/_SUCCESS"):

@@ -62,11 +62,6 @@ class KeyedTable:
         """Make ``rows``, which must be unique by key, the whole table in one step."""
         return self.log.write(rows, token, BASE)
 
-    def replace(self, only: Restriction, rows: DataFrame, token: str | None = None) -> Commit:
-        """Put ``rows`` in place of the part of the table that ``only`` selects, in one step."""
-        removals = self.read(self.key, only).withColumn(TOMBSTONE, F.lit(True))
-        return self.upsert(rows.unionByName(removals, allowMissingColumns=True), token)
-
     def read(self, columns: Iterable[str] | None = None, only: Restriction | None = None) -> DataFrame:
         """The current rows.
 
@@ -89,14 +84,31 @@ class KeyedTable:
         """The rows that one upsert brought."""
         return self.log.read(self.schema, [commit]).drop(COMMIT)
 
+    def upserted(self, columns: Sequence[str]) -> DataFrame:
+        """The rows written since the base. Until they are compacted, that includes some that lost."""
+        upserts = [commit for commit in self.log.live() if commit.kind != BASE]
+        return self.log.read(self._stored_schema(columns), upserts).select(*columns)
+
+    def history(self, columns: Sequence[str]) -> DataFrame:
+        """Every row that was ever upserted, as far as no retention policy has removed it."""
+        return self.log.read(self._stored_schema(columns), self.log.deltas()).select(*columns)
+
+    def adopt_seed(self) -> None:
+        """Before the first upsert, copy the seed in key order, so that a lookup skips most of it."""
+        if self.seed and not self.log.live():
+            self.replace_all(self._in_key_order(self.read()))
+
     def compact(self, after: int = 1) -> None:
         """Fold the latest upserts into their winners, once there are at least ``after`` of them.
 
         The base is not rewritten. Tombstones stay, to hold against older changes that come later.
-        Files are sorted by key, so that a lookup skips most row groups.
         """
         schema = self._stored_schema(self.schema.names)
-        self.log.merge(schema, lambda rows: self._winners(rows).sortWithinPartitions(*self.key), after)
+        self.log.merge(schema, lambda rows: self._in_key_order(self._winners(rows)), after)
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Give each file and row group a range of keys of its own."""
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
 
     def _stored_schema(self, columns: Iterable[str]) -> StructType:
         needed = {*columns, *self.key, *self.version}

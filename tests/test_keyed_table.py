@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from ordermill.sinks import commit_log
 from ordermill.sinks.keyed_table import KeyedTable
+from ordermill.storage import list_names
 from tests.support.builders import frame
 from tests.support.compare import rows_of
 
@@ -76,10 +78,10 @@ def test_a_delete_holds_against_older_changes_after_compaction(open_table, rows)
     assert rows_of(table.read()) == [("b", 6, "newer")]
 
 
-def test_replacing_a_part_removes_what_it_does_not_bring(open_table, rows):
+def test_a_row_beats_the_tombstone_of_its_own_commit(open_table, rows):
     table = open_table()
     table.upsert(rows(("a1", 1, "x"), ("a2", 1, "x"), ("b1", 1, "x")))
-    table.replace(lambda part: part.where("k LIKE 'a%'"), rows(("a2", 1, "y")).drop("tombstone"))
+    table.upsert(rows(("a1", None, None, True), ("a2", None, None, True), ("a2", 1, "y")))
     assert rows_of(table.read(["k", "v"])) == [("a2", "y"), ("b1", "x")]
 
 
@@ -101,3 +103,34 @@ def test_compaction_keeps_the_content_and_leaves_large_merges_alone(open_table,
         live_counts.append(len(table.log.live()))
     assert rows_of(table.read()) == sorted(expected.values())
     assert 2 < max(live_counts) <= 4
+
+
+def test_commits_are_read_across_shelves_and_racks(open_table, rows, monkeypatch):
+    monkeypatch.setattr(commit_log, "FAN_OUT", 2)
+    table = open_table()
+    for number in range(7):
+        table.upsert(rows(("a", number, "x"), (str(number), number, "x")))
+        table.compact(after=4)
+    assert rows_of(open_table().read(["k", "version"])) == [*((str(number), number) for number in range(7)), ("a", 6)]
+
+
+def test_listings_stay_short_however_many_commits_there_were(open_table, rows, monkeypatch):
+    table, listed = open_table(), []
+    for number in range(3_000):
+        kind = "merge-0" if number == 2_990 else f"delta-batch{number}"
+        folder = Path(table.log.path, f"rack=0/shelf={number // 100}/commit={number:010}-{kind}")
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    monkeypatch.setattr(commit_log, "list_names", lambda *where: listed.extend(names := list_names(*where)) or names)
+    assert [commit.number for commit in table.log.live()] == list(range(2_990, 3_000))
+    assert table.upsert(rows(), "batch2999").number == 2_999 and table.upsert(rows(), "new").number == 3_000
+    assert {name[:15] for name in listed if name.startswith("commit")} == {"commit=00000029"}
+
+
+def test_the_size_of_the_base_does_not_decide_who_wins(open_table, rows, request):
+    table = open_table(version=["version"])
+    table.replace_all(rows(("a", 9, "base")))
+    table.upsert(rows(("a", 1, "upserted")))
+    assert rows_of(table.read(["v"])) == [("upserted",)]
+    request.getfixturevalue("as_if_large")
+    assert rows_of(table.read(["v"])) == [("upserted",)]
