@@ -117,16 +117,19 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
     them, which doubles the depth; after that by a fixed set, which bounds the work per path.
     """
     different = F.col("origin") != F.col("target")
-    paths = stage(edges.where(different).distinct().withColumn("hops", F.lit(1)))
-    stride, stride_depth, depth = paths, 1, 1
+    found = [stage(edges.where(different).distinct().withColumn("hops", F.lit(1)))]
+    stride, stride_depth, depth, known = found[0], 1, 1, 0
     while True:
-        known, longest = paths.agg(F.count("*"), F.max("hops")).first()
+        paths = union_all(found)
+        added, longest = found[-1].agg(F.count("*"), F.max("hops")).first()
+        known += added
         if longest != depth:
             return paths
         if known <= MAX_STRIDE_PATHS:
             stride, stride_depth = paths, depth
-        frontier = paths.where(F.col("hops") == depth).select("origin", F.col("target").alias("via"))
+        frontier = found[-1].where(F.col("hops") == depth).select("origin", F.col("target").alias("via"))
         onward = stride.select(F.col("origin").alias("via"), "target", (F.col("hops") + depth).alias("hops"))
-        longer = spread_join(frontier, onward, ["via"], by=["origin"]).where(different).drop("via")
-        paths = stage(paths.unionByName(longer).groupBy("origin", "target").agg(F.min("hops").alias("hops")))
+        longer = spread_join(frontier, onward, ["via"], by=["origin"]).where(different)
+        shortest = longer.groupBy("origin", "target").agg(F.min("hops").alias("hops"))
+        found.append(stage(shortest.join(paths, ["origin", "target"], "left_anti")))
         depth += stride_depth

@@ -17,21 +17,27 @@ from ordermill.functions.columns import bind, choose, constant, quoted, unpack
 from ordermill.functions.envelope import AFTER, ALL_FIELDS, BEFORE, NO_FIELDS, field_value, field_values, parse_envelope
 from ordermill.functions.values import as_typed
 from ordermill.model import ARRIVAL_ORDER, PROVENANCE, TABLE_FIELD, SourceTable, column_of
-from ordermill.operators.messages import candidates_for, image_value, is_dead_letter, is_stored, message_columns
+from ordermill.operators.messages import candidates_for, image_value, is_stored, message_columns, tidied_name
+from ordermill.operators.tallies import message_count, tally
 
 VALUES = "field_values"
 BEFORE_VALUES = "before_values"
 
 
 def parse_whole_messages(
-    feed: DataFrame, tables: Sequence[SourceTable], fields: Iterable[str] = (), with_before: bool = False
+    feed: DataFrame,
+    tables: Sequence[SourceTable],
+    fields: Iterable[str] = (),
+    with_before: bool = False,
+    tidy: bool = False,
 ) -> DataFrame:
     """Like ``parse_messages``, and adds ``VALUES``: the configured fields of each row's table.
 
     ``with_before`` adds ``BEFORE_VALUES`` likewise. Absent fields are null, and fields that aren't
     configured are left out. ``image`` holds only the checked fields and any further ``fields``.
+    ``tidy`` forgives a table's name its case and the spaces around it.
     """
-    return feed.select("*", _reader(tuple(tables), tuple(fields), with_before))
+    return feed.select("*", _reader(tuple(tables), tuple(fields), with_before, tidy))
 
 
 def parse_whole_changes(feed: DataFrame, tables: Sequence[SourceTable], with_before: bool = False) -> DataFrame:
@@ -40,8 +46,8 @@ def parse_whole_changes(feed: DataFrame, tables: Sequence[SourceTable], with_bef
 
 
 def storable_part(messages: DataFrame) -> DataFrame:
-    """Whole messages, cut down to what mirrors and dead letters need. Only the latter keep their text."""
-    text = F.when(is_dead_letter(), F.col("msg_value")).alias("msg_value")
+    """Whole messages, cut down to what the job writes. Only those that cannot be stored keep their text."""
+    text = F.when(~is_stored(), F.col("msg_value")).alias("msg_value")
     return messages.select(*PROVENANCE, "src_table", "outcome", "image", VALUES, text)
 
 
@@ -80,8 +86,31 @@ def image_layouts(feed: DataFrame) -> DataFrame:
     return feed.select(*ARRIVAL_ORDER, unpack(bind(image, layout))).where(F.col("src_table").isNotNull())
 
 
+def field_usage(feed: DataFrame) -> DataFrame:
+    """Per table and field name: its position in the first message, the ``messages``, ``first_seen``.
+
+    Messages share a handful of layouts, so one scan tallies them by layout and only those are exploded.
+    """
+    # Time and offset are compared as one number. Comparing a struct would make Spark sort the wide rows.
+    time, offset = F.unix_micros("arrived_at").cast("decimal(18,0)"), F.col("msg_offset")
+    first_offset = F.min_by(offset, time * F.lit(str(1 << 64)).cast("decimal(20,0)") + offset).alias("msg_offset")
+    return (
+        tally(image_layouts(feed), "src_table", "names", also=[first_offset])
+        .withColumnRenamed("first_at", "arrived_at")
+        .groupBy("src_table", "names", "partition_id")
+        .agg(message_count().alias("messages"), F.min("arrived_at").alias("arrived_at"), first_offset)
+        .select("*", F.posexplode(F.array_distinct("names")).alias("slot", "field_name"))
+        .groupBy("src_table", "field_name")
+        .agg(
+            (F.min_by("slot", F.struct(*ARRIVAL_ORDER)) + 1).alias("field_pos"),
+            F.sum("messages").alias("messages"),
+            F.min("arrived_at").alias("first_seen"),
+        )
+    )
+
+
 @lru_cache(maxsize=32)
-def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...], with_before: bool) -> Column:
+def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...], with_before: bool, tidy: bool) -> Column:
     """Cached, since a stream would otherwise build these hundreds of expressions every batch."""
 
     def configured_values(image: Column, name: Column) -> Column:
@@ -96,8 +125,9 @@ def _reader(tables: tuple[SourceTable, ...], fields: tuple[str, ...], with_befor
 
     def read(envelope: Column) -> Column:
         after = envelope["message"][AFTER]
+        named = field_value(after, TABLE_FIELD)
         return bind(
-            field_value(after, TABLE_FIELD),
+            tidied_name(named) if tidy else named,
             lambda name: bind(configured_values(after, name), lambda values: describe(envelope, name, values)),
         )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,15 @@ def is_routed() -> Column:
     return F.col("src_table").isin(*model.TABLE_NAMES)
 
 
+def is_unroutable() -> Column:
+    return F.col("outcome") == model.UNKNOWN_TABLE
+
+
+def tidied_name(table: Column) -> Column:
+    """A table's name without the spaces around it and with ASCII letters in upper case."""
+    return F.translate(F.trim(table), ascii_lowercase, ascii_uppercase)
+
+
 def is_dead_letter() -> Column:
     """Messages of unknown tables are someone else's data, so they are no dead letters."""
     return ~F.col("outcome").isin(model.UNKNOWN_TABLE, model.STORED)

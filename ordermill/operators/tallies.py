@@ -6,18 +6,21 @@ nothing, so tallies of any split of the feed merge to the same counts, in any or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tally(messages: DataFrame, *groups: Column | str) -> DataFrame:
-    """Mergeable partial counts of the messages in each group."""
+def tally(messages: DataFrame, *groups: Column | str, also: Sequence[Column] = ()) -> DataFrame:
+    """Mergeable partial counts of the messages in each group, and any aggregates that are ``also`` wanted."""
     block = F.shiftright("msg_offset", 6).alias("block")
     return messages.groupBy(*groups, "partition_id", block).agg(
         F.bit_or(F.expr("shiftleft(1L, int(msg_offset & 63))")).alias("seen"),
         F.count("*").alias("rows_read"),
         F.min("arrived_at").alias("first_at"),
         F.max("arrived_at").alias("last_at"),
+        *also,
     )
 
 

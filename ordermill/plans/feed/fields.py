@@ -8,17 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.values import is_date, is_filled, or_zero
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, REPLICATION_TIME_FIELD, ROW_ID, UPDATE, SourceTable
+from ordermill.model import MESSAGE_ID, REPLICATION_TIME_FIELD, ROW_ID, UPDATE, SourceTable
 from ordermill.operators.images import (
     BEFORE_VALUES,
     VALUES,
     field_names,
-    image_layouts,
+    field_usage,
     parse_whole_changes,
     parse_whole_messages,
 )
 from ordermill.operators.messages import is_routed, is_update_with_before, may_hold
-from ordermill.operators.repeats import without_rereads
 from ordermill.operators.sketches import estimate_distinct
 from ordermill.sources.layouts import configured_tables, read_field_config
 from ordermill.sources.tables import FIELD_CONFIG, read_feed, table_path
@@ -31,7 +30,7 @@ def discover_fields_by_table(spark: SparkSession, data_dir: str, out_dir: str |
     A field's position is that in the first message to hold it. The lists are also written to
     ``field_lists``, one line ``TABLE=FIELD,FIELD,...`` per table.
     """
-    fields = stage(_field_usage(read_feed(spark, data_dir)).drop("first_seen"))
+    fields = stage(field_usage(read_feed(spark, data_dir)).drop("first_seen"))
     in_order = F.sort_array(F.collect_list(F.struct("field_pos", "field_name")))["field_name"]
     lists = fields.groupBy("src_table").agg(F.array_join(in_order, ",").alias("names"))
     lines = lists.select(F.concat_ws("=", "src_table", "names"))
@@ -42,7 +41,7 @@ def discover_fields_by_table(spark: SparkSession, data_dir: str, out_dir: str |
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that the source sends but the configuration drops, and configured ones that messages lack."""
     field = ["src_table", "field_name"]
-    sent = stage(_field_usage(read_feed(spark, data_dir)).where(is_routed()))
+    sent = stage(field_usage(read_feed(spark, data_dir)).where(is_routed()))
     configured = read_field_config(spark, table_path(data_dir, FIELD_CONFIG)).select(
         *field, F.lit(True).alias("is_configured")
     )
@@ -69,27 +68,35 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each configured field's values by kind, to choose column types and lengths."""
+    """Count each configured field's values by kind, to choose column types and lengths.
+
+    No value is shuffled. Each is reduced at once to its *shape*, one number for its length and kind.
+    """
     tables = configured_tables(spark, data_dir)
-    messages = parse_whole_messages(without_rereads(read_feed(spark, data_dir)), tables).where(is_routed())
-    value = F.col("value")
-    tests = {
-        "null": value.isNull(),
-        "blank": ~is_filled(value),
-        "date": is_date(value),
-        "decimal": value.rlike(r"\A-?[0-9]+\.[0-9]+\z"),
-        "digits": value.rlike(r"\A-?[0-9]+\z"),
-        "other": F.lit(True),
+    kinds = {
+        "null": lambda value: value.isNull(),
+        "blank": lambda value: ~is_filled(value),
+        "digits": lambda value: value.rlike(r"\A-?[0-9]+\z"),
+        "decimal": lambda value: value.rlike(r"\A-?[0-9]+\.[0-9]+\z"),
+        "date": is_date,
+        "other": lambda _: F.lit(True),
+    }
+
+    def shape_of(value: Column) -> Column:
+        kind = F.coalesce(*(F.when(test(value), number) for number, test in enumerate(kinds.values())))
+        return or_zero(F.length(value)) * len(kinds) + kind
+
+    shape = F.col("value")
+    counts = {
+        f"{kind}_count": F.count_if(shape % len(kinds) == list(kinds).index(kind))
+        for kind in ("null", "blank", "date", "decimal", "digits", "other")
     }
-    counts = {f"{kind}_count": or_zero(F.sum(F.when(F.col("kind") == kind, F.col("count")))) for kind in tests}
-    # Most fields repeat a few values, so values are counted first and each is classified once.
+    longest = F.floor(F.nullif(F.max(shape), F.lit(0)) / len(kinds)).cast("int")
+    messages = parse_whole_messages(read_feed(spark, data_dir), tables).where(is_routed())
     return (
-        _values(messages)
-        .groupBy("src_table", "slot", "value")
-        .count()
-        .withColumn("kind", F.coalesce(*(F.when(test, kind) for kind, test in tests.items())))
+        _values(messages.select(*MESSAGE_ID, "src_table", F.transform(VALUES, shape_of).alias(VALUES)).distinct())
         .groupBy("src_table", "slot")
-        .agg(*(count.alias(name) for name, count in counts.items()), F.max(F.length(value)).alias("max_length"))
+        .agg(*(count.alias(name) for name, count in counts.items()), longest.alias("max_length"))
         .select("src_table", _name_of_slot(tables), *counts, "max_length")
     )
 
@@ -121,35 +128,6 @@ def before_after_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _field_usage(feed: DataFrame) -> DataFrame:
-    """Per table and field name: its position in the first message, the ``messages``, ``first_seen``.
-
-    Messages share a handful of layouts, so they are counted by layout and only those are exploded.
-    """
-    return (
-        image_layouts(without_rereads(feed))
-        .groupBy("src_table", "names", "partition_id")
-        .agg(F.count("*").alias("messages"), *_first_arrival())
-        .select("*", F.posexplode(F.array_distinct("names")).alias("slot", "field_name"))
-        .groupBy("src_table", "field_name")
-        .agg(
-            (F.min_by("slot", F.struct(*ARRIVAL_ORDER)) + 1).alias("field_pos"),
-            F.sum("messages").alias("messages"),
-            F.min("arrived_at").alias("first_seen"),
-        )
-    )
-
-
-def _first_arrival() -> list[Column]:
-    """Aggregates: time and offset of a partition's first message.
-
-    The two are compared as one number. Comparing a struct would make Spark sort the wide rows.
-    """
-    time, offset = F.unix_micros("arrived_at").cast("decimal(18,0)"), F.col("msg_offset")
-    position = time * F.lit(str(1 << 64)).cast("decimal(20,0)") + offset
-    return [F.min("arrived_at").alias("arrived_at"), F.min_by(offset, position).alias("msg_offset")]
-
-
 def _values(messages: DataFrame) -> DataFrame:
     """One row per message and field. The field is named by its ``slot`` until it is aggregated."""
     return messages.select("src_table", F.posexplode(VALUES).alias("slot", "value"))

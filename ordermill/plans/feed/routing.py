@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from ordermill.operators.messages import (
     parse_headers,
     parse_messages,
     per_table,
+    tidied_name,
 )
 from ordermill.operators.repeats import unique_messages, without_rereads
 from ordermill.sources.layouts import configured_tables, read_field_lists
@@ -37,7 +37,7 @@ def route_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def unroutable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of tables that the job doesn't know, and the table that was meant if it is misspelt."""
     unknown = parse_headers(read_feed(spark, data_dir).where(may_name_unknown_table())).where(~is_routed())
-    tidied = F.translate(F.trim("src_table"), ascii_lowercase, ascii_uppercase)
+    tidied = tidied_name(F.col("src_table"))
     likely = F.when(tidied.isin(*TABLE_NAMES), tidied).alias("likely_table")
     return unique_messages(unknown.select(*MESSAGE_ID, "src_table", likely, "msg_value"))
 

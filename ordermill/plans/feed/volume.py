@@ -11,12 +11,13 @@ from ordermill.functions.times import MICROS, utc_date, window_end, window_start
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID
 from ordermill.operators.messages import parse_changes
 from ordermill.sources.tables import read_feed
-from ordermill.storage import stage
 
 # 2**14 buckets give a standard error of 0.8 percent in at most 16 KB per sketch.
 SKETCH_BITS = 14
 # An estimated percentile is off by at most one part in this many of the ranks.
 PERCENTILE_ACCURACY = 2_000
+# The keys that the frequent-items sketch tracks for each row that could be hot.
+TRACKED_PER_HOT_ROW = 60
 
 
 def approx_changed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +56,17 @@ def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_rows(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
     """The mirror rows that take at least one in ``one_in`` upserts. Rows read twice count twice.
 
-    The counts are exact: next to parsing the feed, counting by key costs less than a sketch saves.
+    Each task sends one frequent-items sketch. It never counts too few, so no hot row is missed, and it
+    counts too many by less than a twentieth of the threshold.
     """
-    upserts = stage(parse_changes(read_feed(spark, data_dir)).groupBy(*ROW_ID).count())
+    sketch = F.expr(f"approx_top_k(concat(src_table, '|', row_key), {2 * one_in}, {TRACKED_PER_HOT_ROW * one_in})")
+    table, key = (F.split("item", r"\|", 2)[part].alias(name) for part, name in enumerate(ROW_ID))
     return (
-        upserts.withColumn("total_upserts", upserts.agg(F.sum("count")).scalar())
+        parse_changes(read_feed(spark, data_dir))
+        .agg(sketch.alias("frequent"), F.count("*").alias("total_upserts"))
+        .select(F.inline("frequent"), "total_upserts")
         .where(F.col("count") * one_in >= F.col("total_upserts"))
-        .withColumnRenamed("count", "approx_upserts")
+        .select(table, key, F.col("count").alias("approx_upserts"), "total_upserts")
     )
 
 

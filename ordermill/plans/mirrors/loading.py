@@ -13,13 +13,13 @@ from ordermill.functions.times import instant
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SEQUENCE_ORDER, SourceTable
 from ordermill.operators.images import parse_whole_messages, storable_part
 from ordermill.operators.messages import is_dead_letter, is_stored, parse_changes, parse_messages
-from ordermill.operators.repeats import without_rereads
+from ordermill.operators.repeats import fetch_messages, without_rereads
 from ordermill.operators.skew import last_per_key
 from ordermill.session import cached, run_together
 from ordermill.sinks.stores import DeadLetters, Mirror, mirror_overview
 from ordermill.sources.archive import read_archive
 from ordermill.sources.tables import read_feed
-from ordermill.storage import output_folder, write_table
+from ordermill.storage import output_folder, stage, write_table
 
 
 def load_archive(
@@ -52,17 +52,18 @@ def mirror_log_compaction(
     """Write the change log without the versions that were superseded before ``retain_from``.
 
     The compacted log has the feed's own columns, so every job can read it in the feed's place.
-    It yields the same mirrors as the full one.
+    It yields the same mirrors as the full one. The winners are picked on keys, and only they are fetched.
     """
     feed = read_feed(spark, data_dir)
     is_old = F.col("arrived_at") < instant(retain_from)
-    old, retained = (parse_changes(without_rereads(feed.where(part))) for part in (is_old, ~is_old))
+    old = parse_changes(feed.where(is_old)).select(*ROW_ID, *ARRIVAL_ORDER).distinct()
     compacted = old.groupBy(*ROW_ID).agg(
-        F.max_by(F.struct(*feed.columns), F.struct(*ARRIVAL_ORDER)).alias("last"),
-        (F.count("*") - 1).alias("versions_dropped"),
-    )
-    kept = compacted.select("last.*", *ROW_ID, "versions_dropped").unionByName(
-        retained.select(*feed.columns, *ROW_ID, F.lit(0).alias("versions_dropped"))
+        F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), (F.count("*") - 1).alias("versions_dropped")
     )
+    winners = stage(compacted.select("last.*", *ROW_ID, "versions_dropped").drop("arrived_at"))
+    retained = parse_changes(without_rereads(feed.where(~is_old))).withColumn("versions_dropped", F.lit(0))
+    columns = [*feed.columns, *ROW_ID, "versions_dropped"]
+    fetched = fetch_messages(feed.where(is_old), winners).join(winners, list(MESSAGE_ID))
+    kept = fetched.select(columns).union(retained.select(columns))
     log = write_table(kept, f"{output_folder(spark, out_dir, 'feed')}/compacted_log")
     return log.select(*MESSAGE_ID, *ROW_ID, "versions_dropped")

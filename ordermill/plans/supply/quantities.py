@@ -16,6 +16,7 @@ from ordermill.operators.ordered import previous, scan_in_order, sum_before
 from ordermill.operators.skew import spread_join
 from ordermill.sources.derived import transfer_items
 from ordermill.sources.tables import read_feed, read_mirror
+from ordermill.storage import stage
 
 # The debit and credit indicator that turns each kind of movement into its reversal.
 _REVERSED_BY = {GOODS_ISSUE: "S", GOODS_RECEIPT: "H"}
@@ -87,11 +88,10 @@ def delivery_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("change_sequence").isNotNull() & ~is_delete()
     )
     due, position = F.col("eindt"), F.struct(*SEQUENCE_ORDER)
-    dates = (
-        union_all([typed_rows(changes, SCHEDULE).distinct(), read_mirror(spark, data_dir, SCHEDULE)])
-        .where(real_date(due).isNotNull())
-        .select(*SCHEDULE.key, due, *SEQUENCE_ORDER)
-    )
+    sent = stage(typed_rows(changes, SCHEDULE).select(*SCHEDULE.key, due, *SEQUENCE_ORDER).distinct())
+    given = read_mirror(spark, data_dir, SCHEDULE).select(*SCHEDULE.key, due)
+    moved = given.join(sent.select(*SCHEDULE.key).distinct(), list(SCHEDULE.key), "left_semi")
+    dates = union_all([sent, moved]).where(real_date(due).isNotNull())
     return (
         scan_in_order(dates, SCHEDULE.key, SEQUENCE_ORDER, before=previous("eindt"))
         .groupBy(*SCHEDULE.key)

@@ -4,9 +4,14 @@ import re
 
 import pytest
 
-from ordermill.plans.feed import routing, volume
-from ordermill.plans.golden import build, items
+from ordermill.operators.images import field_usage
+from ordermill.operators.offsets import may_be_unread
+from ordermill.plans.feed import fields, routing, volume
+from ordermill.plans.golden import backlog, build, items
 from ordermill.plans.mirrors import states
+from ordermill.plans.supply import quantities
+from ordermill.sources.tables import read_feed
+from tests.support.builders import frame
 
 
 @pytest.fixture
@@ -39,3 +44,24 @@ def test_envelopes_are_parsed_once_and_inside_the_jvm(plan_of, job):
 def test_versions_of_a_row_are_reduced_before_the_shuffle(plan_of):
     plan = plan_of(states.shipping_mirror_as_of)
     assert "row_number(), 1, Partial" in plan and "LessThan(arrived_at" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [lambda *folder: field_usage(read_feed(*folder)), fields.field_value_profile, volume.approx_hot_rows]
+)
+def test_profiles_scan_the_feed_once_and_shuffle_no_values_or_row_keys(plan_of, job):
+    plan = plan_of(job)
+    assert plan.count("ReadSchema") == 1 and not re.search(r"hashpartitioning\(.*\b(value|row_key)#", plan)
+
+
+def test_the_start_position_reaches_the_scan(spark, plan_of):
+    offsets = frame(spark, [(0, 700), (1, 900)], "partition_id long, committed_offset long")
+    plan = plan_of(lambda *folder: read_feed(*folder).where(may_be_unread(offsets, "2024-03-14")))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert all(f"GreaterThanOrEqual({bound}" in pushed for bound in ("msg_offset,700", "msg_offset,900", "arrived_at"))
+
+
+@pytest.mark.parametrize("job", [backlog.golden_relevant_changes, quantities.delivery_date_slippage])
+def test_only_changed_rows_of_the_mirrors_are_sorted(plan_of, job):
+    tree = plan_of(job).split("\n\n")[0]
+    assert tree.index("Window") < tree.index("LeftSemi")
