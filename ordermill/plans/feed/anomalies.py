@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import HOUR
-from ordermill.functions.values import or_zero
+from ordermill.functions.times import HOUR, plus_seconds
+from ordermill.functions.values import is_true, or_zero
 from ordermill.operators.messages import is_routed, parse_messages
 from ordermill.operators.tallies import message_count, tally
 from ordermill.sources.tables import read_feed
@@ -16,6 +16,11 @@ from ordermill.storage import stage
 MIN_SCORE = 5.0
 # ...and has at most or at least this multiple of its expected messages.
 QUIET_RATIO, BUSY_RATIO = 0.25, 1.75
+# A stall needs no rhythm: at least so many changes of the hour were held up for at least so many seconds.
+MIN_HELD_UP, HELD_UP_SECONDS = 10, 600
+# The feed ran on a day with this share of a typical day's messages. Up to so many days between two such
+# days are judged too, though not learnt from. Strays on any other day are left out.
+RUNNING_SHARE, MAX_SILENT_DAYS = 0.02, 7
 # Nine in ten normal deviations lie within this many standard deviations.
 _NINETY_PERCENT_WITHIN = 1.645
 
@@ -23,10 +28,10 @@ _NINETY_PERCENT_WITHIN = 1.645
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each hour's messages, per table and over ``ALL``, with the learnt daily and weekly rhythm.
 
-    One row per table and hour, silent hours included. What the source committed in the hour tells
-    the causes apart, in ``anomaly``:
+    One row per table and hour in which the feed was in use, silent hours included. What the source
+    committed in the hour tells the causes apart, in ``anomaly``:
 
-    * ``stall``: few arrived although the source worked as usual, so replication hung.
+    * ``stall``: few arrived of what the source committed, so replication hung.
     * ``outage``: few arrived and few were committed.
     * ``catch_up``: many arrived, but they were committed at other times.
     * ``mass_change``: many arrived and many were committed.
@@ -35,19 +40,19 @@ def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     expected, arrived, committed = F.col("expected"), F.col("messages"), F.col("committed")
     deviation = _stabilised(arrived) - _stabilised(expected)
     # Messages come in whole transactions, so they scatter more than independent events would.
-    scatter = F.percentile(F.abs(deviation), 0.9).over(Window.partitionBy("src_table")) / _NINETY_PERCENT_WITHIN
-    score = F.col("score")
+    usual = F.percentile(F.when(F.col("ran"), F.abs(deviation)), 0.9).over(Window.partitionBy("src_table"))
+    score, held_up = F.col("score"), F.col("held_up")
     quiet, busy = expected * QUIET_RATIO, expected * BUSY_RATIO
+    is_quiet = (score <= -MIN_SCORE) & (arrived <= quiet)
     anomaly = (
-        F.when(
-            (score <= -MIN_SCORE) & (arrived <= quiet) & F.col("is_whole_hour"),
-            F.when(committed > quiet, "stall").otherwise("outage"),
+        F.when((held_up >= MIN_HELD_UP) & (arrived <= held_up * QUIET_RATIO), "stall")
+        .when(is_quiet & F.col("is_whole_hour"), F.when(committed > quiet, "stall").otherwise("outage"))
+        .when(
+            (score >= MIN_SCORE) & (arrived >= busy),
+            F.when(committed > (expected + arrived) / 2, "mass_change").otherwise("catch_up"),
         )
-    ).when(
-        (score >= MIN_SCORE) & (arrived >= busy),
-        F.when(committed > (expected + arrived) / 2, "mass_change").otherwise("catch_up"),
     )
-    return hours.withColumn("score", deviation / F.greatest(scatter, F.lit(1.0))).select(
+    return hours.withColumn("score", deviation / F.greatest(usual / _NINETY_PERCENT_WITHIN, F.lit(1.0))).select(
         "src_table",
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         arrived,
@@ -60,35 +65,53 @@ def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly_counts(feed: DataFrame) -> DataFrame:
-    """Routed messages that arrived, and that were committed, in every hour that the feed spans.
+    """Routed messages that arrived, that were committed, and of those were held up, in every judged hour.
 
     From here on there are six rows per hour, whatever the feed's volume.
     """
     arrival, commit = (F.floor(F.unix_seconds(time) / HOUR) for time in ("arrived_at", "commit_time"))
+    is_held_up = F.col("arrived_at") >= plus_seconds("commit_time", HELD_UP_SECONDS)
     messages = parse_messages(feed).where(is_routed())
     counts = stage(
-        tally(messages, "src_table", arrival.alias("arrival"), commit.alias("commit"))
+        tally(messages, "src_table", arrival.alias("arrival"), commit.alias("commit"), is_held_up.alias("is_held_up"))
         .groupBy("src_table", "arrival", "commit")
-        .agg(message_count().alias("messages"))
+        .agg(message_count().alias("messages"), message_count(F.col("is_held_up")).alias("held_up"))
         .withColumn("src_table", F.explode(F.array("src_table", F.lit("ALL"))))
     )
 
-    def by(hour: str, name: str) -> DataFrame:
-        return counts.groupBy("src_table", F.col(hour).alias("hour")).agg(F.sum("messages").alias(name))
+    def by(hour: str, **sums: str) -> DataFrame:
+        hourly = counts.groupBy("src_table", F.col(hour).alias("hour"))
+        return hourly.agg(*(F.sum(column).alias(name) for name, column in sums.items()))
 
     key = ["src_table", "hour"]
-    span = [F.min("arrival").alias("first"), F.max("arrival").alias("last")]
     return (
-        counts.agg(*span, F.collect_set("src_table").alias("tables"))
+        _judged_hours(counts.where("src_table = 'ALL'"))
+        .withColumn("tables", counts.agg(F.collect_set("src_table")).scalar())
         .withColumn("src_table", F.explode("tables"))
-        .withColumn("hour", F.explode(F.sequence("first", "last")))
-        .join(by("arrival", "messages"), key, "left")
-        .join(by("commit", "committed"), key, "left")
+        .join(by("arrival", messages="messages"), key, "left")
+        .join(by("commit", committed="messages", held_up="held_up"), key, "left")
+        .fillna(0, ["messages", "committed", "held_up"])
+    )
+
+
+def _judged_hours(counts: DataFrame) -> DataFrame:
+    """Each ``hour`` from the first arrival to the last of every stretch of days on which the feed ``ran``."""
+    days = counts.groupBy(F.floor(F.col("arrival") / 24).alias("day")).agg(
+        F.sum("messages").alias("messages"), F.min("arrival").alias("first"), F.max("arrival").alias("last")
+    )
+    # The day of the typical message, which no number of nearly empty days can move.
+    typical = days.agg(F.percentile("messages", 0.5, F.col("messages"))).scalar()
+    running = days.withColumn("typical", typical).where(F.col("messages") >= RUNNING_SHARE * F.col("typical"))
+    in_time, day, hour = Window.partitionBy("typical").orderBy("day"), F.col("day"), F.col("hour")
+    resumes = F.when(F.lead(day).over(in_time) - day <= MAX_SILENT_DAYS + 1, F.lead("first").over(in_time))
+    continues = is_true(day - F.lag(day).over(in_time) <= MAX_SILENT_DAYS + 1)
+    return (
+        running.withColumns({"resumes": resumes, "continues": continues})
+        .withColumn("hour", F.explode(F.sequence("first", F.coalesce(F.col("resumes") - 1, "last"))))
         .select(
-            *key,
-            or_zero("messages").alias("messages"),
-            or_zero("committed").alias("committed"),
-            ((F.col("hour") > F.col("first")) & (F.col("hour") < F.col("last"))).alias("is_whole_hour"),
+            hour,
+            is_true(F.floor(hour / 24).isin(day, F.floor(F.col("resumes") / 24))).alias("ran"),
+            F.expr("(continues OR hour > first) AND (resumes IS NOT NULL OR hour < last)").alias("is_whole_hour"),
         )
     )
 
@@ -96,16 +119,18 @@ def _hourly_counts(feed: DataFrame) -> DataFrame:
 def _with_expectation(hours: DataFrame) -> DataFrame:
     """Expect a level for the hour of the day times a factor for the day of the week.
 
-    Both are learnt from counts that are capped near their median, so a burst doesn't become normal.
+    Both are learnt from the days on which the feed ran, with counts capped near their median so that a
+    burst doesn't become normal.
     """
     time_of_day = Window.partitionBy("src_table", F.pmod("hour", F.lit(24)))
     weekday = Window.partitionBy("src_table", F.pmod(F.floor(F.col("hour") / 24), F.lit(7)))
-    median = F.median("messages").over(time_of_day)
-    factor = F.try_divide(F.sum("capped").over(weekday), F.sum("level").over(weekday))
+    ran = F.col("ran")
+    median = F.median(F.when(ran, F.col("messages"))).over(time_of_day)
+    factor = F.try_divide(F.sum("capped").over(weekday), F.sum(F.when(ran, F.col("level"))).over(weekday))
     return (
-        hours.withColumn("capped", F.least("messages", 1.25 * median + 3 * F.sqrt(median + 1)))
+        hours.withColumn("capped", F.when(ran, F.least("messages", 1.25 * median + 3 * F.sqrt(median + 1))))
         .withColumn("level", F.avg("capped").over(time_of_day))
-        .withColumn("expected", F.col("level") * or_zero(factor))
+        .withColumn("expected", or_zero(F.col("level") * factor))
     )
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ordermill.operators.sketches import estimate_distinct
 from ordermill.plans.feed import anomalies, fields, volume
 from ordermill.plans.supply.lateness import late_receipt_model
 from ordermill.reference_sql import reference_sql
-from tests.support.builders import QUALIFYING, at, envelope, feed_row, image, write_data_dir
+from tests.support.builders import QUALIFYING, at, deliver, envelope, feed_row, image, write_data_dir
 from tests.support.compare import run_sql
 from tests.support.unruly import write_unruly_data
 
@@ -96,3 +97,23 @@ def test_planted_anomalies_are_found_and_told_apart(spark, tmp_path):
         at((stall + 2) * HOUR): "catch_up",
         at(mass_change * HOUR): "mass_change",
     }
+
+
+def flagged_hours(spark, data_dir):
+    flagged = anomalies.feed_volume_anomalies(spark, str(data_dir)).where("is_anomaly").toArrow().to_pydict()
+    return dict(zip(zip(flagged["src_table"], flagged["hour_start"]), flagged["anomaly"]))
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_the_sample_feeds_events_are_found_and_a_stray_message_changes_no_flag(spark, data_root, tmp_path, size):
+    flags = flagged_hours(spark, data_root / size)
+    overall = {hour: anomaly for (table, hour), anomaly in flags.items() if table == "ALL"}
+    events = {at(3 * DAY + 10 * HOUR): "stall", at(8 * DAY + 2 * HOUR): "mass_change"}
+    # The smaller feed has many empty hours by chance, so these two only stand out in the larger.
+    fainter = {at(3 * DAY + 11 * HOUR): "catch_up", at(10 * DAY + 14 * HOUR): "outage"}
+    assert overall == (events | fainter if size == "sf0.1" else events)
+
+    data_dir = write_data_dir(tmp_path)
+    shutil.copy(data_root / size / "change_feed.parquet", tmp_path / "change_feed.parquet")
+    deliver(data_dir, [feed_row(envelope(image("EKKO")), days, days * DAY, partition=99) for days in (-60, 9_000)])
+    assert flagged_hours(spark, data_dir) == flags
