@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -49,6 +51,8 @@ TABLE_FIELD = "Table"
 ORDER_FIELD = "EBELN"
 REPLICATION_TIME_FIELD = "ATT_Rep_Time"
 _IRREGULAR_FIELDS = {"src_table": TABLE_FIELD, "att_rep_time": REPLICATION_TIME_FIELD}
+# The columns that a written mirror has besides its fields.
+_RESERVED_COLUMNS = (*PROVENANCE, "tombstone", "rack", "shelf", "commit")
 
 
 def field_of(column: str) -> str:
@@ -107,6 +111,22 @@ class SourceTable:
         return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
+@dataclass(frozen=True)
+class AddedTable(SourceTable):
+    """A table that configuration adds. Its further fields come from messages, and so can have any name."""
+
+    @cached_property
+    def fields(self) -> dict[str, str]:
+        """Message field by mirror column. A name that is taken or unfit for a column gets a checksum."""
+        fields = {column_of(field): field for field in self.checked_fields}
+        for field in self.configured:
+            column = column_of(field)
+            if field_of(column) != field or not column.isidentifier() or column in _RESERVED_COLUMNS:
+                column = f"{re.sub('[^a-z0-9]', '_', column)}_{zlib.crc32(field.encode()):08x}"
+            fields[column] = field
+        return fields
+
+
 HEADERS = SourceTable("EKKO", ("ebeln",), (("aedat", DATE), ("bedat", DATE)))
 ITEMS = SourceTable(
     "EKPO", ("ebeln", "ebelp"), (("aedat", DATE), ("menge", QUANTITY), ("netpr", PRICE))

@@ -180,11 +180,44 @@ def change_set(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_verdicts(golden: DataFrame) -> DataFrame:
-    """Judge each order as a whole: it fails if any of its line amounts divides by zero."""
-    zero_item = F.when(F.col("po_line_qty") == 0, F.col("po_doc_item_num"))
-    orders = golden.groupBy("po_doc").agg(
-        F.count("*").alias("rows"), F.min(zero_item).alias("first_bad_item")
+def revisions(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """What has to be written to bring ``stored`` golden rows, with ``is_stale``, in line with the ``current`` ones.
+
+    That is each current row that is missing, stale or different, and each stored one that is newly stale.
+    """
+    values = [name for name in GOLDEN_COLUMNS if name not in GOLDEN_KEY]
+    old, new = (
+        rows.selectExpr(*GOLDEN_KEY, f"struct({', '.join(values)}, is_stale) AS {side}")
+        for rows, side in ((stored, "old"), (current.withColumn("is_stale", F.lit(False)), "new"))
+    )
+    return (
+        old.join(new, list(GOLDEN_KEY), "full")
+        .where("IF(new IS NULL, NOT old.is_stale, old IS DISTINCT FROM new)")
+        .selectExpr(*GOLDEN_KEY, "coalesce(new, old) AS revised", "new IS NULL AS is_stale")
+        .selectExpr(*(name if name in GOLDEN_KEY else f"revised.{name}" for name in GOLDEN_COLUMNS), "is_stale")
+    )
+
+
+def refresh_verdicts(mirrors: Frames) -> DataFrame:
+    """Judge each order with golden rows as a whole: it fails if any of its line amounts divides by zero.
+
+    An item has its schedule lines times its deliveries as rows, so they are counted without being made.
+    """
+    item = list(ITEMS.key)
+    lines = mirrors[SCHEDULE.name].groupBy(item).agg(F.count("*").alias("lines"))
+    delivered = mirrors[HISTORY.name].where(is_delivery())
+    deliveries = delivered.groupBy(item).agg(F.count_distinct("belnr").alias("documents"))
+    orders = (
+        mirrors[ITEMS.name]
+        .join(lines, item)
+        .join(deliveries, item)
+        .groupBy("ebeln")
+        .agg(
+            F.sum(F.col("lines") * F.col("documents")).alias("rows"),
+            F.min(F.when(F.col("menge") == 0, F.col("ebelp"))).alias("first_bad_item"),
+        )
+        .join(mirrors[HEADERS.name].where(is_transfer()), "ebeln", "left_semi")
+        .withColumnRenamed("ebeln", "po_doc")
     )
     failed = F.col("first_bad_item").isNotNull()
     return orders.select(

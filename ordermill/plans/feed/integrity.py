@@ -19,6 +19,7 @@ from ordermill.operators.ordered import max_before, previous, scan_in_order
 from ordermill.operators.repeats import fetch_messages
 from ordermill.operators.skew import first_per_key, spread_join
 from ordermill.operators.tallies import message_count, tally
+from ordermill.sinks.stores import ConsumedOffsets
 from ordermill.sources.layouts import configured_tables
 from ordermill.sources.tables import OFFSET_COMMITS, read_feed, read_offset_commits, table_path
 from ordermill.storage import stage
@@ -120,13 +121,22 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consumer_lag(spark: SparkSession, data_dir: str, moment: datetime | str = "2024-03-14") -> DataFrame:
+def consumer_positions(spark: SparkSession, data_dir: str, moment: datetime | str, job_dir: str | None) -> DataFrame:
+    """Where each group stood at ``moment`` by ``offset_commits``, or where the job writing to ``job_dir`` is now."""
+    if job_dir:
+        return stage(committed_offsets(ConsumedOffsets(spark, job_dir).read()))
+    return stage(committed_offsets(read_offset_commits(spark, table_path(data_dir, OFFSET_COMMITS)), before=moment))
+
+
+def consumer_lag(
+    spark: SparkSession, data_dir: str, moment: datetime | str = "2024-03-14", job_dir: str | None = None
+) -> DataFrame:
     """How many messages each consumer group had waiting in each partition at ``moment``, and since when.
 
-    A partition is counted once, in the stretches between its groups' offsets, not once per group.
+    With ``job_dir``, the output folder of a running or stopped job, its own commits are read. A partition
+    is counted once, in the stretches between its groups' offsets, not once per group.
     """
-    commits = read_offset_commits(spark, table_path(data_dir, OFFSET_COMMITS))
-    positions = stage(committed_offsets(commits, before=moment))
+    positions = consumer_positions(spark, data_dir, moment, job_dir)
     marks = positions.groupBy("partition_id").agg(F.collect_set("committed_offset").alias("marks"))
     arrived = read_feed(spark, data_dir).where(F.col("arrived_at") < instant(moment)).select(*ARRIVAL_ORDER)
     stretch = F.array_max(F.filter("marks", lambda mark: mark <= F.col("msg_offset"))).alias("stretch")

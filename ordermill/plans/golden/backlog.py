@@ -19,23 +19,23 @@ from ordermill.operators.skew import Restriction, restriction_to
 from ordermill.session import run_together
 from ordermill.sinks.golden_table import GoldenTable
 from ordermill.sources.derived import given_golden_rows
-from ordermill.sources.tables import read_feed, read_lookups, read_mirror, read_mirrors
+from ordermill.sources.tables import read_feed, read_lookups, read_mirrors
 from ordermill.storage import output_folder, stage, write_table
 
 
 def golden_upsert_keep_stale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the golden table, upsert the orders that the feed changes, and mark what went stale.
 
-    Upserts never remove. A row of a changed order that the refresh didn't rewrite no longer
-    qualifies: it keeps its old values and has ``is_stale`` true.
+    Upserts never remove. A row of a changed order that no longer qualifies
+    keeps its old values and has ``is_stale`` true.
     """
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
     changes, _ = run_together(
         spark,
         [lambda: _staged_changes(spark, data_dir), lambda: golden.rebuild(given_golden_rows(spark, data_dir))],
     )
-    refresh = golden.begin_refresh(changes)
-    golden.end_refresh(refresh, _golden_after(spark, data_dir, changes, refresh.only))
+    changed = _changed_orders(changes)
+    golden.refresh(_golden_after(spark, data_dir, changes, changed), changed)
     return golden.rows_with_staleness()
 
 
@@ -92,14 +92,11 @@ def golden_relevant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.to_json(F.array(*(value(c).try_cast(types.get(c, "string")).cast("string") for c in inputs)))
 
     sent = per_table(GOLDEN_SOURCES, lambda table: watched(table, image_value))
-    changes = parse_changes(read_feed(spark, data_dir), GOLDEN_SOURCES).select(
-        *ROW_ID, sent.alias("watched"), "ebeln", *ARRIVAL_ORDER
-    )
-    given = union_all(
-        read_mirror(spark, data_dir, table).select(*row_id(table), watched(table, F.col).alias("watched"))
-        for table in GOLDEN_SOURCES
-    )
-    states = union_all([changes.distinct(), given])
+    changes = parse_changes(read_feed(spark, data_dir), GOLDEN_SOURCES)
+    changes = stage(changes.select(*ROW_ID, sent.alias("watched"), "ebeln", *ARRIVAL_ORDER).distinct())
+    mirrors = read_mirrors(spark, data_dir, GOLDEN_SOURCES, _changed_orders(changes))
+    given = union_all(mirrors[t.name].select(*row_id(t), watched(t, F.col).alias("watched")) for t in GOLDEN_SOURCES)
+    states = union_all([changes, given.join(changes.select(*ROW_ID).distinct(), list(ROW_ID), "left_semi")])
     compared = scan_in_order(states, ROW_ID, ARRIVAL_ORDER, replaced=previous("watched"))
     needs_refresh = ~F.col("watched").eqNullSafe(F.col("replaced.watched"))
     return compared.where(F.col("arrived_at").isNotNull()).select(

@@ -12,22 +12,23 @@ from ordermill.functions.columns import choose
 from ordermill.functions.values import is_filled
 from ordermill.model import ARRIVAL_ORDER, ENGLISH, HEADERS, HISTORY, ITEMS, LOOKUPS, Lookup, field_of
 from ordermill.operators.golden import (
+    DECIDING_SOURCES,
     GOLDEN_KEY,
     copied_from,
     failed_orders,
     is_transfer,
     refresh_verdicts,
     with_texts,
-    without_orders,
 )
 from ordermill.operators.messages import image_value, may_hold, parse_messages
-from ordermill.operators.mirrors import union_all
-from ordermill.operators.skew import last_per_key
+from ordermill.operators.skew import last_per_key, restriction_to
 from ordermill.session import run_together
+from ordermill.sinks.commit_log import COMMIT, CommitLog
 from ordermill.sinks.golden_table import GoldenTable
+from ordermill.sinks.stores import LookupTable
 from ordermill.sources.derived import given_golden_rows
-from ordermill.sources.tables import read_feed, read_lookups, read_mirror, read_refresh_requests, table_path
-from ordermill.storage import output_folder, stage, write_table
+from ordermill.sources.tables import read_feed, read_mirror, read_mirrors, read_refresh_requests
+from ordermill.storage import output_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +43,8 @@ def golden_full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None
 def golden_refresh_requested_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the golden rows of the orders in ``refresh_requests``, leaving all others as they are."""
     golden = GoldenTable(spark, output_folder(spark, out_dir, "golden"))
-    refresh = golden.begin_refresh(read_refresh_requests(spark, data_dir))
-    golden.end_refresh(refresh, given_golden_rows(spark, data_dir, refresh.only))
+    requested = restriction_to(read_refresh_requests(spark, data_dir).select("ebeln").distinct())
+    golden.refresh(given_golden_rows(spark, data_dir, requested), requested)
     return golden.rows()
 
 
@@ -60,26 +61,25 @@ def golden_single_order(spark: SparkSession, data_dir: str, order: str | None =
 def golden_refresh_failed_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh each order all or nothing, and return what became of it.
 
-    An order with a golden row whose line amount divides by zero is skipped whole and not retried.
-    The result is also kept in ``refresh_log``, which is where failed orders are looked up.
+    An order with a golden row whose line amount divides by zero keeps the rows it had and is not retried.
+    Each run adds its result to ``refresh_log``, which is where failed orders are looked up.
     """
     out_dir = output_folder(spark, out_dir, "golden")
-    rows = given_golden_rows(spark, data_dir)
-    verdicts = write_table(refresh_verdicts(rows), f"{out_dir}/refresh_log")
+    log = CommitLog(spark, f"{out_dir}/refresh_log")
+    verdicts = refresh_verdicts(read_mirrors(spark, data_dir, DECIDING_SOURCES))
+    verdicts = log.read(verdicts.schema, [log.write(verdicts)]).drop(COMMIT)
     if skipped := failed_orders(verdicts).count():
-        logger.error("Skipped %d orders that divide by zero; %s/refresh_log names each", skipped, out_dir)
-    golden = GoldenTable(spark, out_dir)
-    refresh = golden.begin_refresh(verdicts.withColumnRenamed("po_doc", "ebeln"))
-    golden.end_refresh(refresh, without_orders(rows, failed_orders(verdicts)))
+        logger.error("Skipped %d orders that divide by zero; %s names each", skipped, log.path)
+    GoldenTable(spark, out_dir).refresh(given_golden_rows(spark, data_dir), skipped=failed_orders(verdicts))
     return verdicts
 
 
 def golden_lookup_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry lookup texts that the feed changed into the golden table; return the affected rows.
 
-    No order changes when a text does, so the regular refresh never sees it. The updated lookups
-    are written to ``lookups``, ready to be the streaming job's ``lookup_dir``. A golden table that
-    ``out_dir`` doesn't hold yet is built first.
+    No order changes when a text does, so the regular refresh never sees it. The updates are
+    upserted under ``lookups``, where later runs and the streaming job find them. A golden table that
+    ``out_dir`` doesn't hold yet is built first. Stale rows stay as they are.
     """
     out_dir = output_folder(spark, out_dir, "golden")
     golden = GoldenTable(spark, out_dir)
@@ -88,13 +88,11 @@ def golden_lookup_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
         if golden.is_new():
             golden.rebuild(given_golden_rows(spark, data_dir))
 
-    _, lookups = run_together(
-        spark, [build_if_missing, lambda: _write_updated_lookups(spark, data_dir, f"{out_dir}/lookups")]
-    )
+    _, lookups = run_together(spark, [build_if_missing, lambda: _write_updated_lookups(spark, data_dir, out_dir)])
     codes = {lookup.code: F.col(copied_from(ITEMS.name)[lookup.code]) for lookup in LOOKUPS}
     texts = {copied_from(lookup.name)[lookup.text]: F.col(lookup.text) for lookup in LOOKUPS}
     affected = (
-        with_texts(golden.read().withColumns(codes), lookups, by=GOLDEN_KEY)
+        with_texts(golden.read().where("NOT is_stale").withColumns(codes), lookups, by=GOLDEN_KEY)
         .where(F.array(*texts) != F.array(*texts.values()))
         .withColumns(texts)
     )
@@ -102,8 +100,8 @@ def golden_lookup_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     return golden.written_by(commit).select(*GOLDEN_KEY, *texts)
 
 
-def _write_updated_lookups(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
-    """Write the lookups with the last English text that the feed sent for each code."""
+def _write_updated_lookups(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
+    """Upsert the last English text that the feed sent for each code, and return the lookups."""
     columns = ["spras", "mandt", *(name for lookup in LOOKUPS for name in (lookup.code, lookup.text))]
     feed = read_feed(spark, data_dir).where(may_hold(lookup.name for lookup in LOOKUPS))
     table = F.col("src_table")
@@ -118,12 +116,11 @@ def _write_updated_lookups(spark: SparkSession, data_dir: str, folder: str) -> d
         )
         .where(is_filled(F.col("code")) & (F.col("spras") == ENGLISH))
     )
-    given = read_lookups(spark, data_dir)
 
     def write(lookup: Lookup) -> tuple[str, DataFrame]:
         sent = updates.where(table == lookup.name).withColumnsRenamed({"code": lookup.code, "text": lookup.text})
-        current = last_per_key(union_all([given[lookup.name], sent]), [lookup.code, "spras"], ARRIVAL_ORDER)
-        texts = current.select(given[lookup.name].columns)
-        return lookup.name, write_table(texts, table_path(folder, lookup.name))
+        texts = LookupTable(spark, root, lookup, data_dir)
+        texts.upsert(last_per_key(sent, texts.key, ARRIVAL_ORDER).select(texts.schema.names))
+        return lookup.name, texts.read()
 
     return dict(run_together(spark, (partial(write, lookup) for lookup in LOOKUPS)))

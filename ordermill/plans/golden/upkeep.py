@@ -11,19 +11,18 @@ from ordermill.functions.times import instant, window_start
 from ordermill.functions.values import or_zero
 from ordermill.model import REFRESH_SECONDS
 from ordermill.operators.messages import parse_changes
-from ordermill.operators.offsets import committed_offsets
-from ordermill.operators.skew import spread_join
+from ordermill.operators.offsets import unconfirmed
 from ordermill.operators.tallies import message_count, tally
+from ordermill.plans.feed.integrity import consumer_positions
 from ordermill.plans.golden.items import golden_exclusion_reasons
-from ordermill.sources.tables import OFFSET_COMMITS, read_feed, read_offset_commits, table_path
-from ordermill.storage import stage_if_large
+from ordermill.sources.tables import read_feed
 
 
 def golden_refresh_cost(spark: SparkSession, data_dir: str, window_seconds: int = REFRESH_SECONDS) -> DataFrame:
-    """Per changed order, the golden rows that its refreshes rewrite: where the job's write load goes.
+    """Per changed order, the golden rows that its refreshes recompute: where the job's load goes.
 
-    A refresh rewrites the whole order, however little changed. Orders count at the size that they
-    have in the mirrors, so those that only begin in the feed rewrite nothing.
+    A refresh compares the whole order, however little changed, and a store without that comparison would
+    rewrite it. Orders count at their size in the mirrors, so those that only begin in the feed cost nothing.
     """
     window = window_start("arrived_at", window_seconds).alias("window")
     activity = (
@@ -36,20 +35,20 @@ def golden_refresh_cost(spark: SparkSession, data_dir: str, window_seconds: int
 
 
 def golden_orders_behind(
-    spark: SparkSession, data_dir: str, consumer_group: str = "golden_job", moment: datetime | str = "2024-03-14"
+    spark: SparkSession,
+    data_dir: str,
+    consumer_group: str = "golden_job",
+    moment: datetime | str = "2024-03-14",
+    job_dir: str | None = None,
 ) -> DataFrame:
     """The orders whose golden rows couldn't be trusted at ``moment``, since changes were still waiting.
 
-    A change waits if it has arrived and the consumer group's latest commit hasn't passed it. Only
-    waiting messages are parsed. ``golden_rows`` is the order's size in the mirrors.
+    A change waits if it has arrived and the consumer group's latest commit hasn't passed it; see
+    ``consumer_positions`` for ``job_dir``. Only waiting messages are parsed. ``golden_rows`` is the
+    order's size in the mirrors.
     """
-    commits = read_offset_commits(spark, table_path(data_dir, OFFSET_COMMITS))
-    positions = committed_offsets(commits.where(F.col("consumer_group") == consumer_group), before=moment)
-    arrived = read_feed(spark, data_dir).where(F.col("arrived_at") < instant(moment))
-    committed = F.col("committed_offset")
-    waiting = spread_join(arrived, stage_if_large(positions), ["partition_id"], "left", by=["msg_offset"]).where(
-        committed.isNull() | (F.col("msg_offset") >= committed)
-    )
+    positions = consumer_positions(spark, data_dir, moment, job_dir).where(F.col("consumer_group") == consumer_group)
+    waiting = unconfirmed(read_feed(spark, data_dir).where(F.col("arrived_at") < instant(moment)), positions)
     orders = (
         tally(parse_changes(waiting), "ebeln")
         .groupBy("ebeln")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -11,12 +12,24 @@ from pathlib import Path
 from string import Template
 from typing import Any
 
-from ordermill.model import ARRIVAL_ORDER, SEQUENCE_ORDER, TABLES, SourceTable, column_of
+from ordermill.model import (
+    ARRIVAL_ORDER,
+    DATE,
+    QUANTITY,
+    SEQUENCE_ORDER,
+    TABLE_NAMES,
+    TABLES,
+    AddedTable,
+    SourceTable,
+    column_of,
+)
 from ordermill.sinks.keyed_table import COMPACT_AFTER
+from ordermill.sinks.published import MAX_BLOCK_DIGITS, Target
 from ordermill.sources.streams import FileFeed, TopicFeed
 
 ORDERS = {"arrival": ARRIVAL_ORDER, "sequence": SEQUENCE_ORDER}
 UPSERT, REPLACE = "upsert", "replace"
+GOLDEN = "golden"
 REPLAY_SETTINGS = resources.files("ordermill") / "replay.toml"
 
 _REQUIRED = object()
@@ -47,6 +60,9 @@ class Settings:
     golden_mode: str = UPSERT
     strict_amounts: bool = False
     compact_after: int = COMPACT_AFTER
+    sort_seeds: bool = False
+    added_tables: Sequence[SourceTable] = ()
+    targets: Mapping[str, Target] = field(default_factory=dict)
 
 
 def load_settings(path: str | Traversable, **variables: str) -> Settings:
@@ -59,8 +75,12 @@ def load_settings(path: str | Traversable, **variables: str) -> Settings:
 
 
 def folder_settings(data_dir: str, out_dir: str, path: str | Traversable | None = None) -> Settings:
-    """The settings of a job that is given two folders. By default it replays the retained feed."""
-    return load_settings(path or REPLAY_SETTINGS, data_dir=str(data_dir).rstrip("/"), out_dir=str(out_dir))
+    """The settings of a job that is given two folders. By default it replays the retained feed.
+
+    Besides the folders, the file can use ``${out_tag}``, a word that differs between output folders.
+    """
+    tag = hashlib.sha256(str(out_dir).encode()).hexdigest()[:12]
+    return load_settings(path or REPLAY_SETTINGS, data_dir=str(data_dir).rstrip("/"), out_dir=str(out_dir), out_tag=tag)
 
 
 def parse_settings(text: str, **variables: str) -> Settings:
@@ -87,7 +107,12 @@ def parse_settings(text: str, **variables: str) -> Settings:
         key_field=file.take("golden.key_field", str),
         golden_mode=file.take("golden.mode", str, UPSERT, choices=(UPSERT, REPLACE)),
         strict_amounts=file.take("golden.strict_amounts", bool, False),
+        sort_seeds=file.take("mirrors.sort_seeds", bool, False),
+        added_tables=tuple(_added_table(file, name) for name in file.sections("mirrors.added.")),
+        targets={name: _target(file, name) for name in file.sections("publish.")},
     )
+    publishable = {GOLDEN, *(table.name for table in (*settings.tables, *settings.added_tables))}
+    file.problems += [f"publish.{name} is not a table" for name in settings.targets if name not in publishable]
     if not settings.field_config and not settings.seed_dir:
         file.problems += [
             f"mirrors.fields.{name} is required without mirrors.field_config or mirrors.seed_dir"
@@ -123,6 +148,24 @@ def _with_key(file: _SettingsFile, table: SourceTable) -> SourceTable:
     return replace(table, key=key)
 
 
+def _added_table(file: _SettingsFile, name: str) -> SourceTable:
+    def columns(setting: str, default: Any = _REQUIRED) -> list[str]:
+        return [column_of(field) for field in file.take(f"mirrors.added.{name}.{setting}", list, default) or ()]
+
+    key = columns("key")
+    if name in TABLE_NAMES or "ebeln" not in key:
+        file.problems.append(f"mirrors.added.{name} must be a new table with EBELN in its key")
+    typed = dict.fromkeys(columns("numbers", []), QUANTITY) | dict.fromkeys(columns("dates", []), DATE)
+    return AddedTable(name, tuple(key), tuple(typed.items()))
+
+
+def _target(file: _SettingsFile, name: str) -> Target:
+    digits = file.take(f"publish.{name}.block_digits", int, Target.block_digits)
+    if digits and digits > MAX_BLOCK_DIGITS:
+        file.problems.append(f"publish.{name}.block_digits must be at most {MAX_BLOCK_DIGITS}")
+    return Target(file.take(f"publish.{name}.table", str), file.take(f"publish.{name}.location", str), digits)
+
+
 class _SettingsFile:
     """Hands out values by dotted name and collects what is wrong with them."""
 
@@ -150,6 +193,10 @@ class _SettingsFile:
             return self._refuse(name, f"needs a value for {', '.join(sorted(unset))}")
         return template.safe_substitute(self.variables)
 
+    def sections(self, prefix: str) -> list[str]:
+        names = (name.removeprefix(prefix) for name in self.values if name.startswith(prefix))
+        return list(dict.fromkeys(name.partition(".")[0] for name in names))
+
     def take_all(self, prefix: str) -> dict[str, str]:
         names = [name for name in self.values if name.startswith(prefix)]
         return {name.removeprefix(prefix): self.take(name, str) for name in names}

@@ -1,4 +1,4 @@
-"""The tables that the jobs keep: mirrors, dead letters and consumed offsets."""
+"""The tables that the jobs keep: mirrors, lookups, field lists, messages set aside and consumed offsets."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, ROW_ID, SourceTable
+from ordermill.functions.envelope import text_struct
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, PROVENANCE, ROW_ID, Lookup, SourceTable
 from ordermill.operators.images import flatten
 from ordermill.operators.messages import is_delete
 from ordermill.operators.mirrors import row_id, union_all
+from ordermill.operators.repeats import unique_messages
+from ordermill.operators.skew import Restriction
 from ordermill.sinks.keyed_table import TOMBSTONE, KeyedTable
-from ordermill.sources.tables import table_path
+from ordermill.sources.layouts import FIELD_CONFIG_SCHEMA, field_lists
+from ordermill.sources.tables import COMMITS_SCHEMA, table_path
 from ordermill.storage import statistics_only_for
 
 _MESSAGE = [
@@ -58,20 +62,55 @@ class Mirror(KeyedTable):
 
     def apply(self, changes: DataFrame, token: str | None = None) -> None:
         """Upsert those of the whole ``changes`` that belong to this table. Needs no shuffle."""
+        self.upsert(self.rows_of(changes), token)
+
+    def rows_of(self, changes: DataFrame) -> DataFrame:
         marked = changes.withColumn(TOMBSTONE, is_delete() & F.lit(self.apply_deletes))
-        self.upsert(flatten(marked, self.table, carry=[*PROVENANCE, TOMBSTONE]), token)
+        return flatten(marked, self.table, carry=[*PROVENANCE, TOMBSTONE])
 
 
-def mirror_overview(mirrors: Iterable[Mirror], columns: Sequence[str]) -> DataFrame:
+def mirror_overview(mirrors: Iterable[Mirror], columns: Sequence[str], only: Restriction | None = None) -> DataFrame:
     """The rows of several mirrors by table and row key; ``columns`` that a mirror lacks are null."""
 
     def overview(mirror: Mirror) -> DataFrame:
         present = [column for column in columns if column in mirror.schema.names]
-        return mirror.read([*mirror.key, *present]).select(*row_id(mirror.table), *present)
+        return mirror.read([*mirror.key, *present], only).select(*row_id(mirror.table), *present)
 
     return union_all(map(overview, mirrors)).select(*ROW_ID, *columns)
 
 
+class LookupTable(KeyedTable):
+    """A lookup's texts: those in ``seed_dir``, and over them the updates at ``<root>/lookups/<name>``."""
+
+    def __init__(self, spark: SparkSession, root: str, lookup: Lookup, seed_dir: str):
+        schema = StructType([*text_struct([lookup.code, "spras", lookup.text, "mandt"]), *_MESSAGE])
+        path, seed = f"{root}/lookups/{lookup.name.lower()}", table_path(seed_dir, lookup.name)
+        super().__init__(spark, path, schema, [lookup.code, "spras"], version=ARRIVAL_ORDER, seed=seed)
+
+
+class FieldLists(KeyedTable):
+    """The fields that were derived for added tables, at ``<root>/derived_fields``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = StructType.fromDDL(FIELD_CONFIG_SCHEMA)
+        super().__init__(spark, f"{root}/derived_fields", schema, ["src_table", "field_name"])
+
+    def widen(self, tables: Sequence[SourceTable]) -> list[SourceTable]:
+        lists = field_lists(self.read(), [table.name for table in tables]) if tables else {}
+        return [table.carrying(lists[table.name]) for table in tables]
+
+
+class Unroutable(KeyedTable):
+    """Messages of tables that have no mirror, with their raw text, at ``<root>/unroutable``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = StructType([*_MESSAGE, *text_struct(["src_table", "msg_value"])])
+        super().__init__(spark, f"{root}/unroutable", schema, MESSAGE_ID)
+
+    def add(self, messages: DataFrame, token: str | None = None) -> None:
+        self.upsert(unique_messages(messages.select(self.schema.names)), token)
+
+
 class DeadLetters(KeyedTable):
     """Messages that cannot be stored, with the reason and raw text, at ``<root>/dead_letters``."""
 
@@ -96,21 +135,21 @@ class ConsumedOffsets(KeyedTable):
     """How far a consumer group has come in each partition, at ``<root>/offsets``.
 
     Spark resumes from its own checkpoint and commits nothing to the broker. This table is what lag
-    monitoring, or a successor of the job, can read instead.
+    monitoring, or a successor of the job, can read instead. It has the columns of ``offset_commits``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = (
-            StructType()
-            .add("consumer_group", StringType())
-            .add("partition_id", LongType())
-            .add("next_offset", LongType())
-            .add("committed_at", TimestampType())
-        )
-        key = ["consumer_group", "partition_id"]
+        schema, key = StructType.fromDDL(COMMITS_SCHEMA), ["consumer_group", "partition_id"]
         super().__init__(spark, f"{root}/offsets", schema, key, version=["next_offset"])
 
     def record(self, messages: DataFrame, consumer_group: str, token: str | None = None) -> None:
+        """Commit the partitions in which these finished messages take the group further than it was."""
         reached = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
-        stamps = {"consumer_group": F.lit(consumer_group), "committed_at": F.current_timestamp()}
-        self.upsert(reached.withColumns(stamps), token)
+        ours = self.upserted([*self.key, "next_offset"]).where(F.col("consumer_group") == consumer_group)
+        passed = (reached.partition_id == ours.partition_id) & (reached.next_offset <= ours.next_offset)
+        stamps = {
+            "commit_id": F.col("partition_id") + (self.log.next_number() << 32),
+            "consumer_group": F.lit(consumer_group),
+            "committed_at": F.current_timestamp(),
+        }
+        self.upsert(reached.join(ours, passed, "left_anti").withColumns(stamps).select(self.schema.names), token)

@@ -12,21 +12,25 @@ from ordermill.model import REPLICATION_TIME_FIELD, TABLE_NAMES, TABLES, SourceT
 from ordermill.session import run_together
 from ordermill.sources.tables import FIELD_CONFIG, table_path
 
+FIELD_CONFIG_SCHEMA = "src_table string, field_pos int, field_name string"
 # Field lists become schemas, so they are read into this process. Real ones have a few hundred.
 MAX_CONFIGURED_FIELDS = 100_000
 
 
 def read_field_config(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("src_table string, field_pos int, field_name string").parquet(path)
+    return spark.read.schema(FIELD_CONFIG_SCHEMA).parquet(path)
 
 
 def read_field_lists(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Each source table's field names in configured order, from a field configuration table."""
-    known = read_field_config(spark, path).where(F.col("src_table").isin(*TABLE_NAMES))
-    rows = known.take(MAX_CONFIGURED_FIELDS + 1)
+    return field_lists(read_field_config(spark, path), TABLE_NAMES)
+
+
+def field_lists(config: DataFrame, tables: Sequence[str]) -> dict[str, list[str]]:
+    rows = config.where(F.col("src_table").isin(*tables)).take(MAX_CONFIGURED_FIELDS + 1)
     if len(rows) > MAX_CONFIGURED_FIELDS:
-        raise ValueError(f"{path} lists more than {MAX_CONFIGURED_FIELDS} fields.")
-    fields: dict[str, list[str]] = {name: [] for name in TABLE_NAMES}
+        raise ValueError(f"More than {MAX_CONFIGURED_FIELDS} fields are configured.")
+    fields: dict[str, list[str]] = {name: [] for name in tables}
     for table, _, name in sorted(rows):
         fields[table].append(name)
     return fields

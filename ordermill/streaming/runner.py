@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
+from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import run_together
+from ordermill.functions.times import instant
 from ordermill.settings import Settings, folder_settings
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sources.streams import TopicFeed
@@ -20,40 +23,71 @@ from ordermill.storage import output_folder
 BatchWriter = Callable[[DataFrame, str], object]
 
 
+@dataclass(frozen=True)
+class Period:
+    """The arrivals from ``start`` until before ``end``. Each period and ``reader`` keeps its own progress."""
+
+    start: datetime | str | None = None
+    end: datetime | str | None = None
+    reader: str | None = None
+
+    def holds(self) -> Column:
+        arrived = F.col("arrived_at")
+        since = arrived >= instant(self.start) if self.start else F.lit(True)
+        return since & (arrived < instant(self.end)) if self.end else since
+
+    @property
+    def progress_folder(self) -> str:
+        parts = {"of": self.reader, "from": self.start, "until": self.end}
+        described = "".join(f" {word} {value}" for word, value in parts.items() if value)
+        return re.sub(r"\W+", "-", f"progress{described}")
+
+
+ALWAYS = Period()
+
+
+def periods_between(cuts: Sequence[datetime | str]) -> list[Period]:
+    """All time, cut at ascending moments."""
+    return [Period(start, end) for start, end in pairwise([None, *cuts, None])]
+
+
 def start(
     stream: DataFrame,
     write: BatchWriter,
     settings: Settings,
     compacting: Sequence[KeyedTable] = (),
+    period: Period = ALWAYS,
     until_caught_up: bool = False,
 ) -> StreamingQuery:
-    """Run one batch per refresh window, and keep the tables in ``compacting`` compact.
+    """Run one batch per refresh window, resuming from the progress saved in ``output_dir``.
 
     The token includes the query's id, which lives and dies with the saved progress, so a stream that
-    starts over is never mistaken for a replay.
+    starts over is never mistaken for a replay. The tables in ``compacting`` take turns, so that no
+    batch pays for more than one compaction.
     """
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{query_id}.{batch_id}")
-        run_together(spark, (partial(table.compact, settings.compact_after) for table in compacting))
-
-    return launch(stream.writeStream.foreachBatch(write_batch), settings, until_caught_up)
+        if compacting:
+            compacting[batch_id % len(compacting)].compact(settings.compact_after)
 
+    rows = stream if period == ALWAYS else stream.where(period.holds())
+    trigger = {"availableNow": True} if until_caught_up else {"processingTime": f"{settings.window_seconds} seconds"}
+    progress = f"{settings.output_dir}/{period.progress_folder}"
+    return rows.writeStream.foreachBatch(write_batch).trigger(**trigger).option("checkpointLocation", progress).start()
 
-def launch(writer: DataStreamWriter, settings: Settings, until_caught_up: bool) -> StreamingQuery:
-    """Start a stream, or resume it from ``<output_dir>/progress``."""
-    if until_caught_up:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.window_seconds} seconds")
-    return writer.option("checkpointLocation", f"{settings.output_dir}/progress").start()
 
-
-def catch_up(stream: DataFrame, write: BatchWriter, settings: Settings, compacting: Sequence[KeyedTable] = ()) -> None:
+def catch_up(
+    stream: DataFrame,
+    write: BatchWriter,
+    settings: Settings,
+    compacting: Sequence[KeyedTable] = (),
+    period: Period = ALWAYS,
+) -> None:
     """Process everything that is available now, without waiting between batches, then stop."""
-    start(stream, write, settings, compacting, until_caught_up=True).awaitTermination()
+    start(stream, write, settings, compacting, period, until_caught_up=True).awaitTermination()
 
 
 def settings_for(

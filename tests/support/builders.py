@@ -69,6 +69,11 @@ def envelope(
     return json.dumps({"magic": "atMSG", "type": "DT", "message": message})
 
 
+def whole_order(number: str, **item: object) -> list[str]:
+    """One envelope of each table, which together give the order one golden row."""
+    return [envelope(image(table, EBELN=number, **(item if table == "EKPO" else {}))) for table in QUALIFYING]
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 

@@ -4,11 +4,12 @@ from decimal import Decimal
 
 import pytest
 
+from ordermill.model import CONFIRMATION_TEXTS
 from ordermill.operators.golden import GOLDEN_COLUMNS, LINE_AMOUNT, UNIT_PRICE
 from ordermill.plans.golden import build
 from ordermill.sinks.golden_table import GoldenTable
+from ordermill.sinks.stores import LookupTable
 from ordermill.sources.derived import given_golden_rows
-from ordermill.sources.tables import read_lookups
 from tests.support.builders import QUALIFYING, at, envelope, feed_rows, image, write_data_dir
 from tests.support.compare import rows_of
 
@@ -110,4 +111,4 @@ def test_changed_texts_reach_the_lookups_and_the_written_table(spark, data_dir,
     assert rows_of(affected, "po_doc", "sto_ship_descr") == [("no texts", "Open")]
     texts = dict(rows_of(GoldenTable(spark, tmp_path).rows(), "po_doc", "sto_ship_descr"))
     assert (texts["no texts"], texts["plain"]) == ("Open", "Confirmed")
-    assert read_lookups(spark, tmp_path / "lookups")["T163M"].count() == 4
+    assert LookupTable(spark, tmp_path, CONFIRMATION_TEXTS, data_dir).read().count() == 4
