@@ -2,22 +2,25 @@
 
 The reports in ``monitors`` revise their rows when messages come late. This stream writes each row
 once, when the watermark has closed its window, so its state stays bounded and its output is final.
+Spark's own watermark would discard what comes after that. Here the open windows are a table, and
+late changes go to another.
 """
 
 from __future__ import annotations
 
-import logging
-import sys
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.columns import compute_constant
+from ordermill.functions.times import plus_seconds, window_end, window_start
+from ordermill.functions.values import is_true
+from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID
 from ordermill.operators.messages import parse_changes
-from ordermill.sources.streams import FileFeed
-from ordermill.streaming.runner import launch, set_apart, settings_for
+from ordermill.session import cached
+from ordermill.sinks.keyed_table import KeyedTable
+from ordermill.streaming.runner import catch_up, set_apart, settings_for
 
-logger = logging.getLogger(__name__)
+_WINDOW = ["window_start", "window_end", "ebeln"]
 
 
 def closed_order_windows_stream(
@@ -29,34 +32,41 @@ def closed_order_windows_stream(
 ) -> DataFrame:
     """Append the changed orders of each window of commit time once it is ``grace_seconds`` behind.
 
-    Windows that are still open wait in the stream's state for the next run. A backlog of files is read
-    as one batch, so their order makes nothing late. What comes for a window that an earlier
-    run closed is counted in the log; ``event_time_order_windows_stream`` lists such changes.
+    Every change ends up in one of three tables under ``closed_windows``: the returned ``result``, with
+    the arrival of a row's last change; ``open``, where windows wait for the next batch; or ``late``, if
+    an earlier batch had closed its window. A commit time that is missing or lies after the arrival is
+    replaced by the arrival, since one wrong clock could otherwise close windows that have yet to fill.
     """
     settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "closed_windows")
-    feed = settings.feed
-    backlog = replace(feed, max_batch_bytes=sys.maxsize) if isinstance(feed, FileFeed) else feed
-    windows = closed_order_windows(parse_changes(backlog.read(spark)), settings.window_seconds, grace_seconds)
-    path = f"{settings.output_dir}/result"
-    query = launch(windows.writeStream.format("parquet").option("path", path), settings, until_caught_up=True)
-    query.awaitTermination()
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if late := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("At least %d changes came after their window had been closed", late)
-    return spark.read.schema(windows.schema).parquet(path)
-
-
-def closed_order_windows(changes: DataFrame, window_seconds: int, grace_seconds: int) -> DataFrame:
-    """A stream with one row per closed window and changed order, and its last change's arrival.
-
-    A commit time that is missing or lies after the arrival is replaced by the arrival. Otherwise one
-    wrong clock could push the watermark ahead and close windows that have yet to fill.
-    """
-    window = F.window("changed_at", f"{window_seconds} seconds")
-    return (
-        changes.select("ebeln", "arrived_at", F.least("commit_time", "arrived_at").alias("changed_at"))
-        .withWatermark("changed_at", f"{grace_seconds} seconds")
-        .groupBy(window, "ebeln")
-        .agg(F.max("arrived_at").alias("complete_at"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "ebeln", "complete_at")
+    changed_at, root = F.least("commit_time", "arrived_at"), settings.output_dir
+    changes = parse_changes(settings.feed.read(spark)).select(
+        window_start(changed_at, settings.window_seconds).alias("window_start"),
+        window_end(changed_at, settings.window_seconds).alias("window_end"),
+        "ebeln",
+        changed_at.alias("changed_at"),
+        *ARRIVAL_ORDER,
     )
+    window_schema = changes.drop(*MESSAGE_ID).schema
+    result, still_open = (KeyedTable(spark, f"{root}/{name}", window_schema, _WINDOW) for name in ("result", "open"))
+    late = KeyedTable(spark, f"{root}/late", changes.schema, MESSAGE_ID)
+
+    def closed_by(windows: DataFrame) -> Column:
+        """The latest change sets the watermark. Its own window is open, so the open ones remember it."""
+        _, latest = compute_constant(windows.agg(F.max("changed_at").alias("at")))
+        return is_true(F.col("window_end") <= plus_seconds(latest["at"], -grace_seconds))
+
+    def write(batch: DataFrame, token: str) -> None:
+        if still_open.log.find(token):
+            return
+        waiting = still_open.read()
+        is_late = closed_by(waiting)
+        with cached(batch.distinct()) as arrived:
+            late.upsert(arrived.where(is_late), token)
+            together = waiting.unionByName(arrived.where(~is_late).drop(*MESSAGE_ID)).groupBy(_WINDOW)
+            windows = together.agg(*(F.max(time).alias(time) for time in ("changed_at", "arrived_at")))
+            is_closed = closed_by(windows)
+            result.upsert(windows.where(is_closed), token)
+            still_open.replace_all(windows.where(~is_closed), token)
+
+    catch_up(changes, write, settings, compacting=[result, late])
+    return result.read().select(*_WINDOW, F.col("arrived_at").alias("complete_at"))

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.functions.columns import any_of, compute_constant
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SCHEDULE, SEQUENCE_ORDER
 from ordermill.operators.images import parse_whole_changes
 from ordermill.operators.messages import is_dead_letter, parse_changes, parse_messages
-from ordermill.operators.offsets import committed_offsets, from_start_position
+from ordermill.operators.offsets import committed_offsets, from_start_position, may_be_unread
 from ordermill.operators.repeats import repeated_keys, sift
-from ordermill.operators.skew import first_per_key
+from ordermill.operators.skew import first_per_key, restriction_to
 from ordermill.session import cached
 from ordermill.settings import REPLACE
 from ordermill.sinks.keyed_table import KeyedTable
@@ -102,7 +101,7 @@ def feed_deduplicate_stream(
     # A change without a sequence is a copy of nothing but its own message.
     change_id = F.coalesce("change_sequence", F.concat_ws(":", *MESSAGE_ID)).alias("change_id")
     changes = parse_changes(settings.feed.read(spark)).select(*columns, change_id, "msg_key", "msg_value", "topic")
-    path, key = f"{settings.output_dir}/changes", [*ROW_ID, "change_id"]
+    path, key = f"{settings.output_dir}/changes", ["change_id", *ROW_ID]
     kept = KeyedTable(spark, path, changes.schema, key, version=ARRIVAL_ORDER, keep_first=True)
     catch_up(changes, partial(_keep_first_copies, kept), settings, compacting=[kept])
     return kept.read(columns)
@@ -110,13 +109,11 @@ def feed_deduplicate_stream(
 
 def _keep_first_copies(kept: KeyedTable, batch: DataFrame, token: str) -> None:
     """Write the changes that no earlier copy beats. Only those with a copy have their text shuffled."""
-    seen = kept.log.read(kept.schema).select(*kept.key, *ARRIVAL_ORDER, F.lit(True).alias("is_kept"))
+    seen = kept.upserted([*kept.key, *ARRIVAL_ORDER]).withColumn("is_kept", F.lit(True))
     # The cache would try in vain to build a dictionary of the texts; bytes it takes as they are.
     with cached(batch.withColumn("msg_value", F.col("msg_value").cast("binary"))) as changes:
-        # Copies share their sequence or their arrival. Both grow with time, so old files are skipped.
-        shared = ("change_sequence", "arrived_at")
-        _, spans = compute_constant(changes.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in shared)))
-        rivals = seen.where(any_of(F.col(c).between(spans[c][0], spans[c][1]) for c in shared))
+        # Sequences grow with time, so the scan skips all files but those around the batch's own.
+        rivals = restriction_to(changes.select("change_id").distinct())(seen)
         copies = changes.unionByName(rivals, allowMissingColumns=True)
         contested, alone = sift(copies, repeated_keys(copies, kept.key))
         firsts = first_per_key(contested, kept.key, [*ARRIVAL_ORDER, F.desc("is_kept")])
@@ -148,5 +145,6 @@ def cdc_resume_from_commits(
         commit = consumed.upsert(messages.select(*schema.names).distinct(), token)
         offsets.record(consumed.written_by(commit), settings.consumer_group, token)
 
-    catch_up(settings.feed.read(spark), write, settings, compacting=[consumed, offsets])
+    unread = settings.feed.read(spark).where(may_be_unread(positions, restart))
+    catch_up(unread, write, settings, compacting=[consumed, offsets])
     return consumed.read()

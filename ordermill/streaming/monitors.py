@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import choose
-from ordermill.functions.times import DAY, HOUR, plus_seconds, window_end, window_start
+from ordermill.functions.times import DAY, HOUR, day_number, plus_seconds, window_end, window_start
 from ordermill.model import ARRIVAL_ORDER, HEADERS, INSERT, ITEMS, MESSAGE_ID, TABLE_NAMES, column_of
 from ordermill.operators.messages import image_value, is_routed, is_stored, parse_changes, parse_messages
+from ordermill.operators.mirrors import union_all
 from ordermill.operators.ordered import last_before, scan_in_order
+from ordermill.operators.skew import restriction_to
 from ordermill.operators.tallies import message_count, tally
-from ordermill.sinks.keyed_table import KeyedTable
+from ordermill.sinks.keyed_table import TOMBSTONE, KeyedTable
+from ordermill.storage import stage
 from ordermill.streaming.runner import catch_up, set_apart, settings_for
 from ordermill.streaming.views import MaintainedView
 
@@ -102,38 +105,62 @@ def order_change_sessions_stream(
 ) -> DataFrame:
     """Group each order's changes into bursts that pauses of more than ``gap_seconds`` separate.
 
-    No pause fits inside a pane as long as the gap, so changes are first reduced to panes. What one
-    task sorts for an order is then bounded by the clock, not by how often the order changes.
+    No pause fits inside a pane as long as the gap, so changes are first reduced to panes. A batch recounts
+    only its own panes, and joins what they have gained to the stored bursts that they touch.
     """
     settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "sessions")
     changes = parse_changes(settings.feed.read(spark)).select(
-        "ebeln", "src_table", window_start("arrived_at", gap_seconds).alias("pane"), *ARRIVAL_ORDER
+        "ebeln", "src_table", _order_at(window_start("arrived_at", gap_seconds)).alias("pane"), *ARRIVAL_ORDER
     )
     span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    tables, key = F.bit_or("tables").alias("tables"), ["ebeln", "first_at"]
 
-    def report(tallies: DataFrame) -> DataFrame:
-        panes = tallies.groupBy("ebeln", "pane").agg(
-            *span, message_count().alias("changes"), F.bit_or("tables").alias("tables")
-        )
-        in_time = Window.partitionBy("ebeln").orderBy("pane")
-        after_pause = F.col("first_at") > plus_seconds(F.lag("last_at").over(in_time), gap_seconds)
+    def panes(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("ebeln", "pane").agg(*span, message_count().alias("changes"), tables).drop("pane")
+
+    def joined(stretches: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy("ebeln").orderBy("first_at")
+        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            panes.withColumn("after_pause", after_pause)
+            stretches.withColumn("after_pause", F.col("first_at") > plus_seconds(reached, gap_seconds))
             .withColumn("session", F.count_if("after_pause").over(in_time))
             .groupBy("ebeln", "session")
-            .agg(*span, F.sum("changes").alias("changes"), F.bit_count(F.bit_or("tables")).alias("table_count"))
+            .agg(*span, F.sum("changes").alias("changes"), tables)
             .drop("session")
         )
 
+    def revise(sessions: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
+        def by_day(stretches: DataFrame, margin: int) -> DataFrame:
+            days = (day_number(plus_seconds(end, shift)) for end, shift in (("first_at", -margin), ("last_at", margin)))
+            return stretches.withColumn("day", F.explode(F.sequence(*days)))
+
+        grown = stage(panes(after))
+        stored = by_day(sessions.read(only=restriction_to(grown.select("ebeln").distinct())), 0)
+        near = by_day(grown, gap_seconds).select(F.struct("*").alias("pane"))
+        touches = [
+            F.col("ebeln") == F.col("pane.ebeln"),
+            F.col("day") == F.col("pane.day"),
+            F.col("first_at") <= plus_seconds("pane.last_at", gap_seconds),
+            F.col("pane.first_at") <= plus_seconds("last_at", gap_seconds),
+        ]
+        touched = stored.join(near, touches, "left_semi").drop("day").distinct()
+        merged = joined(union_all([touched, grown, panes(before).withColumn("changes", -F.col("changes"))]))
+        return union_all([merged, touched.select(key).withColumn(TOMBSTONE, F.lit(True))])
+
     table_bit = choose(F.col("src_table"), {name: F.lit(1 << bit) for bit, name in enumerate(TABLE_NAMES)})
     view = MaintainedView(
         lambda batch: tally(batch, "ebeln", "pane", table_bit.alias("tables")),
-        report,
-        key=["ebeln", "first_at"],
-        scope="ebeln",
-        retracts=True,
+        lambda tallies: joined(panes(tallies)),
+        key,
+        scope="pane",
+        revise=revise,
     )
-    return view.catch_up(changes, settings)
+    return view.catch_up(changes, settings).withColumn("table_count", F.bit_count("tables")).drop("tables")
+
+
+def _order_at(time: Column) -> Column:
+    """A text for an order and a time. It sorts by time, so that older files of digests are skipped."""
+    return F.concat_ws("|", F.unix_seconds(time), "ebeln")
 
 
 def transaction_summary_stream(
@@ -222,7 +249,8 @@ def item_header_arrival_join_stream(
     """Pair each inserted item with the first header insert of its order within ``reach_seconds``.
 
     Items without one stay, unpaired. An interval join would pair every item with every header in
-    reach; looking up the first header from the start of the item's reach costs one sort.
+    reach; looking up the first header from the start of the item's reach costs one sort. A batch redoes
+    that only for the hours of its own orders in which it has rows.
     """
     settings = set_apart(settings_for(spark, data_dir, out_dir, settings_file), "item_headers")
     inserts = (
@@ -235,6 +263,11 @@ def item_header_arrival_join_stream(
             *(image_value(column).alias(column) for column in ("ebelp", "bsart")),
         )
     )
+    # An item is filed under its hour, and a header under every hour from which an item can reach it.
+    reach = F.when(F.col("is_item"), 0).otherwise(reach_seconds)
+    first, last = (F.unix_seconds(window_start(plus_seconds("arrived_at", side * reach), HOUR)) for side in (-1, 1))
+    filed = inserts.withColumn("hour", F.explode(F.sequence(first, last, F.lit(HOUR))))
+    inserts = filed.withColumn("hour", _order_at(F.timestamp_seconds("hour")))
 
     def report(rows: DataFrame) -> DataFrame:
         is_item, arrived = F.col("is_item"), F.col("arrived_at")
@@ -244,7 +277,7 @@ def item_header_arrival_join_stream(
             (-F.unix_micros(time)).alias("time"), is_item, *((-F.col(c)).alias(c) for c in MESSAGE_ID)
         )
         header = last_before(F.when(~is_item, F.struct("bsart", arrived)))
-        paired = scan_in_order(rows.withColumn("backwards", backwards), ["ebeln"], ["backwards"], header=header)
+        paired = scan_in_order(rows.withColumn("backwards", backwards), ["hour"], ["backwards"], header=header)
         in_reach = F.when(F.col("header.arrived_at") <= plus_seconds(arrived, reach_seconds), F.col("header"))
         return paired.where(is_item).select(
             *MESSAGE_ID,
@@ -257,5 +290,5 @@ def item_header_arrival_join_stream(
     def distinct(rows: DataFrame) -> DataFrame:
         return rows.distinct()
 
-    view = MaintainedView(distinct, report, MESSAGE_ID, scope="ebeln", merge=distinct)
+    view = MaintainedView(distinct, report, MESSAGE_ID, scope="hour", merge=distinct)
     return view.catch_up(inserts, settings)

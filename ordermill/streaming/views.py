@@ -26,9 +26,9 @@ Step = Callable[[DataFrame], DataFrame]
 class MaintainedView:
     """``digest`` reduces a batch, ``merge`` folds digests into one, ``report`` turns that into rows.
 
-    The rows are unique by ``key``. ``scope`` is a column of the digests: each row depends only on the
-    digests with one value of it. ``retracts`` says that a later batch can make a key disappear;
-    ``scope`` must then be part of the key.
+    The rows are unique by ``key``. ``scope`` is a column of the digests: a batch reads only those with
+    its own values of it. Normally each row depends on just one value. Where rows span several, ``revise``
+    takes the result table and those digests before and after the batch, and returns the upserts to make.
     """
 
     digest: Step
@@ -36,7 +36,7 @@ class MaintainedView:
     key: Sequence[str]
     scope: str
     merge: Step = merge_tallies
-    retracts: bool = False
+    revise: Callable[[KeyedTable, DataFrame, DataFrame], DataFrame] | None = None
 
     def catch_up(self, stream: DataFrame, settings: Settings) -> DataFrame:
         """Bring the result in ``<output_dir>/result`` up to date with the stream and return it."""
@@ -56,15 +56,12 @@ class MaintainedView:
                 result.replace_all(self.report(read(live)), token)
                 return
             touched = restriction_to(read([added]).select(self.scope).distinct())
-            rows = self.report(self.merge(touched(read(live))))
-            if self.retracts:
-                result.replace(touched, rows, token)
-            else:
-                result.upsert(rows, token)
+            before, after = (self.merge(touched(read(commits))) for commits in (live[:-1], live))
+            result.upsert(self.revise(result, before, after) if self.revise else self.report(after), token)
             digests.merge(schema, self._fold, settings.compact_after)
 
         catch_up(stream, write, settings, compacting=[result])
         return result.read()
 
     def _fold(self, digests: DataFrame) -> DataFrame:
-        return self.merge(digests.drop(COMMIT)).sortWithinPartitions(self.scope)
+        return self.merge(digests.drop(COMMIT)).repartitionByRange(self.scope).sortWithinPartitions(self.scope)

@@ -7,21 +7,18 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.functions.times import HOUR
 from ordermill.settings import folder_settings
 from ordermill.sources.tables import FEED_SCHEMA
-from ordermill.streaming import monitors
+from ordermill.streaming import closed_windows, monitors
 from ordermill.streaming.closed_windows import closed_order_windows_stream
 from ordermill.streaming.job import GoldenJob, MirrorJob
-from tests.support.builders import QUALIFYING, deliver, envelope, feed_row, feed_rows, frame, image, write_data_dir
+from tests.support.builders import deliver, envelope, feed_row, feed_rows, frame, image, whole_order, write_data_dir
 from tests.support.compare import rows_of
 
 
-def whole_order(number, **item):
-    return [envelope(image(table, EBELN=number, **(item if table == "EKPO" else {}))) for table in QUALIFYING]
-
-
 class StoppedBeforeRefresh(GoldenJob):
-    def end_refresh(self, refresh):
+    def write_refresh(self, *_):
         raise InterruptedError("stopped")
 
 
@@ -49,7 +46,7 @@ def test_rows_that_stop_qualifying_stay_and_are_stale_also_after_compaction(spar
     assert rows_of(job.golden.rows_with_staleness(), "po_doc", "is_stale") == [("B", False)]
 
 
-def test_a_batch_that_was_stopped_before_its_refresh_is_finished_once(spark, data_dir, settings, caplog):
+def test_a_batch_that_was_stopped_before_its_refresh_is_finished_once(spark, data_dir, settings):
     # The last two messages are made up to fail.
     deliver(data_dir, feed_rows([*whole_order("A"), "cut off {", envelope(image("EKES"))]))
     stopped = StoppedBeforeRefresh(spark, settings)
@@ -60,11 +57,10 @@ def test_a_batch_that_was_stopped_before_its_refresh_is_finished_once(spark, dat
     job = GoldenJob(spark, settings)
     job.catch_up()
     job.catch_up()
-    outputs = [*job.mirrors.values(), job.dead_letters, job.offsets, job.golden]
+    outputs = [*job.mirrors.values(), job.dead_letters, job.unroutable, job.offsets, job.golden]
     assert [len(table.log.live()) for table in outputs] == [1] * len(outputs)
-    assert rows_of(job.golden.refreshes.read(), "ebeln") == [("A",)]
     assert rows_of(job.offsets.read(), "consumer_group", "next_offset") == [("golden_job", 7)]
-    assert "EKES" in caplog.text
+    assert rows_of(job.unroutable.read(), "src_table") == [("EKES",)]
     quantities = {"dead_letters": 0, "ekbe": 4, "eket": 4, "ekko": 0, "ekpo": 4, "ekpv": 0, "golden": 4}
     assert rows_of(job.control_totals()) == [(name, 1, Decimal(total)) for name, total in quantities.items()]
 
@@ -118,7 +114,7 @@ def test_a_late_change_joins_two_sessions_also_after_compaction(spark, data_dir,
     assert sessions == [[(1,)], [(1,), (1,)], [(1,), (1,), (1,)], [(1,), (3,)]]
 
 
-def test_a_closed_window_is_written_once_and_an_open_one_waits(spark, data_dir, tmp_path, caplog):
+def test_a_closed_window_is_written_once_and_an_open_one_waits(spark, data_dir, tmp_path):
     def run(*changes):
         texts = [(envelope(image("EKKO", EBELN=order), timestamp=stamp), time) for order, stamp, time in changes]
         deliver(data_dir, [feed_row(text, seconds) for text, seconds in texts])
@@ -126,4 +122,49 @@ def test_a_closed_window_is_written_once_and_an_open_one_waits(spark, data_dir,
 
     assert run(("A", None, 0), ("B", None, 500), ("wrong clock", "2099-01-01T00:00:00.000", 700)) == ["A"]
     assert run(("late", "2024-03-04T00:00:01.000", 1_900), ("open", None, 2_000)) == ["A", "B", "wrong clock"]
-    assert "1 changes came after" in caplog.text
+    assert rows_of(spark.read.parquet(str(tmp_path / "closed_windows/late")), "ebeln") == [("late",)]
+
+
+def test_closed_windows_honour_the_batch_size_and_account_for_every_change(spark, data_dir, settings, monkeypatch):
+    small_batches = replace(settings, feed=replace(settings.feed, max_batch_bytes=1))
+    monkeypatch.setattr(closed_windows, "settings_for", lambda *_: small_batches)
+    for order, seconds in {"closed": 0, "open": 2_000, "late": 1}.items():
+        time.sleep(0.02)
+        deliver(data_dir, [feed_row(envelope(image("EKKO", EBELN=order)), seconds)])
+    assert rows_of(closed_order_windows_stream(spark, data_dir), "ebeln") == [("closed",)]
+    assert rows_of(spark.read.parquet(f"{settings.output_dir}/closed_windows/late"), "ebeln") == [("late",)]
+
+
+def test_every_message_of_an_unknown_table_is_kept_once_with_its_text(spark, settings):
+    texts = {f"T{number:02}": envelope(image(f"T{number:02}")) for number in range(25)}
+    job, batch = MirrorJob(spark, settings), frame(spark, feed_rows(texts.values()) * 2, FEED_SCHEMA)
+    for token in ("batch-0", "batch-0", "batch-1"):
+        job.process(batch, token)
+    assert rows_of(job.unroutable.read(), "src_table", "msg_value") == list(texts.items())
+
+
+def test_the_whole_job_refreshes_on_its_timer(spark, data_dir, settings):
+    job = GoldenJob(spark, replace(settings, window_seconds=1))
+    query = job.start()
+    try:
+        for count, order in enumerate("AB", 1):
+            deliver(data_dir, feed_rows(whole_order(order), 10 * count))
+            deadline = time.monotonic() + 120
+            while job.golden.current_rows().count() < count and query.isActive and time.monotonic() < deadline:
+                time.sleep(0.2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.golden.current_rows(), "po_doc") == [("A",), ("B",)]
+
+
+@pytest.mark.parametrize("stream", [monitors.order_change_sessions_stream, monitors.item_header_arrival_join_stream])
+def test_a_small_batch_on_a_long_history_rewrites_only_the_rows_near_it(spark, data_dir, tmp_path, stream):
+    item, header = (envelope(image(table), "INSERT") for table in ("EKPO", "EKKO"))
+    deliver(data_dir, [feed_row(item, number, 5 * HOUR * number) for number in range(200)])
+    before = rows_of(stream(spark, data_dir, tmp_path / "out"))
+    deliver(data_dir, [feed_row(header, 200 + number, 5 * HOUR * number - 10) for number in (1, 198)])
+    after = rows_of(stream(spark, data_dir, tmp_path / "out"))
+    assert len(after) == 200 and len(set(after) - set(before)) == 2
+    (written,) = tmp_path.glob("out/*/result/*/*/commit=*-delta-*")
+    assert spark.read.parquet(str(written)).count() <= 4
