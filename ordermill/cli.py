@@ -13,11 +13,12 @@ from ordermill.catalog import jobs
 from ordermill.session import build_session
 from ordermill.settings import SettingsError, load_settings
 from ordermill.streaming.job import GoldenJob
+from ordermill.streaming.strays import recover_unroutable
 
 _ARGUMENTS = {
     "settings": "the streaming job's settings file",
     "orders": "a Parquet table with the order numbers in column ebeln",
-    "statement": "Spark SQL over ekko, ekpo, eket, ekpv, ekbe, t163m, t027b, dead_letters and golden",
+    "statement": "Spark SQL over the mirrors, the lookups, golden, dead_letters, unroutable and offset_commits",
     "job": "a name that 'ordermill jobs' lists",
     "data_dir": "the folder with the input tables",
     "--save": "write the result to this new Parquet folder instead of showing its start",
@@ -54,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--catch-up", action="store_true", help="stop once the feed has been read to its end")
     add("rebuild", _rebuild, "settings")
     add("refresh", _refresh, "settings", "orders")
+    add("recover", _recover, "settings", "--save")
     add("sql", _sql, "settings", "statement", "--save")
     add("superseded", _list_superseded, "settings")
     add("run", _run, "job", "data_dir", "--save")
@@ -81,6 +83,11 @@ def _refresh(options: argparse.Namespace) -> None:
     job.refresh(job.spark.read.parquet(options.orders))
 
 
+def _recover(options: argparse.Namespace) -> None:
+    """Store the stopped streaming job's messages with misspelt table names."""
+    _put_out(recover_unroutable(_golden_job(options)), options.save)
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Query the streaming job's outputs. The job can keep running."""
     job = _golden_job(options)

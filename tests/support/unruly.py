@@ -118,6 +118,17 @@ def _feed(draw: random.Random) -> list[tuple]:
         row = feed_row(texts[-1], _offset(offsets[partition]), seconds, partition)
         rows += [row] * draw.choice([*[1] * 10, 2, 3])
     draw.shuffle(rows)
+    return [*_added_tables(random.Random(len(rows))), *rows]
+
+
+def _added_tables(draw: random.Random) -> list[tuple]:
+    """Messages of two tables that only some settings know, with names that make poor columns."""
+    rows = []
+    for offset, seconds in enumerate(sorted(_seconds(draw) for _ in range(40))):
+        row = _image(draw, "EKET") | {"Table": draw.choice(["EKES", "EKKN"]), "ZEKKN": "01"}
+        row |= {"ETENS": draw.choice(["1", "1", "2", " "]), "MENGE": draw.choice(["1.5", "2", "n/a", None])}
+        row |= {draw.choice(["menge", "OPERATION", "A.B `c`", "Uzeit"]): "x", f"DAY_{seconds // DAY:.0f}": "y"}
+        rows.append(feed_row(envelope(row), _offset(offset), seconds, partition=3))
     return rows
 
 

@@ -35,7 +35,7 @@ def test_the_commands_share_one_golden_table(spark, data_dir, tmp_path, capsys):
     assert orders_after("refresh", f"{data_dir}/refresh_requests.parquet") == "AB"
     assert orders_after("rebuild") == "ABC"
     assert orders_after("superseded") == "ABC"
-    assert capsys.readouterr().out.count("/golden/commit=") == 2
+    assert capsys.readouterr().out.count("/golden/rack=0/shelf=0/commit=") == 2
 
     statement = "SELECT po_doc FROM golden JOIN ekpv ON po_doc = ebeln WHERE msg_offset = 0 AND NOT is_stale"
     orders_after("sql", statement, "--save", str(tmp_path / "answer"))
