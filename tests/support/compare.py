@@ -30,8 +30,8 @@ def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and the same rows, as often each, in any order."""
-    assert actual.column_names == expected.column_names
+    """The same columns of the same kinds and the same rows, as often each, in any order."""
+    assert _kind(pa.struct(actual.schema)) == _kind(pa.struct(expected.schema))
     found, wanted = (Counter(map(_comparable, table.to_pylist())) for table in (actual, expected))
     surplus, missing = list(found - wanted)[:3], list(wanted - found)[:3]
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
@@ -56,6 +56,15 @@ def run_ahead(request: pytest.FixtureRequest, run: Callable[[str], object]) -> I
         pool.shutdown(cancel_futures=True)
 
 
+def _kind(of: pa.DataType) -> object:
+    """A type without what the two engines choose differently: nullability and the width of whole numbers."""
+    if pa.types.is_struct(of):
+        return [(field.name, _kind(field.type)) for field in of]
+    if pa.types.is_list(of):
+        return [_kind(of.value_type)]
+    return "whole number" if pa.types.is_integer(of) or of == pa.decimal128(38, 0) else str(of)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, dict):
         return tuple(map(_comparable, value.values()))
