@@ -35,7 +35,6 @@ MIN_TOXIC_SHARE = 0.5
 
 # One fold calibrates the trees of the others if it has this many documents of each class. Else all do both.
 _MIN_CALIBRATION_ROWS = 10
-_TRAINING_TASKS = 4
 # The isotonic curve is flat in places. This share of the raw probability keeps the ranking there.
 _RAW_SHARE = 1e-3
 
@@ -125,8 +124,8 @@ def _features(spark: SparkSession, terms: np.ndarray, weights: np.ndarray) -> Co
 
 
 def _fit_stages(described: DataFrame, sizes: np.ndarray, trees: int, depth: int) -> PipelineModel:
-    # Boosting runs a job for every level of every tree, over a bounded number of rows.
-    rows = described.coalesce(_TRAINING_TASKS)
+    # The examples are bounded. In one fixed order they give the same trees however the corpus is partitioned.
+    rows = described.coalesce(1).sortWithinPartitions("doc_id")
     growing = calibrating = rows
     if min(sizes[0].min(), sizes[1:].sum(axis=0).min()) >= _MIN_CALIBRATION_ROWS:
         growing, calibrating = rows.where("fold > 0"), rows.where("fold = 0")
