@@ -8,18 +8,23 @@ a filter that has outgrown a broadcast be joined to its queries block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import GOLDEN, mix, unroll
-from ordermill.llm.text import map_batches, map_groups
+from ordermill.llm.arrays import GOLDEN, mix
+from ordermill.llm.packets import bucket_of, buckets_for, reduce_by_key
+from ordermill.llm.text import map_batches
 from ordermill.operators.skew import spread_join
-from ordermill.storage import stage
+from ordermill.storage import new_folder, stage, temporary_path
 
 BLOCK_WORDS = 32
 BLOCK_BYTES = 8 * BLOCK_WORDS
@@ -27,6 +32,11 @@ MAX_LEVEL = 63
 # The count that each level stands for: the geometric mean of its lowest and highest.
 LEVEL_COUNTS = np.sqrt([0.0, *(2.0 ** (level - 1) * (2.0**level - 1) for level in range(1, MAX_LEVEL + 1))])
 
+# From keys to their levels.
+Levels = Callable[[np.ndarray], np.ndarray]
+
+# The blocks that are in memory at once on their way into a broadcast.
+_BLOCKS_AT_ONCE = 1 << 17
 _LEVEL_SALTS = np.arange(MAX_LEVEL + 1, dtype=np.uint64) * GOLDEN
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _BIT_PAIRS = np.bitwise_or.outer(_BITS, _BITS).ravel()
@@ -37,9 +47,9 @@ def level_of(count: Column) -> Column:
     return F.length(F.bin(count))
 
 
-def _event_bits(keys: np.ndarray, levels: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _event_bits(keys: np.ndarray, level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Three times over, a word of each event's block and two bits that the event sets there."""
-    hashes = mix(keys.view(np.uint64) + _LEVEL_SALTS[levels]).view(np.int64)
+    hashes = mix(keys.view(np.uint64) + _LEVEL_SALTS[level]).view(np.int64)
     for shift in (0, 20, 40):
         yield hashes >> shift + 12 & BLOCK_WORDS - 1, _BIT_PAIRS[hashes >> shift & len(_BIT_PAIRS) - 1]
 
@@ -59,54 +69,103 @@ def probe(words: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray
 
 
 @dataclass(frozen=True)
-class FrequencyFilter:
-    """A filter of so many ``blocks``, as a ``table`` of each ``block`` that is not empty and its ``bits``."""
+class Layout:
+    """So many ``shards`` of ``shard_blocks`` each. A key's leading bits pick its shard, which one task builds."""
 
-    table: DataFrame
-    blocks: int
+    shards: int
+    shard_blocks: int
 
     @property
     def size_in_bytes(self) -> int:
-        return self.blocks * BLOCK_BYTES
+        return self.shards * self.shard_blocks * BLOCK_BYTES
+
+    def blocks_of(self, keys: np.ndarray) -> np.ndarray:
+        shards = bucket_of(keys.view(np.uint64), self.shards)
+        return shards * self.shard_blocks + keys.view(np.int64) % self.shard_blocks
+
+    def block_of(self, key: Column) -> Column:
+        shard = F.shiftright(F.shiftrightunsigned(key, 32) * self.shards, 32)
+        return shard * self.shard_blocks + F.pmod(key, F.lit(self.shard_blocks))
 
-    def collect(self) -> np.ndarray:
-        """The words of all blocks, for ``probe``. Check ``size_in_bytes`` first."""
-        words = np.zeros((self.blocks, BLOCK_WORDS), np.uint64)
-        for batch in self.table.toArrow().to_batches():
-            words[batch["block"].to_numpy()] = _words_of(batch["bits"]).reshape(-1, BLOCK_WORDS)
-        return words.ravel()
+
+@dataclass(frozen=True)
+class FrequencyFilter:
+    """A filter as a ``table`` of each ``block`` that is not empty and its ``bits``."""
+
+    table: DataFrame
+    layout: Layout
+
+    def broadcast(self) -> Callable[[], Levels]:
+        """Send the filter to every executor, and return a function with which a task opens it. Check its size first.
+
+        It travels as a file. All workers of an executor map that into memory and share it, where each
+        would hold its own copy of a broadcast variable.
+        """
+        spark, layout, name = self.table.sparkSession, self.layout, f"bloom-{uuid.uuid4().hex}"
+        uri = f"{new_folder(spark, temporary_path(spark))}/{name}"
+        file_system, path = FileSystem.from_uri(uri)
+        blocks = layout.size_in_bytes // BLOCK_BYTES
+        with file_system.open_output_stream(path) as file:
+            for first in range(0, blocks, _BLOCKS_AT_ONCE):
+                words = np.zeros((min(blocks - first, _BLOCKS_AT_ONCE), BLOCK_WORDS), np.uint64)
+                stretch = self.table.where(F.col("block").between(first, first + len(words) - 1))
+                for rows in stretch.toArrow().to_batches():
+                    words[rows["block"].to_numpy() - first] = _words_of(rows["bits"]).reshape(-1, BLOCK_WORDS)
+                file.write(words.ravel().view(np.uint8))
+        spark.sparkContext.addFile(uri)
+
+        def open_filter() -> Levels:
+            mapped = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
+
+            def levels(keys: np.ndarray) -> np.ndarray:
+                numbers, once_each = pd.factorize(keys)
+                return probe(mapped, layout.blocks_of(once_each), once_each)[numbers]
+
+            return levels
+
+        return open_filter
 
     def join_levels(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add the ``level`` of each ``key`` without a broadcast. The columns ``by`` spread a hot key's rows."""
+        """The queries whose ``key`` is present, with its ``level``. The columns ``by`` spread a hot key's rows."""
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             for batch in batches:
                 levels = probe(_words_of(batch["bits"]), np.arange(len(batch)), batch["key"].to_numpy())
                 yield *batch.columns[:-1], levels
 
-        placed = queries.withColumn("block", F.pmod("key", F.lit(self.blocks)))
+        placed = queries.withColumn("block", self.layout.block_of(F.col("key")))
         met = spread_join(placed, self.table, ["block"], by=by).select(*queries.columns, "bits")
         return map_batches(met, answer, f"{queries.schema.toDDL()}, level byte").where("level > 0")
 
 
 def build_filter(counts: DataFrame, bits_per_event: int = 16) -> FrequencyFilter:
-    """Store the positive ``count`` of each distinct 64-bit ``key``. The filter is as large as its events need.
+    """Store the positive ``count`` of each distinct, evenly spread 64-bit ``key``.
 
-    With 16 bits an event, about one probe in 800 finds an event that was never stored.
+    The filter is as large as its events need. With 16 bits for each, about one probe in 800 finds an
+    event that was never stored.
     """
-    events = counts.agg(F.sum(level_of(F.col("count")))).first()[0] or 0
-    blocks = events * bits_per_event // (8 * BLOCK_BYTES) + 1
-
-    def fill(rows: pa.RecordBatch) -> Sequence:
-        numbers, positions = np.unique(rows["block"].to_numpy(), return_inverse=True)
-        owners, below = unroll(rows["level"].to_numpy())
-        words, starts = np.zeros(len(numbers) * BLOCK_WORDS, np.uint64), positions[owners] * BLOCK_WORDS
-        for word, bits in _event_bits(rows["key"].to_numpy()[owners], below + 1):
-            np.bitwise_or.at(words, starts + word, bits)
-        return numbers, words.view(f"V{BLOCK_BYTES}").tolist()
-
-    placed = counts.select(F.pmod("key", F.lit(blocks)).alias("block"), "key", level_of(F.col("count")).alias("level"))
-    return FrequencyFilter(stage(map_groups(placed, "block", fill, "block long, bits binary")), blocks)
+    entries = counts.select("key", level_of(F.col("count")).cast("byte").alias("level"))
+    keys, events = entries.agg(F.count("*"), F.zeroifnull(F.sum("level"))).first()
+    layout = Layout(buckets_for(keys), events * bits_per_event // (8 * BLOCK_BYTES * buckets_for(keys)) + 1)
+
+    def fill(keys: np.ndarray, levels: np.ndarray) -> Sequence:
+        places, blocks = pd.factorize(layout.blocks_of(keys), sort=True)
+        words = np.zeros(len(blocks) * BLOCK_WORDS, np.uint64)
+        for level in range(1, levels.max() + 1):
+            keys, places, levels = (column[levels >= level] for column in (keys, places, levels))
+            for word, bits in _event_bits(keys, level):
+                np.bitwise_or.at(words, places * BLOCK_WORDS + word, bits)
+        return blocks, words.view(f"V{BLOCK_BYTES}").tolist()
+
+    table = reduce_by_key(
+        entries,
+        extract=lambda batches: ((rows[0].to_numpy().view(np.uint64), rows[1].to_numpy()) for rows in batches),
+        values=[(np.int8, np.maximum.reduceat)],
+        finish=fill,
+        schema="block long, bits binary",
+        expected_records=keys,
+    )
+    return FrequencyFilter(stage(table), layout)
 
 
 def _words_of(bits: pa.Array) -> np.ndarray:

@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import GOLDEN, bounds_of, list_array, mix, unroll
-from ordermill.llm.bloom import LEVEL_COUNTS, FrequencyFilter, build_filter, level_of, probe
+from ordermill.llm.bloom import LEVEL_COUNTS, FrequencyFilter, Levels, build_filter, level_of
 from ordermill.llm.packets import reduce_by_key
 from ordermill.llm.scratch import scratch
 from ordermill.llm.text import ROW_KEY, chunks, keyed_texts, map_batches, map_chunks, split_words, texts_of, utf8
@@ -33,7 +33,7 @@ from ordermill.operators.skew import spread_join
 from ordermill.storage import stage
 
 # A filter up to this size is broadcast. A larger one is probed through a join, with the same scores.
-MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_BYTES = 16 << 30
 # The exact counts of at most this many frequent words are broadcast. The others are joined.
 MAX_FREQUENT_WORDS = 1 << 20
 
@@ -45,7 +45,8 @@ _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 # Sizes the buckets in which n-grams are counted.
 _BYTES_PER_TOKEN = 5
 
-Levels = Callable[[np.ndarray], np.ndarray]
+# Gives each chunk of texts the means to look up its keys.
+_WithLevels = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, Levels]]]
 
 
 @dataclass(frozen=True)
@@ -169,22 +170,22 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     on nothing scores everything 0, and an empty table gives no rows.
     """
     order, denominator = model.order, model.tokens + model.words + 1
-    is_small = model.counts.size_in_bytes <= MAX_BROADCAST_BYTES
-    texts, levels_for = (_probed_locally if is_small else _probed_by_join)(docs, model)
+    is_small = model.counts.layout.size_in_bytes <= MAX_BROADCAST_BYTES
+    texts, with_levels = (_probed_locally if is_small else _probed_by_join)(docs, model)
     is_frequent = F.col("count") >= _frequent_from(model.vocabulary)
     frequent = [column.to_numpy() for column in model.vocabulary.where(is_frequent).toArrow().columns]
     frequent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         words, gains = pd.Index(frequent.value[0]), np.log10(np.append(frequent.value[1], 0) + 1)
-        for chunk in chunks(batches):
+        for chunk, levels in with_levels(batches):
             tokens = _Tokens(chunk["text"])
             entries = words.get_indexer(tokens.keys.view(np.int64))
             others = np.flatnonzero(entries < 0)
             yield (
                 chunk["doc_id"],
                 np.diff(tokens.bounds),
-                tokens.total(_log_probabilities(tokens, levels_for(chunk), order, denominator)),
+                tokens.total(_log_probabilities(tokens, levels, order, denominator)),
                 tokens.total(gains[entries]),
                 list_array(np.searchsorted(others, tokens.bounds), tokens.keys[others].view(np.int64)),
             )
@@ -214,17 +215,12 @@ def _frequent_from(vocabulary: DataFrame) -> int:
     return 1 << next(too_many, 0)
 
 
-def _probed_locally(docs: DataFrame, model: NgramModel) -> tuple[DataFrame, Callable[[pa.RecordBatch], Levels]]:
-    words, blocks = docs.sparkSession.sparkContext.broadcast(model.counts.collect()), model.counts.blocks
+def _probed_locally(docs: DataFrame, model: NgramModel) -> tuple[DataFrame, _WithLevels]:
+    open_filter = model.counts.broadcast()
+    return texts_of(docs), lambda batches: zip(chunks(batches), repeat(open_filter()))
 
-    def levels(keys: np.ndarray) -> np.ndarray:
-        numbers, once_each = pd.factorize(keys)
-        return probe(words.value, once_each % blocks, once_each)[numbers]
 
-    return texts_of(docs), lambda _: levels
-
-
-def _probed_by_join(docs: DataFrame, model: NgramModel) -> tuple[DataFrame, Callable[[pa.RecordBatch], Levels]]:
+def _probed_by_join(docs: DataFrame, model: NgramModel) -> tuple[DataFrame, _WithLevels]:
     """Send each text's keys to their blocks, and bring the levels back to the text as ``answers``."""
     order = model.order
 
@@ -243,6 +239,7 @@ def _probed_by_join(docs: DataFrame, model: NgramModel) -> tuple[DataFrame, Call
         return lambda wanted: levels[index.get_indexer(wanted)]
 
     texts = keyed_texts(docs)
-    answered = model.counts.join_levels(map_chunks(texts, ask, "row_id long, text_hash long, key long"), ROW_KEY)
+    answered = model.counts.join_levels(stage(map_chunks(texts, ask, "row_id long, text_hash long, key long")), ROW_KEY)
     answers = answered.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("key", "level")).alias("answers"))
-    return texts.join(answers, list(ROW_KEY), "left"), levels_for
+    answered_texts = texts.join(answers, list(ROW_KEY), "left")
+    return answered_texts, lambda batches: ((chunk, levels_for(chunk)) for chunk in chunks(batches))

@@ -23,6 +23,15 @@ RECORDS_AT_ONCE = 1_000_000
 Records = Sequence[np.ndarray]
 
 
+def buckets_for(records: int) -> int:
+    return records // RECORDS_AT_ONCE + 1
+
+
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of the keys."""
+    return ((keys >> 32) * buckets >> 32).view(np.int64)
+
+
 def reduce_by_key(
     rows: DataFrame,
     *,
@@ -38,7 +47,7 @@ def reduce_by_key(
     Records are merged before the shuffle too, so a hot key arrives once per packet. ``finish`` sees
     every key once, a bucket at a time, and returns the columns of ``schema``.
     """
-    buckets = expected_records // RECORDS_AT_ONCE + 1
+    buckets = buckets_for(expected_records)
     types = [np.uint64, *(kind for kind, _ in values)]
 
     def merged(parts: Sequence[Records]) -> Records:
@@ -51,11 +60,11 @@ def reduce_by_key(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for parts in _gathered(extract(batches)):
             columns = merged(parts)
-            bucket_of = (columns[0] >> 32) * buckets >> 32
-            starts = run_starts(bucket_of)
-            spans = pairwise([*starts, len(bucket_of)])
+            targets = bucket_of(columns[0], buckets)
+            starts = run_starts(targets)
+            spans = pairwise([*starts, len(targets)])
             packets = [b"".join(column[first:last].tobytes() for column in columns) for first, last in spans]
-            yield bucket_of[starts].view(np.int64), packets
+            yield targets[starts], packets
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["packet"]))

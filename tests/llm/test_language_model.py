@@ -37,7 +37,8 @@ def by_plain_counting(rows) -> list[tuple]:
         counts = following[context]
         if not context:
             return (quantised(counts[word]) + 1) / total
-        kept, types, lower = quantised(counts.total() - len(counts)), quantised(len(counts)), probability(word, context[1:])
+        kept, types = quantised(counts.total() - len(counts)), quantised(len(counts))
+        lower = probability(word, context[1:])
         return (quantised(counts[word] - 1) + types * lower) / (kept + types) if kept else lower
 
     for word, context in (step for _, text in TRAINING for step in steps(text)):
@@ -81,7 +82,7 @@ def test_levels_are_never_too_low_and_seldom_too_high(spark):
     built, stored = bloom.build_filter(counts), counts.toPandas()
     keys = np.concatenate([stored["key"], ~stored["key"]])
     levels = np.array([count.bit_length() for count in stored["count"]] + [0] * len(stored))
-    excess = bloom.probe(built.collect(), keys % built.blocks, keys) - levels
+    excess = built.broadcast()()(keys) - levels
     assert excess.min() == 0 and (excess > 0).mean() < 0.01
 
 
