@@ -13,7 +13,7 @@ rows: a region reports how many partners each set has and which sets hang togeth
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -31,7 +31,7 @@ from ordermill.operators.skew import spread_join
 
 PIVOTS = 6
 # A task takes regions up to this load: their sets' elements, plus a fixed amount for each set.
-TASK_LOAD = 2_000_000
+TASK_LOAD = 1_000_000
 SET_LOAD = 1_000
 # A region of up to this many pairs is compared outright.
 LEAF_PAIRS = 256
@@ -53,7 +53,8 @@ def join_regions(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
     ``link`` that it shares with nodes of its component.
     """
     members = members.withColumns({"asks": F.lit(True), "answers": F.lit(True), "parent_load": F.lit(float("inf"))})
-    load = F.size("elements") + SET_LOAD
+    # No split can shrink a single set, so a few of any size fit.
+    load = F.least(F.size("elements") + SET_LOAD, F.lit(TASK_LOAD // 4))
     fitting = []
     while True:
         loads = members.groupBy("region").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
@@ -12,21 +12,27 @@ from ordermill.storage import scratch_folder, write_table
 
 Keep = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Batches for Python lie outside the heap, several times over. At Spark's default of 64 MB that adds up.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+# Besides, each query's shuffle files go as soon as it ends, so many steps need the disk of the largest only.
+FRUGAL_SETTINGS = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Keep]:
-    """A function that writes rows to a table and returns it. The tables go when the block ends.
+    """A function that writes rows to a table and returns it.
 
-    Within the block, Spark drops the shuffle files of each query as soon as it has finished, so a job
-    of many steps needs the disk space of its largest step only.
+    ``FRUGAL_SETTINGS`` hold within the block. When it ends they are undone and the tables are removed.
     """
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    numbers = count()
+    previous, numbers = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}, count()
+    configure(spark, FRUGAL_SETTINGS)
     try:
         with scratch_folder(spark) as folder:
             yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+        configure(spark, previous)
+
+
+def configure(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
