@@ -11,8 +11,8 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from ordermill.llm.regions import join_regions
 from ordermill.llm.scratch import Keep, scratch
 from ordermill.llm.text import ROW_KEY, chunks, keyed_texts, map_chunks, phrase_hashes, row_key, split_words, utf8
 from ordermill.operators.graphs import linked_groups
+from ordermill.operators.repeats import sift
 from ordermill.operators.skew import first_per_key, spread_join
 from ordermill.storage import stage
 
@@ -66,10 +67,12 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: in
     roles = linked.groupBy(*ROW_KEY).agg(F.max("is_first").alias("is_first"), F.count("*").alias("rows"))
     keyed = docs.select(*row_key(), F.struct("*").alias("row"))
     changed = stage(roles.where("NOT is_first OR rows > 1"))
-    kept = spread_join(keyed, changed, ROW_KEY, "left_anti", by=[])
+    likely, untouched = sift(keyed, changed.select(*ROW_KEY))
+    kept = untouched.union(likely.join(changed, list(ROW_KEY), "left_anti"))
     repeated = changed.where("is_first")
     if not repeated.isEmpty():
-        kept = kept.union(first_per_key(keyed.join(repeated, list(ROW_KEY), "left_semi"), ROW_KEY, [F.to_json("row")]))
+        twins = likely.join(repeated, list(ROW_KEY), "left_semi")
+        kept = kept.union(first_per_key(twins, ROW_KEY, [F.to_json("row")]))
     return kept.select("row.*")
 
 
@@ -93,7 +96,7 @@ def _classify(docs: DataFrame, size: int, percent: int) -> DataFrame:
             .agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
         )
         sets = keep(sets.withColumn("node", F.monotonically_increasing_id()))
-        candidates = keep(_with_elements(keep(_without_loners(sets, texts, size, percent)), texts, size))
+        candidates = keep(_with_elements(keep(_without_loners(sets, texts, size, percent, keep)), texts, size))
         found = keep(join_regions(_first_regions(candidates, percent, keep), percent, keep))
         classes = keep(_classes(sets, found, keep))
         return stage(
@@ -118,7 +121,7 @@ def _least_shared(size: Column, percent: int) -> Column:
     return F.call_function("div", size.cast("long") * percent + 99, F.lit(100))
 
 
-def _without_loners(sets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _without_loners(sets: DataFrame, texts: DataFrame, size: int, percent: int, keep: Keep) -> DataFrame:
     """Leave out the sets that have too many shingles of their own for any partner.
 
     Only the shingles in one range of hashes are counted, over all texts. That proves most sets to be
@@ -131,22 +134,37 @@ def _without_loners(sets: DataFrame, texts: DataFrame, size: int, percent: int)
         found = shingle_sets(chunk["text"], size)
         shingles = np.concatenate(found)
         tags = np.repeat(_fingerprints(found)[:, 0], [len(elements) for elements in found])
-        counted = shingles <= highest
-        return shingles[counted].byteswap(), tags[counted]
+        in_range = shingles <= highest
+        return shingles[in_range].byteswap(), tags[in_range]
 
     def sole_owner(tags: np.ndarray, starts: np.ndarray) -> np.ndarray:
         lowest = np.minimum.reduceat(tags, starts)
         return np.where(lowest == np.maximum.reduceat(tags, starts), lowest, _SHARED)
 
-    owned = reduce_by_key(
+    def count_by_owner(_: np.ndarray, tags: np.ndarray) -> Sequence:
+        return [[column] for column in np.unique(tags[tags != _SHARED], return_counts=True)]
+
+    def unlisted(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence[np.ndarray]]:
+        for tags, counts in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            yield tags.values.to_numpy().view(np.uint64), counts.values.to_numpy()
+
+    counted = int(share * (sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0))
+    by_bucket = reduce_by_key(
         texts.select("text"),
         extract=lambda batches: map(extract, chunks(batches)),
         values=[(np.int64, sole_owner)],
-        finish=lambda _, tags: np.unique(tags[tags != _SHARED], return_counts=True),
+        finish=count_by_owner,
+        schema="tags array<long>, counts array<int>",
+        expected_records=counted,
+    )
+    private = reduce_by_key(
+        keep(by_bucket),
+        extract=unlisted,
+        values=[(np.int64, np.add.reduceat)],
+        finish=lambda tags, counts: (tags.view(np.int64), counts),
         schema="tag long, private long",
-        expected_records=int(share * (sets.agg(F.sum(F.col("n_shingles") * F.col("copies"))).first()[0] or 0)),
+        expected_records=counted,
     )
-    private = owned.groupBy("tag").agg(F.sum("private").alias("private"))
     is_alone = F.col("n_shingles") - F.col("private") < _least_shared(F.col("n_shingles"), percent)
     has_own_tag = F.count("*").over(Window.partitionBy("tag")) == 1
     judged = sets.join(private, "tag", "left").withColumn("is_alone", is_alone & has_own_tag)
@@ -159,7 +177,8 @@ def _with_elements(candidates: DataFrame, texts: DataFrame, size: int) -> DataFr
         elements = list_array(bounds_of([len(found) for found in sets]), np.concatenate(sets).view(np.int64))
         return chunk["node"], chunk["copies"], elements
 
-    wanted = first_per_key(spread_join(texts, candidates, ROW_KEY, by=[]), ROW_KEY, ["node"])
+    likely, _ = sift(texts, candidates.select(*ROW_KEY))
+    wanted = first_per_key(likely.join(candidates, list(ROW_KEY)), ROW_KEY, ["node"])
     return map_chunks(wanted.select("node", "copies", "text"), fetch, "node long, copies long, elements array<long>")
 
 
