@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with
 the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+The stages that hand texts to Python while their result is written set the session to ``SMALL_BATCHES``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from ordermill.llm.decontamination import drop_contaminated
 from ordermill.llm.jaccard import drop_near_duplicates
 from ordermill.llm.packing import cut_into_pieces, place_pieces
 from ordermill.llm.queries import END_OF_TEXT_ID, default_tokenizer, read_table
+from ordermill.llm.scratch import SMALL_BATCHES, configure
 from ordermill.llm.secret_samples import labelled_samples
 from ordermill.llm.secret_scan import redact_secrets, train_models
 from ordermill.llm.toxicity import drop_toxic, fit_toxicity
@@ -21,6 +23,7 @@ from ordermill.storage import output_folder, write_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not. Without labels, all stay."""
+    configure(spark, SMALL_BATCHES)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -31,6 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or lightly edited. Null and empty texts stay."""
+    configure(spark, SMALL_BATCHES)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place. A null text is the end token alone."""
+    configure(spark, SMALL_BATCHES)
     pieces = cut_into_pieces(docs, default_tokenizer(), end_id=END_OF_TEXT_ID)
     return place_pieces(pieces).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
