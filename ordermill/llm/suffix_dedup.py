@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import GOLDEN, bounds_of, eight_bytes_at, mix, run_starts, unroll
 from ordermill.llm.scratch import Keep, scratch
 from ordermill.llm.text import ROW_KEY, keyed_texts, map_chunks, map_groups, utf8
+from ordermill.operators.repeats import sift
 from ordermill.operators.skew import first_per_key, spread_join
 from ordermill.storage import stage
 
@@ -88,7 +89,9 @@ def remove_repeats(docs: DataFrame, *, threshold: int = 200) -> DataFrame:
         return chunk["doc_id"], [len(text) for text in data], spans, list(map(_without, data, spans))
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_chunks(spread_join(texts, found, ROW_KEY, "left", by=[]), cut, schema)
+    likely, untouched = sift(texts, found.select(*ROW_KEY))
+    marked = likely.join(found, list(ROW_KEY), "left").unionByName(untouched, allowMissingColumns=True)
+    return map_chunks(marked, cut, schema)
 
 
 def _covered(runs: Sequence[dict], threshold: int) -> list[tuple[int, int]]:
@@ -181,7 +184,8 @@ def _collapse(segments: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     wanted = segments.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("bin", "start", "windows", "lead")).alias("wanted"))
-    once_each = first_per_key(texts.join(wanted, list(ROW_KEY)), ROW_KEY, ["doc_id"])
+    likely, _ = sift(texts, segments.select(*ROW_KEY))
+    once_each = first_per_key(likely.join(wanted, list(ROW_KEY)), ROW_KEY, ["doc_id"])
     listed = once_each.select(*ROW_KEY, F.col("text").cast("binary"), "wanted").select("*", F.inline("wanted"))
     data = F.col("text").substr(F.col("start") + 1, F.col("windows") - 1 + threshold)
     return listed.select("bin", *_RUN, "lead", data.alias("data"))
