@@ -14,19 +14,16 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ordermill.llm.text import phrase_hashes, split_words, text_function, utf8
+from ordermill.llm.text import phrase_hashes, plain_words, text_function
 
 # The benchmark text that is broadcast at once. A larger benchmark is searched in blocks of about this size.
 BLOCK_BYTES = 8 << 20
 
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(["edits", "item_id", "item_words", "end_word"], pa.int64())))
-_IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
 def fewest_edits(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -53,8 +50,7 @@ def fewest_edits(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of letters and digits in lower case, and each text's bounds in them."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-    words = split_words(utf8(plain), _IN_WORD)
+    words = plain_words(texts)
     return words.hashes(), words.bounds
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import GOLDEN, mix
-from ordermill.llm.text import chunks, map_batches, map_chunks, texts_of
+from ordermill.llm.text import chunks, map_batches, map_chunks, text_or_empty, texts_of
 
 UNDETERMINED = "und"
 # Bounds the prototypes, which are collected and broadcast.
@@ -123,7 +123,7 @@ def learn_prototypes(labelled: DataFrame, encoder: Encoder = Encoder()) -> Proto
                 totals[language] += vector.astype(np.int64)
         yield list(totals), list(totals.values())
 
-    rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    rows = labelled.select(F.col("lang").cast("string"), "text").dropna().withColumn("text", text_or_empty())
     sums = (
         map_batches(rows, bundle, "lang string, vector array<long>")
         .select("lang", F.posexplode("vector"))

@@ -27,15 +27,19 @@ NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 # Leads findings back to their text even where ids are null or repeated. Copies of a text don't share it.
 ROW_KEY = ("row_id", "text_hash")
 
+# Bytes of letters and digits, once the other characters beyond ASCII have been blanked out.
+_ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
+    """``text`` with null read as empty, and with the replacement character for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def texts_of(docs: DataFrame, *columns: Column | str) -> DataFrame:
-    """``doc_id``, any further ``columns``, and ``text`` with null read as empty."""
+    """``doc_id``, any further ``columns``, and ``text_or_empty`` as ``text``."""
     return docs.select(F.col("doc_id").cast("long"), *columns, text_or_empty().alias("text"))
 
 
@@ -153,6 +157,12 @@ def split_words(texts: Sequence[bytes], in_word: bytes = NOT_SPACE, fold_case: b
     return Words(data, starts, edges[1::2] - starts, bounds)
 
 
+def plain_words(texts: pa.Array, respelling: bytes | None = None) -> Words:
+    """The runs of letters and digits of any script, in lower case and after a ``respelling`` of single bytes."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
+    return split_words([text.translate(respelling) for text in utf8(lowered)], _ALPHANUMERIC)
+
+
 def phrase_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive words."""
     count = max(len(word_hashes) - size + 1, 0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import distinct
 from ordermill.llm.scratch import scratch
 from ordermill.llm.text import CHUNK_BYTES, map_chunks, text_function, texts_of
-from ordermill.llm.toxicity_features import Featurizer, plain_words, terms_of
+from ordermill.llm.toxicity_features import Featurizer, terms_of, unmasked_words
 
 FOLDS = 4
 # Bounds the lexicon, which is broadcast.
@@ -85,7 +85,7 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray) -> list[np.ndarray]:
     """The terms, their weights without each fold in turn, and their weights by all folds."""
 
     def count_documents(chunk: pa.RecordBatch) -> Sequence:
-        words = plain_words(chunk["text"])
+        words = unmasked_words(chunk["text"])
         kinds = terms_of(words)
         numbers, terms = pd.factorize(np.concatenate(kinds))
         owners = np.tile(np.repeat(np.arange(len(chunk)), words.counts), len(kinds))

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from ordermill.llm.arrays import bounds_of, list_array, unroll
-from ordermill.llm.text import Words, split_words, utf8
+from ordermill.llm.text import Words, plain_words, utf8
 
 # Common English insults and obscenities. They count whatever the labels teach, which helps where labels are few.
 SEED_INSULTS = """
@@ -48,14 +47,11 @@ _SEED_WEIGHT = 8.0
 # Characters that stand in for letters in disguised words, and those letters.
 _STAND_INS, _LETTERS = b"013457@$", b"oieastas"
 _UNMASK = bytes.maketrans(_STAND_INS, _LETTERS)
-_IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
-def plain_words(texts: pa.Array) -> Words:
-    """The words in lower case, without punctuation, and with stand-ins read as their letters."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " ")
-    return split_words([text.translate(_UNMASK) for text in utf8(lowered)], _IN_WORD)
+def unmasked_words(texts: pa.Array) -> Words:
+    """The plain words, with stand-ins read as their letters."""
+    return plain_words(texts, _UNMASK)
 
 
 def terms_of(words: Words) -> list[np.ndarray]:
@@ -67,13 +63,14 @@ class Featurizer:
     """Computes ``FEATURES`` with a lexicon of distinct ``terms`` and their ``weights``."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray):
-        seeds, self.pronouns = (terms_of(plain_words(pa.array([words])))[0] for words in (SEED_INSULTS, SECOND_PERSON))
+        listed = (unmasked_words(pa.array([words])) for words in (SEED_INSULTS, SECOND_PERSON))
+        seeds, self.pronouns = (terms_of(words)[0] for words in listed)
         lexicon = pd.concat([pd.Series(weights, terms), pd.Series(_SEED_WEIGHT, seeds)]).groupby(level=0).max()
         # Unknown terms are looked up at position -1.
         self.terms, self.weights = lexicon.index, np.append(lexicon.to_numpy(), 0)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
+        words = unmasked_words(texts)
         owners, positions = unroll(words.counts)
         # Texts lie far enough apart on this axis for no passage to span two of them.
         places = words.bounds[owners] + positions + owners * PASSAGE_WORDS
