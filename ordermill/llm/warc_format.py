@@ -87,16 +87,17 @@ class ByteSource:
         return self.size
 
 
-def salvage(source: ByteSource) -> Iterator[Record | Gap]:
+def salvage(source: ByteSource, *, inflated: bool = False) -> Iterator[Record | Gap]:
     """All sound records of a plain or gzipped archive, and the gaps between them, in file order.
 
     After a failed check the search for the next member or version line starts one byte on, since
-    nothing in a damaged record can be trusted, least of all its length.
+    nothing in a damaged record can be trusted, least of all its length. What has been ``inflated``
+    holds no further members.
     """
     offset, gap = 0, None
     while offset < source.size:
         try:
-            is_member = source.read(offset, len(_GZIP_START)) == _GZIP_START
+            is_member = not inflated and source.read(offset, len(_GZIP_START)) == _GZIP_START
             found, end = (_read_member if is_member else _read_record)(source, offset)
         except _Damaged as damage:
             gap = gap or Gap(offset, source.size, str(damage))
@@ -122,7 +123,8 @@ def _read_member(source: ByteSource, start: int) -> tuple[list[Record | Gap], in
         except zlib.error:
             raise _Damaged("bad_gzip") from None
         end += len(compressed) - len(inflater.unused_data)
-    return [replace(found, start=start, end=end) for found in salvage(ByteSource.of(b"".join(parts)))], end
+    content = salvage(ByteSource.of(b"".join(parts)), inflated=True)
+    return [replace(found, start=start, end=end) for found in content], end
 
 
 def _read_record(source: ByteSource, start: int) -> tuple[list[Record], int]:

@@ -80,6 +80,7 @@ def test_a_lost_response_leaves_a_gap_and_an_unresolved_revisit(spark, tmp_path)
         (RECORDS[1].replace(BLOCKS[1], BLOCKS[1].upper()), "bad_digest"),
         (gzip.compress(RECORDS[1])[:-8] + bytes(8), "bad_gzip"),
         (gzip.compress(RECORDS[1][:-30]), "truncated"),
+        (gzip.compress(gzip.compress(RECORDS[1])), "no_version_line"),
     ],
 )
 def test_each_failed_check_quarantines_just_its_bytes(damaged, reason):
