@@ -14,6 +14,8 @@ from functools import cache
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A local property, which the threads of ``run_together`` inherit.
+_BRIEF_FOLDER = "ordermill.briefFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +41,9 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
 
 
 def temporary_path(spark: SparkSession) -> str:
-    """A free path inside a fresh folder in the shared folder, which goes away when the application ends."""
+    """A free path in the shared folder. It goes away with the enclosing ``brief_staging``, or else the application."""
+    if brief := spark.sparkContext.getLocalProperty(_BRIEF_FOLDER):
+        return f"{brief}/{uuid.uuid4().hex}"
     path = output_folder(spark, None, "staged")
     file_system, folder = _resolve(spark, path)
     file_system.mkdirs(folder)
@@ -59,6 +63,19 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
+@contextmanager
+def brief_staging(spark: SparkSession) -> Iterator[None]:
+    """Tables staged within the block go when it ends, so that a long-running job piles none up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BRIEF_FOLDER)
+    with scratch_folder(spark) as folder:
+        context.setLocalProperty(_BRIEF_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_BRIEF_FOLDER, outer)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that refuses existing folders. Envelopes take a quarter of the space with zstd."""
     writer = rows.write.format("parquet")
@@ -82,7 +99,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for plans that read them repeatedly or iterate on them.
 
     Unlike a cache, the written table survives lost executors, has a known size and can be read
-    column by column. Its folder is made here and goes away when the application ends.
+    column by column. It lies at a ``temporary_path``.
     """
     return write_table(rows, temporary_path(rows.sparkSession))
 

@@ -17,7 +17,7 @@ from ordermill.functions.times import instant
 from ordermill.settings import Settings, folder_settings
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sources.streams import TopicFeed
-from ordermill.storage import output_folder
+from ordermill.storage import brief_staging, output_folder
 
 # Takes a micro-batch and a token that is the same whenever that batch is replayed.
 BatchWriter = Callable[[DataFrame, str], object]
@@ -69,7 +69,8 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}.{batch_id}")
+        with brief_staging(spark):
+            write(batch, f"{query_id}.{batch_id}")
         if compacting:
             compacting[batch_id % len(compacting)].compact(settings.compact_after)
 
