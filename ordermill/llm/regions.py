@@ -9,12 +9,15 @@ If y lies within the radius r of such an asker x, and q is the pivot nearest to
 So y need only answer in the regions whose pivot is at most 2r farther than its nearest: its window.
 Regions too large for a task are split by Spark, smaller ones inside their task. Pairs never become
 rows: a region reports how many partners each set has and which sets hang together.
+
+No pivot separates a crowd of near copies. But sets within r / 2 of one centre are all within r of each
+other, so such a *clique* is linked and counted without comparing any of its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,12 +27,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import bind
+from ordermill.functions.values import is_true
 from ordermill.llm.arrays import run_starts
 from ordermill.llm.scratch import Keep
 from ordermill.llm.text import map_groups
 from ordermill.operators.skew import spread_join
 
 PIVOTS = 6
+CENTRE_VOTERS = 15
 # A task takes regions up to this load: their sets' elements, plus a fixed amount for each set.
 TASK_LOAD = 1_000_000
 SET_LOAD = 1_000
@@ -39,7 +44,7 @@ LEAF_PAIRS = 256
 PROGRESS = 0.8
 
 _MEMBER = ("region", "asks", "answers", "node", "copies", "elements", "earlier")
-# Widens the windows beyond any rounding error. Links themselves are decided in whole numbers.
+# Widens windows and narrows cliques beyond any rounding error. Other links are decided in whole numbers.
 _SLACK = 1e-9
 _COLUMNS_AT_ONCE = 2_048
 
@@ -49,45 +54,102 @@ def join_regions(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
 
     A member has a ``node`` id, its distinct ``elements``, the number of ``copies`` it stands for, and the
     ``earlier`` regions that it is in as well; a pair counts only in the first region that it shares.
+    Regions are numbered from 0 up.
     Returns, possibly several times for a linked ``node``, copies of ``partners`` to be added up and a
     ``link`` that it shares with nodes of its component.
     """
     members = members.withColumns({"asks": F.lit(True), "answers": F.lit(True), "parent_load": F.lit(float("inf"))})
-    # No split can shrink a single set, so a few of any size fit.
-    load = F.least(F.size("elements") + SET_LOAD, F.lit(TASK_LOAD // 4))
-    fitting = []
-    while True:
-        loads = members.groupBy("region").agg(
-            F.sum(load).alias("load"),
-            F.sum(F.when(F.col("asks"), load)).alias("asking"),
-            F.sum(F.when(F.col("answers"), load)).alias("answering"),
-            (F.sum(load) > PROGRESS * F.max("parent_load")).alias("is_dense"),
-        )
-        heavy = keep(loads.where(F.col("load") > TASK_LOAD))
-        if heavy.isEmpty():
-            break
+    heavy, fitting, found = keep(_heavy_regions(members)), [], []
+    if not heavy.isEmpty():
+        cliques = keep(_cliques(spread_join(members, heavy, ["region"], "left_semi", by=["node"]), percent, keep))
+        found.append(_links_within(cliques))
+        members = keep(_without_pairs_of(cliques, members, keep))
+        heavy = keep(_heavy_regions(members))
+    while not heavy.isEmpty():
         sized = spread_join(members, heavy, ["region"], "left", by=["node"])
-        fitting += [sized.where(F.col("load").isNull()), _tiles(sized.where("is_dense"))]
-        members = keep(_split(sized.where(~F.col("is_dense")), percent, keep))
+        too_large = sized.dropna(subset=["asking", "answering"])
+        fitting += [sized.where(F.col("load").isNull()), _tiles(too_large.where("is_dense"))]
+        members = keep(_split(too_large.where("NOT is_dense"), percent, keep))
+        heavy = keep(_heavy_regions(members))
     regions = reduce(DataFrame.union, (rows.select(*_MEMBER) for rows in [*fitting, members]))
-    return map_groups(regions, "region", lambda rows: _join_batch(rows, percent), "node long, partners long, link long")
+    schema = "node long, partners long, link long"
+    return reduce(DataFrame.union, found, map_groups(regions, "region", partial(_join_batch, percent=percent), schema))
+
+
+def _heavy_regions(members: DataFrame) -> DataFrame:
+    """The regions that are too much for one task, their loads, and whether the last split failed to shrink them."""
+    # No split can shrink a single set, so a few of any size fit.
+    load = F.least(F.size("elements") + SET_LOAD, F.lit(TASK_LOAD // 4))
+    loads = members.groupBy("region").agg(
+        F.sum(load).alias("load"),
+        F.sum(F.when(F.col("asks"), load)).alias("asking"),
+        F.sum(F.when(F.col("answers"), load)).alias("answering"),
+        (F.sum(load) > PROGRESS * F.max("parent_load")).alias("is_dense"),
+    )
+    return loads.where(F.col("load") > TASK_LOAD)
+
+
+def _radius(percent: int) -> float:
+    return 1 - percent / 100
 
 
 def _window_width(percent: int) -> float:
-    return 2 * (1 - percent / 100) + _SLACK
+    return 2 * _radius(percent) + _SLACK
 
 
-def _split(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """One round of Voronoi partitioning of all these regions."""
+def _distance(other: Column) -> Column:
+    shared = F.size(F.array_intersect("elements", other))
+    return bind(shared, lambda both: 1 - both / (F.size("elements") + F.size(other) - both))
+
+
+def _drawn(members: DataFrame, count: int) -> DataFrame:
+    """The ``elements`` of so many askers of each ``region``, chosen by hash and before the shuffle."""
     draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "node")))
-    drawn = members.where("asks").select("region", draw.alias("draw"), "elements").where(F.col("draw") <= PIVOTS)
-    pivots = keep(drawn.groupBy("region").agg(F.collect_list("elements").alias("pivots")))
+    return members.where("asks").select("region", draw.alias("draw"), "elements").where(F.col("draw") <= count)
+
+
+def _cliques(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """The ``clique`` of each node near the centre of a region: the elements that most of a few members have."""
+    votes = _drawn(members, CENTRE_VOTERS).select("region", "draw", F.explode("elements").alias("element"))
+    tallied = votes.groupBy("region", "element").agg(F.count("*").alias("votes"), F.max("draw").alias("draw"))
+    common = tallied.withColumn("voters", F.max("draw").over(Window.partitionBy("region"))).where("2 * votes > voters")
+    centres = keep(common.groupBy("region").agg(F.collect_list("element").alias("centre")))
+    is_near = _distance(F.col("centre")) < _radius(percent) / 2 - _SLACK
+    near = spread_join(members, centres, ["region"], by=["node"]).where(is_near)
+    return near.groupBy("node", "copies").agg(F.min("region").alias("clique"))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("link"))
+    return spread_join(cliques, totals, ["clique"], by=["node"]).selectExpr("node", "total - copies", "link")
+
+
+def _without_pairs_of(cliques: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
+    """Let a clique count as an earlier region, and let each region's largest meet only the rest.
 
-    def distance(pivot: Column) -> Column:
-        shared = F.size(F.array_intersect("elements", pivot))
-        return bind(shared, lambda both: 1 - both / (F.size("elements") + F.size(pivot) - both))
+    For that the region becomes two. In one the rest asks everyone, in the other the clique asks the rest.
+    """
+    placed = members.select("region", "node").join(cliques, "node").groupBy("region", "clique").count()
+    largest = placed.where("count > 1").groupBy("region").agg(F.max_by("clique", "count").alias("largest"))
+    marked = spread_join(members, cliques.drop("copies"), ["node"], "left", by=[])
+    marked = spread_join(marked, keep(largest), ["region"], "left", by=["node"], sized_by=members)
+    is_inside, is_second = is_true(F.col("clique") == F.col("largest")), F.col("is_second")
+    halves = F.when(F.col("largest").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    return marked.withColumn("is_second", F.explode(halves)).withColumns(
+        {
+            "region": F.xxhash64("region", is_second),
+            "asks": is_inside == is_second,
+            "answers": ~(is_inside & is_second),
+            "earlier": F.array_compact(F.array_append("earlier", -1 - F.col("clique"))),
+        }
+    )
 
-    measured = spread_join(members, pivots, ["region"], by=["node"]).withColumn("away", F.transform("pivots", distance))
+
+def _split(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """One round of Voronoi partitioning of all these regions."""
+    pivots = keep(_drawn(members, PIVOTS).groupBy("region").agg(F.collect_list("elements").alias("pivots")))
+    with_pivots = spread_join(members, pivots, ["region"], by=["node"])
+    measured = with_pivots.withColumn("away", F.transform("pivots", _distance))
     nearest = F.array_min("away")
     cells = measured.select("*", F.posexplode("away").alias("pivot", "distance")).withColumns(
         {

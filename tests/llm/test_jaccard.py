@@ -29,6 +29,7 @@ def corpus() -> list[tuple]:
     texts = [
         *(" ".join(chain[at : at + 120]) for at in range(0, 280, 4)),
         *(edited(prose(3, 150), seed, seed % 5) for seed in range(60)),
+        *(edited(prose(4, 300), seed, 1 + seed // 25 * seed % 9) for seed in range(40)),
         *(f"{boilerplate} {prose(100 + seed, seed)}" for seed in range(40)),
         *(prose(200 + seed, 30, vocabulary=2) for seed in range(25)),
         *(" ".join(border[:length]) for length in range(1, 14)),
@@ -66,6 +67,12 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert in_order(kept.select("doc_id").collect()) == in_order([(0,), (2,), *(row[:1] for row in set(ODD_ROWS))])
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    crowd = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id) AS text")
+    classes = similarity_classes(crowd).groupBy("component_id", "n_links").count()
+    assert in_order(classes.collect()) == [(0, 29_999, 30_000)]
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
