@@ -18,6 +18,8 @@ from ordermill.llm.text import map_batches
 
 # The records that a task holds at once, on either side of the shuffle.
 RECORDS_AT_ONCE = 1_000_000
+# Each bucket has a task of its own, up to this many.
+MAX_TASKS = 1 << 16
 
 # Evenly spread unsigned 64-bit keys, followed by any value columns.
 Records = Sequence[np.ndarray]
@@ -71,8 +73,9 @@ def reduce_by_key(
         for _, packets in groupby(rows, key=lambda row: row[0]):
             yield finish(*merged([_columns_of(packet.as_buffer(), types) for _, packet in packets]))
 
-    packed = map_batches(rows, pack, "bucket long, packet binary")
-    return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), unpack, schema)
+    packed = map_batches(rows, pack, "bucket int, packet binary")
+    dealt = packed.repartitionById(min(buckets, MAX_TASKS), "bucket")
+    return map_batches(dealt.sortWithinPartitions("bucket"), unpack, schema)
 
 
 def _gathered(parts: Iterable[Records]) -> Iterator[list[Records]]:
