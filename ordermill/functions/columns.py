@@ -59,9 +59,14 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as SQL. Unusual text is spelt as bytes."""
+    return f"'{text}'" if text.isalnum() else f"string(X'{text.encode().hex()}')"
+
+
 def is_among(column: str, texts: Iterable[str]) -> Column:
-    """``isin`` for long lists, sent to the JVM as one string. Unusual text is spelt as bytes."""
-    literals = [f"'{text}'" if text.isalnum() else f"string(X'{text.encode().hex()}')" for text in texts]
+    """``isin`` for long lists, sent to the JVM as one string."""
+    literals = list(map(text_literal, texts))
     return F.expr(f"{quoted(column)} IN ({', '.join(literals)})") if literals else F.lit(False)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.columns import any_of, compute_constant, is_among
+from ordermill.functions.columns import constant, is_among, quoted, text_literal
 from ordermill.storage import broadcast_limit, is_small
 
 # A key with more rows than this is hot.
@@ -23,7 +23,7 @@ MAX_HOT_KEYS = 10_000
 MAX_LITERALS = 200
 # More values are filtered on as at most this many ranges, before the exact join.
 MAX_RANGES = 32
-_LONGEST_PREFIX = 24
+_PREFIX_LENGTHS = (*range(11), 12, 16, 24)
 
 Restriction = Callable[..., DataFrame]
 
@@ -91,11 +91,11 @@ def restriction_to(values: DataFrame) -> Restriction:
     values = values.dropna()
     if kind == "string" and len(literals := values.take(MAX_LITERALS + 1)) <= MAX_LITERALS:
         return lambda rows, column=name: rows.where(is_among(column, (text for (text,) in literals)))
-    size, ranges = _size_and_ranges(values.toDF("value"))
+    size, ranges = _size_and_ranges(values.toDF("value"), kind)
 
     def restrict(rows: DataFrame, column: str = name) -> DataFrame:
-        near = rows.where(any_of(F.col(column).between(*bounds) for bounds in ranges))
-        wanted = values.toDF(column)
+        within = (f"{quoted(column)} >= {low} AND {quoted(column)} <= {high}" for low, high in ranges)
+        near, wanted = rows.where(" OR ".join(["false", *within])), values.toDF(column)
         if size <= broadcast_limit(rows.sparkSession):
             return near.join(F.broadcast(wanted), column, "left_semi")
         return spread_join(near, wanted, [column], "left_semi", by=rows.columns)
@@ -103,22 +103,30 @@ def restriction_to(values: DataFrame) -> Restriction:
     return restrict
 
 
-def _size_and_ranges(values: DataFrame) -> tuple[int, list[tuple[Column, Column]]]:
-    """The bytes of all values, and at most ``MAX_RANGES`` ranges that hold them: one for each leading text.
+def _size_and_ranges(values: DataFrame, kind: str) -> tuple[int, list[tuple[str, str]]]:
+    """The bytes of all values, and as SQL the ends of at most ``MAX_RANGES`` ranges that hold them.
 
-    The length of that text is the greatest that few enough ranges result from. Any that the estimate
-    didn't foresee are joined to the last.
+    Values are grouped by their leading text, at the greatest length that gives few enough groups.
     """
-    text, lengths = F.col("value").cast("string"), range(1, _LONGEST_PREFIX + 1)
-    prefixes = values.select(text.alias("text"), F.explode(F.lit(list(lengths))).alias("length"))
-    variety = F.approx_count_distinct(F.left("text", "length"))
-    measured = prefixes.groupBy("length").agg(variety, F.sum(F.octet_length("text"))).collect()
-    length = max((length for length, kinds, _ in measured if kinds <= MAX_RANGES), default=0)
-    clusters = values.groupBy(text.substr(1, length)).agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    first = clusters.orderBy("low").limit(MAX_RANGES).agg(F.sort_array(F.collect_list(F.struct("low", "high"))))
-    found, bounds = compute_constant(values.agg(F.max("value").alias("highest")).withColumn("ranges", first.scalar()))
-    lows, highs = ([bounds["ranges"][at][end] for at in range(len(found["ranges"]))] for end in ("low", "high"))
-    return measured[0][2] if measured else 0, list(zip(lows, [*highs[:-1], bounds["highest"]]))
+
+    def spelt(value: Column) -> Column:
+        return (F.unix_micros(value) if kind == "timestamp" else value).cast("string")
+
+    def literal(text: str) -> str:
+        return f"timestamp_micros({text})" if kind == "timestamp" else f"CAST({text_literal(text)} AS {kind})"
+
+    text = spelt(F.col("value"))
+    clusters = (
+        values.withColumn("length", F.explode(constant(_PREFIX_LENGTHS, "array<int>")))
+        .groupBy("length", F.left(text, "length").alias("prefix"))
+        .agg(F.sum(F.octet_length(text)), spelt(F.min("value")), spelt(F.max("value")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("length").orderBy("prefix")))
+        .where(F.col("rank") <= MAX_RANGES + 1)
+        .collect()
+    )
+    length = max(set(_PREFIX_LENGTHS) - {row.length for row in clusters if row.rank > MAX_RANGES})
+    chosen = [row[2:5] for row in clusters if row.length == length]
+    return sum(size for size, _, _ in chosen), [(literal(low), literal(high)) for _, low, high in chosen]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
