@@ -58,22 +58,22 @@ def parse_envelope(text: Column, after: DataType, before: DataType = NO_FIELDS)
     It also reads on past a part of the wrong type, as it should, but past some broken syntax too.
     The few texts in which it met either are checked again by a strict reader. Numbers keep their text.
     """
-    framed = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     element = envelope_schema(after, before).add(_END_MARK, BooleanType())
-    schema = StructType().add("parts", ArrayType(element)).add("flawed", StringType())
+    schema = StructType().add("marked", BooleanType()).add("parts", ArrayType(element)).add("flawed", StringType())
+
+    def framed(marked: str) -> Column:
+        return F.concat(F.lit(f'{{"marked":{marked},"parts":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
 
     def unframe(frame: Column) -> Column:
-        parts, flawed = frame["parts"], frame["flawed"]
+        parts, flawed, first = frame["parts"], frame["flawed"], F.get(frame["parts"], 0)
         is_one_value = (F.size(parts) == 2) & F.get(parts, 1)[_END_MARK]
         is_well_formed = flawed.isNull() | F.json_object_keys(flawed).isNotNull()
-        return F.when(is_one_value & is_well_formed, F.get(parts, 0))
-
-    def read(has_fraction: Column) -> Column:
-        marked = F.regexp_replace(framed, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-        envelope = bind(F.from_json(F.when(has_fraction, marked).otherwise(framed), schema, _READER_OPTIONS), unframe)
-        return bind(envelope, lambda value: F.when(has_fraction, _unmarked(value, element)).otherwise(value))
+        envelope = F.when(frame["marked"], _unmarked(first, element)).otherwise(first)
+        return F.when(is_one_value & is_well_formed, envelope)
 
-    return bind(text.rlike(_MAY_HOLD_FRACTION), read)
+    quoted = F.regexp_replace(framed("true"), _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    prepared = F.when(text.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(framed("false"))
+    return bind(F.from_json(prepared, schema, _READER_OPTIONS), unframe)
 
 
 def _unmarked(value: Column, kind: DataType) -> Column:
