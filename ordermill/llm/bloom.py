@@ -37,6 +37,7 @@ Levels = Callable[[np.ndarray], np.ndarray]
 
 # The blocks that are in memory at once on their way into a broadcast.
 _BLOCKS_AT_ONCE = 1 << 17
+_REMEMBERED_KEYS, _FREQUENT_LEVEL = 1 << 20, 6
 _LEVEL_SALTS = np.arange(MAX_LEVEL + 1, dtype=np.uint64) * GOLDEN
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _BIT_PAIRS = np.bitwise_or.outer(_BITS, _BITS).ravel()
@@ -59,9 +60,10 @@ def probe(words: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray
     levels = np.zeros(len(keys), np.int8)
     present, firsts = np.arange(len(keys)), blocks * BLOCK_WORDS
     for level in range(1, MAX_LEVEL + 1):
-        starts = firsts[present]
-        hits = [words[starts + word] & bits == bits for word, bits in _event_bits(keys[present], level)]
-        present = present[np.all(hits, axis=0)]
+        starts, is_hit = firsts[present], np.ones(len(present), bool)
+        for word, bits in _event_bits(keys[present], level):
+            is_hit &= words.take(starts + word) & bits == bits
+        present = present[np.flatnonzero(is_hit)]
         if not len(present):
             break
         levels[present] = level
@@ -113,17 +115,7 @@ class FrequencyFilter:
                     words[rows["block"].to_numpy() - first] = _words_of(rows["bits"]).reshape(-1, BLOCK_WORDS)
                 file.write(words.ravel().view(np.uint8))
         spark.sparkContext.addFile(uri)
-
-        def open_filter() -> Levels:
-            mapped = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
-
-            def levels(keys: np.ndarray) -> np.ndarray:
-                numbers, once_each = pd.factorize(keys)
-                return probe(mapped, layout.blocks_of(once_each), once_each)[numbers]
-
-            return levels
-
-        return open_filter
+        return lambda: _prober(np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r")), layout)
 
     def join_levels(self, queries: DataFrame, by: Sequence[str]) -> DataFrame:
         """The queries whose ``key`` is present, with its ``level``. The columns ``by`` spread a hot key's rows."""
@@ -138,6 +130,25 @@ class FrequencyFilter:
         return map_batches(met, answer, f"{queries.schema.toDDL()}, level byte").where("level > 0")
 
 
+def _prober(words: np.ndarray, layout: Layout) -> Levels:
+    """Frequent keys take the most probes and are asked for most often, so their levels are remembered."""
+    # No key belongs in the slot that it starts out in.
+    known_keys, known_levels = ~np.arange(_REMEMBERED_KEYS), np.zeros(_REMEMBERED_KEYS, np.int8)
+
+    def levels_of(asked: np.ndarray) -> np.ndarray:
+        slots = asked & _REMEMBERED_KEYS - 1
+        levels, unknown = known_levels[slots], np.flatnonzero(known_keys[slots] != asked)
+        numbers, keys = pd.factorize(asked[unknown])
+        found = probe(words, layout.blocks_of(keys), keys)
+        levels[unknown] = found[numbers]
+        frequent = np.flatnonzero(found >= _FREQUENT_LEVEL)
+        slots, firsts = np.unique(keys[frequent] & _REMEMBERED_KEYS - 1, return_index=True)
+        known_keys[slots], known_levels[slots] = keys[frequent[firsts]], found[frequent[firsts]]
+        return levels
+
+    return levels_of
+
+
 def build_filter(counts: DataFrame, bits_per_event: int = 16) -> FrequencyFilter:
     """Store the positive ``count`` of each distinct, evenly spread 64-bit ``key``.
 
