@@ -146,7 +146,7 @@ def _without_pairs_of(cliques: DataFrame, members: DataFrame, keep: Keep) -> Dat
 
 
 def _split(members: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """One round of Voronoi partitioning of all these regions."""
+    """One level of Voronoi partitioning of all these regions."""
     pivots = keep(_drawn(members, PIVOTS).groupBy("region").agg(F.collect_list("elements").alias("pivots")))
     with_pivots = spread_join(members, pivots, ["region"], by=["node"])
     measured = with_pivots.withColumn("away", F.transform("pivots", _distance))
