@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -67,8 +69,8 @@ def map_batches(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        yield from (pa.record_batch(list(columns), schema=arrow_schema) for columns in compute(batches))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -108,10 +110,18 @@ def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_
         compute = prepare()
         for texts in batches:
             yield pa.concat_arrays([compute(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
+        _release_memory()
 
     return F.arrow_udf(run, result_type)(text_or_empty())
 
 
+def _release_memory() -> None:
+    """Hand a finished task's memory back to the system. The allocators of an idle worker would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
