@@ -1,19 +1,38 @@
-"""On its first day a system has no rows at all. No job may fail on that."""
+"""On its first day a system has no rows at all. No job may fail on that, or change its columns."""
+
+import tomllib
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from ordermill.catalog import jobs
 from tests.support.builders import write_data_dir
 from tests.support.compare import run_ahead
 
+PROMISED = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     data_dir, by_name = write_data_dir(tmp_path_factory.mktemp("empty")), jobs()
-    with run_ahead(request, lambda name: by_name[name](spark, data_dir).collect()) as started:
+
+    def run(name):
+        result = by_name[name](spark, data_dir)
+        return result.collect(), result.schema
+
+    with run_ahead(request, run) as started:
         yield started
 
 
 @pytest.mark.parametrize("name", jobs())
 def test_job_returns_nothing(results, name):
-    assert results[name].result() == []
+    rows, _ = results[name].result()
+    assert rows == []
+
+
+@pytest.mark.parametrize("name", PROMISED["jobs"])
+def test_job_has_its_promised_columns_and_types(results, name):
+    _, schema = results[name].result()
+    promised = StructType.fromDDL(PROMISED["jobs"][name].format(golden=PROMISED["golden"]))
+    assert schema.simpleString() == promised.simpleString()

@@ -41,6 +41,23 @@ def test_optional_settings_take_effect():
     assert example('# order = "arrival"', 'order = "sequence"').order == SEQUENCE_ORDER
     assert example("# keys.EKKO", "keys.EKKO").tables[0].key == ("mandt", "ebeln")
     assert example("# fields.EKPO", "fields.EKPO").fields["EKPO"] == ["ZZ_COLD_CHAIN"]
+    (added,) = example("# added.EKES", "added.EKES").added_tables
+    assert (added.key, list(dict(added.typed))) == (("ebeln", "ebelp", "etens"), ["menge", "eindt"])
+    assert example("# [publish]\n# golden", "[publish]\ngolden").targets["golden"].location == "/data/published/golden"
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "problem"),
+    [
+        ("# added.EKES", "added.EKPO", "must be a new table"),
+        ('# added.EKES = { key = ["EBELN", ', "added.EKES = { key = [", "with EBELN in its key"),
+        ("# [publish]\n# golden", "[publish]\nsilver", "publish.silver is not a table"),
+        ("# [publish]", "[publish]\nEKKO.block_digits = 7", "at most 6; publish.EKKO.table is required"),
+    ],
+)
+def test_added_tables_and_targets_are_checked(old, new, problem):
+    with pytest.raises(SettingsError, match=problem):
+        example(old, new)
 
 
 @pytest.mark.parametrize(
