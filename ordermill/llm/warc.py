@@ -111,8 +111,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Salvage the ``*.warc`` and ``*.warc.gz`` files under a folder, as rows of ``ENTRY_SCHEMA``.
 
     A sound record has a null ``damage``. Each quarantined gap is logged and gives a row with nothing but
-    its ``path``, its bytes ``start`` to ``end`` and the failed check as ``damage``. Files are streamed,
-    one gzip member or record at a time. A folder without archives gives no rows.
+    its ``path``, its bytes ``start`` to ``end`` and the failed check as ``damage``. Files are streamed a
+    record at a time, even those gzipped as a whole. A folder without archives gives no rows.
     """
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
     files = spark.read.format("binaryFile").options(**options).load(folder).select(F.col("_metadata.file_path"))

@@ -6,7 +6,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from copy import deepcopy
 from dataclasses import dataclass, replace
 
 BLANK_LINE = b"\r\n\r\n"
@@ -87,6 +89,71 @@ class ByteSource:
         return self.size
 
 
+class _Inflater:
+    """A place in a gzip member: the ``offset`` reached in the file and the ``position`` in the content."""
+
+    def __init__(self, offset: int):
+        self.offset, self.position, self.state = offset, 0, zlib.decompressobj(wbits=31)
+
+    def advance(self, source: ByteSource, at_most: int) -> bytes:
+        """Some more content. A step that fails is halved, so that all before the damaged byte comes out."""
+        step = _INFLATE_STEP
+        while step:
+            compressed, state = source.read(self.offset, step), self.state.copy()
+            try:
+                content = state.decompress(compressed, at_most)
+            except zlib.error:
+                step //= 2
+                continue
+            if not compressed and not content:
+                raise _Damaged("truncated")
+            self.offset += len(compressed) - len(state.unused_data if state.eof else state.unconsumed_tail)
+            self.position, self.state = self.position + len(content), state
+            return content
+        raise _Damaged("bad_gzip")
+
+
+class _Member:
+    """Random access to the ``size`` bytes that a gzip member gives before its ``end`` or its first ``damage``.
+
+    A whole archive may be one member, so only its first buffer is kept. After each buffer the inflater's
+    state is noted, at a hundredth of the size, and a later read inflates again from there.
+    """
+
+    def __init__(self, source: ByteSource, start: int):
+        self.source, self.start, self.marks, self.damage = source, start, [], None
+        inflater, first_parts = _Inflater(start), []
+        try:
+            while not inflater.state.eof:
+                content = inflater.advance(source, BUFFER_BYTES)
+                if not self.marks:
+                    first_parts.append(content)
+                if inflater.position >= (len(self.marks) + 1) * BUFFER_BYTES:
+                    self.marks.append(deepcopy(inflater))
+        except _Damaged as damage:
+            self.damage = str(damage)
+        self.head, self.size, self.end = b"".join(first_parts), inflater.position, inflater.offset
+
+    def seek(self, position: int) -> _Inflater:
+        passed = bisect_right(self.marks, position, key=lambda mark: mark.position)
+        inflater = deepcopy(self.marks[passed - 1]) if passed else _Inflater(self.start)
+        while inflater.position < position:
+            inflater.advance(self.source, position - inflater.position)
+        return inflater
+
+    def read_at(self, length: int, position: int) -> bytes:
+        if position + length <= len(self.head):
+            return self.head[position : position + length]
+        inflater, parts = self.seek(position), []
+        while missing := position + length - inflater.position:
+            parts.append(inflater.advance(self.source, missing))
+        return b"".join(parts)
+
+
+# What was read, where it ends, and the check that fails right there, if one does.
+_Reading = tuple[Iterable[Record | Gap], int, str | None]
+
+
 def salvage(source: ByteSource, *, inflated: bool = False) -> Iterator[Record | Gap]:
     """All sound records of a plain or gzipped archive, and the gaps between them, in file order.
 
@@ -98,7 +165,7 @@ def salvage(source: ByteSource, *, inflated: bool = False) -> Iterator[Record |
     while offset < source.size:
         try:
             is_member = not inflated and source.read(offset, len(_GZIP_START)) == _GZIP_START
-            found, end = (_read_member if is_member else _read_record)(source, offset)
+            found, end, failed = (_read_member if is_member else _read_record)(source, offset)
         except _Damaged as damage:
             gap = gap or Gap(offset, source.size, str(damage))
             offset = source.next_restart(offset + 1)
@@ -106,28 +173,29 @@ def salvage(source: ByteSource, *, inflated: bool = False) -> Iterator[Record |
         if gap:
             yield replace(gap, end=offset)
         yield from found
-        offset, gap = end, None
+        offset, gap = end, Gap(end, source.size, failed) if failed else None
     if gap:
         yield gap
 
 
-def _read_member(source: ByteSource, start: int) -> tuple[list[Record | Gap], int]:
-    """What a gzip member holds, all of it placed at the member's bytes."""
-    inflater, parts, end = zlib.decompressobj(wbits=31), [], start
-    while not inflater.eof:
-        compressed = source.read(end, _INFLATE_STEP)
-        if not compressed:
-            raise _Damaged("truncated")
-        try:
-            parts.append(inflater.decompress(compressed))
-        except zlib.error:
-            raise _Damaged("bad_gzip") from None
-        end += len(compressed) - len(inflater.unused_data)
-    content = salvage(ByteSource.of(b"".join(parts)), inflated=True)
-    return [replace(found, start=start, end=end) for found in content], end
-
+def _read_member(source: ByteSource, start: int) -> _Reading:
+    """What a gzip member holds, all of it placed at the member's sound bytes.
 
-def _read_record(source: ByteSource, start: int) -> tuple[list[Record], int]:
+    A damaged member counts as sound up to the last record after which another one begins. Those
+    records stand on their own checks, as in a plain file.
+    """
+    member = _Member(source, start)
+    content, end = ByteSource(member.read_at, member.size), member.end
+    if member.damage:
+        ends = (found.end for found in salvage(content, inflated=True) if isinstance(found, Record))
+        sound = max((at for at in ends if _VERSION_LINE.match(content.read(at, _LONGEST_MARK))), default=0)
+        if not sound:
+            raise _Damaged(member.damage)
+        content, end = ByteSource(member.read_at, sound), member.seek(sound).offset
+    return (replace(found, start=start, end=end) for found in salvage(content, inflated=True)), end, member.damage
+
+
+def _read_record(source: ByteSource, start: int) -> _Reading:
     head = source.read(start, MAX_HEADER_BYTES)
     if not (version := _VERSION_LINE.match(head)):
         raise _Damaged("no_version_line")
@@ -145,7 +213,7 @@ def _read_record(source: ByteSource, start: int) -> tuple[list[Record], int]:
     block = bytes(source.read(block_start, length))
     if not _matches_digest(block, headers.get("warc-block-digest", "")):
         raise _Damaged("bad_digest")
-    return [Record(start, end, headers, block)], end
+    return [Record(start, end, headers, block)], end, None
 
 
 def _parse_headers(text: str) -> dict[str, str]:

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from itertools import accumulate
 
 import pytest
@@ -106,3 +108,43 @@ def test_every_untouched_record_survives_and_every_byte_is_accounted_for(gzipped
     untouched = {block for block, start, end in zip(BLOCKS, ends, ends[1:]) if end <= at or start >= at + len(noise)}
     assert untouched <= {entry.block for entry in found if isinstance(entry, Record)} <= set(BLOCKS)
     assert [0, *(entry.end for entry in found)] == [*(entry.start for entry in found), len(data)]
+
+
+@pytest.mark.parametrize("buffer_bytes", [700, 1 << 20])
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("later", [[], BLOCKS[:1]])
+def test_a_cut_off_member_gives_its_earlier_records_once(monkeypatch, buffer_bytes, level, later):
+    monkeypatch.setattr(warc_format, "BUFFER_BYTES", buffer_bytes)
+    blocks = [prose(seed, 80).encode() for seed in range(100, 200)]
+    records = [record_bytes({"WARC-Type": "resource"}, block) for block in blocks]
+    deflater = zlib.compressobj(level, wbits=31)
+    cut_off = deflater.compress(b"".join(records)[:-200]) + deflater.flush(zlib.Z_SYNC_FLUSH)
+    found = list(salvage(ByteSource.of(cut_off + gzip.compress(RECORDS[0]) * len(later))))
+    assert [entry.block for entry in found if isinstance(entry, Record)] == blocks[:-1] + later
+    (gap,) = (entry for entry in found if isinstance(entry, Gap))
+    assert gap == Gap(found[0].end, len(cut_off), "bad_gzip" if later else "truncated")
+    assert 0 < gap.end - gap.start < len(records[-1])
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.sampled_from([30, 400, 1 << 20]), st.floats(0, 1), st.binary(min_size=1, max_size=20))
+def test_noise_in_a_shared_member_invents_no_record_and_spares_the_next(buffer_bytes, place, noise):
+    member = gzip.compress(b"".join(RECORDS[:-1]), mtime=0)
+    at = int(place * (len(member) - len(noise)))
+    data = member[:at] + noise + member[at + len(noise) :] + gzip.compress(RECORDS[-1], mtime=0)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc_format, "BUFFER_BYTES", buffer_bytes)
+        blocks = [entry.block for entry in salvage(ByteSource.of(data)) if isinstance(entry, Record)]
+    assert blocks == [block for block in BLOCKS if block in blocks] and BLOCKS[-1] in blocks
+
+
+def test_an_archive_gzipped_as_a_whole_is_never_in_memory_at_once():
+    record = record_bytes({"WARC-Type": "resource"}, BLOCKS[0] * 500)
+    count = (128 << 20) // len(record)
+    data = gzip.compress(record * count, 1)
+    tracemalloc.start()
+    try:
+        assert sum(isinstance(entry, Record) for entry in salvage(ByteSource.of(data))) == count
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()
