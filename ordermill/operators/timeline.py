@@ -28,7 +28,7 @@ from ordermill.operators.golden import (
     is_transfer,
 )
 from ordermill.operators.mirrors import row_id, typed_rows, union_all
-from ordermill.operators.ordered import previous, scan_in_order, sum_before
+from ordermill.operators.ordered import last_before, max_before, previous, scan_in_order, sum_before
 from ordermill.operators.skew import last_per_key, spread_join
 from ordermill.session import run_together
 from ordermill.storage import stage
@@ -75,19 +75,12 @@ def _last_writes(refreshes: DataFrame, headers: DataFrame, history: DataFrame) -
     """Per delivery document, the last ``tick`` of its order's ``refreshes`` at which it yields rows."""
     ticks = refreshes.withColumn("tick", F.explode(F.array("tick", F.lit(FOREVER))))
     header_states = headers.select("ebeln", "tick", is_true(is_transfer()).alias("qualifies"))
-    in_time = _in_time(HEADERS.key)
-    writing = F.when(F.col("qualifies") & (F.col("tick") > BEGINNING), F.col("tick"))
+    moments = union_all([ticks, header_states]).groupBy("ebeln", "tick").agg(F.max("qualifies").alias("qualifies"))
+    moments = scan_in_order(moments, HEADERS.key, ["tick"], qualified=last_before(F.col("qualifies")))
+    writing = F.when(F.coalesce("qualifies", "qualified") & (F.col("tick") > BEGINNING), F.col("tick"))
     # A delivery ends at a refresh or never, so this has a row for the end of each.
-    last_write_before = (
-        union_all([ticks, header_states])
-        .groupBy("ebeln", "tick")
-        .agg(F.max("qualifies").alias("qualifies"))
-        .withColumn("qualifies", F.last("qualifies", ignorenulls=True).over(in_time))
-        .select(
-            "ebeln",
-            F.col("tick").alias("until"),
-            F.max(writing).over(in_time.rowsBetween(Window.unboundedPreceding, -1)).alias("written"),
-        )
+    last_write_before = scan_in_order(moments, HEADERS.key, ["tick"], written=max_before(writing)).select(
+        "ebeln", F.col("tick").alias("until"), "written"
     )
     delivering = stage(_delivery_intervals(history))
     return (

@@ -10,7 +10,7 @@ from ordermill.functions.times import DAY, HOUR, day_number, plus_seconds, windo
 from ordermill.model import ARRIVAL_ORDER, HEADERS, INSERT, ITEMS, MESSAGE_ID, TABLE_NAMES, column_of
 from ordermill.operators.messages import image_value, is_routed, is_stored, parse_changes, parse_messages
 from ordermill.operators.mirrors import union_all
-from ordermill.operators.ordered import last_before, scan_in_order
+from ordermill.operators.ordered import last_before, max_before, scan_in_order, sum_before
 from ordermill.operators.skew import restriction_to
 from ordermill.operators.tallies import message_count, tally
 from ordermill.sinks.keyed_table import TOMBSTONE, KeyedTable
@@ -119,15 +119,13 @@ def order_change_sessions_stream(
         return tallies.groupBy("ebeln", "pane").agg(*span, message_count().alias("changes"), tables).drop("pane")
 
     def joined(stretches: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("ebeln").orderBy("first_at")
-        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            stretches.withColumn("after_pause", F.col("first_at") > plus_seconds(reached, gap_seconds))
-            .withColumn("session", F.count_if("after_pause").over(in_time))
-            .groupBy("ebeln", "session")
-            .agg(*span, F.sum("changes").alias("changes"), tables)
-            .drop("session")
-        )
+        start, *totals = *span, F.sum("changes").alias("changes"), tables
+        starts = stretches.groupBy(key).agg(*totals)
+        reaching = scan_in_order(starts, ["ebeln"], ["first_at"], reached=max_before(F.col("last_at")))
+        pause = F.when(F.col("first_at") > plus_seconds("reached", gap_seconds), 1).otherwise(0)
+        counted = scan_in_order(reaching, ["ebeln"], ["first_at"], pauses=sum_before(pause))
+        session = (F.col("pauses") + pause).alias("session")
+        return counted.groupBy("ebeln", session).agg(start, *totals).drop("session")
 
     def revise(sessions: KeyedTable, before: DataFrame, after: DataFrame) -> DataFrame:
         def by_day(stretches: DataFrame, margin: int) -> DataFrame:
