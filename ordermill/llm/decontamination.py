@@ -9,18 +9,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ordermill.llm.text import phrase_hashes, plain_words, text_function
+from ordermill.llm.scratch import scratch
+from ordermill.llm.text import ROW_KEY, phrase_hashes, plain_words, row_key, text_function, text_or_empty
+from ordermill.operators.repeats import sift
+from ordermill.storage import stage
 
-# The benchmark text that is broadcast at once. A larger benchmark is searched in blocks of about this size.
+# The benchmark text that is broadcast at once. A larger benchmark takes a pass for each block of about this size.
 BLOCK_BYTES = 8 << 20
 
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(["edits", "item_id", "item_words", "end_word"], pa.int64())))
@@ -114,37 +119,58 @@ def _verify(item: list[int], words: np.ndarray, starts: Sequence[int], budget: i
     return min((edits, first + end) for (edits, end), first in found)
 
 
-def benchmark_matches(benchmark: DataFrame, *, error_percent: int = 20, min_words: int = 6) -> Column:
-    """For the column ``text``, its closest match with each item of ``benchmark`` (``item_id``, ``text``).
+def _search(index: Broadcast) -> Column:
+    return text_function(lambda: _Searcher(*index.value).search, from_arrow_type(_MATCHES).simpleString())
 
-    An item matches where inserting, deleting or replacing at most ``error_percent`` of its words makes
-    it a stretch of the text; case and punctuation don't count. The array is sorted, fewest ``edits``
-    first and ties by ``item_id``. Repeated items count once. Null items, and those of fewer than
-    ``min_words`` words, are everyday phrases rather than evidence and match nothing.
-    """
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, min_words: int) -> DataFrame:
+    """Each whole ``row`` as a struct, with its sorted ``matches``. Only one block is broadcast at a time."""
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99.")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    row = F.struct("*").alias("row")
+
+    def broadcast(chosen: DataFrame) -> Broadcast:
+        readable = chosen.select("item_id", text_or_empty().alias("text"))
+        return docs.sparkSession.sparkContext.broadcast(_index(readable.toArrow(), error_percent, min_words))
+
+    if blocks == 1:
+        return docs.select(row, F.sort_array(_search(broadcast(items))).alias("matches"))
+    with scratch(docs.sparkSession) as keep:
+        items, passes = keep(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))), []
+        for block in range(blocks):
+            index = broadcast(items.where(F.col("block") == block))
+            hits = docs.select(*row_key(), _search(index).alias("matches")).where(F.size("matches") > 0)
+            passes.append(keep(hits.distinct()))
+            index.destroy()
+        gathered = F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches")
+        found = stage(reduce(DataFrame.union, passes).groupBy(*ROW_KEY).agg(gathered))
+    likely, clean = sift(docs.select(*row_key(), row), found.select(*ROW_KEY))
+    marked = likely.join(found, list(ROW_KEY), "left").unionByName(clean, allowMissingColumns=True)
+    return marked.select("row", F.coalesce("matches", F.array()).alias("matches"))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, min_words: int = 6
+) -> DataFrame:
+    """``doc_id``, ``contaminated`` and the closest ``matches`` with the items of ``benchmark`` (``item_id``, ``text``).
 
-    def search(block: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = benchmark.sparkSession.sparkContext.broadcast(_index(chosen.toArrow(), error_percent, min_words))
-        return text_function(lambda: _Searcher(*index.value).search, from_arrow_type(_MATCHES).simpleString())
-
-    return F.sort_array(F.concat(*map(search, range(blocks))))
-
-
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """``doc_id``, ``contaminated`` and the ``matches`` of ``benchmark_matches``. The documents aren't shuffled.
+    An item matches where inserting, deleting or replacing at most ``error_percent`` of its words makes
+    it a stretch of the text; case and punctuation don't count. The array is sorted, fewest ``edits``
+    first and ties by ``item_id``. Repeated items count once. Null items, and those of fewer than
+    ``min_words`` words, are everyday phrases rather than evidence and match nothing.
 
     Every row is answered, also with a null or repeated id. Null and empty texts are clean, as are all
-    texts if the benchmark is empty. Texts of any length are searched whole.
+    texts if the benchmark is empty. Texts of any length are searched whole. A benchmark of one block
+    needs no shuffle; with more, only the documents that may have a match are shuffled.
     """
-    found = docs.select("doc_id", benchmark_matches(benchmark, **options).alias("matches"))
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    found = _with_matches(docs.select("doc_id", "text"), benchmark, error_percent, min_words)
+    return found.select("row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The documents that match no item, with all their columns."""
-    return docs.where(F.size(benchmark_matches(benchmark, **options)) == 0)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, error_percent: int = 20, min_words: int = 6
+) -> DataFrame:
+    """The documents in which ``find_contamination`` finds no item, with all their columns."""
+    return _with_matches(docs, benchmark, error_percent, min_words).where(F.size("matches") == 0).select("row.*")

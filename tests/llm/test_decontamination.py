@@ -44,7 +44,9 @@ def test_matches_equal_those_of_comparing_everything(spark, monkeypatch, block_b
     assert in_order(found) == expected and 20 < sum(row.contaminated for row in found) < 72
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_odd_rows_and_items(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     question = "Which river flows through the old town of Örebro?"
     items = [(1, question), (1, question), (2, None), (3, ""), (4, "ka"), (None, prose(7, 10))]
     leaks = [(1, f"{prose(1, 30_000)} “WHICH river\nflows—through the old town of örebro”"), (2, prose(7, 10))]
@@ -64,3 +66,21 @@ def test_every_verbatim_item_of_the_sample_corpus_is_found_without_a_shuffle(spa
     found = benchmark_contamination(spark, data_root / "sf0.01")
     assert "Exchange" not in plan_of(found)
     assert verbatim and verbatim <= {(row.doc_id, match.item_id) for row in found.collect() for match in row.matches}
+
+
+def test_passes_lead_matches_back_to_rows_that_share_an_id_and_keep_no_index(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    items = [(seed, prose(seed, 12)) for seed in range(3)]
+    both = f"{items[0][1]} {items[1][1]}"
+    rows = [(1, both), (1, both), (1, "clean"), (None, items[2][1]), (None, "clean"), (0, items[2][1])]
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert "EvalPython" not in plan_of(found)
+    expected = [(1, [0, 1]), (1, [0, 1]), (1, []), (None, [2]), (None, []), (0, [2])]
+    assert in_order(found.select("doc_id", "matches.item_id").collect()) == in_order(expected)
+
+
+def test_an_item_with_bytes_that_are_not_utf8_still_matches(spark):
+    # The item is corrupted on purpose.
+    items = spark.createDataFrame([(1, prose(1, 10).encode() + b" \xff")], "item_id long, text binary")
+    found = find_contamination(documents(spark, [(7, prose(1, 10))]), items.selectExpr("item_id", "string(text) text"))
+    assert found.collect() == [(7, True, [(0, 1, 10, 10)])]
