@@ -2,11 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with
 the tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-The stages that hand texts to Python while their result is written set the session to ``SMALL_BATCHES``.
+The stages that hand texts to Python while their result is written set the session to ``SMALL_BATCHES``;
+``run`` undoes that when it ends.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,12 @@ from ordermill.llm.decontamination import drop_contaminated
 from ordermill.llm.jaccard import drop_near_duplicates
 from ordermill.llm.packing import cut_into_pieces, place_pieces
 from ordermill.llm.queries import END_OF_TEXT_ID, default_tokenizer, read_table
-from ordermill.llm.scratch import SMALL_BATCHES, configure
+from ordermill.llm.scratch import SMALL_BATCHES, configure, configured
 from ordermill.llm.secret_samples import labelled_samples
 from ordermill.llm.secret_scan import redact_secrets, train_models
 from ordermill.llm.toxicity import drop_toxic, fit_toxicity
-from ordermill.storage import output_folder, write_table
+from ordermill.session import build_session
+from ordermill.storage import exists, output_folder, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +65,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is written to a folder of its name under ``out_dir`` and read back."""
-    folder = output_folder(spark, out_dir, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``. Each is written to a folder of its name under ``out_dir`` and read back.
+
+    Folders that exist are refused, unless ``resume`` says that they come from a run on the same input.
+    Then the stages before the first unfinished one are reused. The others are written anew, to
+    ``name.1``, ``name.2`` and so on if their name is taken; nothing is overwritten.
+    """
+    folder, is_reused = output_folder(spark, out_dir, "corpus"), resume
     rows = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = write_table(stage(spark, rows, sf_dir), f"{folder}/{name}")
+    with configured(spark, SMALL_BATCHES):
+        for name, stage in STAGES:
+            *taken, free = _attempts(spark, f"{folder}/{name}") if resume else [f"{folder}/{name}"]
+            is_reused = is_reused and bool(taken) and exists(spark, f"{taken[-1]}/_SUCCESS")
+            rows = spark.read.parquet(taken[-1]) if is_reused else write_table(stage(spark, rows, sf_dir), free)
     return rows
+
+
+def _attempts(spark: SparkSession, first: str) -> list[str]:
+    """The folders of all attempts at a stage, followed by a free one."""
+    paths = [first]
+    while exists(spark, paths[-1]):
+        paths.append(f"{first}.{len(paths)}")
+    return paths
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="gets a Parquet folder for each stage")
+    parser.add_argument("--resume", action="store_true", help="reuse the stages that an earlier run has finished")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session("corpus-pipeline"), options.data_dir, options.out_dir, options.resume)
+    totals = F.count_if(F.col("start") == 0), F.sum("length"), F.max("sequence_id") + 1
+    print("{} documents, {} tokens, {} sequences".format(*pieces.agg(*map(F.zeroifnull, totals)).first()))
+
+
+if __name__ == "__main__":
+    main()

@@ -24,11 +24,18 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
 
     ``FRUGAL_SETTINGS`` hold within the block. When it ends they are undone and the tables are removed.
     """
-    previous, numbers = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}, count()
-    configure(spark, FRUGAL_SETTINGS)
+    numbers = count()
+    with configured(spark, FRUGAL_SETTINGS), scratch_folder(spark) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Let ``settings`` hold within the block, and put the session's own values back after it."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    configure(spark, settings)
     try:
-        with scratch_folder(spark) as folder:
-            yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+        yield
     finally:
         configure(spark, previous)
 

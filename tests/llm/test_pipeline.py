@@ -1,6 +1,10 @@
 """The insults, the credential and the benchmark here are made up for the tests."""
 
+import pytest
+from pyspark.errors import AnalysisException, PySparkException
+
 import corpus_pipeline
+from ordermill.llm.scratch import SMALL_BATCHES
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,3 +41,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    write_tables(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], [], [])
+    data_dir, out_dir, calls = str(tmp_path), str(tmp_path / "stages"), []
+    settings = [spark.conf.get(name) for name in SMALL_BATCHES]
+
+    def first(_spark, docs, _data_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def failing_once(_spark, docs, _data_dir):
+        calls.append("second")
+        return docs if calls.count("second") > 1 else docs.where("assert_true(doc_id < 0) IS NULL")
+
+    stages = [("first", first), ("second", failing_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException, match="is not true"):
+        corpus_pipeline.run(spark, data_dir, out_dir)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(spark, data_dir, out_dir)
+    for _ in range(2):
+        corpus_pipeline.main([data_dir, out_dir, "--resume"])
+        assert capsys.readouterr().out == "2 documents, 4 tokens, 1 sequences\n"
+    assert calls == ["first", "second", "first", "second"]
+    assert sorted(path.name for path in (tmp_path / "stages").iterdir()) == ["first", "packing", "second", "second.1"]
+    assert [spark.conf.get(name) for name in SMALL_BATCHES] == settings
