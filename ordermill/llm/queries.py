@@ -13,6 +13,7 @@ from ordermill.llm.jaccard import similarity_classes
 from ordermill.llm.language import identify_language, learn_prototypes
 from ordermill.llm.language_model import score_documents, train_model
 from ordermill.llm.packing import cut_into_pieces, place_pieces
+from ordermill.llm.scratch import in_small_batches
 from ordermill.llm.secret_samples import labelled_samples
 from ordermill.llm.secret_scan import PATTERNS, RANDOM, scan_secrets, train_models
 from ordermill.llm.suffix_dedup import remove_repeats
@@ -91,7 +92,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and its matches with them."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
+    return in_small_batches(found).select("doc_id", "contaminated", F.size("matches").alias("n_items"), "matches")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

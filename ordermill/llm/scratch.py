@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.storage import scratch_folder, write_table
+from ordermill.storage import scratch_folder, stage, write_table
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -29,6 +29,12 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Compute a narrow result now, under ``SMALL_BATCHES``. A lazy one would run with the caller's settings."""
+    with configured(rows.sparkSession, SMALL_BATCHES):
+        return stage(rows)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Let ``settings`` hold within the block, and put the session's own values back after it."""

@@ -61,10 +61,11 @@ def test_odd_rows_and_items(spark, monkeypatch, block_bytes):
 
 
 def test_every_verbatim_item_of_the_sample_corpus_is_found_without_a_shuffle(spark, data_root):
-    docs, items = (read_table(spark, data_root / "sf0.01", name).collect() for name in ("documents", "benchmark"))
+    tables = [read_table(spark, data_root / "sf0.01", name) for name in ("documents", "benchmark")]
+    docs, items = (table.collect() for table in tables)
     verbatim = {(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text}
     found = benchmark_contamination(spark, data_root / "sf0.01")
-    assert "Exchange" not in plan_of(found)
+    assert "Exchange" not in plan_of(find_contamination(*tables))
     assert verbatim and verbatim <= {(row.doc_id, match.item_id) for row in found.collect() for match in row.matches}
 
 
