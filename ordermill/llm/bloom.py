@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import GOLDEN, mix
 from ordermill.llm.packets import bucket_of, buckets_for, reduce_by_key
+from ordermill.llm.scratch import UNMEASURED_BATCHES, configured
 from ordermill.llm.text import map_batches
 from ordermill.operators.skew import spread_join
 from ordermill.storage import new_folder, stage, temporary_path
@@ -176,7 +177,8 @@ def build_filter(counts: DataFrame, bits_per_event: int = 16) -> FrequencyFilter
         schema="block long, bits binary",
         expected_records=keys,
     )
-    return FrequencyFilter(stage(table), layout)
+    with configured(counts.sparkSession, UNMEASURED_BATCHES):
+        return FrequencyFilter(stage(table), layout)
 
 
 def _words_of(bits: pa.Array) -> np.ndarray:

@@ -16,6 +16,8 @@ Keep = Callable[[DataFrame], DataFrame]
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # Besides, each query's shuffle files go as soon as it ends, so many steps need the disk of the largest only.
 FRUGAL_SETTINGS = {**SMALL_BATCHES, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark measures a batch after every row, except at this limit. Rows of a fixed width are bounded by their number.
+UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 @contextmanager
