@@ -146,18 +146,30 @@ def _context_statistics(repeated: DataFrame, shorter: DataFrame) -> DataFrame:
     return kept.join(shorter, "key").select(F.inline(F.array(*statistics)))
 
 
+def _levels_where(is_wanted: np.ndarray, keys: np.ndarray, levels: Levels) -> np.ndarray:
+    found, wanted = np.zeros(len(keys), np.int8), np.flatnonzero(is_wanted)
+    found[wanted] = levels(keys[wanted])
+    return found
+
+
 def _log_probabilities(tokens: _Tokens, levels: Levels, order: int, denominator: int) -> np.ndarray:
-    """The log10 probability of each token."""
-    probabilities = np.minimum((LEVEL_COUNTS[levels(tokens.keys.view(np.int64))] + 1) / denominator, 1)
+    """The log10 probability of each token.
+
+    An n-gram can occur twice only if both shorter ones in it do, and only then does it have statistics
+    as a context. Asking for no others saves probes and weeds out false hits.
+    """
+    word_levels = levels(tokens.keys.view(np.int64))
+    probabilities = np.minimum((LEVEL_COUNTS[word_levels] + 1) / denominator, 1)
+    is_repeated = word_levels > 1
     for complete, contexts, keys in tokens.ngrams(order):
-        kept = levels(contexts ^ _KEPT)
-        known = np.flatnonzero(kept)
-        types = LEVEL_COUNTS[levels(contexts[known] ^ _TYPES)]
-        # A context has both statistics or none, and no n-gram outnumbers it. That weeds out most false hits.
-        known, types = known[types > 0], types[types > 0]
-        own = LEVEL_COUNTS[np.minimum(levels(keys[known]), kept[known])]
-        at = complete[known]
-        probabilities[at] = (own + types * probabilities[at]) / (LEVEL_COUNTS[kept[known]] + types)
+        kept = _levels_where(is_repeated[complete - 1], contexts ^ _KEPT, levels)
+        # A context has both statistics or none, and no n-gram outnumbers it.
+        types = _levels_where(kept > 0, contexts ^ _TYPES, levels)
+        own = np.minimum(_levels_where((types > 0) & is_repeated[complete], keys, levels), kept)
+        is_repeated[complete] = own > 0
+        known = np.flatnonzero(types)
+        at, (own, kept, types) = complete[known], (LEVEL_COUNTS[found[known]] for found in (own, kept, types))
+        probabilities[at] = (own + types * probabilities[at]) / (kept + types)
     return np.log10(probabilities)
 
 
@@ -191,7 +203,8 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
             )
 
     scored = map_batches(texts, score, "doc_id long, n_tokens long, score double, gain double, others array<long>")
-    scored = stage(scored.withColumns({"row": F.monotonically_increasing_id(), "n_others": F.size("others")}))
+    scored = scored.withColumns({"row": F.monotonically_increasing_id(), "n_others": F.size("others")})
+    scored = stage(scored)
     others = scored.select("row", F.explode("others").alias("key"))
     rare = (
         spread_join(others, model.vocabulary.where(~is_frequent), ["key"], by=["row"])
