@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import GOLDEN, bounds_of, list_array, mix, unroll
 from ordermill.llm.bloom import LEVEL_COUNTS, FrequencyFilter, Levels, build_filter, level_of
 from ordermill.llm.packets import reduce_by_key
-from ordermill.llm.scratch import scratch
+from ordermill.llm.scratch import in_small_batches, scratch
 from ordermill.llm.text import ROW_KEY, chunks, keyed_texts, map_batches, map_chunks, split_words, texts_of, utf8
 from ordermill.operators.skew import spread_join
 from ordermill.storage import stage
@@ -204,7 +204,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     scored = map_batches(texts, score, "doc_id long, n_tokens long, score double, gain double, others array<long>")
     scored = scored.withColumns({"row": F.monotonically_increasing_id(), "n_others": F.size("others")})
-    scored = stage(scored)
+    scored = in_small_batches(scored)
     others = scored.select("row", F.explode("others").alias("key"))
     rare = (
         spread_join(others, model.vocabulary.where(~is_frequent), ["key"], by=["row"])
