@@ -114,7 +114,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and all as kind:start:end."""
+    """Each document's secrets: counts and a digest of those that patterns find, and all as kind:start:end.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
     docs = read_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -128,7 +131,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
     stated = [rule.kind for rule in PATTERNS]
-    return scan_secrets(docs, train_models(labelled_samples(docs))).select(
+    return scan_secrets(docs, train_models(labelled_samples(docs)), whole_matches=True).select(
         "doc_id",
         *map(counted, stated),
         F.sha2(listed(of_kinds(*stated)), 256).alias("base_sha256"),

@@ -45,7 +45,7 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 # State 0 is the start of a token, and any character outside the alphabet.
 _STATES = len(ALPHABET) + 1
-_SPANS_TYPE = "array<struct<start: int, rank: int, end: int, kind: string>>"
+_SPANS_TYPE = "array<struct<start: int, rank: int, end: int, kind: string, match_start: int>>"
 
 
 @dataclass(frozen=True)
@@ -96,30 +96,36 @@ def _matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
-def _span(kind: str, rank: int, end: Column, length: Column) -> Column:
-    fields = {"start": end - length, "rank": F.lit(rank), "end": end, "kind": F.lit(kind)}
+def _span(kind: str, rank: int, match: Column, secret: Column) -> Column:
+    start, match_start = (match["end"] - F.length(part) for part in (secret, match["text"]))
+    fields = {"start": start, "rank": F.lit(rank), "end": match["end"], "kind": F.lit(kind), "match_start": match_start}
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _pattern_spans(text: Column, rule: SecretPattern, rank: int) -> Column:
     def span(match: Column) -> Column:
         secret = F.regexp_extract(match["text"], rule.pattern, rule.group) if rule.group else match["text"]
-        return _span(rule.kind, rank, match["end"], F.length(secret))
+        return _span(rule.kind, rank, match, secret)
 
     spans = F.transform(_matches(text, rule.pattern), span)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= rule.min_length)
 
 
 def secret_spans(
-    text: Column, models: MarkovModels, patterns: Sequence[SecretPattern] = PATTERNS, min_bits: float = 12
+    text: Column,
+    models: MarkovModels,
+    patterns: Sequence[SecretPattern] = PATTERNS,
+    min_bits: float = 12,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets of a text as (``kind``, ``start``, ``end``) in code points, by start and then by pattern.
 
     Spans of different kinds may overlap. A token is of the kind ``random`` if its log-likelihood ratio
-    is at least ``min_bits`` and no pattern has found the very same span.
+    is at least ``min_bits`` and no pattern has found the very same secret. A span is the secret alone,
+    or with ``whole_matches`` all that its pattern matched, such as the name that it is assigned to.
     """
     likely = F.filter(_matches(text, CANDIDATE), lambda match: models.log_likelihood_ratio(match["text"]) >= min_bits)
-    random = F.transform(likely, lambda match: _span(RANDOM, len(patterns), match["end"], F.length(match["text"])))
+    random = F.transform(likely, lambda match: _span(RANDOM, len(patterns), match, match["text"]))
     stated = (_pattern_spans(text, rule, rank) for rank, rule in enumerate(patterns))
 
     def without_echoes(spans: Column) -> Column:
@@ -128,8 +134,11 @@ def secret_spans(
             is_same = before["start"].eqNullSafe(span["start"]) & (before["end"] == span["end"])
             return (span["kind"] != RANDOM) | ~is_same
 
+        kept = F.filter(spans, is_new)
+        if whole_matches:
+            kept = F.sort_array(F.transform(kept, lambda span: span.withField("start", span["match_start"])))
         fields = ("kind", "start", "end")
-        return F.transform(F.filter(spans, is_new), lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+        return F.transform(kept, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
     return bind(F.sort_array(F.concat(*stated, random).cast(_SPANS_TYPE)), without_echoes)
 

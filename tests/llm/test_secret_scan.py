@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests."""
 
+import hashlib
 import random
 import re
 import string
@@ -48,6 +49,22 @@ def test_pattern_spans_equal_a_plain_search(spark, models):
     assert in_order(stated) == in_order((doc_id, by_plain_search(text)) for doc_id, text in rows)
 
 
+def test_findings_list_whole_matches_by_their_start(spark, tmp_path):
+    expected = {
+        "😀 Password = 'aaaaaaaa' token=short": (1, 0, 0, "assign:2:22"),
+        f'token = "{HEX}"': (1, 0, 1, "assign:0:41,hex:9:41"),
+        f"{HEX}api_key:AKIAABCDEF012345": (1, 1, 1, "hex:0:33,assign:32:56,access:40:56"),
+        f"secret={RANDOM}": (1, 0, 0, "assign:0:29"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for row, (*counts, spans) in zip(found, expected.values(), strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(spans.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == spans
+    assert found[3].n_random == 0
+
+
 def test_models_tell_unseen_random_strings_from_identifiers(spark, models):
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
     secrets = ["".join(random.Random(seed).choices(alphabets[seed % 3], k=24)) for seed in range(300)]
