@@ -16,7 +16,6 @@ from ordermill.operators.messages import is_dead_letter, parse_changes, parse_me
 from ordermill.operators.offsets import committed_offsets, from_start_position, may_be_unread
 from ordermill.operators.repeats import repeated_keys, sift
 from ordermill.operators.skew import first_per_key, restriction_to
-from ordermill.session import cached
 from ordermill.settings import REPLACE
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sinks.stores import ConsumedOffsets, DeadLetters, Mirror, mirror_overview
@@ -110,15 +109,14 @@ def feed_deduplicate_stream(
 def _keep_first_copies(kept: KeyedTable, batch: DataFrame, token: str) -> None:
     """Write the changes that no earlier copy beats. Only those with a copy have their text shuffled."""
     seen = kept.upserted([*kept.key, *ARRIVAL_ORDER]).withColumn("is_kept", F.lit(True))
-    # The cache would try in vain to build a dictionary of the texts; bytes it takes as they are.
-    with cached(batch.withColumn("msg_value", F.col("msg_value").cast("binary"))) as changes:
-        # Sequences grow with time, so the scan skips all files but those around the batch's own.
-        rivals = restriction_to(changes.select("change_id").distinct())(seen)
-        copies = changes.unionByName(rivals, allowMissingColumns=True)
-        contested, alone = sift(copies, repeated_keys(copies, kept.key))
-        firsts = first_per_key(contested, kept.key, [*ARRIVAL_ORDER, F.desc("is_kept")])
-        unseen = alone.unionByName(firsts).where("is_kept IS NULL").drop("is_kept")
-        kept.upsert(unseen.withColumn("msg_value", F.col("msg_value").cast("string")), token)
+    # Staged texts are compressed, unlike cached ones, and the passes over the keys don't read them.
+    changes = stage(batch)
+    # Sequences grow with time, so the scan skips all files but those around the batch's own.
+    rivals = restriction_to(changes.select("change_id").distinct())(seen)
+    copies = changes.unionByName(rivals, allowMissingColumns=True)
+    contested, alone = sift(copies, repeated_keys(copies, kept.key))
+    firsts = first_per_key(contested, kept.key, [*ARRIVAL_ORDER, F.desc("is_kept")])
+    kept.upsert(alone.unionByName(firsts).where("is_kept IS NULL").drop("is_kept"), token)
 
 
 def cdc_resume_from_commits(
