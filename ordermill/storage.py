@@ -17,6 +17,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A local property, which the threads of ``run_together`` inherit.
 _BRIEF_FOLDER = "ordermill.briefFolder"
 
+# A task writes to up to this many folders at once, and buffers a row group of this size for each.
+OPEN_FOLDERS = 32
+OPEN_ROW_GROUP_BYTES = 16 << 20
+_OPEN_FOLDERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -89,19 +94,38 @@ def statistics_only_for(columns: Sequence[str]) -> dict[str, bool]:
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and return the written table."""
-    parquet_writer(rows).partitionBy(list(partition_by)).save(path)
+    """Write ``rows`` to a new Parquet folder and return the written table.
+
+    ``partition_by`` is for columns with few values. Rows go to their subfolders as they come, unsorted.
+    """
+    writer = parquet_writer(rows)
+    if partition_by:
+        with _open_folders(rows.sparkSession):
+            writer.option("parquet.block.size", OPEN_ROW_GROUP_BYTES).partitionBy(*partition_by).save(path)
+    else:
+        writer.save(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(rows.columns) if partition_by else written
 
 
-def stage(rows: DataFrame) -> DataFrame:
+@contextmanager
+def _open_folders(spark: SparkSession) -> Iterator[None]:
+    """Unless it may keep several files open, a task holds all its rows to sort them by folder."""
+    own = spark.conf.get(_OPEN_FOLDERS_SETTING)
+    spark.conf.set(_OPEN_FOLDERS_SETTING, max(int(own), OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FOLDERS_SETTING, own)
+
+
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, for plans that read them repeatedly or iterate on them.
 
     Unlike a cache, the written table survives lost executors, has a known size and can be read
     column by column. It lies at a ``temporary_path``.
     """
-    return write_table(rows, temporary_path(rows.sparkSession))
+    return write_table(rows, temporary_path(rows.sparkSession), partition_by)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 
 import pytest
 
+from ordermill.plans.feed import routing
 from ordermill.streaming import ingest
 from tests.support.builders import envelope, feed_rows, image, whole_order, write_data_dir
 from tests.support.tasks import task_peaks
@@ -29,3 +30,11 @@ def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path,
         assert stream(spark, data_dir).count() == rows
 
     assert task_peaks(spark, tmp_path / "log", run).read < TEXT_BYTES / 4
+
+
+def test_routing_sorts_no_envelopes_in_a_session_that_was_not_tuned(spark, data_dir, tmp_path):
+    plain, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    plain.conf.set(setting, "0")
+    assert task_peaks(plain, tmp_path / "log", lambda: routing.route_messages(plain, data_dir, tmp_path)).memory == 0
+    assert spark.read.parquet(str(tmp_path / "routed")).count() == MESSAGES + 5
+    assert plain.conf.get(setting) == "0"
