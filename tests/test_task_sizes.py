@@ -23,6 +23,7 @@ def data_dir(tmp_path):
     ("stream", "rows"),
     [
         (ingest.feed_deduplicate_stream, MESSAGES + 5),
+        (ingest.cdc_mirror_ingest_stream, MESSAGES + 5),
     ],
 )
 def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path, stream, rows):
