@@ -25,6 +25,7 @@ def data_dir(tmp_path):
         (ingest.feed_deduplicate_stream, MESSAGES + 5),
         (ingest.cdc_mirror_ingest_stream, MESSAGES + 5),
         (ingest.cdc_to_golden_stream, 1),
+        (ingest.golden_replace_orders_stream, 1),
     ],
 )
 def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path, stream, rows):
