@@ -4,7 +4,7 @@
 import pytest
 
 from ordermill.plans.feed import routing
-from ordermill.streaming import ingest
+from ordermill.streaming import ingest, strays
 from tests.support.builders import envelope, feed_rows, image, whole_order, write_data_dir
 from tests.support.tasks import task_peaks
 
@@ -26,6 +26,7 @@ def data_dir(tmp_path):
         (ingest.cdc_mirror_ingest_stream, MESSAGES + 5),
         (ingest.cdc_to_golden_stream, 1),
         (ingest.golden_replace_orders_stream, 1),
+        (strays.unroutable_recovery_stream, 1),
     ],
 )
 def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path, stream, rows):
