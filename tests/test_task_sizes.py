@@ -4,7 +4,10 @@
 import pytest
 
 from ordermill.plans.feed import routing
+from ordermill.settings import folder_settings
+from ordermill.sources.tables import read_feed
 from ordermill.streaming import ingest, strays
+from ordermill.streaming.job import GoldenJob
 from tests.support.builders import envelope, feed_rows, image, whole_order, write_data_dir
 from tests.support.tasks import task_peaks
 
@@ -36,6 +39,19 @@ def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path,
     assert task_peaks(spark, tmp_path / "log", run).read < TEXT_BYTES / 4
 
 
+def test_no_task_reads_a_batch_unpacked_when_it_is_redone_after_a_stop(spark, data_dir, tmp_path):
+    class Stopped(GoldenJob):
+        def write_refresh(self, *_):
+            raise InterruptedError("stopped")
+
+    settings, batch = folder_settings(data_dir, tmp_path / "out"), read_feed(spark, data_dir)
+    with pytest.raises(InterruptedError):
+        Stopped(spark, settings).process(batch, "batch-0")
+    job = GoldenJob(spark, settings)
+    assert task_peaks(spark, tmp_path / "log", lambda: job.process(batch, "batch-0")).read < TEXT_BYTES / 4
+    assert job.golden.current_rows().count() == 1 and job.mirrors["EKPO"].history(["ebelp"]).count() == MESSAGES + 1
+
+
 def test_routing_sorts_no_envelopes_in_a_session_that_was_not_tuned(spark, data_dir, tmp_path):
     plain, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
     plain.conf.set(setting, "0")
