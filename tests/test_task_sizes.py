@@ -6,7 +6,7 @@ import pytest
 from ordermill.plans.feed import routing
 from ordermill.settings import folder_settings
 from ordermill.sources.tables import read_feed
-from ordermill.streaming import ingest, strays
+from ordermill.streaming import ingest, periods, strays
 from ordermill.streaming.job import GoldenJob
 from tests.support.builders import envelope, feed_rows, image, whole_order, write_data_dir
 from tests.support.tasks import task_peaks
@@ -30,6 +30,7 @@ def data_dir(tmp_path):
         (ingest.cdc_to_golden_stream, 1),
         (ingest.golden_replace_orders_stream, 1),
         (strays.unroutable_recovery_stream, 1),
+        (periods.cdc_publish_tables_stream, MESSAGES + 6),
     ],
 )
 def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path, stream, rows):
