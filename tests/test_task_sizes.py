@@ -32,6 +32,7 @@ def data_dir(tmp_path):
         (strays.unroutable_recovery_stream, 1),
         (periods.cdc_publish_tables_stream, MESSAGES + 6),
         (periods.cdc_commit_progress_stream, 1),
+        (periods.golden_refresh_changed_keys, 1),
     ],
 )
 def test_no_task_of_a_stream_reads_its_batch_unpacked(spark, data_dir, tmp_path, stream, rows):
