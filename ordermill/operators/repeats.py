@@ -31,6 +31,19 @@ def fetch_messages(feed: DataFrame, wanted: DataFrame) -> DataFrame:
     return unique_messages(found)
 
 
+def fetch_numbered(rows: DataFrame, wanted: DataFrame, number: str) -> DataFrame:
+    """Exactly the ``rows`` whose ``number`` is in ``wanted``, for numbers that come in consecutive runs.
+
+    The numbers travel as one bit each. ``rows`` are shuffled only if that is too much to broadcast.
+    """
+    word = F.shiftright(number, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(number).bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    strategy = "broadcast" if bitmap.count() <= BITMAP_WORDS else "shuffle_hash"
+    marked = rows.withColumn("word", word).join(bitmap.hint(strategy), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
 

@@ -142,3 +142,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key; nulls come before everything."""
     return first_per_key(rows, keys, [F.desc(column) for column in order])
+
+
+def last_per_key_in_parts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int, *, by: Sequence[str]
+) -> DataFrame:
+    """``last_per_key`` for wide rows, which are sorted in so many ``parts`` and not by the tasks that read them.
+
+    A key's rows first compete in lanes, dealt by a hash of the columns ``by``, so a hot key is spread too.
+    """
+    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(*by), F.lit(parts))).repartition(parts, *keys, "lane")
+    finalists = last_per_key(dealt, [*keys, "lane"], order).drop("lane")
+    return last_per_key(finalists.repartition(parts, *keys), keys, order)

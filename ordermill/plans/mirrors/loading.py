@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -11,15 +12,18 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import instant
 from ordermill.model import ARRIVAL_ORDER, MESSAGE_ID, ROW_ID, SEQUENCE_ORDER, SourceTable
-from ordermill.operators.images import parse_whole_messages, storable_part
+from ordermill.operators.images import MIRROR, bound_for, parse_whole_messages, storable_part
 from ordermill.operators.messages import is_dead_letter, is_stored, parse_changes, parse_messages
-from ordermill.operators.repeats import fetch_messages, without_rereads
-from ordermill.operators.skew import last_per_key
-from ordermill.session import cached, run_together
+from ordermill.operators.repeats import fetch_messages, fetch_numbered, without_rereads
+from ordermill.operators.skew import last_per_key, last_per_key_in_parts
+from ordermill.session import run_together
 from ordermill.sinks.stores import DeadLetters, Mirror, mirror_overview
 from ordermill.sources.archive import read_archive
 from ordermill.sources.tables import read_feed
-from ordermill.storage import output_folder, stage, write_table
+from ordermill.storage import brief_staging, output_folder, stage, write_table
+
+# Lines that only their text tells apart are sorted in parts of about this size.
+TEXT_BYTES_PER_TASK = 64 << 20
 
 
 def load_archive(
@@ -33,19 +37,45 @@ def load_archive(
     """
     root = output_folder(spark, out_dir, "mirrors")
     mirrors = [Mirror(spark, root, table, order=SEQUENCE_ORDER) for table in tables]
-    lines = read_archive(spark, archive_dir)
-    # Dead letters are keyed by their text, so that one shuffle serves both kinds of line.
-    line_key = F.when(is_stored(), F.concat_ws("|", *ROW_ID)).otherwise(F.sha2("msg_value", 256))
-    keyed = parse_messages(lines).where(is_stored() | is_dead_letter()).withColumn("line_key", line_key)
-    winners = last_per_key(keyed, ["line_key"], ["change_sequence", "msg_value"]).select(lines.columns)
-    with cached(storable_part(parse_whole_messages(winners, tables))) as messages:
-        # Filled first, since the writes would otherwise wait for each other in their task slots.
-        messages.count()
-        writes = [partial(mirror.apply, messages.where(is_stored())) for mirror in mirrors]
-        run_together(spark, [*writes, partial(DeadLetters(spark, root).add, messages.where(is_dead_letter()))])
+    with brief_staging(spark):
+        winners = _winning_lines(read_archive(spark, archive_dir))
+        messages = stage(storable_part(parse_whole_messages(winners, tables)), [MIRROR])
+        writes = [partial(mirror.apply, bound_for(messages, mirror.table.name)) for mirror in mirrors]
+        failed = bound_for(messages, None).where(is_dead_letter())
+        run_together(spark, [*writes, partial(DeadLetters(spark, root).add, failed)])
     return mirror_overview(mirrors, ["change_sequence", "att_rep_time", "menge"])
 
 
+def _winning_lines(lines: DataFrame) -> DataFrame:
+    """The winning line of each mirror row, and each dead letter once.
+
+    Winners are picked on keys and digests, and then fetched by their line numbers. Texts are
+    shuffled and sorted only where different ones share a row's greatest sequence.
+    """
+    digest = F.unhex(F.sha2("msg_value", 256))
+    described = {
+        # Dead letters are keyed by their text, so that one shuffle serves both kinds of line.
+        "line_key": F.when(is_stored(), F.concat_ws("|", *ROW_ID)).otherwise(F.hex(digest)),
+        "sequence": F.coalesce("change_sequence", F.lit("")),
+        "digest": digest,
+        "size": F.octet_length("msg_value"),
+        "line_no": F.monotonically_increasing_id(),
+    }
+    relevant = parse_messages(lines).where(is_stored() | is_dead_letter())
+    numbered = stage(relevant.withColumns(described).select(*lines.columns, *described))
+
+    version = ["line_key", "sequence"]
+    texts = numbered.groupBy(*version, "digest", "size").agg(F.min("line_no").alias("line_no"))
+    newest = last_per_key(texts.groupBy(*version).count(), ["line_key"], ["sequence"])
+    finalists = stage(texts.join(newest.hint("merge"), version).select("line_no", "size", "count"))
+    unrivalled, tied = finalists.where("count = 1"), finalists.where("count > 1")
+    winners = fetch_numbered(numbered, unrivalled, "line_no")
+    if tied_bytes := tied.agg(F.sum("size")).first()[0]:
+        rivals, parts = fetch_numbered(numbered, tied, "line_no"), math.ceil(tied_bytes / TEXT_BYTES_PER_TASK)
+        winners = winners.unionByName(last_per_key_in_parts(rivals, ["line_key"], ["msg_value"], parts, by=["line_no"]))
+    return winners.select(lines.columns)
+
+
 def mirror_log_compaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, retain_from: datetime | str = "2024-03-14"
 ) -> DataFrame:

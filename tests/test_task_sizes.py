@@ -1,14 +1,19 @@
 """Envelopes are far larger than their files, so no task may hold or reread them unpacked. All are made up."""
 
+import random
+from decimal import Decimal
 
 import pytest
 
+from ordermill.operators import repeats
 from ordermill.plans.feed import routing
+from ordermill.plans.mirrors import loading
 from ordermill.settings import folder_settings
 from ordermill.sources.tables import read_feed
 from ordermill.streaming import ingest, periods, strays
 from ordermill.streaming.job import GoldenJob
-from tests.support.builders import envelope, feed_rows, image, whole_order, write_data_dir
+from tests.support.builders import TABLES, envelope, feed_rows, image, whole_order, write_data_dir
+from tests.support.compare import rows_of
 from tests.support.tasks import task_peaks
 
 MESSAGES, TEXT_BYTES = 200, 10_000_000
@@ -61,3 +66,32 @@ def test_routing_sorts_no_envelopes_in_a_session_that_was_not_tuned(spark, data_
     assert task_peaks(plain, tmp_path / "log", lambda: routing.route_messages(plain, data_dir, tmp_path)).memory == 0
     assert spark.read.parquet(str(tmp_path / "routed")).count() == MESSAGES + 5
     assert plain.conf.get(setting) == "0"
+
+
+def load_lines(spark, folder, lines):
+    (folder / "archive").mkdir()
+    (folder / "archive/lines.jsonl").write_text("\n".join(lines))
+    return rows_of(loading.load_archive(spark, str(folder / "archive"), list(TABLES.values()), folder), "menge")
+
+
+def test_archived_lines_are_not_shuffled_where_sequences_decide(spark, tmp_path):
+    def line(number):
+        noise = random.Random(number).randbytes(PADDING // 2).hex()
+        return envelope(image("EKPO", EBELP=f"{number // 2:05}", MENGE=str(number), TXZ01=noise), sequence=number + 1)
+
+    def run():
+        loaded = load_lines(spark, tmp_path, [line(number) for number in range(MESSAGES)] * 2)
+        assert sorted(loaded) == [(Decimal(number),) for number in range(1, MESSAGES, 2)]
+
+    assert task_peaks(spark, tmp_path / "log", run).shuffled < TEXT_BYTES / 100
+
+
+@pytest.mark.parametrize("bitmap_words", [1, repeats.BITMAP_WORDS])
+def test_ties_between_archived_lines_are_settled_across_parts(spark, tmp_path, monkeypatch, bitmap_words):
+    monkeypatch.setattr(loading, "TEXT_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", bitmap_words)
+    versions = [("0001", None, quantity) for quantity in range(100, 300)]
+    versions += [("0002", 2, 3), ("0002", 2, 5), ("0002", 2, 5), ("0002", 1, 9), ("0003", 1, 1), ("0003", None, 2)]
+    random.Random(0).shuffle(versions)
+    lines = [envelope(image("EKET", ETENR=line, MENGE=str(value)), sequence=number) for line, number, value in versions]
+    assert sorted(load_lines(spark, tmp_path, lines)) == [(Decimal(1),), (Decimal(5),), (Decimal(299),)]
