@@ -9,6 +9,7 @@ from ordermill.operators import repeats
 from ordermill.plans.feed import routing
 from ordermill.plans.mirrors import loading
 from ordermill.settings import folder_settings
+from ordermill.sinks import published
 from ordermill.sources.tables import read_feed
 from ordermill.streaming import ingest, periods, strays
 from ordermill.streaming.job import GoldenJob
@@ -60,6 +61,18 @@ def test_no_task_reads_a_batch_unpacked_when_it_is_redone_after_a_stop(spark, da
     assert job.golden.current_rows().count() == 1 and job.mirrors["EKPO"].history(["ebelp"]).count() == MESSAGES + 1
 
 
+def test_a_large_block_from_one_file_is_published_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "VALUES_PER_TASK", 20_000)
+    texts = [random.Random(number).randbytes(500).hex() for number in range(100)]
+    items = [("4500000001", f"{number:05}", texts[number % 100]) for number in range(TEXT_BYTES // 1000)]
+    items += [(order, "00010", "short") for order in ("4400000001", "4600000001", "A")]
+    mirrors = {"EKPO": [image("EKPO", EBELN=order, EBELP=item, TXZ01=text) for order, item, text in items]}
+    data_dir = write_data_dir(tmp_path / "data", mirrors)
+    table = GoldenJob(spark, folder_settings(data_dir, tmp_path / "out", periods.PUBLISHING_SETTINGS)).published["EKPO"]
+    assert task_peaks(spark, tmp_path / "log", table.publish).read < TEXT_BYTES / 4
+    assert sorted(rows_of(spark.table(table.view), "ebeln", "ebelp", "txz01")) == sorted(items)
+
+
 def test_routing_sorts_no_envelopes_in_a_session_that_was_not_tuned(spark, data_dir, tmp_path):
     plain, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
     plain.conf.set(setting, "0")
