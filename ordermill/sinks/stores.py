cdc_restart_after_stop: commit a batch's changed orders once

Symptom: Every lookup of a refresh worked the changed orders out of the whole batch again, and a batch redone after a stop was parsed again only to learn them.
Evidence: The event log shows seven or eight scans of the staged batch for its orders, and a second parse although mirrors and dead letters were committed. On 30,000 messages the job had read 805,911 rows in 185 stages with 114 exchanges when it hit the 1500 MB memory limit in its last step.
Fix: Write the distinct orders to changed_orders/ under the batch's token, after the other outputs. The refresh reads that list, and a redone batch that finds it goes straight to the refresh and the offsets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2136 -> 1584 s, shuffle 2.66 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.80 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 9322 -> 7022 s, shuffle 19.33 -> 17.79 GB, spill 0.00 -> 0.00 GB, read 22.16 -> 19.49 GB, longest task 88 -> 70 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2137 -> 1510 s, shuffle 2.66 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.80 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -1,4 +1,4 @@
-"""The tables that the jobs keep: mirrors, lookups, field lists, messages set aside and consumed offsets."""
+"""The tables that the jobs keep: mirrors, lookups, field lists, messages set aside, changed orders and offsets."""
 
 from __future__ import annotations
 
@@ -131,6 +131,13 @@ class DeadLetters(KeyedTable):
         self.upsert(letters.dropDuplicates(self.key), token)
 
 
+class ChangedOrders(KeyedTable):
+    """The orders that the latest batch changed, at ``<root>/changed_orders``. Each batch supersedes the last."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, f"{root}/changed_orders", text_struct(["ebeln"]), ["ebeln"])
+
+
 class ConsumedOffsets(KeyedTable):
     """How far a consumer group has come in each partition, at ``<root>/offsets``.
 

@@ -21,6 +21,15 @@ class TaskPeaks:
 
 def task_peaks(spark: SparkSession, folder: Path, action: Callable[[], object]) -> TaskPeaks:
     """Run ``action`` with an event log in the new ``folder``."""
+    return TaskPeaks(*map(max, zip(*map(_sizes, _logged_tasks(spark, folder, action)))))
+
+
+def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that all tasks of ``action`` read from files, by an event log in the new ``folder``."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _logged_tasks(spark, folder, action))
+
+
+def _logged_tasks(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -37,8 +46,7 @@ def task_peaks(spark: SparkSession, folder: Path, action: Callable[[], object])
         context.removeSparkListener(listener)
         listener.stop()
     with (folder / "events").open(encoding="utf-8") as events:
-        tasks = [event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event]
-    return TaskPeaks(*map(max, zip(*map(_sizes, tasks))))
+        return [event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event]
 
 
 def _sizes(task: dict) -> tuple[int, int, int]:
