golden_refresh_changed_keys: stop rereading the mirrors' upserts

Symptom: Each refresh read all upserts so far three times: to find the period's orders, to pick each key's winner, and to drop the replaced seed rows.
Evidence: On 3,000 messages, finding the orders of the four periods read 820, 824, 2,227 and 2,875 rows, growing with every earlier period, and each mirror lookup held two scans of the same upserts.
Fix: Skip the commits that earlier periods of the run wrote, and lay the winners over the seed in one join. Where the upserted keys are few enough to broadcast, the anti join stays, since it spares the seed a shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2497 -> 2206 s, shuffle 3.42 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.04 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 9547 -> 7506 s, shuffle 22.42 -> 21.42 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 17.25 GB, longest task 66 -> 54 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2525 -> 2091 s, shuffle 3.41 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.03 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.columns import quoted
@@ -13,6 +13,7 @@ from ordermill.functions.values import as_typed
 from ordermill.model import ARRIVAL_ORDER, PROVENANCE, SourceTable
 from ordermill.operators.messages import is_delete, row_key
 from ordermill.operators.skew import last_per_key
+from ordermill.storage import would_broadcast
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,17 +29,41 @@ def typed_rows(changes: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def overlay(
-    base: DataFrame, changed: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame] | None
+    base: DataFrame,
+    changed: DataFrame,
+    key: Sequence[str],
+    winners: Callable[[DataFrame], DataFrame] | None,
+    in_one_pass: bool = False,
 ) -> DataFrame:
     """``base`` with the ``winners`` of ``changed`` in place of the rows of their keys.
 
     ``winners`` keeps one row per key; without it all changed rows win. The base never competes, which
     keeps it out of the sort and lets filters on its other columns reach the scan.
+
+    That reads ``changed`` twice. ``in_one_pass`` reads it once, unless a broadcast of its keys spares the base
+    a shuffle. It is for sides with the same columns that are filtered already: later filters won't reach them.
     """
-    untouched = base.join(changed.select(*key).distinct(), list(key), "left_anti")
+    keys = changed.select(*key).distinct()
+    if in_one_pass and winners and not would_broadcast(keys):
+        return _replace_rows(base, winners(changed), key)
+    untouched = base.join(keys, list(key), "left_anti")
     return union_all([winners(changed) if winners else changed, untouched])
 
 
+def _replace_rows(base: DataFrame, winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Picking the ``winners`` has shuffled and sorted them by key, so the join takes them as they are."""
+    old = base.withColumn("copy_no", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
+    new = winners.withColumn("is_winner", F.lit(True))
+    values = (quoted(column) for column in base.columns if column not in key)
+    return (
+        old.alias("old")
+        .join(new.alias("new"), list(key), "full")
+        # Where the base repeats a key, one winner replaces all its copies.
+        .where("is_winner IS NULL OR copy_no IS NULL OR copy_no = 1")
+        .selectExpr(*map(quoted, key), *(f"IF(is_winner, new.{name}, old.{name}) AS {name}" for name in values))
+    )
+
+
 def apply_changes(
     given: DataFrame,
     changes: DataFrame,

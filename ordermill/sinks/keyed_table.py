@@ -6,7 +6,7 @@ the winning row of each key, and ``compact`` does so once for all later readers.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +62,13 @@ class KeyedTable:
         """Make ``rows``, which must be unique by key, the whole table in one step."""
         return self.log.write(rows, token, BASE)
 
-    def read(self, columns: Iterable[str] | None = None, only: Restriction | None = None) -> DataFrame:
+    def read(
+        self, columns: Iterable[str] | None = None, only: Restriction | None = None, *, in_one_pass: bool = False
+    ) -> DataFrame:
         """The current rows.
 
         ``only`` must select by key columns. It is applied to the scans, before winners are picked.
+        ``in_one_pass`` saves a scan of the upserts, for callers that filter by nothing but ``only``.
         """
         columns = list(self.schema.names if columns is None else columns)
         schema, live = self._stored_schema(columns), self.log.live()
@@ -77,16 +80,19 @@ class KeyedTable:
         else:
             changed = restrict(self.log.read(schema, upserts))
             winners = self._winners if self.version or len(upserts) > 1 else None
-            rows = self._winners(changed) if base is None else overlay(restrict(base), changed, self.key, winners)
+            if base is None:
+                rows = self._winners(changed)
+            else:
+                rows = overlay(restrict(base), changed, self.key, winners, in_one_pass)
         return rows.where(f"{TOMBSTONE} IS NOT TRUE").selectExpr(*map(quoted, columns))
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one upsert brought."""
         return self.log.read(self.schema, [commit]).drop(COMMIT)
 
-    def upserted(self, columns: Sequence[str]) -> DataFrame:
-        """The rows written since the base. Until they are compacted, that includes some that lost."""
-        upserts = [commit for commit in self.log.live() if commit.kind != BASE]
+    def upserted(self, columns: Sequence[str], skipping: Container[Commit] = ()) -> DataFrame:
+        """The rows written since the base, ``skipping`` some commits. Until compaction, losers are among them."""
+        upserts = [commit for commit in self.log.live() if commit.kind != BASE and commit not in skipping]
         return self.log.read(self._stored_schema(columns), upserts).select(*columns)
 
     def history(self, columns: Sequence[str]) -> DataFrame:

@@ -144,6 +144,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(map(int, sizes)) <= broadcast_limit(rows.sparkSession)
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate, plans a join with ``rows`` as a broadcast. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(rows.sparkSession)
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
     """Make a folder that doesn't exist yet, and return its full URI."""
     file_system, folder = _resolve(spark, path)

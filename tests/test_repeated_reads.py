@@ -3,12 +3,15 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from ordermill.settings import folder_settings
+from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sinks.stores import DeadLetters
 from ordermill.sources.tables import FEED_SCHEMA
 from ordermill.streaming.job import GoldenJob, MirrorJob
-from tests.support.builders import envelope, feed_rows, frame, image, whole_order, write_data_dir
+from ordermill.streaming.periods import replay_in_batches
+from tests.support.builders import at, envelope, feed_rows, frame, image, whole_order, write_data_dir
 from tests.support.compare import rows_of
 from tests.support.tasks import rows_read
 
@@ -59,3 +62,36 @@ def test_a_batch_that_was_stored_in_part_gets_its_missing_outputs(spark, tmp_pat
     job.process(batch, "batch-0")
     assert rows_of(job.dead_letters.read(), "msg_offset") == [(5,), (6,), (7,)]
     assert rows_of(job.golden.current_rows(), "po_doc") == [("A",)]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "scans", "join"), [("-1", 2, "FullOuter"), ("10m", 3, "LeftAnti")])
+def test_a_lookup_scans_the_upserts_once_unless_their_keys_are_broadcast(
+    spark, tmp_path, capsys, broadcast_limit, scans, join
+):
+    session, schema, seed = spark.newSession(), "k string, version int, v string", str(tmp_path / "seed")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    given = [(key, 9, "seed") for key in ("kept", "blanked", "removed", "", None)]
+    frame(session, given * 2, schema).write.parquet(seed)
+    table = KeyedTable(session, str(tmp_path / "table"), StructType.fromDDL(schema), ["k"], ["version"], seed=seed)
+    winners = [("blanked", 2, None), ("added", None, "new"), (None, 2, "new")]
+    others = [("blanked", 1, "late"), (None, 1, "late"), ("removed", 1, None, True)]
+    table.upsert(frame(session, [*winners, *others] * 2, f"{schema}, tombstone boolean"))
+
+    rows = table.read(in_one_pass=True)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == scans and join in plan
+    expected = sorted([*winners, *[(key, 9, "seed") for key in ("kept", "", None)] * 2], key=repr)
+    for read in (rows, table.read()):
+        assert sorted(map(tuple, read.collect()), key=repr) == expected
+
+
+def test_a_period_finds_its_orders_without_reading_earlier_periods(spark, tmp_path, monkeypatch):
+    feed = feed_rows(envelope(image("EKKO", EBELN=order)) for order in "AB")
+    job, asked = GoldenJob(spark, settings_with(tmp_path, change_feed=feed * 2)), []
+    monkeypatch.setattr(job, "refresh", lambda orders, *_: asked.append(orders))
+    replay_in_batches(job, [at(0.5), at(1)])
+    assert [len(orders.inputFiles()) for orders in asked] == [1, 0, 1]
+    # As after a stop, the streams now have nothing left to read while the refreshes are still due.
+    replay_in_batches(job, [at(0.5), at(1)])
+    assert [set(rows_of(orders, "ebeln")) for orders in asked] == [{("A",)}, set(), {("B",)}] * 2
