@@ -86,6 +86,12 @@ class KeyedTable:
                 rows = overlay(restrict(base), changed, self.key, winners, in_one_pass)
         return rows.where(f"{TOMBSTONE} IS NOT TRUE").selectExpr(*map(quoted, columns))
 
+    def read_upserted(self, columns: Sequence[str], only: Restriction | None = None) -> DataFrame:
+        """Those of the rows of ``read`` that an upsert brought. The base is not opened."""
+        changed = self.log.read(self._stored_schema(columns), [c for c in self.log.live() if c.kind != BASE])
+        rows = self._winners(only(changed) if only else changed)
+        return rows.where(f"{TOMBSTONE} IS NOT TRUE").selectExpr(*map(quoted, columns))
+
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one upsert brought."""
         return self.log.read(self.schema, [commit]).drop(COMMIT)

@@ -69,12 +69,21 @@ class Mirror(KeyedTable):
         return flatten(marked, self.table, carry=[*PROVENANCE, TOMBSTONE])
 
 
-def mirror_overview(mirrors: Iterable[Mirror], columns: Sequence[str], only: Restriction | None = None) -> DataFrame:
-    """The rows of several mirrors by table and row key; ``columns`` that a mirror lacks are null."""
+def mirror_overview(
+    mirrors: Iterable[Mirror], columns: Sequence[str], only: Restriction | None = None, *, upserted: bool = False
+) -> DataFrame:
+    """The rows of several mirrors by table and row key; ``columns`` that a mirror lacks are null.
+
+    ``upserted`` leaves out the rows that no change has touched, and so reads no seed.
+    """
 
     def overview(mirror: Mirror) -> DataFrame:
         present = [column for column in columns if column in mirror.schema.names]
-        return mirror.read([*mirror.key, *present], only).select(*row_id(mirror.table), *present)
+        if upserted:
+            rows = mirror.read_upserted([*mirror.key, *present], only)
+        else:
+            rows = mirror.read([*mirror.key, *present], only, in_one_pass=only is not None)
+        return rows.select(*row_id(mirror.table), *present)
 
     return union_all(map(overview, mirrors)).select(*ROW_ID, *columns)
 

@@ -46,7 +46,9 @@ def recover_unroutable(job: GoldenJob) -> DataFrame:
     messages = stage(parse_whole_messages(kept, [mirror.table for mirror in mirrors], tidy=True))
     valid, arrival = messages.where(is_stored()), F.struct(*ARRIVAL_ORDER)
     only = restriction_to(valid.select("ebeln").distinct())
-    held = mirror_overview(mirrors, ARRIVAL_ORDER, only).select(*ROW_ID, arrival.alias("held"))
+    held = mirror_overview(mirrors, [*ARRIVAL_ORDER, "att_rep_time"], only).select(
+        *ROW_ID, arrival.alias("held"), F.col("att_rep_time").alias("mirror_rep_time")
+    )
     latest = valid.groupBy(*ROW_ID).agg(F.max(arrival).alias("latest")).join(held, list(ROW_ID), "left")
     is_last = arrival == F.greatest("latest", "held")
     result = F.when(~is_stored(), F.col("outcome")).when(is_last, "applied").otherwise("superseded")
@@ -55,14 +57,18 @@ def recover_unroutable(job: GoldenJob) -> DataFrame:
 
     applied = judged.where("result = 'applied'")
     unwritten = applied.where(~arrival.eqNullSafe(F.col("held")))
-    targets = unwritten.select("src_table").distinct().collect()
-    writes = [partial(_store, job.mirrors[name], unwritten) for (name,) in targets]
+    targets = [job.mirrors[name] for (name,) in unwritten.select("src_table").distinct().collect()]
+    writes = [partial(_store, mirror, unwritten) for mirror in targets]
     letters = judged.where(is_dead_letter()).join(job.dead_letters.read(MESSAGE_ID), list(MESSAGE_ID), "left_anti")
     run_together(job.spark, writes if letters.isEmpty() else [*writes, partial(job.dead_letters.add, letters)])
     job.refresh(applied)
 
-    times = mirror_overview(mirrors, ["att_rep_time"], only).withColumnRenamed("att_rep_time", "mirror_rep_time")
-    stored = spread_join(judged.where(is_stored()), times, ROW_ID, "left", by=MESSAGE_ID)
+    stored = judged.where(is_stored())
+    if timed := [mirror for mirror in targets if "att_rep_time" in mirror.schema.names]:
+        # Only rows written just now can have a new time. They are read back, since a delete or sequence may beat them.
+        times = mirror_overview(timed, ["att_rep_time"], only, upserted=True)
+        time = F.when(F.col("held") >= F.col("latest"), F.col("mirror_rep_time")).otherwise(F.col("att_rep_time"))
+        stored = spread_join(stored, times, ROW_ID, "left", by=MESSAGE_ID).withColumn("mirror_rep_time", time)
     target = F.when(~is_unroutable(), F.col("src_table")).alias("target_table")
     return union_all([stored, judged.where(~is_stored()).drop("row_key")]).select(
         *MESSAGE_ID, "msg_value", target, "result", "row_key", "mirror_rep_time"

@@ -5,12 +5,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql.types import StructType
 
+from ordermill.model import SEQUENCE_ORDER
 from ordermill.settings import folder_settings
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sinks.stores import DeadLetters
 from ordermill.sources.tables import FEED_SCHEMA
 from ordermill.streaming.job import GoldenJob, MirrorJob
 from ordermill.streaming.periods import replay_in_batches
+from ordermill.streaming.strays import recover_unroutable
 from tests.support.builders import at, envelope, feed_rows, frame, image, whole_order, write_data_dir
 from tests.support.compare import rows_of
 from tests.support.tasks import rows_read
@@ -95,3 +97,42 @@ def test_a_period_finds_its_orders_without_reading_earlier_periods(spark, tmp_pa
     # As after a stop, the streams now have nothing left to read while the refreshes are still due.
     replay_in_batches(job, [at(0.5), at(1)])
     assert [set(rows_of(orders, "ebeln")) for orders in asked] == [{("A",)}, set(), {("B",)}] * 2
+
+
+def header(order, time, table="EKKO", **headers):
+    return envelope(image("EKKO", EBELN=order, ATT_Rep_Time=time) | {"Table": table}, **headers)
+
+
+def test_the_recovery_report_reads_back_only_the_upserts_of_mirrors_that_it_wrote(spark, tmp_path):
+    def sources(report):
+        return {path.partition("/rack=")[0] for path in report.inputFiles() if str(tmp_path) in path}
+
+    job = GoldenJob(spark, settings_with(tmp_path))
+    job.process(frame(spark, feed_rows([*whole_order("A"), header("A", "t1", "ekko")]), FEED_SCHEMA), "batch-0")
+    first, again = recover_unroutable(job), recover_unroutable(job)
+    assert rows_of(first, "mirror_rep_time") == rows_of(again, "mirror_rep_time") == [("t1",)]
+    assert sources(first) == {(tmp_path / "out/mirrors/ekko").as_uri()} and not sources(again)
+
+
+def test_recovery_reports_what_the_mirror_holds_under_sequences_deletes_nulls_and_repeats(spark, tmp_path):
+    seeded = [image("EKKO", EBELN=order, ATT_Rep_Time="seed") for order in ("blank", "gone", "twice", "twice", "bare")]
+    settings = replace(settings_with(tmp_path, {"EKKO": seeded}), order=SEQUENCE_ORDER, apply_deletes=True)
+    texts = [
+        header("late", "newer", sequence=5),
+        header("late", "older", "ekko", sequence=4),
+        header("blank", None, "ekko"),
+        header("gone", "t3", "ekko", operation="DELETE"),
+        header("twice", "t4", "ekko"),
+        header(None, "t5", "ekko"),
+    ]
+    without_arrival = (None, header("bare", "t6", "ekko"))
+    job = GoldenJob(spark, settings)
+    job.process(frame(spark, [*feed_rows(texts), without_arrival] * 2, FEED_SCHEMA), "batch-0")
+    assert rows_of(recover_unroutable(job).fillna({"msg_offset": 6}), "msg_offset", "result", "mirror_rep_time") == [
+        (1, "applied", "newer"),
+        (2, "applied", None),
+        (3, "applied", None),
+        *[(4, "applied", "t4")] * 2,
+        (5, "missing_key", None),
+        (6, "applied", "seed"),
+    ]
