golden_refresh_changed_keys: look up only delivery events for a refresh

Symptom: A refresh sorted, joined, staged and reread the whole history of its orders, although only deliveries yield golden rows.
Evidence: The golden query filters after the staging, so its filter never reached the mirror's scans. On 3,000 messages the four refreshes staged 3,256 history rows; on 30,000 the first three staged 25,362.
Fix: Filter the history by its event type at the scans. That column is part of the key, so the same version of each row wins. The mirror still stores every event.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2497 -> 2206 s, shuffle 3.42 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.04 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 9547 -> 7506 s, shuffle 22.42 -> 21.42 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 17.25 GB, longest task 66 -> 54 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2525 -> 2091 s, shuffle 3.41 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.03 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 373 -> 373 MB.

@@ -86,6 +86,11 @@ def is_delivery() -> Column:
     return is_delivery_event() & (F.col("menge") != 0)
 
 
+def may_qualify(source: SourceTable) -> Column:
+    """True for every row that golden rows depend on. It tests only the key, so all versions of a row fare alike."""
+    return F.col("vgabe") == model.DELIVERY if source.name == HISTORY.name else F.lit(True)
+
+
 def unit_price(price: Column, quantity: Column) -> Column:
     return F.when(quantity == 0, 0.0).otherwise(price.cast("double") / quantity.cast("double"))
 

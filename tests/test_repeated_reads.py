@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from ordermill.model import SEQUENCE_ORDER
+from ordermill.operators.golden import golden_rows
 from ordermill.settings import folder_settings
 from ordermill.sinks.keyed_table import KeyedTable
 from ordermill.sinks.stores import DeadLetters
@@ -136,3 +137,21 @@ def test_recovery_reports_what_the_mirror_holds_under_sequences_deletes_nulls_an
         (5, "missing_key", None),
         (6, "applied", "seed"),
     ]
+
+
+def test_a_refresh_looks_up_no_history_but_delivery_events(spark, tmp_path, monkeypatch):
+    def watched(mirrors, lookups):
+        looked_up.extend(rows_of(mirrors["EKBE"], "belnr"))
+        return golden_rows(mirrors, lookups)
+
+    def event(document, kind, **fields):
+        return image("EKBE", EBELN="A", BELNR=document, VGABE=kind, **fields)
+
+    seeded = [event("receipt", "1"), event("no kind", None), event("undone", "8")] * 2
+    job, looked_up = GoldenJob(spark, settings_with(tmp_path, {"EKBE": seeded})), []
+    monkeypatch.setattr("ordermill.streaming.job.golden_rows", watched)
+    texts = [*whole_order("A"), envelope(event("issue", "6")), envelope(event("undone", "8", BEWTP=None))]
+    job.process(frame(spark, feed_rows(texts), FEED_SCHEMA), "batch-0")
+    assert rows_of(job.golden.current_rows(), "delv_doc") == [("0080000001",)]
+    assert job.mirrors["EKBE"].read().count() == 7
+    assert looked_up == [("0080000001",), ("undone",)]
